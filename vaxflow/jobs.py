@@ -13,11 +13,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaxflow.operators import reports, validate, views
+from vaxflow.operators import analytics, approx, lookups, reports, validate, views
+from vaxflow.plans.output import fresh_output_dir, write_and_read
 from vaxflow.sources.parquet import load_tables
 
 REPORTING_DATE = dt.date(2025, 12, 1)
 HISTORY_PATIENT = 1
+KNOWN_AT = dt.datetime(2025, 12, 1, tzinfo=dt.timezone.utc)
 UPCOMING_PATIENT = 2
 
 
@@ -133,3 +135,94 @@ def validate_row_rules(spark: SparkSession, base: str, as_of=REPORTING_DATE,
 def integrity_report(spark: SparkSession, base: str, as_of=REPORTING_DATE,
                      strict_email: bool = False) -> DataFrame:
     return validate.integrity_report(load_tables(spark, base), as_of, strict_email)
+
+
+# ------------------------------------------------------------------ lookups
+
+def find_patients(spark: SparkSession, base: str, city=None, email=None, zip_code=None, sex=None,
+                  name=None) -> DataFrame:
+    return lookups.find_patients(load_tables(spark, base), city, email, zip_code, sex, name)
+
+
+def patient_demographics(spark: SparkSession, base: str, by=("City", "Sex")) -> DataFrame:
+    return lookups.patient_demographics(load_tables(spark, base), by)
+
+
+def batch_recall_contacts(spark: SparkSession, base: str, batch_ids=None, out: str | None = None) -> DataFrame:
+    """Recall list for ``batch_ids`` (every batch when None), written to ``out``."""
+    df = lookups.batch_recall_contacts(load_tables(spark, base), batch_ids)
+    return write_and_read(df, out or fresh_output_dir(spark, "batch_recall_contacts"))
+
+
+def batch_distribution(spark: SparkSession, base: str, batch_ids=None) -> DataFrame:
+    return lookups.batch_distribution(load_tables(spark, base), batch_ids)
+
+
+def shared_phone_numbers(spark: SparkSession, base: str) -> DataFrame:
+    return lookups.shared_phone_numbers(load_tables(spark, base))
+
+
+# ---------------------------------------------------------------- analytics
+
+def adverse_rate_by_vaccine_type(spark: SparkSession, base: str, as_of=REPORTING_DATE) -> DataFrame:
+    return analytics.adverse_rate_by_vaccine_type(load_tables(spark, base), as_of)
+
+
+def adverse_rate_by_age_sex(spark: SparkSession, base: str, as_of=REPORTING_DATE) -> DataFrame:
+    return analytics.adverse_rate_by_age_sex(load_tables(spark, base), as_of)
+
+
+def coverage_by_city_season(spark: SparkSession, base: str, as_of=REPORTING_DATE) -> DataFrame:
+    return analytics.coverage_by_city_season(load_tables(spark, base), as_of)
+
+
+def center_monthly_usage(spark: SparkSession, base: str, as_of=REPORTING_DATE) -> DataFrame:
+    return analytics.center_monthly_usage(load_tables(spark, base), as_of)
+
+
+def provider_monthly_workload(spark: SparkSession, base: str, as_of=REPORTING_DATE) -> DataFrame:
+    return analytics.provider_monthly_workload(load_tables(spark, base), as_of)
+
+
+def center_staff_roster(spark: SparkSession, base: str, as_of=REPORTING_DATE) -> DataFrame:
+    return analytics.center_staff_roster(load_tables(spark, base), as_of)
+
+
+def repeat_doses_within_season(spark: SparkSession, base: str, as_of=REPORTING_DATE) -> DataFrame:
+    return analytics.repeat_doses_within_season(load_tables(spark, base), as_of)
+
+
+def season_reminder_list(spark: SparkSession, base: str, as_of=REPORTING_DATE, out: str | None = None) -> DataFrame:
+    """Reminder contact list for the season of ``as_of``, written to ``out``."""
+    df = analytics.season_reminder_list(load_tables(spark, base), as_of)
+    return write_and_read(df, out or fresh_output_dir(spark, "season_reminder_list"))
+
+
+def patient_vaccination_summary(spark: SparkSession, base: str, as_of=REPORTING_DATE) -> DataFrame:
+    return analytics.patient_vaccination_summary(load_tables(spark, base), as_of)
+
+
+def formulation_allergen_exposure(spark: SparkSession, base: str, as_of=REPORTING_DATE) -> DataFrame:
+    return analytics.formulation_allergen_exposure(load_tables(spark, base), as_of)
+
+
+def stock_by_vaccine_type(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.stock_by_vaccine_type(load_tables(spark, base))
+
+
+def appointments_as_known_at(spark: SparkSession, base: str, known_at=KNOWN_AT) -> DataFrame:
+    return analytics.appointments_as_known_at(load_tables(spark, base), known_at)
+
+
+# ------------------------------------------------------------------- approx
+
+def approx_distinct_patients_by_center(spark: SparkSession, base: str, as_of=REPORTING_DATE) -> DataFrame:
+    return approx.approx_distinct_patients_by_center(load_tables(spark, base), as_of)
+
+
+def approx_age_quantiles_by_sex(spark: SparkSession, base: str, as_of=REPORTING_DATE) -> DataFrame:
+    return approx.approx_age_quantiles_by_sex(load_tables(spark, base), as_of)
+
+
+def approx_top_adverse_effects(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    return approx.approx_top_adverse_effects(load_tables(spark, base), k)
