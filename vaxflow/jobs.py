@@ -13,8 +13,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaxflow.operators import analytics, approx, lookups, reports, validate, views
+from vaxflow.operators import analytics, approx, changes, lookups, reports, validate, views
 from vaxflow.plans.output import fresh_output_dir, write_and_read
+from vaxflow.plans.snapshot import publish_snapshot
 from vaxflow.sources.parquet import load_tables
 
 REPORTING_DATE = dt.date(2025, 12, 1)
@@ -226,3 +227,69 @@ def approx_age_quantiles_by_sex(spark: SparkSession, base: str, as_of=REPORTING_
 
 def approx_top_adverse_effects(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     return approx.approx_top_adverse_effects(load_tables(spark, base), k)
+
+
+# ------------------------------------------------------------------ changes
+# Example parameters of the bundled runs: the source's demo removes and renames
+# records by hand; these defaults do the same on the given tables.
+DELETE_PATIENTS = (1, 2)
+DELETE_PROVIDERS = (1,)
+DELETE_CENTERS = (17,)
+DELETE_BATCHES = (1, 2)
+WITHDRAW_FORMULATIONS = ("QIV-SD",)
+REKEY_BATCHES = {1: 1_000_001, 2: 1_000_002}
+REKEY_PATIENTS = {1: 10_000_001, 2: 10_000_002}
+# Writes every spelling of the code, whatever its case, as the canonical one.
+REKEY_FORMULATIONS = {"QIV-SD": "QIV-SD"}
+
+
+def _publish(spark: SparkSession, cs: changes.ChangeSet, out: str | None, name: str) -> DataFrame:
+    """Publish the changed tables as a snapshot (unless refused); return the change list."""
+    if cs.refused is None:
+        publish_snapshot(spark, out or fresh_output_dir(spark, name), cs.tables)
+    return cs.changes
+
+
+def delete_patients_cascade(spark: SparkSession, base: str, patient_ids=DELETE_PATIENTS,
+                            out: str | None = None) -> DataFrame:
+    cs = changes.delete_patients_cascade(load_tables(spark, base), patient_ids)
+    return _publish(spark, cs, out, "delete_patients_cascade")
+
+
+def delete_providers_cascade(spark: SparkSession, base: str, provider_ids=DELETE_PROVIDERS,
+                             out: str | None = None) -> DataFrame:
+    cs = changes.delete_providers_cascade(load_tables(spark, base), provider_ids)
+    return _publish(spark, cs, out, "delete_providers_cascade")
+
+
+def delete_centers_cascade(spark: SparkSession, base: str, center_ids=DELETE_CENTERS,
+                           out: str | None = None) -> DataFrame:
+    cs = changes.delete_centers_cascade(load_tables(spark, base), center_ids)
+    return _publish(spark, cs, out, "delete_centers_cascade")
+
+
+def delete_batches_cascade(spark: SparkSession, base: str, batch_ids=DELETE_BATCHES,
+                           out: str | None = None) -> DataFrame:
+    cs = changes.delete_batches_cascade(load_tables(spark, base), batch_ids)
+    return _publish(spark, cs, out, "delete_batches_cascade")
+
+
+def delete_formulations_cascade(spark: SparkSession, base: str, codes=WITHDRAW_FORMULATIONS,
+                                out: str | None = None) -> DataFrame:
+    cs = changes.delete_formulations_cascade(load_tables(spark, base), codes)
+    return _publish(spark, cs, out, "delete_formulations_cascade")
+
+
+def rekey_batches(spark: SparkSession, base: str, mapping=None, out: str | None = None) -> DataFrame:
+    cs = changes.rekey_batches(load_tables(spark, base), mapping or REKEY_BATCHES)
+    return _publish(spark, cs, out, "rekey_batches")
+
+
+def rekey_patients(spark: SparkSession, base: str, mapping=None, out: str | None = None) -> DataFrame:
+    cs = changes.rekey_patients(load_tables(spark, base), mapping or REKEY_PATIENTS)
+    return _publish(spark, cs, out, "rekey_patients")
+
+
+def rekey_formulations(spark: SparkSession, base: str, mapping=None, out: str | None = None) -> DataFrame:
+    cs = changes.rekey_formulations(load_tables(spark, base), mapping or REKEY_FORMULATIONS)
+    return _publish(spark, cs, out, "rekey_formulations")
