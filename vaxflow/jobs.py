@@ -13,7 +13,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaxflow.operators import analytics, approx, changes, lookups, reports, validate, views
+from vaxflow.operators import analytics, approx, changes, lookups, merge, reports, validate, views
+from vaxflow.plans import export, refresh
 from vaxflow.plans.output import fresh_output_dir, write_and_read
 from vaxflow.plans.snapshot import publish_snapshot
 from vaxflow.sources.parquet import load_tables
@@ -293,3 +294,36 @@ def rekey_patients(spark: SparkSession, base: str, mapping=None, out: str | None
 def rekey_formulations(spark: SparkSession, base: str, mapping=None, out: str | None = None) -> DataFrame:
     cs = changes.rekey_formulations(load_tables(spark, base), mapping or REKEY_FORMULATIONS)
     return _publish(spark, cs, out, "rekey_formulations")
+
+
+# -------------------------------------------------------- merges and plans
+
+def upsert_patients(spark: SparkSession, base: str, as_of=REPORTING_DATE, out: str | None = None) -> DataFrame:
+    """Merge patient versions; writes the merged table and the quarantine under ``out``."""
+    m = merge.upsert_patients(load_tables(spark, base), as_of)
+    out = (out or fresh_output_dir(spark, "upsert_patients")).rstrip("/")
+    m.quarantine.write.parquet(out + "/quarantine")
+    return write_and_read(m.merged, out + "/patients")
+
+
+def refresh_dataset(spark: SparkSession, base: str, as_of=REPORTING_DATE, out: str | None = None) -> DataFrame:
+    """Rebuild the clean dataset as a new snapshot under ``out``; row counts per table."""
+    return refresh.refresh_dataset(load_tables(spark, base), out or fresh_output_dir(spark, "dataset"), as_of)
+
+
+def export_reports_json(spark: SparkSession, base: str, as_of=REPORTING_DATE,
+                        history_patient: int = HISTORY_PATIENT, upcoming_patient: int = UPCOMING_PATIENT,
+                        out: str | None = None) -> DataFrame:
+    return export.export_reports_json(load_tables(spark, base), out or fresh_output_dir(spark, "reports"),
+                                      as_of, history_patient, upcoming_patient)
+
+
+def rebuild_and_report(spark: SparkSession, base: str, as_of=REPORTING_DATE,
+                       history_patient: int = HISTORY_PATIENT, upcoming_patient: int = UPCOMING_PATIENT,
+                       out: str | None = None) -> DataFrame:
+    """Rebuild the clean dataset, then run the five reports over the accepted tables."""
+    out = (out or fresh_output_dir(spark, "rebuild")).rstrip("/")
+    rb = refresh.publish(spark, refresh.rebuild(load_tables(spark, base), out + "/dataset", as_of))
+    accepted = refresh.register_views(spark, rb.accepted)
+    lines, manifest = export.report_lines(accepted, as_of, history_patient, upcoming_patient)
+    return export.write_reports(spark, lines, manifest, out + "/reports")
