@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vaxflow.operators import analytics, approx, changes, lookups, merge, reports, validate, views
 from vaxflow.plans import export, refresh
+from vaxflow.streaming import feed
 from vaxflow.plans.output import fresh_output_dir, write_and_read
 from vaxflow.plans.snapshot import publish_snapshot
 from vaxflow.sources.parquet import load_tables
@@ -327,3 +328,36 @@ def rebuild_and_report(spark: SparkSession, base: str, as_of=REPORTING_DATE,
     accepted = refresh.register_views(spark, rb.accepted)
     lines, manifest = export.report_lines(accepted, as_of, history_patient, upcoming_patient)
     return export.write_reports(spark, lines, manifest, out + "/reports")
+
+
+# ---------------------------------------------------------------- streaming
+# Each stream keeps its target and checkpoint under ``out``; running the job
+# again with the same ``out`` resumes from the checkpoint.
+
+def _stream_dirs(spark: SparkSession, out: str | None, name: str) -> tuple[str, str]:
+    out = (out or fresh_output_dir(spark, name)).rstrip("/")
+    return out + "/target", out + "/_checkpoint"
+
+
+def stream_ingest_appointments(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    return feed.ingest_appointments(spark, base, *_stream_dirs(spark, out, "stream_ingest_appointments"))
+
+
+def stream_appointment_current(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    return feed.appointment_current(spark, base, *_stream_dirs(spark, out, "stream_appointment_current"))
+
+
+def stream_patient_latest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    return feed.patient_latest(spark, base, *_stream_dirs(spark, out, "stream_patient_latest"))
+
+
+def stream_adverse_events_daily(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    return feed.adverse_events_daily(spark, base, *_stream_dirs(spark, out, "stream_adverse_events_daily"))
+
+
+def stream_arrivals_hourly(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    return feed.arrivals_hourly(spark, base, *_stream_dirs(spark, out, "stream_arrivals_hourly"))
+
+
+def stream_vial_reuse_alerts(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    return feed.vial_reuse_alerts(spark, base, *_stream_dirs(spark, out, "stream_vial_reuse_alerts"))
