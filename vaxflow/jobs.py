@@ -307,6 +307,14 @@ def upsert_patients(spark: SparkSession, base: str, as_of=REPORTING_DATE, out: s
     return write_and_read(m.merged, out + "/patients")
 
 
+def upsert_appointments(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Merge the appointment feed in Seq order; writes the merged table and the quarantine."""
+    m = merge.upsert_appointments(load_tables(spark, base))
+    out = (out or fresh_output_dir(spark, "upsert_appointments")).rstrip("/")
+    m.quarantine.write.parquet(out + "/quarantine")
+    return write_and_read(m.merged, out + "/appointments")
+
+
 def refresh_dataset(spark: SparkSession, base: str, as_of=REPORTING_DATE, out: str | None = None) -> DataFrame:
     """Rebuild the clean dataset as a new snapshot under ``out``; row counts per table."""
     return refresh.refresh_dataset(load_tables(spark, base), out or fresh_output_dir(spark, "dataset"), as_of)

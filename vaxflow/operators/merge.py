@@ -11,11 +11,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vaxflow.functions.columns import TIME_PATTERN, normalize_time
 from vaxflow.functions.current import latest_per_key
-from vaxflow.operators.validate import explode_violations, row_rules
+from vaxflow.operators.validate import dangling_references, explode_violations, row_rules
+from vaxflow.session import checkpoint_dir
 from vaxflow.sources.parquet import Tables
 
 PATIENT_MERGE_RULES = ("not_null", "type", "zip_code", "email", "sex", "name", "birth_date")
@@ -45,6 +47,110 @@ def upsert_patients(t: Tables, as_of) -> Merge:
     return Merge(merged, quarantine)
 
 
+APPOINTMENT_COLUMNS = ["AppointmentId", "PatientId", "Time", "Date", "ProviderId", "CenterId", "VialId",
+                       "BatchId", "AdverseEffectEvent", "Seq"]
+FK_COLUMNS = ["PatientId", "ProviderId", "CenterId", "VialId", "BatchId"]
+
+
+def static_rule(t: Tables, rows: DataFrame) -> DataFrame:
+    """``rows`` with ``_rule``: the first rule a row breaks on its own, NULL if none.
+
+    Date present, a valid time of day, an event of at most 255 characters,
+    and every non-NULL reference naming an existing row.
+    """
+    time_ok = F.coalesce(F.col("Time").rlike(TIME_PATTERN), F.lit(False))
+    flagged = dangling_references(t, "appointments", rows)
+    dangling = F.lit(False)
+    for c in FK_COLUMNS:
+        dangling = dangling | F.col(f"_dangling_{c}")
+    rule = (F.when(F.col("Date").isNull(), F.lit("not_null"))
+            .when(~time_ok | F.coalesce(F.char_length("AdverseEffectEvent") > 255, F.lit(False)), F.lit("type"))
+            .when(dangling, F.lit("foreign_key")))
+    return flagged.withColumn("_rule", rule).drop(*[f"_dangling_{c}" for c in FK_COLUMNS])
+
+
+def _pair_blocked(rows: DataFrame) -> DataFrame:
+    """One Jacobi step: which contested-pair rows find their pair held by another appointment.
+
+    ``rows`` holds every statically valid row of the involved appointments
+    with ``_ok`` (applied under the current guess) and ``_contested``. An
+    applied row holds its pair from its Seq until the appointment's next
+    applied row. Per pair, +1/-1 events at those Seqs are summed in Seq order
+    (a window per pair, linear in its rows), giving the number of holders just
+    before each row; the row's own appointment is subtracted when it is the
+    holder.
+    """
+    pair = ["BatchId", "VialId"]
+    by_appt = Window.partitionBy("AppointmentId").orderBy("Seq")
+    applied = rows.where("_ok").withColumn("_next", F.lead("Seq").over(by_appt))
+    holds = applied.where("_contested")
+    starts = holds.select(*pair, "Seq", F.lit(1).alias("_kind"), F.lit(1).alias("_d"))
+    ends = holds.where(F.col("_next").isNotNull()).select(
+        *pair, F.col("_next").alias("Seq"), F.lit(1).alias("_kind"), F.lit(-1).alias("_d"))
+    before = Window.partitionBy("AppointmentId").orderBy("Seq").rowsBetween(Window.unboundedPreceding, -1)
+    queries = (rows.withColumn("_last", F.last(F.when(F.col("_ok"), F.struct(*pair)), ignorenulls=True).over(before))
+               .where("_contested")
+               .select(*pair, "Seq", F.lit(0).alias("_kind"), F.lit(0).alias("_d"),
+                       ((F.col("_last.BatchId") == F.col("BatchId")) & (F.col("_last.VialId") == F.col("VialId")))
+                       .alias("_self")))
+    events = starts.withColumn("_self", F.lit(None).cast("boolean")).unionByName(
+        ends.withColumn("_self", F.lit(None).cast("boolean"))).unionByName(queries)
+    running = Window.partitionBy(*pair).orderBy("Seq", "_kind").rowsBetween(Window.unboundedPreceding, -1)
+    counted = events.withColumn("_holders", F.coalesce(F.sum("_d").over(running), F.lit(0)))
+    return (counted.where(F.col("_kind") == 0)
+            .select("Seq", (F.col("_holders") - F.when(F.coalesce(F.col("_self"), F.lit(False)), 1).otherwise(0) > 0)
+                    .alias("_blocked")))
+
+
+def upsert_appointments(t: Tables, max_rounds: int = 1000) -> Merge:
+    """Apply the distinct feed rows in Seq order, keeping only versions that pass.
+
+    Whether a row passes on its own is a projection. Whether its (batch, vial)
+    pair is free depends on which earlier rows were applied, which in turn
+    depends on their pairs; that dependency only points to lower Seqs, so the
+    sequential result is the unique fixed point of re-deciding every row from
+    the decisions of the others, reached after as many rounds as the longest
+    chain of conflicts. Only appointments touching a pair named by two or more
+    appointments take part in the rounds; each round is checkpointed.
+    """
+    spark = t.spark
+    rows = static_rule(t, t["appointments"].distinct())
+    valid = rows.where(F.col("_rule").isNull()).drop("_rule")
+    pair_ok = F.col("BatchId").isNotNull() & F.col("VialId").isNotNull()
+    contested = (valid.where(pair_ok).select("BatchId", "VialId", "AppointmentId").distinct()
+                 .groupBy("BatchId", "VialId").agg(F.count(F.lit(1)).alias("_n"))
+                 .where(F.col("_n") > 1).select("BatchId", "VialId", F.lit(True).alias("_contested")))
+    marked = (valid.join(contested, ["BatchId", "VialId"], "left")
+              .withColumn("_contested", F.coalesce(F.col("_contested"), F.lit(False))))
+    involved_ids = marked.where("_contested").select("AppointmentId").distinct()
+    checkpoint_dir(spark)
+    involved = (marked.join(involved_ids, "AppointmentId", "left_semi")
+                .select("AppointmentId", "Seq", "BatchId", "VialId", "_contested")
+                .withColumn("_ok", F.lit(True)).checkpoint())
+    for _ in range(max_rounds):
+        blocked = _pair_blocked(involved)
+        nxt = (involved.join(blocked, "Seq", "left")
+               .withColumn("_new", ~F.coalesce(F.col("_blocked"), F.lit(False)))
+               .drop("_blocked"))
+        nxt = nxt.checkpoint()
+        if nxt.where(F.col("_new") != F.col("_ok")).limit(1).count() == 0:
+            involved = nxt.drop("_ok").withColumnRenamed("_new", "_ok")
+            break
+        involved = nxt.drop("_ok").withColumnRenamed("_new", "_ok")
+    else:
+        raise RuntimeError("vial conflicts did not settle")
+    refused = involved.where(~F.col("_ok")).select("Seq", F.lit("vial_reuse").alias("_vial"))
+    decided = (rows.join(refused, "Seq", "left")
+               .withColumn("_rule", F.coalesce(F.col("_rule"), F.col("_vial"))).drop("_vial"))
+    applied = decided.where(F.col("_rule").isNull())
+    merged = (latest_per_key(applied, "AppointmentId", "Seq")
+              .withColumn("Time", normalize_time(F.col("Time")))
+              .select(*APPOINTMENT_COLUMNS))
+    quarantine = decided.where(F.col("_rule").isNotNull()).select(
+        "AppointmentId", "Seq", F.col("_rule").alias("rule"))
+    return Merge(merged, quarantine)
+
+
 UPSERT_PATIENTS_SQL = """
 WITH ok AS (
   SELECT DISTINCT * FROM patients
