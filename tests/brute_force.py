@@ -46,3 +46,38 @@ def replay_appointments(appts: pd.DataFrame, patients: pd.DataFrame, providers:
             holder[pair] = r.AppointmentId
         stored[r.AppointmentId] = {"Seq": r.Seq, "Time": _norm_time(r.Time), "pair": pair}
     return stored
+
+
+def identity_clusters(patients: pd.DataFrame, phones: pd.DataFrame) -> dict:
+    """{PatientId: (ClusterId, ClusterSize)} by union-find over shared phones and emails."""
+    ids = set(patients["PatientId"].dropna().astype(int))
+    parent = {i: i for i in ids}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    def union(a, b):
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+
+    groups: dict = {}
+    for r in phones.itertuples(index=False):
+        if pd.isna(r.PatientId) or r.PhoneNumber is None or int(r.PatientId) not in ids:
+            continue
+        groups.setdefault(("p", r.PhoneNumber), []).append(int(r.PatientId))
+    for r in patients.itertuples(index=False):
+        if r.Email is None or pd.isna(r.PatientId):
+            continue
+        groups.setdefault(("e", r.Email.strip().lower()), []).append(int(r.PatientId))
+    for members in groups.values():
+        for m in members[1:]:
+            union(members[0], m)
+    roots = {i: find(i) for i in ids}
+    sizes: dict = {}
+    for r in roots.values():
+        sizes[r] = sizes.get(r, 0) + 1
+    return {i: (r, sizes[r]) for i, r in roots.items()}

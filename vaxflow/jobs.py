@@ -13,7 +13,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaxflow.operators import analytics, approx, changes, lookups, merge, reports, validate, views
+from vaxflow.operators import (analytics, approx, changes, clusters, forecast, lookups, merge, reports, risk, text,
+                               validate, views)
 from vaxflow.plans import export, refresh
 from vaxflow.streaming import feed
 from vaxflow.plans.output import fresh_output_dir, write_and_read
@@ -369,3 +370,25 @@ def stream_arrivals_hourly(spark: SparkSession, base: str, out: str | None = Non
 
 def stream_vial_reuse_alerts(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     return feed.vial_reuse_alerts(spark, base, *_stream_dirs(spark, out, "stream_vial_reuse_alerts"))
+
+
+# ------------------------------------------------------- models and graphs
+
+def patient_identity_clusters(spark: SparkSession, base: str) -> DataFrame:
+    return clusters.patient_identity_clusters(load_tables(spark, base))
+
+
+def adverse_text_categories(spark: SparkSession, base: str) -> DataFrame:
+    return text.adverse_text_categories(load_tables(spark, base))
+
+
+def adverse_event_risk_model(spark: SparkSession, base: str, as_of=REPORTING_DATE,
+                             out: str | None = None) -> DataFrame:
+    """Train on earlier doses, save the model under ``out``, score the latest season's doses."""
+    model_dir = out or fresh_output_dir(spark, "adverse_event_risk_model")
+    return risk.train_and_score(load_tables(spark, base), as_of, model_dir)
+
+
+def appointment_demand_forecast(spark: SparkSession, base: str, as_of=REPORTING_DATE,
+                                horizon_days: int = 28) -> DataFrame:
+    return forecast.appointment_demand_forecast(load_tables(spark, base), as_of, horizon_days)
