@@ -242,8 +242,7 @@ DELETE_BATCHES = (1, 2)
 WITHDRAW_FORMULATIONS = ("QIV-SD",)
 REKEY_BATCHES = {1: 1_000_001, 2: 1_000_002}
 REKEY_PATIENTS = {1: 10_000_001, 2: 10_000_002}
-# Writes every spelling of the code, whatever its case, as the canonical one.
-REKEY_FORMULATIONS = {"QIV-SD": "QIV-SD"}
+REKEY_FORMULATIONS = {"MDQ4": "MDQ4-B"}
 
 
 def _publish(spark: SparkSession, cs: changes.ChangeSet, out: str | None, name: str) -> DataFrame:

@@ -206,7 +206,8 @@ def rekey_formulations(t: Tables, mapping: Mapping[str, str], max_length: int =
     """Rename formulation codes (matched ignoring case) in formulations and batches.
 
     Refused, writing nothing, when a new code is too long or when afterwards
-    two distinct formulations rows share a code ignoring case.
+    two formulations rows (distinct before the change) share a code ignoring
+    case, as the table's primary key would then repeat.
     """
     lowered: dict[str, str] = {}
     for old, new in mapping.items():
@@ -225,7 +226,7 @@ def rekey_formulations(t: Tables, mapping: Mapping[str, str], max_length: int =
             F.lit(table).alias("table_name"), row_key.alias("row_key"), F.lit("Formulation").alias("column_name"),
             F.col("Formulation").alias("old_value"), F.col("_new").alias("new_value")))
         tables[table] = (joined.withColumn("Formulation", F.coalesce(F.col("_new"), F.col("Formulation")))
-                         .select(*rows.columns).distinct())
+                         .select(*rows.columns))
     clash = (tables["formulations"].groupBy(F.lower("Formulation")).count().where(F.col("count") > 1))
     if clash.limit(1).count():
         return _refused(t, TEXT_REKEY_SCHEMA, "two formulations would share a code")
@@ -340,10 +341,15 @@ UNION ALL SELECT 'appointments', CAST(AppointmentId AS VARCHAR), 'PatientId', Pa
 """
 
 REKEY_FORMULATIONS_SQL = """
-WITH m(o, n) AS (VALUES {pairs})
+WITH m(o, n) AS (VALUES {pairs}),
+after AS (SELECT coalesce(m.n, f.Formulation) AS code
+          FROM (SELECT DISTINCT * FROM formulations) f LEFT JOIN m ON lower(f.Formulation) = lower(m.o)),
+refused AS (SELECT 1 FROM after GROUP BY lower(code) HAVING count(*) > 1)
+SELECT * FROM (
 SELECT 'formulations' AS table_name, Formulation AS row_key, 'Formulation' AS column_name,
        Formulation AS old_value, m.n AS new_value
 FROM (SELECT DISTINCT * FROM formulations) f JOIN m ON lower(f.Formulation) = lower(m.o) WHERE f.Formulation <> m.n
 UNION ALL SELECT 'batches', CAST(BatchId AS VARCHAR), 'Formulation', Formulation, m.n
 FROM (SELECT DISTINCT * FROM batches) b JOIN m ON lower(b.Formulation) = lower(m.o) WHERE b.Formulation <> m.n
+) WHERE NOT EXISTS (SELECT 1 FROM refused)
 """
