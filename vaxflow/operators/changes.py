@@ -98,7 +98,7 @@ def _cascade_simple(t: Tables, ids, key: str, parent: str, parent_rows: DataFram
 
 def delete_patients_cascade(t: Tables, patient_ids) -> ChangeSet:
     """Delete patients, their health records and phones; clear PatientId on appointments."""
-    return _cascade_simple(t, patient_ids, "PatientId", "patients", current_patients(t["patients"]).distinct(),
+    return _cascade_simple(t, patient_ids, "PatientId", "patients", current_patients(t["patients"]),
                            {"ehr": _key_text("PatientId", "HealthRecord"),
                             "patient_phones": _key_text("PatientId", "PhoneNumber")}, "PatientId")
 
@@ -196,7 +196,7 @@ def rekey_batches(t: Tables, mapping: Mapping[int, int] | DataFrame) -> ChangeSe
 
 def rekey_patients(t: Tables, mapping: Mapping[int, int] | DataFrame) -> ChangeSet:
     """Change patient ids and carry them into records, phones and appointments."""
-    return _rekey_ids(t, mapping, "PatientId", "patients", current_patients(t["patients"]).distinct(), {
+    return _rekey_ids(t, mapping, "PatientId", "patients", current_patients(t["patients"]), {
         "ehr": (t["ehr"].distinct(), _key_text("PatientId", "HealthRecord")),
         "patient_phones": (t["patient_phones"].distinct(), _key_text("PatientId", "PhoneNumber")),
         "appointments": (current_appointments(t["appointments"]), _key_text("AppointmentId"))})

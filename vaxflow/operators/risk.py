@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -61,12 +62,13 @@ def examples(t: Tables, as_of) -> DataFrame:
 
 
 def pipeline() -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL],
+                            handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL],
                             outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + NUMERIC, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="Label", maxIter=50, regParam=0.001)
-    return Pipeline(stages=[*indexers, encoder, assembler, lr])
+    return Pipeline(stages=[indexer, encoder, assembler, lr])
 
 
 def train_and_score(t: Tables, as_of, model_dir: str | None = None,
@@ -74,7 +76,13 @@ def train_and_score(t: Tables, as_of, model_dir: str | None = None,
     """AppointmentId, RiskScore (probability of an adverse event) and Label of the scored doses."""
     ex = examples(t, as_of)
     cutoff = date_lit(train_before)
-    model = pipeline().fit(ex.where(F.col("Date") < cutoff))
+    # Fitting makes several passes (indexing, then one per solver iteration);
+    # the training set is materialised once instead of re-deriving it each time.
+    train = ex.where(F.col("Date") < cutoff).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = pipeline().fit(train)
+    finally:
+        train.unpersist()
     if model_dir:
         save_model(t, model, model_dir)
     scored = model.transform(ex.where(F.col("Date") >= cutoff))

@@ -203,9 +203,9 @@ def validate_row_rules(t: Tables, as_of, strict_email: bool = False) -> DataFram
 def key_rows(t: Tables, table: str) -> DataFrame:
     """The rows a key check looks at: current rows of versioned tables, else distinct rows."""
     if table == "patients":
-        return current_patients(t["patients"]).distinct()
+        return current_patients(t["patients"])
     if table == "appointments":
-        return current_appointments(t["appointments"]).distinct()
+        return current_appointments(t["appointments"])
     return t[table].distinct()
 
 

@@ -48,10 +48,11 @@ class Rebuild:
 
 
 def source_rows(t: Tables, table: str) -> DataFrame:
+    """Current rows of versioned tables (already one per key), distinct rows of the others."""
     if table == "patients":
-        return current_patients(t["patients"]).distinct()
+        return current_patients(t["patients"])
     if table == "appointments":
-        return current_appointments(t["appointments"]).distinct()
+        return current_appointments(t["appointments"])
     return t[table].distinct()
 
 
@@ -78,16 +79,21 @@ def decide_table(t: Tables, table: str, accepted_parents: dict[str, DataFrame],
         df = (df.withColumn("_rule", F.when(F.col("_rule").isNull() & dangling, F.lit("foreign_key"))
                             .otherwise(F.col("_rule")))
               .drop(*[f"_dangling_{c}" for c in fk_cols]))
-    # One row per key among the rows still accepted; the smallest row wins.
-    key_rule = "prefix_key" if SPECS[table].prefix_key else "primary_key"
-    keys = [e.alias(f"_k{i}") for i, e in enumerate(_key_exprs(table))]
-    knames = [f"_k{i}" for i in range(len(keys))]
-    df = df.select("*", *keys)
-    w = Window.partitionBy(F.col("_rule").isNull(), *knames).orderBy(*[F.col(c).asc_nulls_first() for c in cols])
-    df = (df.withColumn("_rn", F.row_number().over(w))
-          .withColumn("_rule", F.when(F.col("_rule").isNull() & (F.col("_rn") > 1), F.lit(key_rule))
-                      .otherwise(F.col("_rule")))
-          .drop("_rn", *knames))
+    if SPECS[table].version_col is None:
+        # One row per key among the rows still accepted; the smallest row wins.
+        # Accepted rows sort before rejected ones, so a rejected row never
+        # takes a key from an accepted one. Versioned tables are already
+        # reduced to one row per key and skip this shuffle.
+        key_rule = "prefix_key" if SPECS[table].prefix_key else "primary_key"
+        keys = [e.alias(f"_k{i}") for i, e in enumerate(_key_exprs(table))]
+        knames = [f"_k{i}" for i in range(len(keys))]
+        df = df.select("*", *keys)
+        w = Window.partitionBy(*knames).orderBy(F.col("_rule").isNull().desc(),
+                                                *[F.col(c).asc_nulls_first() for c in cols])
+        df = (df.withColumn("_rn", F.row_number().over(w))
+              .withColumn("_rule", F.when(F.col("_rule").isNull() & (F.col("_rn") > 1), F.lit(key_rule))
+                          .otherwise(F.col("_rule")))
+              .drop("_rn", *knames))
     if table == "appointments":
         reused = vial_reuse_rows(df.where(F.col("_rule").isNull())).select("Seq").withColumn("_reused", F.lit(True))
         df = (df.join(reused, "Seq", "left")
@@ -110,7 +116,12 @@ def rebuild(t: Tables, root: str, as_of, strict_email: bool = False, name: str |
     for table in TABLE_ORDER:
         decided = decide_table(t, table, accepted, as_of, strict_email).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            decided.where(F.col("_rule").isNull()).drop("_rule").write.parquet(f"{staging}/{table}")
+            accepted_rows = decided.where(F.col("_rule").isNull()).drop("_rule")
+            if table == "appointments":
+                # Batch recalls read the snapshot by BatchId: sorted files let
+                # Parquet row-group statistics skip most of it.
+                accepted_rows = accepted_rows.sortWithinPartitions("BatchId", "AppointmentId")
+            accepted_rows.write.parquet(f"{staging}/{table}")
             cols = [c for c in decided.columns if c != "_rule"]
             (decided.where(F.col("_rule").isNotNull())
              .select(F.lit(table).alias("table_name"), F.col("_rule").alias("rule"),
