@@ -67,6 +67,8 @@ CASES = {
     "formulation_allergen_exposure": (lambda t: analytics.formulation_allergen_exposure(t, AS_OF),
                                       analytics.FORMULATION_ALLERGEN_EXPOSURE_SQL, {"as_of": AS_OF}),
     "stock_by_vaccine_type": (analytics.stock_by_vaccine_type, analytics.STOCK_BY_VACCINE_TYPE_SQL, {}),
+    "batch_adverse_signal": (lambda t: analytics.batch_adverse_signal(t, AS_OF),
+                             analytics.BATCH_ADVERSE_SIGNAL_SQL, {"as_of": AS_OF}),
     "appointments_as_known_at": (lambda t: analytics.appointments_as_known_at(t, KNOWN_AT),
                                  analytics.APPOINTMENTS_AS_KNOWN_AT_SQL, {"known_at": KNOWN_AT}),
     "delete_patients_cascade": (lambda t: changes.delete_patients_cascade(t, [3, 5, 7]).changes,

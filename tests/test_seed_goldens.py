@@ -155,3 +155,26 @@ def test_changes_leave_no_dangling_reference(spark):
                changes.delete_centers_cascade(t, [1]), changes.delete_formulations_cascade(t, ["RIV4"]),
                changes.rekey_patients(t, {1: 50})):
         assert validate.check_foreign_keys(seed_tables(spark, **cs.tables)).count() == 0
+
+
+def test_recall_accepts_a_frame_of_batches(spark):
+    t = seed_tables(spark)
+    ids = spark.createDataFrame([(1,), (9,)], "BatchId long")
+    rows = lookups.batch_recall_contacts(t, ids).collect()
+    assert sorted(r.AppointmentId for r in rows) == [1, 3, 9, 11]
+    dist = lookups.batch_distribution(t, [1]).collect()
+    assert sorted((r.CenterId, r.Doses) for r in dist) == [(1, 1), (3, 1), (5, 1)]
+
+
+def test_recall_follows_the_current_version(spark):
+    from seed import seed_frames
+    from vaxflow.sources.schema import SCHEMAS
+
+    frames = seed_frames(spark)
+    moved = frames["appointments"].where("AppointmentId = 1").withColumn("BatchId", F.lit(9).cast("long")) \
+        .withColumn("Seq", F.lit(100).cast("long"))
+    t = seed_tables(spark, appointments=frames["appointments"].unionByName(moved.select(*SCHEMAS["appointments"].fieldNames())))
+    ids = spark.createDataFrame([(1,)], "BatchId long")
+    # Appointment 1 moved from batch 1 to batch 9 in a later version.
+    assert sorted(r.AppointmentId for r in lookups.batch_recall_contacts(t, ids).collect()) == [3, 11]
+    assert sorted(r.AppointmentId for r in lookups.batch_recall_contacts(t, [1]).collect()) == [3, 11]

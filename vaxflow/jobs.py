@@ -214,6 +214,10 @@ def stock_by_vaccine_type(spark: SparkSession, base: str) -> DataFrame:
     return analytics.stock_by_vaccine_type(load_tables(spark, base))
 
 
+def batch_adverse_signal(spark: SparkSession, base: str, as_of=REPORTING_DATE) -> DataFrame:
+    return analytics.batch_adverse_signal(load_tables(spark, base), as_of)
+
+
 def appointments_as_known_at(spark: SparkSession, base: str, known_at=KNOWN_AT) -> DataFrame:
     return analytics.appointments_as_known_at(load_tables(spark, base), known_at)
 

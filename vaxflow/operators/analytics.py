@@ -184,6 +184,33 @@ def stock_by_vaccine_type(t: Tables) -> DataFrame:
             .withColumn("RemainingVials", F.col("StockVials") - F.col("UsedVials")))
 
 
+def batch_adverse_signal(t: Tables, as_of, z_threshold: float = 3.0, min_events: int = 3) -> DataFrame:
+    """Batches whose adverse event rate stands out from their formulation's rate.
+
+    Per batch: past doses and adverse doses. The formulation's rate over all
+    its batches gives the expected count; the z-score of the batch's count
+    under a binomial model flags a signal when it reaches ``z_threshold`` with
+    at least ``min_events`` events. Suspect batches feed recall lists.
+    """
+    per_batch = (_past(t, as_of).where(F.col("BatchId").isNotNull())
+                 .groupBy("BatchId")
+                 .agg(F.count(F.lit(1)).alias("Doses"),
+                      F.count_if(is_adverse(F.col("AdverseEffectEvent"))).alias("AdverseDoses")))
+    batches = batch_vaccine_types(t).select("BatchId", "Year", "Formulation")
+    per_batch = per_batch.join(batches, "BatchId", "inner")
+    per_form = (per_batch.groupBy("Formulation")
+                .agg((F.sum("AdverseDoses") / F.sum("Doses")).alias("FormulationRate")))
+    p = F.col("FormulationRate")
+    expected = F.col("Doses") * p
+    z = F.when((p > 0) & (p < 1), (F.col("AdverseDoses") - expected) / F.sqrt(expected * (1 - p)))
+    return (per_batch.join(per_form, "Formulation")
+            .select("BatchId", "Formulation", "Year", "Doses", "AdverseDoses",
+                    (F.col("AdverseDoses") / F.col("Doses")).alias("AdverseRate"), "FormulationRate",
+                    z.alias("ZScore"))
+            .withColumn("Signal", F.coalesce((F.col("ZScore") >= z_threshold)
+                                             & (F.col("AdverseDoses") >= min_events), F.lit(False))))
+
+
 def appointments_as_known_at(t: Tables, known_at) -> DataFrame:
     """Each appointment as the feed knew it at ``known_at`` (highest Seq recorded by then)."""
     seen = t["appointments"].where(F.col("RecordedAt") <= F.lit(known_at).cast("timestamp"))
@@ -319,3 +346,20 @@ APPOINTMENTS_AS_KNOWN_AT_SQL = """
 SELECT * FROM appointments WHERE RecordedAt <= {known_at}
 QUALIFY row_number() OVER (PARTITION BY AppointmentId ORDER BY Seq DESC) = 1
 """
+
+BATCH_ADVERSE_SIGNAL_SQL = """
+WITH {ctes},
+pb AS (SELECT a.BatchId, b.Formulation, b.Year, count(*) AS Doses,
+         count(*) FILTER (WHERE a.AdverseEffectEvent IS NOT NULL AND lower(a.AdverseEffectEvent) <> 'none')
+           AS AdverseDoses
+       FROM cur_appt a JOIN batches b ON a.BatchId = b.BatchId JOIN formulations f ON b.Formulation = f.Formulation
+       WHERE a.Date < {as_of} GROUP BY a.BatchId, b.Formulation, b.Year),
+pf AS (SELECT Formulation, sum(AdverseDoses) / sum(Doses) AS p FROM pb GROUP BY Formulation),
+z AS (SELECT pb.*, pf.p AS FormulationRate,
+        CASE WHEN pf.p > 0 AND pf.p < 1
+             THEN (AdverseDoses - Doses * pf.p) / sqrt(Doses * pf.p * (1 - pf.p)) END AS ZScore
+      FROM pb JOIN pf USING (Formulation))
+SELECT BatchId, Formulation, Year, Doses, AdverseDoses, AdverseDoses / Doses AS AdverseRate, FormulationRate,
+       ZScore, coalesce(ZScore >= 3 AND AdverseDoses >= 3, false) AS Signal
+FROM z
+"""

@@ -48,23 +48,36 @@ def patient_demographics(t: Tables, by: Iterable[str] = ("City", "Sex")) -> Data
             .agg(F.count(F.lit(1)).alias("Patients")))
 
 
-def _batch_filter(batch_ids) -> F.Column:
-    if batch_ids is None:
-        return F.col("BatchId").isNotNull()
-    return F.col("BatchId").isin(list(batch_ids))
-
+def _batch_appointments(t: Tables, batch_ids, extra: F.Column | None = None) -> DataFrame:
+    """Current appointments whose BatchId is one of ``batch_ids``.
 
-def batch_recall_contacts(t: Tables, batch_ids: Iterable[int] | None = None) -> DataFrame:
+    ``batch_ids`` is None (every batch), a collection of ids, or a DataFrame
+    whose first column holds ids (for example the batches a safety signal
+    flags); a DataFrame is semi-joined, so the id set never passes through
+    the driver.
+    """
+    cond = F.col("BatchId").isNotNull() if extra is None else F.col("BatchId").isNotNull() & extra
+    if batch_ids is None:
+        return current_appointments(t["appointments"]).where(cond)
+    if isinstance(batch_ids, DataFrame):
+        ids = batch_ids.select(F.col(batch_ids.columns[0]).alias("BatchId")).distinct()
+        feed = t["appointments"]
+        # Every version of an appointment that ever named one of the batches,
+        # so a later version that moved it elsewhere still wins.
+        candidates = feed.join(ids, "BatchId", "left_semi").select("AppointmentId").distinct()
+        current = current_appointments(feed.join(candidates, "AppointmentId", "left_semi"))
+        return current.where(cond).join(ids, "BatchId", "left_semi")
+    return current_appointments_where(t["appointments"], cond & F.col("BatchId").isin(list(batch_ids)))
+
+
+def batch_recall_contacts(t: Tables, batch_ids=None) -> DataFrame:
     """Every current appointment of the suspect batches with the patient's contacts.
 
     One row per appointment and distinct phone number of its patient; one row
     with a NULL phone when the patient has none; NULL contacts when the
     patient is missing or unknown. ``None`` recalls every batch.
     """
-    cond = _batch_filter(batch_ids)
-    appts = (current_appointments_where(t["appointments"], cond) if batch_ids is not None
-             else current_appointments(t["appointments"]).where(cond))
-    appts = appts.select("BatchId", "AppointmentId", "Date", "PatientId")
+    appts = _batch_appointments(t, batch_ids).select("BatchId", "AppointmentId", "Date", "PatientId")
     patients = current_patients(t["patients"]).select(
         "PatientId", F.col("Name").alias("PatientName"), F.col("Email").alias("PatientEmail"),
         F.col("Street").alias("PatientStreet"), F.col("City").alias("PatientCity"),
@@ -77,11 +90,9 @@ def batch_recall_contacts(t: Tables, batch_ids: Iterable[int] | None = None) ->
                     "PatientEmail", "PatientStreet", "PatientCity", "PatientZipCode"))
 
 
-def batch_distribution(t: Tables, batch_ids: Iterable[int] | None = None) -> DataFrame:
+def batch_distribution(t: Tables, batch_ids=None) -> DataFrame:
     """Doses, patients and date range per batch and center (past and future)."""
-    cond = _batch_filter(batch_ids) & F.col("CenterId").isNotNull()
-    appts = (current_appointments_where(t["appointments"], cond) if batch_ids is not None
-             else current_appointments(t["appointments"]).where(cond))
+    appts = _batch_appointments(t, batch_ids, F.col("CenterId").isNotNull())
     return (appts.groupBy("BatchId", "CenterId")
             .agg(F.count(F.lit(1)).alias("Doses"), F.count_distinct("PatientId").alias("Patients"),
                  F.min("Date").alias("FirstDate"), F.max("Date").alias("LastDate")))
