@@ -178,3 +178,17 @@ def test_recall_follows_the_current_version(spark):
     # Appointment 1 moved from batch 1 to batch 9 in a later version.
     assert sorted(r.AppointmentId for r in lookups.batch_recall_contacts(t, ids).collect()) == [3, 11]
     assert sorted(r.AppointmentId for r in lookups.batch_recall_contacts(t, [1]).collect()) == [3, 11]
+
+
+def test_rekey_centers_and_providers(spark):
+    t = seed_tables(spark)
+    cs = changes.rekey_centers(t, {1: 101})
+    assert sorted(r.row_key for r in cs.changes.where("table_name = 'appointments'").collect()) == \
+        ["11", "12", "2", "7"]
+    assert cs.tables["works_at"].where("CenterId = 101").count() == 2
+    cs = changes.rekey_providers(t, {5: 105})
+    assert cs.tables["provider_schedules"].where("ProviderId = 105").count() == 2
+    assert sorted(r.row_key for r in cs.changes.where("table_name = 'appointments'").collect()) == ["3", "8"]
+    after = seed_tables(spark, **cs.tables)
+    assert validate.check_foreign_keys(after).count() == 0
+    assert changes.rekey_centers(t, {1: 2}).refused is not None

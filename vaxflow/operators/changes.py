@@ -202,6 +202,22 @@ def rekey_patients(t: Tables, mapping: Mapping[int, int] | DataFrame) -> ChangeS
         "appointments": (current_appointments(t["appointments"]), _key_text("AppointmentId"))})
 
 
+def rekey_centers(t: Tables, mapping: Mapping[int, int] | DataFrame) -> ChangeSet:
+    """Change center ids and carry them into phones, staff assignments and appointments."""
+    return _rekey_ids(t, mapping, "CenterId", "centers", t["centers"].distinct(), {
+        "center_phones": (t["center_phones"].distinct(), _key_text("CenterId", "PhoneNumber")),
+        "works_at": (t["works_at"].distinct(), _works_at_key()),
+        "appointments": (current_appointments(t["appointments"]), _key_text("AppointmentId"))})
+
+
+def rekey_providers(t: Tables, mapping: Mapping[int, int] | DataFrame) -> ChangeSet:
+    """Change provider ids and carry them into schedules, staff assignments and appointments."""
+    return _rekey_ids(t, mapping, "ProviderId", "providers", t["providers"].distinct(), {
+        "provider_schedules": (t["provider_schedules"].distinct(), _key_text("ProviderId", "Schedule")),
+        "works_at": (t["works_at"].distinct(), _works_at_key()),
+        "appointments": (current_appointments(t["appointments"]), _key_text("AppointmentId"))})
+
+
 def rekey_formulations(t: Tables, mapping: Mapping[str, str], max_length: int = 10) -> ChangeSet:
     """Rename formulation codes (matched ignoring case) in formulations and batches.
 
@@ -235,12 +251,13 @@ def rekey_formulations(t: Tables, mapping: Mapping[str, str], max_length: int =
 
 # ---------------------------------------------------------- inserts helpers
 
-def apply_defaults(rows: DataFrame, table: str) -> DataFrame:
+def apply_defaults(rows: DataFrame, table: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Add the columns an incoming batch omits, in the table's column order.
 
     Omitted columns with a declared default (the adverse event and the known
     allergen, both the text 'None') take it; other omitted columns are NULL.
-    Columns that are present keep their values, NULL included.
+    Columns that are present keep their values, NULL included. Columns named
+    in ``keep`` (such as an arrival order) are carried along at the end.
     """
     from vaxflow.sources.schema import SPECS
 
@@ -253,7 +270,7 @@ def apply_defaults(rows: DataFrame, table: str) -> DataFrame:
             out.append(F.lit(defaults[fld.name]).cast(fld.dataType).alias(fld.name))
         else:
             out.append(F.lit(None).cast(fld.dataType).alias(fld.name))
-    return rows.select(*out)
+    return rows.select(*out, *keep)
 
 
 # Reference SQL (DuckDB) for the changes above; see vaxflow.functions.sql.render.
