@@ -47,3 +47,26 @@ def current_appointments_where(appointments: DataFrame, cond: Column) -> DataFra
     ids = appointments.where(cond).select("AppointmentId").distinct()
     candidates = appointments.join(ids, "AppointmentId", "left_semi")
     return current_appointments(candidates).where(cond)
+
+
+_REDUCE = {"appointments": current_appointments, "patients": current_patients}
+_KEY = {"appointments": "AppointmentId", "patients": "PatientId"}
+
+
+def current_rows(t, table: str) -> DataFrame:
+    """Current rows of a versioned table of ``t`` (a ``Tables`` mapping).
+
+    Tables that ``t`` declares current are returned as they are.
+    """
+    df = t[table]
+    return df if t.is_current(table) else _REDUCE[table](df)
+
+
+def current_rows_where(t, table: str, cond: Column) -> DataFrame:
+    """Current rows of ``table`` satisfying ``cond``; see ``current_appointments_where``."""
+    if t.is_current(table):
+        return t[table].where(cond)
+    df = t[table]
+    key = _KEY[table]
+    ids = df.where(cond).select(key).distinct()
+    return _REDUCE[table](df.join(ids, key, "left_semi")).where(cond)

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from vaxflow.functions.columns import (age_band, completed_years, date_lit, is_adverse, season_of,
                                        to_date)
-from vaxflow.functions.current import current_appointments, current_patients
+from vaxflow.functions.current import current_appointments, current_rows
 from vaxflow.operators.reports import batch_vaccine_types
 from vaxflow.operators.views import batch_vial_usage
 from vaxflow.sources.parquet import Tables
 
 
 def _past(t: Tables, as_of) -> DataFrame:
-    return current_appointments(t["appointments"]).where(F.col("Date") < date_lit(as_of))
+    return current_rows(t, "appointments").where(F.col("Date") < date_lit(as_of))
 
 
 def _rate(doses: str, adverse: str) -> F.Column:
@@ -40,7 +40,7 @@ def adverse_rate_by_vaccine_type(t: Tables, as_of) -> DataFrame:
 
 def _dose_ages(t: Tables, as_of) -> DataFrame:
     """Past current appointments with the current patient's birth date and sex."""
-    patients = current_patients(t["patients"]).select(
+    patients = current_rows(t, "patients").select(
         "PatientId", "DateOfBirth", F.lower("Sex").alias("Sex"))
     return (_past(t, as_of).select("PatientId", "Date", "AdverseEffectEvent")
             .join(patients, "PatientId", "inner")
@@ -67,7 +67,7 @@ def coverage_by_city_season(t: Tables, as_of) -> DataFrame:
     Vaccinated patients are reduced to distinct (patient, season) pairs before
     meeting the patient table, and city sizes are a separate small aggregate.
     """
-    patients = current_patients(t["patients"]).select("PatientId", _city_key(F.col("City")).alias("City"))
+    patients = current_rows(t, "patients").select("PatientId", _city_key(F.col("City")).alias("City"))
     sizes = patients.groupBy("City").agg(F.count(F.lit(1)).alias("Patients"))
     vaccinated = (_past(t, as_of).where(F.col("PatientId").isNotNull())
                   .select("PatientId", season_of(F.col("Date")).alias("Season")).distinct())
@@ -133,12 +133,12 @@ def season_reminder_list(t: Tables, as_of) -> DataFrame:
                    .groupBy("PatientId")
                    .agg(F.max(F.when(F.col("Season") == this - 1, F.col("Date"))).alias("LastDoseDate"),
                         F.count_if(F.col("Season") == this).alias("_this")))
-    booked = (current_appointments(t["appointments"])
+    booked = (current_rows(t, "appointments")
               .where((F.col("Date") > date_lit(day)) & F.col("PatientId").isNotNull())
               .select("PatientId"))
     due = (per_patient.where(F.col("LastDoseDate").isNotNull() & (F.col("_this") == 0))
            .join(booked, "PatientId", "left_anti"))
-    patients = current_patients(t["patients"]).select(
+    patients = current_rows(t, "patients").select(
         "PatientId", F.col("Name").alias("PatientName"), F.col("Email").alias("PatientEmail"))
     phones = t["patient_phones"].select("PatientId", F.col("PhoneNumber").alias("PatientPhone")).distinct()
     return (due.join(patients, "PatientId", "inner").join(phones, "PatientId", "left")
@@ -148,7 +148,7 @@ def season_reminder_list(t: Tables, as_of) -> DataFrame:
 def patient_vaccination_summary(t: Tables, as_of) -> DataFrame:
     """Per patient: past doses, last dose, adverse events and next booking."""
     day = date_lit(as_of)
-    appts = current_appointments(t["appointments"]).where(F.col("PatientId").isNotNull())
+    appts = current_rows(t, "appointments").where(F.col("PatientId").isNotNull())
     past = F.col("Date") < day
     per = (appts.groupBy("PatientId")
            .agg(F.count_if(past).alias("PastDoses"),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaxflow.functions.columns import date_lit
-from vaxflow.functions.current import current_appointments, current_patients
+from vaxflow.functions.current import current_rows
 from vaxflow.sources.parquet import Tables
 
 # Relative standard deviation of the distinct-count sketch: 4% is four
@@ -25,7 +25,7 @@ QUANTILE_ACCURACY = 10000
 
 def approx_distinct_patients_by_center(t: Tables, as_of, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Estimated distinct patients per known center over past appointments."""
-    past = current_appointments(t["appointments"]).where(
+    past = current_rows(t, "appointments").where(
         (F.col("Date") < date_lit(as_of)) & F.col("PatientId").isNotNull())
     return (past.join(t["centers"].select("CenterId"), "CenterId", "left_semi")
             .groupBy("CenterId")
@@ -34,8 +34,8 @@ def approx_distinct_patients_by_center(t: Tables, as_of, rsd: float = DISTINCT_R
 
 def approx_age_quantiles_by_sex(t: Tables, as_of, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Approximate median and 90th percentile of age at vaccination, by sex."""
-    patients = current_patients(t["patients"]).select("PatientId", "DateOfBirth", F.lower("Sex").alias("Sex"))
-    doses = (current_appointments(t["appointments"]).where(F.col("Date") < date_lit(as_of))
+    patients = current_rows(t, "patients").select("PatientId", "DateOfBirth", F.lower("Sex").alias("Sex"))
+    doses = (current_rows(t, "appointments").where(F.col("Date") < date_lit(as_of))
              .select("PatientId", "Date").join(patients, "PatientId", "inner")
              .where(F.col("DateOfBirth").isNotNull() & (F.col("DateOfBirth") <= F.col("Date")))
              .withColumn("AgeYears", F.datediff("Date", "DateOfBirth") / F.lit(365.25)))
@@ -51,7 +51,7 @@ def effect_text(event: F.Column) -> F.Column:
 
 def approx_top_adverse_effects(t: Tables, k: int = 10) -> DataFrame:
     """The k most frequent adverse effects with their counts."""
-    effects = (current_appointments(t["appointments"])
+    effects = (current_rows(t, "appointments")
                .select(effect_text(F.col("AdverseEffectEvent")).alias("Effect"))
                .where(F.col("Effect").isNotNull() & (F.col("Effect") != "") & (F.col("Effect") != "none")))
     return (effects.groupBy("Effect").agg(F.count(F.lit(1)).alias("ApproxCount"))

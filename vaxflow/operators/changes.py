@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaxflow.functions.current import current_appointments, current_patients
+from vaxflow.functions.current import current_rows
 from vaxflow.sources.parquet import Tables
 from vaxflow.sources.schema import SCHEMAS
 
@@ -87,7 +87,7 @@ def _cascade_simple(t: Tables, ids, key: str, parent: str, parent_rows: DataFram
         c = _flag(t[child].distinct(), idf, key, "_hit")
         frames.append(_deleted(c.where("_hit"), child, row_key))
         tables[child] = c.where(~F.col("_hit")).drop("_hit")
-    a = _flag(current_appointments(t["appointments"]), idf, appointment_column, "_hit")
+    a = _flag(current_rows(t, "appointments"), idf, appointment_column, "_hit")
     frames.append(_cleared(a.where("_hit"), appointment_column))
     tables["appointments"] = (a.withColumn(appointment_column,
                                            F.when(F.col("_hit"), F.lit(None).cast("long"))
@@ -98,7 +98,7 @@ def _cascade_simple(t: Tables, ids, key: str, parent: str, parent_rows: DataFram
 
 def delete_patients_cascade(t: Tables, patient_ids) -> ChangeSet:
     """Delete patients, their health records and phones; clear PatientId on appointments."""
-    return _cascade_simple(t, patient_ids, "PatientId", "patients", current_patients(t["patients"]),
+    return _cascade_simple(t, patient_ids, "PatientId", "patients", current_rows(t, "patients"),
                            {"ehr": _key_text("PatientId", "HealthRecord"),
                             "patient_phones": _key_text("PatientId", "PhoneNumber")}, "PatientId")
 
@@ -128,7 +128,7 @@ def _batch_cascade(t: Tables, batch_ids: DataFrame, frames: list[DataFrame],
     # Vials that only deleted vial rows had; computed from the old vaccines table.
     gone = (v.where("_hit").select("VialId").distinct()
             .join(v.where(~F.col("_hit")).select("VialId"), "VialId", "left_anti"))
-    a = _flag(current_appointments(t["appointments"]), batch_ids, "BatchId", "_bhit")
+    a = _flag(current_rows(t, "appointments"), batch_ids, "BatchId", "_bhit")
     a = _flag(a, gone, "VialId", "_vhit")
     frames.append(_cleared(a.where("_bhit"), "BatchId"))
     frames.append(_cleared(a.where("_vhit"), "VialId"))
@@ -191,15 +191,15 @@ def rekey_batches(t: Tables, mapping: Mapping[int, int] | DataFrame) -> ChangeSe
     """Change batch ids and carry them into vials and appointments."""
     return _rekey_ids(t, mapping, "BatchId", "batches", t["batches"].distinct(), {
         "vaccines": (t["vaccines"].distinct(), _key_text("VialId", "BatchId")),
-        "appointments": (current_appointments(t["appointments"]), _key_text("AppointmentId"))})
+        "appointments": (current_rows(t, "appointments"), _key_text("AppointmentId"))})
 
 
 def rekey_patients(t: Tables, mapping: Mapping[int, int] | DataFrame) -> ChangeSet:
     """Change patient ids and carry them into records, phones and appointments."""
-    return _rekey_ids(t, mapping, "PatientId", "patients", current_patients(t["patients"]), {
+    return _rekey_ids(t, mapping, "PatientId", "patients", current_rows(t, "patients"), {
         "ehr": (t["ehr"].distinct(), _key_text("PatientId", "HealthRecord")),
         "patient_phones": (t["patient_phones"].distinct(), _key_text("PatientId", "PhoneNumber")),
-        "appointments": (current_appointments(t["appointments"]), _key_text("AppointmentId"))})
+        "appointments": (current_rows(t, "appointments"), _key_text("AppointmentId"))})
 
 
 def rekey_centers(t: Tables, mapping: Mapping[int, int] | DataFrame) -> ChangeSet:
@@ -207,7 +207,7 @@ def rekey_centers(t: Tables, mapping: Mapping[int, int] | DataFrame) -> ChangeSe
     return _rekey_ids(t, mapping, "CenterId", "centers", t["centers"].distinct(), {
         "center_phones": (t["center_phones"].distinct(), _key_text("CenterId", "PhoneNumber")),
         "works_at": (t["works_at"].distinct(), _works_at_key()),
-        "appointments": (current_appointments(t["appointments"]), _key_text("AppointmentId"))})
+        "appointments": (current_rows(t, "appointments"), _key_text("AppointmentId"))})
 
 
 def rekey_providers(t: Tables, mapping: Mapping[int, int] | DataFrame) -> ChangeSet:
@@ -215,7 +215,7 @@ def rekey_providers(t: Tables, mapping: Mapping[int, int] | DataFrame) -> Change
     return _rekey_ids(t, mapping, "ProviderId", "providers", t["providers"].distinct(), {
         "provider_schedules": (t["provider_schedules"].distinct(), _key_text("ProviderId", "Schedule")),
         "works_at": (t["works_at"].distinct(), _works_at_key()),
-        "appointments": (current_appointments(t["appointments"]), _key_text("AppointmentId"))})
+        "appointments": (current_rows(t, "appointments"), _key_text("AppointmentId"))})
 
 
 def rekey_formulations(t: Tables, mapping: Mapping[str, str], max_length: int = 10) -> ChangeSet:

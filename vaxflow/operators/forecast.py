@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaxflow.functions.columns import to_date
-from vaxflow.functions.current import current_appointments
+from vaxflow.functions.current import current_rows
 from vaxflow.sources.parquet import Tables
 
 YEAR_WEEKS = 364  # 52 weeks: same weekday one year earlier
@@ -29,7 +29,7 @@ def appointment_demand_forecast(t: Tables, as_of, horizon_days: int = 28) -> Dat
     """CenterId, Date, Booked, Baseline, Trend and Forecast for each day after ``as_of``."""
     day = to_date(as_of)
     first, last = day + dt.timedelta(days=1), day + dt.timedelta(days=horizon_days)
-    appts = (current_appointments(t["appointments"]).where(F.col("Date").isNotNull())
+    appts = (current_rows(t, "appointments").where(F.col("Date").isNotNull())
              .join(t["centers"].select("CenterId"), "CenterId", "left_semi"))
     daily = appts.groupBy("CenterId", "Date").agg(F.count(F.lit(1)).alias("n"))
     history = daily.where(F.col("Date") <= F.lit(day))

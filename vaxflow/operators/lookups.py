@@ -8,8 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaxflow.functions.current import (current_appointments, current_appointments_where,
-                                       current_patients)
+from vaxflow.functions.current import current_appointments, current_rows, current_rows_where
 from vaxflow.sources.parquet import Tables
 
 SEARCH_COLUMNS = {"city": "City", "email": "Email", "zip_code": "ZipCode", "sex": "Sex", "name": "Name"}
@@ -25,7 +24,7 @@ def find_patients(t: Tables, city: str | None = None, email: str | None = None,
     with no attribute given, every current patient is returned.
     """
     given = {"city": city, "email": email, "zip_code": zip_code, "sex": sex, "name": name}
-    df = current_patients(t["patients"])
+    df = current_rows(t, "patients")
     for arg, value in given.items():
         if value is not None:
             df = df.where(F.lower(F.col(SEARCH_COLUMNS[arg])) == F.lower(F.lit(value)))
@@ -41,7 +40,7 @@ def patient_demographics(t: Tables, by: Iterable[str] = ("City", "Sex")) -> Data
     unknown = set(by) - {"City", "ZipCode", "Sex"}
     if not by or unknown:
         raise ValueError(f"by must be a non-empty subset of City, ZipCode, Sex; got {by}")
-    df = current_patients(t["patients"])
+    df = current_rows(t, "patients")
     groups = [F.lower(F.col(c)).alias(c) if c in by else F.lit(None).cast("string").alias(c)
               for c in ("City", "ZipCode", "Sex")]
     return (df.select(*groups).groupBy("City", "ZipCode", "Sex")
@@ -58,16 +57,18 @@ def _batch_appointments(t: Tables, batch_ids, extra: F.Column | None = None) ->
     """
     cond = F.col("BatchId").isNotNull() if extra is None else F.col("BatchId").isNotNull() & extra
     if batch_ids is None:
-        return current_appointments(t["appointments"]).where(cond)
+        return current_rows(t, "appointments").where(cond)
     if isinstance(batch_ids, DataFrame):
         ids = batch_ids.select(F.col(batch_ids.columns[0]).alias("BatchId")).distinct()
         feed = t["appointments"]
+        if t.is_current("appointments"):
+            return feed.where(cond).join(ids, "BatchId", "left_semi")
         # Every version of an appointment that ever named one of the batches,
         # so a later version that moved it elsewhere still wins.
         candidates = feed.join(ids, "BatchId", "left_semi").select("AppointmentId").distinct()
         current = current_appointments(feed.join(candidates, "AppointmentId", "left_semi"))
         return current.where(cond).join(ids, "BatchId", "left_semi")
-    return current_appointments_where(t["appointments"], cond & F.col("BatchId").isin(list(batch_ids)))
+    return current_rows_where(t, "appointments", cond & F.col("BatchId").isin(list(batch_ids)))
 
 
 def batch_recall_contacts(t: Tables, batch_ids=None) -> DataFrame:
@@ -78,7 +79,7 @@ def batch_recall_contacts(t: Tables, batch_ids=None) -> DataFrame:
     patient is missing or unknown. ``None`` recalls every batch.
     """
     appts = _batch_appointments(t, batch_ids).select("BatchId", "AppointmentId", "Date", "PatientId")
-    patients = current_patients(t["patients"]).select(
+    patients = current_rows(t, "patients").select(
         "PatientId", F.col("Name").alias("PatientName"), F.col("Email").alias("PatientEmail"),
         F.col("Street").alias("PatientStreet"), F.col("City").alias("PatientCity"),
         F.col("ZipCode").alias("PatientZipCode"))

@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaxflow.functions.columns import date_lit, is_adverse, vaccine_type
-from vaxflow.functions.current import (current_appointments, current_appointments_where,
-                                       current_patients)
+from vaxflow.functions.current import current_rows, current_rows_where
 from vaxflow.sources.parquet import Tables
 
 
@@ -33,7 +32,7 @@ def batch_vaccine_types(t: Tables) -> DataFrame:
 def _history(t: Tables, appts: DataFrame, as_of) -> DataFrame:
     past = appts.where(F.col("Date") < date_lit(as_of)).select(
         "PatientId", "BatchId", "Date", "AdverseEffectEvent")
-    patients = current_patients(t["patients"]).select("PatientId", F.col("Name").alias("PatientName"))
+    patients = current_rows(t, "patients").select("PatientId", F.col("Name").alias("PatientName"))
     return (past.join(batch_vaccine_types(t).select("BatchId", "VaccineType"), "BatchId", "inner")
             .join(patients, "PatientId", "inner")
             .select("PatientId", "PatientName", "VaccineType",
@@ -47,13 +46,13 @@ def vaccination_history(t: Tables, as_of) -> DataFrame:
     Appointments without a batch, with an unknown batch or formulation, or
     with an unknown patient are left out.
     """
-    appts = current_appointments(t["appointments"])
+    appts = current_rows(t, "appointments")
     return _history(t, appts, as_of).orderBy("PatientId", F.col("VaccinationDate").desc())
 
 
 def patient_vaccination_history(t: Tables, patient_id: int, as_of) -> DataFrame:
     """One patient's past doses, newest first."""
-    appts = current_appointments_where(t["appointments"], F.col("PatientId") == F.lit(patient_id))
+    appts = current_rows_where(t, "appointments", F.col("PatientId") == F.lit(patient_id))
     return (_history(t, appts, as_of).where(F.col("PatientId") == F.lit(patient_id))
             .drop("PatientId").orderBy(F.col("VaccinationDate").desc()))
 
@@ -66,10 +65,10 @@ def avg_vaccinations_by_sex(t: Tables, as_of) -> DataFrame:
     values that are equal ignoring case form one group, shown in lower case.
     The mean is a decimal rounded half up to four places.
     """
-    appts = current_appointments(t["appointments"]).where(F.col("Date") < date_lit(as_of))
+    appts = current_rows(t, "appointments").where(F.col("Date") < date_lit(as_of))
     per_patient = (appts.where(F.col("PatientId").isNotNull())
                    .groupBy("PatientId").agg(F.count(F.lit(1)).alias("n")))
-    patients = current_patients(t["patients"]).select("PatientId", F.lower("Sex").alias("Sex"))
+    patients = current_rows(t, "patients").select("PatientId", F.lower("Sex").alias("Sex"))
     return (per_patient.join(patients, "PatientId", "inner")
             .groupBy("Sex")
             .agg(F.avg(F.col("n").cast("decimal(20,0)")).cast("decimal(24,4)")
@@ -79,7 +78,7 @@ def avg_vaccinations_by_sex(t: Tables, as_of) -> DataFrame:
 
 def adverse_vaccine_types(t: Tables) -> DataFrame:
     """Distinct vaccine types of batches with at least one adverse event (any date)."""
-    appts = current_appointments(t["appointments"])
+    appts = current_rows(t, "appointments")
     adverse_batches = (appts.where(is_adverse(F.col("AdverseEffectEvent")) & F.col("BatchId").isNotNull())
                        .select("BatchId").distinct())
     return (batch_vaccine_types(t).join(adverse_batches, "BatchId", "left_semi")
@@ -88,7 +87,7 @@ def adverse_vaccine_types(t: Tables) -> DataFrame:
 
 def past_counts_by_center(t: Tables, as_of) -> DataFrame:
     """CenterId, CenterName and PastAppointments for centers with past appointments."""
-    appts = current_appointments(t["appointments"]).where(F.col("Date") < date_lit(as_of))
+    appts = current_rows(t, "appointments").where(F.col("Date") < date_lit(as_of))
     counts = (appts.where(F.col("CenterId").isNotNull())
               .groupBy("CenterId").agg(F.count(F.lit(1)).alias("PastAppointments")))
     centers = t["centers"].select("CenterId", "CenterName")
@@ -119,7 +118,7 @@ def _upcoming(t: Tables, appts: DataFrame, as_of) -> DataFrame:
     day = date_lit(as_of)
     future = appts.where(F.col("Date") > day).select(
         "PatientId", "ProviderId", "CenterId", "Time", "Date")
-    patients = current_patients(t["patients"]).select("PatientId", F.col("Name").alias("PatientName"))
+    patients = current_rows(t, "patients").select("PatientId", F.col("Name").alias("PatientName"))
     providers = t["providers"].select("ProviderId", F.col("Name").alias("HealthCareProvider"))
     centers = t["centers"].select("CenterId", "CenterName")
     return (future.join(centers, "CenterId", "inner")
@@ -131,12 +130,12 @@ def _upcoming(t: Tables, appts: DataFrame, as_of) -> DataFrame:
 
 def upcoming_appointments(t: Tables, as_of) -> DataFrame:
     """Every patient's future appointments with provider, center and days remaining."""
-    return _upcoming(t, current_appointments(t["appointments"]), as_of)
+    return _upcoming(t, current_rows(t, "appointments"), as_of)
 
 
 def patient_upcoming_appointments(t: Tables, patient_id: int, as_of) -> DataFrame:
     """One patient's future appointments."""
-    appts = current_appointments_where(t["appointments"], F.col("PatientId") == F.lit(patient_id))
+    appts = current_rows_where(t, "appointments", F.col("PatientId") == F.lit(patient_id))
     return _upcoming(t, appts, as_of).where(F.col("PatientId") == F.lit(patient_id)).drop("PatientId")
 
 

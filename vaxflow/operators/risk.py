@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaxflow.functions.columns import age_band, completed_years, date_lit
-from vaxflow.functions.current import current_appointments, current_patients
+from vaxflow.functions.current import current_rows
 from vaxflow.plans.snapshot import _write_text
 from vaxflow.sources.parquet import Tables
 
@@ -41,11 +41,11 @@ def _category(c: F.Column) -> F.Column:
 
 def examples(t: Tables, as_of) -> DataFrame:
     """AppointmentId, Date, Label and the feature columns."""
-    appts = (current_appointments(t["appointments"])
+    appts = (current_rows(t, "appointments")
              .where((F.col("Date") < date_lit(as_of)) & F.col("AdverseEffectEvent").isNotNull())
              .select("AppointmentId", "PatientId", "BatchId", "CenterId", "Date", "AdverseEffectEvent"))
     batches = t["batches"].select("BatchId", "Formulation", "Year")
-    patients = current_patients(t["patients"]).select("PatientId", "DateOfBirth", "Sex")
+    patients = current_rows(t, "patients").select("PatientId", "DateOfBirth", "Sex")
     ev = F.lower(F.regexp_replace(F.col("AdverseEffectEvent"), r"^\s+|\s+$", ""))
     age = completed_years(F.col("DateOfBirth"), F.col("Date"))
     return (appts.join(batches, "BatchId", "inner").join(patients, "PatientId", "inner")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaxflow.functions.columns import is_adverse
-from vaxflow.functions.current import current_appointments
+from vaxflow.functions.current import current_rows
 from vaxflow.operators.approx import effect_text
 from vaxflow.sources.parquet import Tables
 
@@ -43,7 +43,7 @@ def category_of(effect: Column) -> Column:
 def adverse_text_categories(t: Tables) -> DataFrame:
     """One row per current appointment reporting an adverse effect: its text and category."""
     effect = effect_text(F.col("AdverseEffectEvent"))
-    appts = current_appointments(t["appointments"]).where(is_adverse(F.col("AdverseEffectEvent")) & (effect != "none"))
+    appts = current_rows(t, "appointments").where(is_adverse(F.col("AdverseEffectEvent")) & (effect != "none"))
     return appts.select("AppointmentId", "AdverseEffectEvent", effect.alias("Effect"),
                         category_of(effect).alias("Category"))
 

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from vaxflow.functions.columns import (EMAIL_PATTERN, EMAIL_PATTERN_STRICT, NAME_PATTERN,
                                        PHONE_PATTERN, SEX_VALUES, TIME_PATTERN, ZIP_CODE_PATTERN,
                                        date_lit)
-from vaxflow.functions.current import current_appointments, current_patients
+from vaxflow.functions.current import current_rows
+from vaxflow.session import checkpoint_dir
 from vaxflow.sources.parquet import Tables
 from vaxflow.sources.schema import FOREIGN_KEYS, SCHEMAS, SPECS, first_column
 
@@ -203,9 +204,9 @@ def validate_row_rules(t: Tables, as_of, strict_email: bool = False) -> DataFram
 def key_rows(t: Tables, table: str) -> DataFrame:
     """The rows a key check looks at: current rows of versioned tables, else distinct rows."""
     if table == "patients":
-        return current_patients(t["patients"])
+        return current_rows(t, "patients")
     if table == "appointments":
-        return current_appointments(t["appointments"])
+        return current_rows(t, "appointments")
     return t[table].distinct()
 
 
@@ -266,7 +267,7 @@ def check_prefix_key(t: Tables) -> DataFrame:
 
 def _fk_children(t: Tables, table: str) -> DataFrame:
     if table == "appointments":
-        return current_appointments(t["appointments"])
+        return current_rows(t, "appointments")
     return t[table].distinct()
 
 
@@ -331,7 +332,7 @@ def vial_reuse_rows(appointments: DataFrame) -> DataFrame:
 
 def check_vial_reuse(t: Tables) -> DataFrame:
     """Appointments naming a (batch, vial) pair that an earlier appointment holds."""
-    reused = vial_reuse_rows(current_appointments(t["appointments"]))
+    reused = vial_reuse_rows(current_rows(t, "appointments"))
     return reused.select(
         F.lit("appointments").alias("table_name"), _text("AppointmentId").alias("row_key"),
         F.lit("vial_reuse").alias("rule"), F.lit("VialId").alias("column_name"),
@@ -339,9 +340,18 @@ def check_vial_reuse(t: Tables) -> DataFrame:
 
 
 def integrity_report(t: Tables, as_of, strict_email: bool = False) -> DataFrame:
-    """Violation counts per table and rule over all row, key, reference and vial checks."""
-    allv = _union([validate_row_rules(t, as_of, strict_email), check_primary_key(t),
-                   check_prefix_key(t), check_foreign_keys(t), check_vial_reuse(t)])
+    """Violation counts per table and rule over all row, key, reference and vial checks.
+
+    Row rules read every stored version; the key, reference and vial checks
+    read current appointments, which are reduced once and checkpointed here
+    instead of once per check.
+    """
+    tc = t
+    if not t.is_current("appointments"):
+        checkpoint_dir(t.spark)
+        tc = t.with_current(appointments=current_rows(t, "appointments").checkpoint())
+    allv = _union([validate_row_rules(t, as_of, strict_email), check_primary_key(tc),
+                   check_prefix_key(tc), check_foreign_keys(tc), check_vial_reuse(tc)])
     return allv.groupBy("table_name", "rule").agg(F.count(F.lit(1)).alias("violations"))
 
 

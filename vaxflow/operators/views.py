@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaxflow.functions.current import current_appointments, current_patients
+from vaxflow.functions.current import current_rows
 from vaxflow.operators.reports import batch_vaccine_types
 from vaxflow.sources.parquet import Tables
 
 
 def patient_contact_info(t: Tables) -> DataFrame:
     """One row per current patient and distinct phone number; NULL phone when none."""
-    patients = current_patients(t["patients"])
+    patients = current_rows(t, "patients")
     phones = t["patient_phones"].select("PatientId", "PhoneNumber").distinct()
     return (patients.join(phones, "PatientId", "left")
             .select("PatientId", F.col("Name").alias("PatientName"),
@@ -23,7 +23,7 @@ def patient_contact_info(t: Tables) -> DataFrame:
 
 def batch_appointments(t: Tables) -> DataFrame:
     """Every current appointment under its batch (whose formulation exists), by batch."""
-    appts = current_appointments(t["appointments"]).select("AppointmentId", "BatchId")
+    appts = current_rows(t, "appointments").select("AppointmentId", "BatchId")
     return (appts.join(batch_vaccine_types(t).select("BatchId", "Year", "Formulation"), "BatchId", "inner")
             .select("BatchId", "Year", "Formulation", "AppointmentId")
             .orderBy("BatchId"))
@@ -38,7 +38,7 @@ def batch_vial_usage(t: Tables) -> DataFrame:
     """
     stock = (t["vaccines"].select("BatchId", "VialId").distinct()
              .groupBy("BatchId").agg(F.count(F.lit(1)).alias("StockVials")))
-    used = (current_appointments(t["appointments"])
+    used = (current_rows(t, "appointments")
             .where(F.col("VialId").isNotNull() & F.col("BatchId").isNotNull())
             .select("BatchId", "VialId").distinct()
             .groupBy("BatchId").agg(F.count(F.lit(1)).alias("UsedVials")))

@@ -27,7 +27,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vaxflow.functions.current import current_appointments, current_patients
+from vaxflow.functions.current import current_rows
 from vaxflow.operators import views
 from vaxflow.operators.validate import dangling_references, row_rules, vial_reuse_rows
 from vaxflow.plans.snapshot import new_snapshot_name
@@ -50,9 +50,9 @@ class Rebuild:
 def source_rows(t: Tables, table: str) -> DataFrame:
     """Current rows of versioned tables (already one per key), distinct rows of the others."""
     if table == "patients":
-        return current_patients(t["patients"])
+        return current_rows(t, "patients")
     if table == "appointments":
-        return current_appointments(t["appointments"])
+        return current_rows(t, "appointments")
     return t[table].distinct()
 
 
@@ -165,7 +165,7 @@ def publish(spark: SparkSession, rb: Rebuild) -> Rebuild:
 
 def register_views(spark: SparkSession, accepted: dict[str, DataFrame]) -> Tables:
     """Register the tables and the three views of the source over ``accepted``."""
-    st = Tables(spark, None, accepted)
+    st = Tables(spark, None, accepted, current=frozenset({"appointments", "patients"}))
     for table, df in accepted.items():
         df.createOrReplaceTempView(table)
     views.patient_contact_info(st).createOrReplaceTempView("patient_contact_info")

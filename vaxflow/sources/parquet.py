@@ -32,10 +32,13 @@ class Tables:
     """
 
     def __init__(self, spark: SparkSession, base: str | None = None,
-                 frames: dict[str, DataFrame] | None = None):
+                 frames: dict[str, DataFrame] | None = None, current: frozenset[str] = frozenset()):
         self.spark = spark
         self.base = base
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        # Versioned tables known to hold only current rows (one per key), such
+        # as an accepted snapshot; jobs then skip the reduction to current rows.
+        self.current = frozenset(current)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -48,10 +51,19 @@ class Tables:
         return name in self._frames or self.base is not None
 
     def replace(self, **frames: DataFrame) -> "Tables":
-        """A copy with some tables swapped for other DataFrames."""
+        """A copy with some tables swapped for other DataFrames (of all versions)."""
         merged = dict(self._frames)
         merged.update(frames)
-        return Tables(self.spark, self.base, merged)
+        return Tables(self.spark, self.base, merged, self.current - set(frames))
+
+    def with_current(self, **frames: DataFrame) -> "Tables":
+        """A copy with versioned tables swapped for DataFrames of their current rows."""
+        merged = dict(self._frames)
+        merged.update(frames)
+        return Tables(self.spark, self.base, merged, self.current | set(frames))
+
+    def is_current(self, name: str) -> bool:
+        return name in self.current
 
     def names(self) -> Iterable[str]:
         return SCHEMAS.keys()
