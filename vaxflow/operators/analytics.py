@@ -111,13 +111,20 @@ def _doses(t: Tables, as_of) -> DataFrame:
 
 
 def repeat_doses_within_season(t: Tables, as_of) -> DataFrame:
-    """Patients with two or more doses in one season and their shortest gap."""
+    """Patients with two or more doses in one season and their shortest gap.
+
+    Doses are first counted per patient and day (a partial aggregation), so a
+    patient with a huge number of doses still leaves at most 366 rows per
+    season for the ordered gap computation; two doses on one day are a gap of 0.
+    """
     doses = _doses(t, as_of).select("PatientId", "Date").withColumn("Season", season_of(F.col("Date")))
+    days = doses.groupBy("PatientId", "Season", "Date").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("PatientId", "Season").orderBy("Date")
-    gaps = doses.withColumn("_gap", F.datediff(F.col("Date"), F.lag("Date").over(w)))
+    gaps = days.withColumn("_gap", F.when(F.col("_n") > 1, F.lit(0))
+                           .otherwise(F.datediff(F.col("Date"), F.lag("Date").over(w))))
     return (gaps.groupBy("PatientId", "Season")
-            .agg(F.count(F.lit(1)).alias("Doses"), F.min("Date").alias("FirstDate"),
-                 F.max("Date").alias("LastDate"), F.min("_gap").alias("MinGapDays"))
+            .agg(F.sum("_n").alias("Doses"), F.min("Date").alias("FirstDate"),
+                 F.max("Date").alias("LastDate"), F.min("_gap").cast("int").alias("MinGapDays"))
             .where(F.col("Doses") >= 2))
 
 

@@ -24,7 +24,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaxflow.functions.current import current_rows
@@ -80,20 +80,24 @@ def decide_table(t: Tables, table: str, accepted_parents: dict[str, DataFrame],
                             .otherwise(F.col("_rule")))
               .drop(*[f"_dangling_{c}" for c in fk_cols]))
     if SPECS[table].version_col is None:
-        # One row per key among the rows still accepted; the smallest row wins.
-        # Accepted rows sort before rejected ones, so a rejected row never
-        # takes a key from an accepted one. Versioned tables are already
-        # reduced to one row per key and skip this shuffle.
+        # One row per key among the rows still accepted: the smallest row, as
+        # a struct of all columns, wins. The winner is a partial aggregation,
+        # so even a key held by a huge number of rows is reduced map-side;
+        # only keys held more than once are joined back. Versioned tables are
+        # already reduced to one row per key and skip this step.
         key_rule = "prefix_key" if SPECS[table].prefix_key else "primary_key"
         keys = [e.alias(f"_k{i}") for i, e in enumerate(_key_exprs(table))]
         knames = [f"_k{i}" for i in range(len(keys))]
+        row = F.struct(*[F.col(c) for c in cols])
         df = df.select("*", *keys)
-        w = Window.partitionBy(*knames).orderBy(F.col("_rule").isNull().desc(),
-                                                *[F.col(c).asc_nulls_first() for c in cols])
-        df = (df.withColumn("_rn", F.row_number().over(w))
-              .withColumn("_rule", F.when(F.col("_rule").isNull() & (F.col("_rn") > 1), F.lit(key_rule))
+        winners = (df.where(F.col("_rule").isNull()).groupBy(*knames)
+                   .agg(F.count(F.lit(1)).alias("_n"), F.min(row).alias("_win"))
+                   .where(F.col("_n") > 1).drop("_n"))
+        df = (df.join(winners, knames, "left")
+              .withColumn("_rule", F.when(F.col("_rule").isNull() & F.col("_win").isNotNull()
+                                          & ~row.eqNullSafe(F.col("_win")), F.lit(key_rule))
                           .otherwise(F.col("_rule")))
-              .drop("_rn", *knames))
+              .drop("_win", *knames))
     if table == "appointments":
         reused = vial_reuse_rows(df.where(F.col("_rule").isNull())).select("Seq").withColumn("_reused", F.lit(True))
         df = (df.join(reused, "Seq", "left")
