@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from vaxflow.functions.columns import TIME_PATTERN, normalize_time
 from vaxflow.functions.current import latest_per_key
+from vaxflow.functions.prefix import running_sum_before
 from vaxflow.operators.validate import dangling_references, explode_violations, row_rules
 from vaxflow.session import checkpoint_dir
 from vaxflow.sources.parquet import Tables
@@ -76,9 +77,9 @@ def _pair_blocked(rows: DataFrame) -> DataFrame:
     with ``_ok`` (applied under the current guess) and ``_contested``. An
     applied row holds its pair from its Seq until the appointment's next
     applied row. Per pair, +1/-1 events at those Seqs are summed in Seq order
-    (a window per pair, linear in its rows), giving the number of holders just
-    before each row; the row's own appointment is subtracted when it is the
-    holder.
+    (a running sum split into Seq ranges, so a pair named by a huge number of
+    rows is spread over many tasks), giving the number of holders just before
+    each row; the row's own appointment is subtracted when it is the holder.
     """
     pair = ["BatchId", "VialId"]
     by_appt = Window.partitionBy("AppointmentId").orderBy("Seq")
@@ -95,8 +96,7 @@ def _pair_blocked(rows: DataFrame) -> DataFrame:
                        .alias("_self")))
     events = starts.withColumn("_self", F.lit(None).cast("boolean")).unionByName(
         ends.withColumn("_self", F.lit(None).cast("boolean"))).unionByName(queries)
-    running = Window.partitionBy(*pair).orderBy("Seq", "_kind").rowsBetween(Window.unboundedPreceding, -1)
-    counted = events.withColumn("_holders", F.coalesce(F.sum("_d").over(running), F.lit(0)))
+    counted = running_sum_before(events, pair, ["Seq", "_kind"], "_d", "_holders")
     return (counted.where(F.col("_kind") == 0)
             .select("Seq", (F.col("_holders") - F.when(F.coalesce(F.col("_self"), F.lit(False)), 1).otherwise(0) > 0)
                     .alias("_blocked")))
