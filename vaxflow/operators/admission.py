@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaxflow.operators.changes import apply_defaults
@@ -71,12 +71,18 @@ def _row_and_reference_rules(ds: Tables, table: str, rows: DataFrame, as_of, exe
 
 
 def _first_in_batch(df: DataFrame, keys: list[Column], rule: str) -> DataFrame:
-    """Among rows still admitted, only the earliest (``_seq``) per key stays."""
+    """Among rows still admitted, only the earliest (``_seq``) per key stays.
+
+    The earliest arrival per key is a partial aggregation, so a key repeated
+    by a huge number of incoming rows is combined map-side.
+    """
     names = [f"_b{i}" for i in range(len(keys))]
-    w = Window.partitionBy(*names).orderBy(F.col("_rule").isNull().desc(), F.col("_seq"))
-    return (df.select("*", *[k.alias(n) for k, n in zip(keys, names)])
-            .withColumn("_rn", F.row_number().over(w))
-            .transform(lambda d: _mark(d, F.col("_rn") > 1, rule)).drop("_rn", *names))
+    keyed = df.select("*", *[k.alias(n) for k, n in zip(keys, names)])
+    first = (keyed.where(F.col("_rule").isNull()).groupBy(*names)
+             .agg(F.min("_seq").alias("_first")))
+    return (keyed.join(first, names, "left")
+            .transform(lambda d: _mark(d, F.col("_first").isNotNull() & (F.col("_seq") > F.col("_first")), rule))
+            .drop("_first", *names))
 
 
 def _vial_rules(df: DataFrame, stored: DataFrame, update: bool) -> DataFrame:
