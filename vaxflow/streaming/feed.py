@@ -49,6 +49,20 @@ def read_feed(spark: SparkSession, base: str, table: str, max_files_per_trigger:
     return reader.parquet(feed_path(base, table))
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_backed_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session chose a provider.
+
+    De-duplication state grows with the number of distinct Seq values seen;
+    the default provider holds it all in executor memory.
+    """
+    if spark.conf.get(STATE_STORE, None) is None:
+        spark.conf.set(STATE_STORE, ROCKSDB)
+
+
 def run(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything available now, then stop; progress is kept in ``checkpoint``."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -62,6 +76,7 @@ def run(writer: DataStreamWriter, checkpoint: str) -> None:
 def ingest_appointments(spark: SparkSession, base: str, target: str, checkpoint: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Append every distinct ``Seq`` of the feed to ``target`` exactly once."""
+    use_disk_backed_state(spark)
     feed = read_feed(spark, base, "appointments", max_files_per_trigger).dropDuplicates(["Seq"])
     run(feed.writeStream.format("parquet").option("path", target).outputMode("append"), checkpoint)
     return spark.read.schema(SCHEMAS["appointments"]).parquet(target)
@@ -166,6 +181,7 @@ def arrivals_hourly(spark: SparkSession, base: str, target: str, checkpoint: str
     Date. The aggregation runs in update mode, so each micro-batch emits the
     full counts of the hours it changed and they replace the stored ones.
     """
+    use_disk_backed_state(spark)
     table = BucketedTable(spark, target, HOURLY_SCHEMA, ["WindowStart"], buckets)
     late = F.col("RecordedAt") > F.col("Date").cast("timestamp") + F.expr("INTERVAL 30 DAYS")
     counts = (read_feed(spark, base, "appointments", max_files_per_trigger).dropDuplicates(["Seq"])
