@@ -22,16 +22,24 @@ def range_of(col: Column, bounds: list) -> Column:
     return out
 
 
+def range_bounds(df: DataFrame, col: str, ranges: int = 64) -> list:
+    """Cut points splitting ``col`` into about ``ranges`` equally filled ranges."""
+    if ranges <= 1:
+        return []
+    probs = [i / ranges for i in range(1, ranges)]
+    return sorted(set(df.approxQuantile(col, probs, 0.001)))
+
+
 def running_sum_before(df: DataFrame, group: list[str], order: list[str], value: str, out: str,
-                       ranges: int = 64) -> DataFrame:
+                       ranges: int = 64, bounds: list | None = None) -> DataFrame:
     """``df`` with ``out``: the sum of ``value`` over earlier rows of the same group.
 
     Rows are ordered by ``order``; the first order column is the one cut into
-    ranges, and rows equal in it stay in one range.
+    ranges (at ``bounds`` when given), and rows equal in it stay in one range.
     """
     lead = order[0]
-    probs = [i / ranges for i in range(1, ranges)]
-    bounds = sorted(set(df.approxQuantile(lead, probs, 0.001))) if ranges > 1 else []
+    if bounds is None:
+        bounds = range_bounds(df, lead, ranges)
     cut = df.withColumn("_range", range_of(F.col(lead), bounds))
     within = Window.partitionBy(*group, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = cut.withColumn("_local", F.coalesce(F.sum(value).over(within), F.lit(0)))

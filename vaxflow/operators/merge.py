@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from vaxflow.functions.columns import TIME_PATTERN, normalize_time
 from vaxflow.functions.current import latest_per_key
-from vaxflow.functions.prefix import running_sum_before
+from vaxflow.functions.prefix import range_bounds, running_sum_before
 from vaxflow.operators.validate import dangling_references, explode_violations, row_rules
 from vaxflow.session import checkpoint_dir
 from vaxflow.sources.parquet import Tables
@@ -70,7 +70,7 @@ def static_rule(t: Tables, rows: DataFrame) -> DataFrame:
     return flagged.withColumn("_rule", rule).drop(*[f"_dangling_{c}" for c in FK_COLUMNS])
 
 
-def _pair_blocked(rows: DataFrame) -> DataFrame:
+def _pair_blocked(rows: DataFrame, bounds: list) -> DataFrame:
     """One Jacobi step: which contested-pair rows find their pair held by another appointment.
 
     ``rows`` holds every statically valid row of the involved appointments
@@ -96,7 +96,7 @@ def _pair_blocked(rows: DataFrame) -> DataFrame:
                        .alias("_self")))
     events = starts.withColumn("_self", F.lit(None).cast("boolean")).unionByName(
         ends.withColumn("_self", F.lit(None).cast("boolean"))).unionByName(queries)
-    counted = running_sum_before(events, pair, ["Seq", "_kind"], "_d", "_holders")
+    counted = running_sum_before(events, pair, ["Seq", "_kind"], "_d", "_holders", bounds=bounds)
     return (counted.where(F.col("_kind") == 0)
             .select("Seq", (F.col("_holders") - F.when(F.coalesce(F.col("_self"), F.lit(False)), 1).otherwise(0) > 0)
                     .alias("_blocked")))
@@ -127,8 +127,9 @@ def upsert_appointments(t: Tables, max_rounds: int = 1000) -> Merge:
     involved = (marked.join(involved_ids, "AppointmentId", "left_semi")
                 .select("AppointmentId", "Seq", "BatchId", "VialId", "_contested")
                 .withColumn("_ok", F.lit(True)).checkpoint())
+    bounds = range_bounds(involved, "Seq")
     for _ in range(max_rounds):
-        blocked = _pair_blocked(involved)
+        blocked = _pair_blocked(involved, bounds)
         nxt = (involved.join(blocked, "Seq", "left")
                .withColumn("_new", ~F.coalesce(F.col("_blocked"), F.lit(False)))
                .drop("_blocked"))
