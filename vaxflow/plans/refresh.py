@@ -13,13 +13,15 @@ Tables are decided parents first. For each table:
    appointment holds are rejected.
 
 Every decided table is written under the snapshot's staging folder and read
-back before its children are decided, which cuts the lineage between tables:
+back before its children are decided (tables of one dependency level are
+decided as concurrent Spark jobs), which cuts the lineage between tables:
 a lost executor recomputes one table from files, not the whole chain. The
 snapshot is published only when all tables and the quarantine are written.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -117,7 +119,8 @@ def rebuild(t: Tables, root: str, as_of, strict_email: bool = False, name: str |
     root = root.rstrip("/")
     staging = f"{root}/_staging-{name}"
     accepted: dict[str, DataFrame] = {}
-    for table in TABLE_ORDER:
+
+    def decide_and_write(table: str) -> None:
         decided = decide_table(t, table, accepted, as_of, strict_email).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             accepted_rows = decided.where(F.col("_rule").isNull()).drop("_rule")
@@ -133,11 +136,29 @@ def rebuild(t: Tables, root: str, as_of, strict_email: bool = False, name: str |
              .write.parquet(f"{staging}/quarantine/table_name={table}"))
         finally:
             decided.unpersist()
-        accepted[table] = spark.read.schema(SCHEMAS[table]).parquet(f"{staging}/{table}")
+
+    # Tables whose parents are all decided are independent of each other:
+    # their Spark jobs are submitted together and share the cluster.
+    for level in dependency_levels():
+        with ThreadPoolExecutor(max_workers=len(level)) as pool:
+            list(pool.map(decide_and_write, level))
+        for table in level:
+            accepted[table] = spark.read.schema(SCHEMAS[table]).parquet(f"{staging}/{table}")
     counts = table_counts(spark, staging)
     return Rebuild(f"{root}/{name}", staging, accepted, counts)
 
 
+def dependency_levels() -> list[list[str]]:
+    """Tables grouped so that every table's parents sit in earlier groups."""
+    parents = {tb: {fk.parent for fk in FOREIGN_KEYS if fk.table == tb and fk.parent != tb} for tb in TABLE_ORDER}
+    levels, done = [], set()
+    while len(done) < len(TABLE_ORDER):
+        level = [tb for tb in TABLE_ORDER if tb not in done and parents[tb] <= done]
+        levels.append(level)
+        done |= set(level)
+    return levels
+
+
 def read_quarantine(spark: SparkSession, snapshot: str) -> DataFrame:
     return spark.read.schema("rule string, row string, table_name string").parquet(f"{snapshot}/quarantine")
 
