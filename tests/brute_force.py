@@ -1,4 +1,4 @@
-"""Row-at-a-time reference implementations used by the tests.
+"""Plain row-at-a-time implementations used by the tests.
 
 They replay a feed one row at a time in plain Python, exactly as the rules
 read, and are only meant for the small test tables.

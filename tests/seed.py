@@ -1,7 +1,7 @@
-"""The source's demonstration data as in-memory tables.
+"""A small demonstration data set as in-memory tables.
 
-Keys, relationships, dates, sexes and events are those of the demonstration
-seed; names are 'Patient <id>', 'Provider <id>' and 'Center <id>', and other
+Keys, relationships, dates, sexes and events follow the demonstration
+seed of the schema; names are 'Patient <id>', 'Provider <id>' and 'Center <id>', and other
 columns hold valid filler that no report depends on.
 """
 

@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns exactly the SQL's rows (order ignored).
+"""Every query with expected-result SQL returns exactly the SQL's rows (order ignored).
 
 Runs over the smallest tables and over the odd tables, which carry NULLs,
 repeated rows, repeated keys and out-of-order versions.

@@ -1,4 +1,4 @@
-"""Merges, clusters and id assignment against row-at-a-time reference implementations."""
+"""Merges, clusters and id assignment against plain row-at-a-time implementations."""
 
 from __future__ import annotations
 

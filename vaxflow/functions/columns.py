@@ -7,13 +7,13 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The four values the source allows for Sex, compared ignoring case.
+# The four values the schema allows for Sex, compared ignoring case.
 SEX_VALUES = ["male", "female", "other", "prefer not to say"]
 
-# Value patterns declared by the source schema, anchored at the very end (\z) so
+# Value patterns declared by the schema, anchored at the very end (\z) so
 # that a trailing newline does not pass.
 ZIP_CODE_PATTERN = r"^[0-9]{5}(-[0-9]{4})?\z"
-# The source's email pattern loses the backslash before its dot inside an SQL
+# The schema's email pattern loses the backslash before its dot inside an SQL
 # string literal, so the effective rule accepts any character there.
 EMAIL_PATTERN = r"(?s)^[a-zA-Z0-9_.+-]+@[a-zA-Z0-9-]+.[a-zA-Z0-9.-]+\z"
 EMAIL_PATTERN_STRICT = r"^[a-zA-Z0-9_.+-]+@[a-zA-Z0-9-]+\.[a-zA-Z0-9.-]+\z"

@@ -1,6 +1,6 @@
-"""Helpers for the reference SQL kept beside each query.
+"""Helpers for the expected-result SQL kept beside each query.
 
-Each query module may hold reference SQL (DuckDB dialect) stating what the
+Each query module may hold SQL (DuckDB dialect) stating what the
 query returns over the raw tables registered as views under their names. The
 tests run it and compare. ``render`` fills parameters; the common table
 expressions below give the current appointment and patient rows.

@@ -237,8 +237,8 @@ def approx_top_adverse_effects(spark: SparkSession, base: str, k: int = 10) -> D
 
 
 # ------------------------------------------------------------------ changes
-# Example parameters of the bundled runs: the source's demo removes and renames
-# records by hand; these defaults do the same on the given tables.
+# Parameters of the bundled runs: examples of the removals and renames a data
+# team makes by hand.
 DELETE_PATIENTS = (1, 2)
 DELETE_PROVIDERS = (1,)
 DELETE_CENTERS = (17,)

@@ -1,7 +1,7 @@
 """Validated inserts and updates against a stored dataset.
 
-``append_rows`` admits a batch of new rows into one table the way the source
-admits INSERT statements: omitted columns take their defaults, every row rule
+``append_rows`` admits a batch of new rows into one table the way the schema's
+constraints and triggers admit INSERT statements: omitted columns take their defaults, every row rule
 and trigger rule is applied, references must name stored parents, keys must be
 new (against stored rows and within the batch), a (batch, vial) pair may serve
 one appointment, and omitted ids are generated consecutively after the
@@ -28,7 +28,7 @@ from vaxflow.operators.validate import dangling_references, row_rules
 from vaxflow.sources.parquet import Tables
 from vaxflow.sources.schema import FOREIGN_KEYS, SCHEMAS, SPECS
 
-# Tables whose single-column key the source generates when it is omitted.
+# Tables whose single-column key is generated when it is omitted.
 AUTO_IDS = {"batches": "BatchId", "vaccines": "VialId", "patients": "PatientId", "centers": "CenterId",
             "providers": "ProviderId", "appointments": "AppointmentId"}
 

@@ -224,7 +224,7 @@ def appointments_as_known_at(t: Tables, known_at) -> DataFrame:
     return current_appointments(seen)
 
 
-# Reference SQL (DuckDB) for the reports above; see vaxflow.functions.sql.render.
+# Expected-result SQL (DuckDB) for the reports above; see vaxflow.functions.sql.render.
 ADVERSE_RATE_BY_VACCINE_TYPE_SQL = """
 WITH {ctes}
 SELECT CAST(b.Year AS VARCHAR) || ' ' || f.Formulation AS VaccineType, count(*) AS Doses,

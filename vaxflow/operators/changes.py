@@ -1,4 +1,4 @@
-"""Changes that follow the source's referential actions, as new table versions.
+"""Changes that follow the schema's referential actions, as new table versions.
 
 Parquet files are immutable, so a change never edits rows in place: each
 operator returns a ``ChangeSet`` holding the long-format list of changed rows
@@ -273,7 +273,7 @@ def apply_defaults(rows: DataFrame, table: str, keep: tuple[str, ...] = ()) -> D
     return rows.select(*out, *keep)
 
 
-# Reference SQL (DuckDB) for the changes above; see vaxflow.functions.sql.render.
+# Expected-result SQL (DuckDB) for the changes above; see vaxflow.functions.sql.render.
 DELETE_PATIENTS_CASCADE_SQL = """
 WITH {ctes}
 SELECT 'patients' AS table_name, CAST(PatientId AS VARCHAR) AS row_key, 'deleted' AS action,

@@ -1,4 +1,4 @@
-"""Lookups that the source served from indexes: patient search, demographics,
+"""Lookups the schema serves with indexes: patient search, demographics,
 batch recalls and shared phone lines."""
 
 from __future__ import annotations
@@ -115,7 +115,7 @@ def shared_phone_numbers(t: Tables) -> DataFrame:
                  F.sort_array(F.collect_list("PatientId")).alias("PatientIds")))
 
 
-# Reference SQL (DuckDB) for the lookups above; see vaxflow.functions.sql.render.
+# Expected-result SQL (DuckDB) for the lookups above; see vaxflow.functions.sql.render.
 FIND_PATIENTS_ALL_SQL = """
 WITH {ctes}
 SELECT PatientId, DateOfBirth, Sex, Ethnicity, Name, Email, City, Street, ZipCode, UpdatedAt FROM cur_pat

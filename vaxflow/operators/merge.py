@@ -33,7 +33,7 @@ class Merge:
 def upsert_patients(t: Tables, as_of) -> Merge:
     """Latest valid registration per patient; rejected versions with the rules they break.
 
-    Rules: a two-part name, a known sex, the source's effective email
+    Rules: a two-part name, a known sex, the schema's effective email
     pattern, a five-digit zip code, no birth date after ``as_of`` and no text
     over 100 characters (NULL optional columns pass).
     """

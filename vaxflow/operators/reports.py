@@ -139,7 +139,7 @@ def patient_upcoming_appointments(t: Tables, patient_id: int, as_of) -> DataFram
     return _upcoming(t, appts, as_of).where(F.col("PatientId") == F.lit(patient_id)).drop("PatientId")
 
 
-# Reference SQL (DuckDB) for the reports above; see vaxflow.functions.sql.render.
+# Expected-result SQL (DuckDB) for the reports above; see vaxflow.functions.sql.render.
 VACCINATION_HISTORY_SQL = """
 WITH {ctes}
 SELECT a.PatientId, p.Name AS PatientName, CAST(b.Year AS VARCHAR) || ' ' || f.Formulation AS VaccineType,

@@ -1,4 +1,4 @@
-"""Integrity checks: the source's NOT NULL, type, CHECK, trigger and key rules.
+"""Integrity checks: the schema's NOT NULL, type, CHECK, trigger and key rules.
 
 Every check returns one row per violation with the columns
 ``table_name, row_key, rule, column_name, value`` (all strings).
@@ -55,7 +55,7 @@ def _pattern_rule(rule: str, column: str, pattern: str) -> RowRule:
     return RowRule(rule, column, _fail(c.isNotNull() & ~c.rlike(pattern)), c)
 
 
-# Longest text each column of the source allows, in characters.
+# Longest text each column of the schema allows, in characters.
 _TEXT_LIMITS: dict[str, dict[str, int]] = {
     "formulations": {"Formulation": 10, "KnownAllergen": 255},
     "batches": {"Formulation": 10},
@@ -355,7 +355,7 @@ def integrity_report(t: Tables, as_of, strict_email: bool = False) -> DataFrame:
     return allv.groupBy("table_name", "rule").agg(F.count(F.lit(1)).alias("violations"))
 
 
-# Reference SQL (DuckDB) for the checks above; see vaxflow.functions.sql.render.
+# Expected-result SQL (DuckDB) for the checks above; see vaxflow.functions.sql.render.
 def _nn(table: str, key: str, cols: list[str]) -> str:
     checks = " UNION ALL ".join(
         f"SELECT '{table}', CAST({key} AS VARCHAR), 'not_null', '{c}', NULL FROM (SELECT DISTINCT * FROM {table}) "

@@ -1,4 +1,4 @@
-"""The three views of the source schema as DataFrames."""
+"""The three views of the schema as DataFrames."""
 
 from __future__ import annotations
 
@@ -60,7 +60,7 @@ def remaining_vials(t: Tables) -> DataFrame:
             .orderBy("BatchId"))
 
 
-# Reference SQL (DuckDB) for the views above; see vaxflow.functions.sql.render.
+# Expected-result SQL (DuckDB) for the views above; see vaxflow.functions.sql.render.
 PATIENT_CONTACT_INFO_SQL = """
 WITH {ctes}
 SELECT p.PatientId, p.Name AS PatientName, ph.PhoneNumber AS PatientPhone, p.Email AS PatientEmail,

@@ -189,7 +189,7 @@ def publish(spark: SparkSession, rb: Rebuild) -> Rebuild:
 
 
 def register_views(spark: SparkSession, accepted: dict[str, DataFrame]) -> Tables:
-    """Register the tables and the three views of the source over ``accepted``."""
+    """Register the tables and the three views of the schema over ``accepted``."""
     st = Tables(spark, None, accepted, current=frozenset({"appointments", "patients"}))
     for table, df in accepted.items():
         df.createOrReplaceTempView(table)

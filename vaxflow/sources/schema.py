@@ -89,7 +89,7 @@ SPECS: dict[str, TableSpec] = {
                               version_col="Seq", defaults={"AdverseEffectEvent": "None"}),
 }
 
-# The thirteen references of the source schema.
+# The thirteen references of the schema.
 FOREIGN_KEYS: list[ForeignKey] = [
     ForeignKey("batches", "Formulation", "formulations", "Formulation", ignore_case=True),
     ForeignKey("vaccines", "BatchId", "batches", "BatchId"),

@@ -248,7 +248,7 @@ def vial_reuse_alerts(spark: SparkSession, base: str, target: str, checkpoint: s
     return alerts.table()
 
 
-# Reference SQL (DuckDB): final results after the whole feed is read.
+# Expected-result SQL (DuckDB): final results after the whole feed is read.
 INGEST_APPOINTMENTS_SQL = "SELECT DISTINCT * FROM appointments"
 
 APPOINTMENT_CURRENT_SQL = """
