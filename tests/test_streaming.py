@@ -27,10 +27,14 @@ def _land(spark, src: str, dst: str, table: str, files: int, upto: int | None =
         shutil.copy(f"{staged}/{name}", f"{dst}/{table}/{name}")
 
 
+def _compacting(job):
+    return lambda spark, base, target, ckpt, **kw: job(spark, base, target, ckpt, compact_every=2, **kw)
+
+
 JOBS = {
     "ingest": (feed.ingest_appointments, feed.INGEST_APPOINTMENTS_SQL, "appointments"),
-    "current": (feed.appointment_current, feed.APPOINTMENT_CURRENT_SQL, "appointments"),
-    "patients": (feed.patient_latest, feed.PATIENT_LATEST_SQL, "patients"),
+    "current": (_compacting(feed.appointment_current), feed.APPOINTMENT_CURRENT_SQL, "appointments"),
+    "patients": (_compacting(feed.patient_latest), feed.PATIENT_LATEST_SQL, "patients"),
     "daily": (feed.adverse_events_daily, render(feed.ADVERSE_EVENTS_DAILY_SQL), "appointments"),
     "hourly": (feed.arrivals_hourly, feed.ARRIVALS_HOURLY_SQL, "appointments"),
     "alerts": (feed.vial_reuse_alerts, feed.VIAL_REUSE_ALERTS_SQL, "appointments"),

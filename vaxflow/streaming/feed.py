@@ -6,8 +6,9 @@ restarts and replayed micro-batches without loss or double counting:
 
 * ``ingest_appointments`` appends each distinct ``Seq`` once (streaming
   de-duplication state plus the exactly-once file sink);
-* ``appointment_current`` / ``patient_latest`` upsert the highest version per
-  key into a bucketed table;
+* ``appointment_current`` / ``patient_latest`` append each micro-batch's rows
+  to a version log that is compacted into a new base every few batches, and
+  read the highest version per key;
 * ``adverse_events_daily`` turns every change of an appointment's current row
   into per-day deltas (written once per micro-batch) and sums them;
 * ``arrivals_hourly`` counts distinct arrivals per hour window;
@@ -31,7 +32,7 @@ from vaxflow.functions.columns import is_adverse
 from vaxflow.functions.current import latest_per_key
 from vaxflow.plans.snapshot import exists
 from vaxflow.sources.schema import SCHEMAS
-from vaxflow.streaming.tables import BUCKET, BucketedTable
+from vaxflow.streaming.tables import BUCKET, BucketedTable, VersionLog
 
 
 def feed_path(base: str, table: str) -> str:
@@ -84,27 +85,31 @@ def ingest_appointments(spark: SparkSession, base: str, target: str, checkpoint:
 
 # ------------------------------------------------------------ latest per key
 
-def _latest_writer(table: BucketedTable, version: str):
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.upsert_latest(batch, version)
-    return upsert
+def _log_writer(table: VersionLog):
+    def append(batch: DataFrame, batch_id: int) -> None:
+        table.append(batch, batch_id)
+    return append
 
 
 def appointment_current(spark: SparkSession, base: str, target: str, checkpoint: str,
-                        buckets: int = 64, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep per AppointmentId the row with the highest Seq seen so far."""
-    table = BucketedTable(spark, target, SCHEMAS["appointments"], ["AppointmentId"], buckets)
+                        compact_every: int = 10, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep per AppointmentId the row with the highest Seq seen so far.
+
+    Micro-batches append their rows; compaction every ``compact_every``
+    batches folds them into a new base version (see ``VersionLog``).
+    """
+    table = VersionLog(spark, target, SCHEMAS["appointments"], ["AppointmentId"], "Seq", compact_every)
     feed = read_feed(spark, base, "appointments", max_files_per_trigger)
-    run(feed.writeStream.foreachBatch(_latest_writer(table, "Seq")), checkpoint)
+    run(feed.writeStream.foreachBatch(_log_writer(table)), checkpoint)
     return table.table()
 
 
 def patient_latest(spark: SparkSession, base: str, target: str, checkpoint: str,
-                   buckets: int = 64, max_files_per_trigger: int | None = None) -> DataFrame:
+                   compact_every: int = 10, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep per PatientId the registration with the latest UpdatedAt seen so far."""
-    table = BucketedTable(spark, target, SCHEMAS["patients"], ["PatientId"], buckets)
+    table = VersionLog(spark, target, SCHEMAS["patients"], ["PatientId"], "UpdatedAt", compact_every)
     feed = read_feed(spark, base, "patients", max_files_per_trigger)
-    run(feed.writeStream.foreachBatch(_latest_writer(table, "UpdatedAt")), checkpoint)
+    run(feed.writeStream.foreachBatch(_log_writer(table)), checkpoint)
     return table.table()
 
 

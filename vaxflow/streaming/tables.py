@@ -67,3 +67,64 @@ class BucketedTable:
             return
         old = self.read(buckets).drop(BUCKET)
         self.replace_buckets(latest_per_key(old.unionByName(rows), self.key, version), buckets)
+
+
+class VersionLog:
+    """A keyed table kept as a compacted base plus per-micro-batch change folders.
+
+    ``append(rows, batch_id)`` writes the batch's rows under
+    ``changes/batch_id=<id>`` (overwriting that folder, so a replayed batch
+    writes the same files): a micro-batch costs what it writes, whatever the
+    table's size. Every ``compact_every`` batches the base and the newer
+    changes are reduced to the highest version per key and written as
+    ``base/v=<id>``; the ``_BASE`` pointer moves only after that write is
+    complete. Reading reduces the current base and the changes after it.
+    Superseded versions are left in place for readers still using them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: list[str], version: str,
+                 compact_every: int = 10):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.key = list(key)
+        self.version = version
+        self.compact_every = compact_every
+
+    def _base_id(self) -> int:
+        from vaxflow.plans.snapshot import read_text
+
+        pointer = f"{self.path}/_BASE"
+        return int(read_text(self.spark, pointer).strip()) if exists(self.spark, pointer) else -1
+
+    def _changes_after(self, base_id: int, upto: int | None = None) -> DataFrame:
+        folder = f"{self.path}/changes"
+        if not exists(self.spark, folder):
+            return self.spark.createDataFrame([], self.schema)
+        stored = T.StructType(list(self.schema.fields) + [T.StructField("batch_id", T.LongType())])
+        df = self.spark.read.schema(stored).parquet(folder).where(F.col("batch_id") > base_id)
+        if upto is not None:
+            df = df.where(F.col("batch_id") <= upto)
+        return df.drop("batch_id")
+
+    def _base(self, base_id: int) -> DataFrame:
+        if base_id < 0:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/base/v={base_id}")
+
+    def table(self) -> DataFrame:
+        base_id = self._base_id()
+        return latest_per_key(self._base(base_id).unionByName(self._changes_after(base_id)), self.key, self.version)
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        from vaxflow.plans.snapshot import _write_text
+
+        fresh = latest_per_key(rows.select(*self.schema.fieldNames()), self.key, self.version)
+        fresh.write.mode("overwrite").parquet(f"{self.path}/changes/batch_id={batch_id}")
+        if (batch_id + 1) % self.compact_every == 0:
+            base_id = self._base_id()
+            if base_id < batch_id:
+                merged = latest_per_key(self._base(base_id).unionByName(self._changes_after(base_id, batch_id)),
+                                        self.key, self.version)
+                merged.write.mode("overwrite").parquet(f"{self.path}/base/v={batch_id}")
+                _write_text(self.spark, f"{self.path}/_BASE", str(batch_id))
