@@ -69,6 +69,8 @@ CASES = {
     "stock_by_vaccine_type": (analytics.stock_by_vaccine_type, analytics.STOCK_BY_VACCINE_TYPE_SQL, {}),
     "batch_adverse_signal": (lambda t: analytics.batch_adverse_signal(t, AS_OF),
                              analytics.BATCH_ADVERSE_SIGNAL_SQL, {"as_of": AS_OF}),
+    "provider_site_mismatches": (lambda t: analytics.provider_site_mismatches(t, AS_OF),
+                                 analytics.PROVIDER_SITE_MISMATCHES_SQL, {"as_of": AS_OF}),
     "appointments_as_known_at": (lambda t: analytics.appointments_as_known_at(t, KNOWN_AT),
                                  analytics.APPOINTMENTS_AS_KNOWN_AT_SQL, {"known_at": KNOWN_AT}),
     "delete_patients_cascade": (lambda t: changes.delete_patients_cascade(t, [3, 5, 7]).changes,

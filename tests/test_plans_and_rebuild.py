@@ -23,12 +23,14 @@ def _plan(df) -> str:
     lambda t: reports.vaccination_history(t, AS_OF), lambda t: reports.avg_vaccinations_by_sex(t, AS_OF),
     lambda t: validate.validate_row_rules(t, AS_OF), validate.check_foreign_keys, views.remaining_vials,
     lambda t: analytics.repeat_doses_within_season(t, AS_OF), lambda t: reports.top_centers(t, AS_OF, 5),
+    lambda t: analytics.provider_site_mismatches(t, AS_OF), lambda t: analytics.batch_adverse_signal(t, AS_OF),
 ])
 def test_plans_have_no_python_or_cartesian_steps(spark, small, build):
     plan = _plan(build(load_tables(spark, small)))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
-    assert "Window [" not in plan or "Window []" not in plan
+    # Every window is partitioned: none sorts the whole table in one task.
+    assert "Window [" not in plan or all("], [], [" not in line for line in plan.splitlines() if "Window [" in line)
 
 
 def test_filters_and_columns_reach_the_scan(spark, small):

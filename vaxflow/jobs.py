@@ -218,6 +218,11 @@ def batch_adverse_signal(spark: SparkSession, base: str, as_of=REPORTING_DATE) -
     return analytics.batch_adverse_signal(load_tables(spark, base), as_of)
 
 
+def provider_site_mismatches(spark: SparkSession, base: str, as_of=REPORTING_DATE) -> DataFrame:
+    """Upcoming appointments booked with a provider who does not work at that center."""
+    return analytics.provider_site_mismatches(load_tables(spark, base), as_of)
+
+
 def appointments_as_known_at(spark: SparkSession, base: str, known_at=KNOWN_AT) -> DataFrame:
     return analytics.appointments_as_known_at(load_tables(spark, base), known_at)
 

@@ -218,6 +218,26 @@ def batch_adverse_signal(t: Tables, as_of, z_threshold: float = 3.0, min_events:
                                              & (F.col("AdverseDoses") >= min_events), F.lit(False))))
 
 
+def provider_site_mismatches(t: Tables, as_of=None) -> DataFrame:
+    """Appointments whose provider does not work at the appointment's center on its date.
+
+    Staff assignments count from their StartDate (any date when NULL). Current
+    appointments with a provider, a center and a date are checked, optionally
+    only those after ``as_of`` (the bookings still to be fixed). The check is
+    an anti join on (center, provider) with the start date as a condition.
+    """
+    appts = current_rows(t, "appointments").where(
+        F.col("ProviderId").isNotNull() & F.col("CenterId").isNotNull() & F.col("Date").isNotNull())
+    if as_of is not None:
+        appts = appts.where(F.col("Date") > date_lit(as_of))
+    works = t["works_at"].select(F.col("CenterId").alias("_c"), F.col("ProviderId").alias("_p"),
+                                 F.col("StartDate").alias("_start"))
+    on = ((appts["CenterId"] == works["_c"]) & (appts["ProviderId"] == works["_p"])
+          & (works["_start"].isNull() | (works["_start"] <= appts["Date"])))
+    return (appts.join(works, on, "left_anti")
+            .select("AppointmentId", "Date", "CenterId", "ProviderId", "PatientId"))
+
+
 def appointments_as_known_at(t: Tables, known_at) -> DataFrame:
     """Each appointment as the feed knew it at ``known_at`` (highest Seq recorded by then)."""
     seen = t["appointments"].where(F.col("RecordedAt") <= F.lit(known_at).cast("timestamp"))
@@ -370,3 +390,12 @@ SELECT BatchId, Formulation, Year, Doses, AdverseDoses, AdverseDoses / Doses AS
        ZScore, coalesce(ZScore >= 3 AND AdverseDoses >= 3, false) AS Signal
 FROM z
 """
+
+PROVIDER_SITE_MISMATCHES_SQL = """
+WITH {ctes}
+SELECT a.AppointmentId, a.Date, a.CenterId, a.ProviderId, a.PatientId
+FROM cur_appt a
+WHERE a.ProviderId IS NOT NULL AND a.CenterId IS NOT NULL AND a.Date IS NOT NULL AND a.Date > {as_of}
+  AND NOT EXISTS (SELECT 1 FROM works_at w WHERE w.CenterId = a.CenterId AND w.ProviderId = a.ProviderId
+                  AND (w.StartDate IS NULL OR w.StartDate <= a.Date))
+"""
