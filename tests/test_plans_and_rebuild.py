@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -29,8 +30,13 @@ def test_plans_have_no_python_or_cartesian_steps(spark, small, build):
     plan = _plan(build(load_tables(spark, small)))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
-    # Every window is partitioned: none sorts the whole table in one task.
-    assert "Window [" not in plan or all("], [], [" not in line for line in plan.splitlines() if "Window [" in line)
+    # Every window is partitioned (its spec starts with a key, not a sort
+    # direction), except one numbering the few rows of a top-k.
+    lines = plan.splitlines()
+    for i, line in enumerate(lines):
+        m = re.search(r"Window \[.*?windowspecdefinition\(([^,)]*)", line)
+        if m and ("ASC" in m.group(1) or "DESC" in m.group(1)):
+            assert "TakeOrderedAndProject" in lines[i + 1], line
 
 
 def test_filters_and_columns_reach_the_scan(spark, small):
