@@ -88,3 +88,10 @@ def test_update_refuses_vial_swaps_and_future_births(spark):
                                    "_seq long, PatientId long, DateOfBirth date")
     res = admission.update_rows(t, "patients", births, AS_OF)
     assert {r._seq: r.rule for r in res.rejected.collect()} == {1: "birth_date"}
+
+
+def test_ids_continue_after_the_high_water_mark(spark):
+    t = seed_tables(spark)
+    rows = _new_appointments(spark, [(1, None, 1, None, None, "2024-06-01", "10:00:00")])
+    res = admission.append_rows(t, "appointments", rows, AS_OF, high_water=40)
+    assert [r.AppointmentId for r in res.accepted.collect()] == [41]

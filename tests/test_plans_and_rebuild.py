@@ -68,3 +68,11 @@ def test_rebuild_laws(spark, medium, scratch_dir):
         assert a == 0, tb
     q = refresh.read_quarantine(spark, snap)
     assert q.where(F.col("rule").isNull()).count() == 0
+
+
+def test_snapshot_keeps_high_water_marks(spark, small, scratch_dir):
+    t = load_tables(spark, small)
+    rb = refresh.rebuild(t, scratch_dir + "/hw", AS_OF)
+    marks = refresh.read_high_water(spark, rb.staging)
+    assert marks["appointments"] == t["appointments"].agg(F.max("AppointmentId")).first()[0]
+    assert set(marks) == set(refresh.AUTO_ID_COLUMNS)

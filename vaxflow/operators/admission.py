@@ -114,8 +114,13 @@ def _finish(rows: DataFrame, on_error: str) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
-def append_rows(ds: Tables, table: str, rows: DataFrame, as_of, on_error: str = "quarantine") -> Admission:
-    """Admit new ``rows`` (with ``_seq``) into ``table`` of the stored dataset ``ds``."""
+def append_rows(ds: Tables, table: str, rows: DataFrame, as_of, on_error: str = "quarantine",
+                high_water: int | None = None) -> Admission:
+    """Admit new ``rows`` (with ``_seq``) into ``table`` of the stored dataset ``ds``.
+
+    ``high_water`` is the highest id ever handed out for the table (kept with
+    a rebuilt snapshot); generated ids start after it as well.
+    """
     stored = ds[table]
     cols = SCHEMAS[table].fieldNames()
     auto = AUTO_IDS.get(table)
@@ -140,12 +145,12 @@ def append_rows(ds: Tables, table: str, rows: DataFrame, as_of, on_error: str =
         df = _vial_rules(df, stored, update=False)
     accepted, rejected = _finish(df, on_error)
     if auto:
-        accepted = _number_new_rows(accepted, stored, auto)
+        accepted = _number_new_rows(accepted, stored, auto, high_water)
     accepted = accepted.select(*cols)
     return Admission(stored.select(*cols).unionByName(accepted), accepted, rejected)
 
 
-def _number_new_rows(accepted: DataFrame, stored: DataFrame, id_col: str) -> DataFrame:
+def _number_new_rows(accepted: DataFrame, stored: DataFrame, id_col: str, high_water: int | None) -> DataFrame:
     """Consecutive ids in ``_seq`` order for rows without one.
 
     Numbering starts after the highest id stored or given in the batch, as an
@@ -156,7 +161,7 @@ def _number_new_rows(accepted: DataFrame, stored: DataFrame, id_col: str) -> Dat
     given = accepted.where(F.col(id_col).isNotNull())
     missing = accepted.where(F.col(id_col).isNull())
     ids = stored.select(id_col).unionByName(given.select(id_col))
-    start = (ids.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("_high")).first()["_high"]) + 1
+    start = max(ids.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("_high")).first()["_high"], high_water or 0) + 1
     numbered = assign_ids(missing.drop(id_col), ["_seq"], start=start, id_col=id_col)
     return given.unionByName(numbered.select(*given.columns))
 

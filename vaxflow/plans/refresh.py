@@ -21,6 +21,7 @@ snapshot is published only when all tables and the quarantine are written.
 
 from __future__ import annotations
 
+import json
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
@@ -144,10 +145,33 @@ def rebuild(t: Tables, root: str, as_of, strict_email: bool = False, name: str |
             list(pool.map(decide_and_write, level))
         for table in level:
             accepted[table] = spark.read.schema(SCHEMAS[table]).parquet(f"{staging}/{table}")
+    write_high_water(t, staging)
     counts = table_counts(spark, staging)
     return Rebuild(f"{root}/{name}", staging, accepted, counts)
 
 
+AUTO_ID_COLUMNS = {"batches": "BatchId", "vaccines": "VialId", "patients": "PatientId", "centers": "CenterId",
+                   "providers": "ProviderId", "appointments": "AppointmentId"}
+
+
+def write_high_water(t: Tables, snapshot: str) -> None:
+    """Store the highest id of every generated key seen in the input, rejected rows included.
+
+    New rows are numbered after it, so an id that was deleted or rejected is
+    never handed out again. One aggregate row per table reaches the driver.
+    """
+    from vaxflow.plans.snapshot import _write_text
+
+    marks = {tb: t[tb].agg(F.max(col)).first()[0] for tb, col in AUTO_ID_COLUMNS.items()}
+    _write_text(t.spark, f"{snapshot}/_high_water.json", json.dumps(marks) + "\n")
+
+
+def read_high_water(spark: SparkSession, snapshot: str) -> dict:
+    from vaxflow.plans.snapshot import read_text
+
+    return json.loads(read_text(spark, f"{snapshot.rstrip('/')}/_high_water.json"))
+
+
 def dependency_levels() -> list[list[str]]:
     """Tables grouped so that every table's parents sit in earlier groups."""
     parents = {tb: {fk.parent for fk in FOREIGN_KEYS if fk.table == tb and fk.parent != tb} for tb in TABLE_ORDER}
