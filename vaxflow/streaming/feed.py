@@ -188,7 +188,9 @@ def arrivals_hourly(spark: SparkSession, base: str, target: str, checkpoint: str
     """
     use_disk_backed_state(spark)
     table = BucketedTable(spark, target, HOURLY_SCHEMA, ["WindowStart"], buckets)
-    late = F.col("RecordedAt") > F.col("Date").cast("timestamp") + F.expr("INTERVAL 30 DAYS")
+    # Midnight UTC of Date, whatever the session's time zone.
+    midnight_utc = F.timestamp_seconds(F.unix_date(F.col("Date")).cast("long") * 86400)
+    late = F.col("RecordedAt") > midnight_utc + F.expr("INTERVAL 30 DAYS")
     counts = (read_feed(spark, base, "appointments", max_files_per_trigger).dropDuplicates(["Seq"])
               .groupBy(F.window("RecordedAt", "1 hour").start.alias("WindowStart"))
               .agg(F.count(F.lit(1)).alias("Arrived"), F.count_if(F.coalesce(late, F.lit(False))).alias("Late")))
