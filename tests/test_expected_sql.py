@@ -83,6 +83,9 @@ CASES = {
                                changes.DELETE_BATCHES_CASCADE_SQL, {"ids": [3, 4, 5]}),
     "delete_formulations_cascade": (lambda t: changes.delete_formulations_cascade(t, ["tiv-sd"]).changes,
                                     changes.DELETE_FORMULATIONS_CASCADE_SQL, {"codes": ["tiv-sd"]}),
+    "delete_vials_cascade": (lambda t: changes.delete_vials_cascade(t, changes.expired_vials(t, AS_OF)).changes,
+                             changes.DELETE_VIALS_CASCADE_SQL,
+                             {"vials": render(changes.EXPIRED_VIALS_SQL, cutoff=AS_OF.year - 1)}),
     "rekey_batches": (lambda t: changes.rekey_batches(t, {3: 900003, 4: 900004}).changes,
                       changes.REKEY_BATCHES_SQL, {"pairs": "(3, 900003), (4, 900004)"}),
     "rekey_patients": (lambda t: changes.rekey_patients(t, {3: 900003}).changes,

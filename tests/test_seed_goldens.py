@@ -192,3 +192,14 @@ def test_rekey_centers_and_providers(spark):
     after = seed_tables(spark, **cs.tables)
     assert validate.check_foreign_keys(after).count() == 0
     assert changes.rekey_centers(t, {1: 2}).refused is not None
+
+
+def test_delete_vials(spark):
+    t = seed_tables(spark)
+    # Vial 1 of batch 1 only: vial id 1 exists in no other batch, so appointments 1-11 naming vial 1
+    # lose it, except those naming vial 2 or 3.
+    cs = changes.delete_vials_cascade(t, [(1, 1)])
+    assert cs.tables["vaccines"].count() == 74
+    assert _changed(cs, "appointments", "VialId") == sorted(["1", "2", "4", "5", "6", "7", "8", "9", "10"])
+    cs = changes.delete_vials_cascade(t, [(2, 1), (5, 1)])
+    assert _changed(cs, "appointments", "VialId") == ["3"]

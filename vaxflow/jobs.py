@@ -285,6 +285,14 @@ def delete_batches_cascade(spark: SparkSession, base: str, batch_ids=DELETE_BATC
     return _publish(spark, cs, out, "delete_batches_cascade")
 
 
+def delete_vials_cascade(spark: SparkSession, base: str, vials=None, as_of=REPORTING_DATE,
+                         out: str | None = None) -> DataFrame:
+    """Destroy vials (pairs or a DataFrame of VialId, BatchId); by default the expired stock."""
+    t = load_tables(spark, base)
+    cs = changes.delete_vials_cascade(t, vials if vials is not None else changes.expired_vials(t, as_of))
+    return _publish(spark, cs, out, "delete_vials_cascade")
+
+
 def delete_formulations_cascade(spark: SparkSession, base: str, codes=WITHDRAW_FORMULATIONS,
                                 out: str | None = None) -> DataFrame:
     cs = changes.delete_formulations_cascade(load_tables(spark, base), codes)

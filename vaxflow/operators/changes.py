@@ -144,6 +144,42 @@ def delete_batches_cascade(t: Tables, batch_ids) -> ChangeSet:
     return _batch_cascade(t, _ids_frame(t, batch_ids, "BatchId"), [], {})
 
 
+def delete_vials_cascade(t: Tables, vials) -> ChangeSet:
+    """Destroy vials given as (VialId, BatchId) pairs; clear VialId on appointments.
+
+    An appointment loses its vial only when no remaining vial row carries that
+    VialId (vial ids repeat across batches, and the reference is by VialId).
+    ``vials`` is a collection of pairs or a DataFrame of VialId, BatchId.
+    """
+    if isinstance(vials, DataFrame):
+        keys = vials.select(F.col(vials.columns[0]).alias("_v"), F.col(vials.columns[1]).alias("_b")).distinct()
+    else:
+        keys = t.spark.createDataFrame(sorted({(int(v), int(b)) for v, b in vials}), "_v long, _b long")
+    marked = keys.withColumn("_hit", F.lit(True))
+    v = t["vaccines"].distinct()
+    v = (v.join(marked, (v["VialId"] == marked["_v"]) & (v["BatchId"] == marked["_b"]), "left")
+         .drop("_v", "_b").withColumn("_hit", F.coalesce(F.col("_hit"), F.lit(False))))
+    frames = [_deleted(v.where("_hit"), "vaccines", _key_text("VialId", "BatchId"))]
+    tables = {"vaccines": v.where(~F.col("_hit")).drop("_hit")}
+    gone = (v.where("_hit").select("VialId").distinct()
+            .join(v.where(~F.col("_hit")).select("VialId"), "VialId", "left_anti"))
+    a = _flag(current_rows(t, "appointments"), gone, "VialId", "_vhit")
+    frames.append(_cleared(a.where("_vhit"), "VialId"))
+    tables["appointments"] = (
+        a.withColumn("VialId", F.when(F.col("_vhit"), F.lit(None).cast("long")).otherwise(F.col("VialId")))
+        .select(*SCHEMAS["appointments"].fieldNames()))
+    return ChangeSet(_union(frames), tables)
+
+
+def expired_vials(t: Tables, as_of) -> DataFrame:
+    """VialId, BatchId of vials whose batch's season year ended more than a year before ``as_of``."""
+    from vaxflow.functions.columns import to_date
+
+    cutoff = to_date(as_of).year - 1
+    old = t["batches"].where(F.col("Year") < cutoff).select("BatchId")
+    return t["vaccines"].select("VialId", "BatchId").join(old, "BatchId", "left_semi").select("VialId", "BatchId")
+
+
 def delete_formulations_cascade(t: Tables, codes: Iterable[str]) -> ChangeSet:
     """Withdraw formulations (codes matched ignoring case) with their batches and vials."""
     lowered = sorted({c.lower() for c in codes})
@@ -370,3 +406,17 @@ UNION ALL SELECT 'batches', CAST(BatchId AS VARCHAR), 'Formulation', Formulation
 FROM (SELECT DISTINCT * FROM batches) b JOIN m ON lower(b.Formulation) = lower(m.o) WHERE b.Formulation <> m.n
 ) WHERE NOT EXISTS (SELECT 1 FROM refused)
 """
+
+DELETE_VIALS_CASCADE_SQL = """
+WITH {ctes}, del(v, b) AS (SELECT DISTINCT * FROM ({vials})),
+vv AS (SELECT DISTINCT * FROM vaccines),
+gone AS (SELECT DISTINCT VialId FROM vv JOIN del ON vv.VialId = del.v AND vv.BatchId = del.b
+         EXCEPT SELECT VialId FROM vv WHERE (VialId, BatchId) NOT IN (SELECT (v, b) FROM del))
+SELECT 'vaccines' AS table_name, CAST(VialId AS VARCHAR) || '|' || CAST(BatchId AS VARCHAR) AS row_key,
+       'deleted' AS action, CAST(NULL AS VARCHAR) AS column_name
+FROM vv JOIN del ON vv.VialId = del.v AND vv.BatchId = del.b
+UNION ALL SELECT 'appointments', CAST(AppointmentId AS VARCHAR), 'cleared', 'VialId'
+FROM cur_appt WHERE VialId IN (SELECT VialId FROM gone)
+"""
+
+EXPIRED_VIALS_SQL = "SELECT VialId, BatchId FROM vaccines WHERE BatchId IN (SELECT BatchId FROM batches WHERE Year < {cutoff})"
