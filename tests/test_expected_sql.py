@@ -7,11 +7,13 @@ repeated rows, repeated keys and out-of-order versions.
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 
 import pytest
 from helpers import assert_same, rows_of, sql_rows
 
 from vaxflow.functions.sql import render
+from vaxflow.plans import refresh
 from vaxflow.operators import analytics, changes, lookups, merge, reports, validate, views
 from vaxflow.sources.parquet import load_tables
 
@@ -92,6 +94,8 @@ CASES = {
                        changes.REKEY_PATIENTS_SQL, {"pairs": "(3, 900003)"}),
     "rekey_formulations": (lambda t: changes.rekey_formulations(t, {"adj4": "ADJ4-X"}).changes,
                            changes.REKEY_FORMULATIONS_SQL, {"pairs": "('adj4', 'ADJ4-X')"}),
+    "refresh_dataset": (lambda t: refresh.refresh_dataset(t, tempfile.mkdtemp(prefix="run-refresh-"), AS_OF),
+                        refresh.REFRESH_COUNTS_SQL, {"as_of": AS_OF}),
     "upsert_patients": (lambda t: merge.upsert_patients(t, AS_OF).merged, merge.UPSERT_PATIENTS_SQL,
                         {"as_of": AS_OF}),
 }

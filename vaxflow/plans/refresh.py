@@ -228,3 +228,87 @@ def refresh_dataset(t: Tables, root: str, as_of, strict_email: bool = False) ->
     rb = publish(t.spark, rebuild(t, root, as_of, strict_email))
     register_views(t.spark, rb.accepted)
     return rb.counts
+
+
+# Expected-result SQL (DuckDB) for refresh_dataset: which of two rows sharing a
+# key is kept is open, but how many rows each table accepts is not.
+REFRESH_COUNTS_SQL = """
+WITH {ctes},
+f0 AS (SELECT DISTINCT * FROM formulations),
+f_ok AS (SELECT * FROM f0 WHERE Formulation IS NOT NULL AND KnownAllergen IS NOT NULL
+         AND length(Formulation) <= 10 AND length(KnownAllergen) <= 255 AND KnownAllergen <> ''),
+c0 AS (SELECT DISTINCT * FROM centers),
+c_ok AS (SELECT * FROM c0 WHERE CenterId IS NOT NULL
+         AND coalesce(length(CenterName), 0) <= 100 AND coalesce(length(City), 0) <= 100
+         AND coalesce(length(Street), 0) <= 100 AND coalesce(length(ZipCode), 0) <= 100
+         AND (ZipCode IS NULL OR regexp_matches(ZipCode, '^[0-9]{{5}}(-[0-9]{{4}})?\\z'))),
+cp0 AS (SELECT DISTINCT * FROM center_phones),
+cp_ok AS (SELECT * FROM cp0 WHERE CenterId IS NOT NULL AND PhoneNumber IS NOT NULL
+          AND length(PhoneNumber) <= 100 AND regexp_matches(PhoneNumber, '^[+]?[0-9]{{10,15}}\\z')
+          AND CenterId IN (SELECT CenterId FROM c_ok)),
+p0 AS (SELECT DISTINCT * FROM providers),
+p_ok AS (SELECT * FROM p0 WHERE ProviderId IS NOT NULL AND Name IS NOT NULL
+         AND coalesce(length(JobTitle), 0) <= 100 AND length(Name) <= 100
+         AND regexp_matches(Name, '^[^ ]+ [^ ]+\\z')),
+s0 AS (SELECT DISTINCT * FROM provider_schedules),
+s_ok AS (SELECT * FROM s0 WHERE ProviderId IS NOT NULL AND Schedule IS NOT NULL AND strlen(Schedule) <= 65535
+         AND ProviderId IN (SELECT ProviderId FROM p_ok)),
+w0 AS (SELECT DISTINCT * FROM works_at),
+w_ok AS (SELECT * FROM w0 WHERE CenterId IS NOT NULL AND ProviderId IS NOT NULL
+         AND CenterId IN (SELECT CenterId FROM c_ok) AND ProviderId IN (SELECT ProviderId FROM p_ok)),
+b0 AS (SELECT DISTINCT * FROM batches),
+b_ok AS (SELECT * FROM b0 WHERE BatchId IS NOT NULL AND coalesce(length(Formulation), 0) <= 10
+         AND (Year IS NULL OR Year BETWEEN 1901 AND 2155)
+         AND (Formulation IS NULL OR lower(Formulation) IN (SELECT lower(Formulation) FROM f_ok))),
+v0 AS (SELECT DISTINCT * FROM vaccines),
+v_ok AS (SELECT * FROM v0 WHERE VialId IS NOT NULL AND BatchId IS NOT NULL
+         AND BatchId IN (SELECT BatchId FROM b_ok)),
+pa0 AS (SELECT * FROM cur_pat),
+pa_ok AS (SELECT * FROM pa0 WHERE PatientId IS NOT NULL AND Name IS NOT NULL
+          AND coalesce(length(Sex), 0) <= 100 AND coalesce(length(Ethnicity), 0) <= 100
+          AND length(Name) <= 100 AND coalesce(length(Email), 0) <= 100 AND coalesce(length(City), 0) <= 100
+          AND coalesce(length(Street), 0) <= 100 AND coalesce(length(ZipCode), 0) <= 100
+          AND (ZipCode IS NULL OR regexp_matches(ZipCode, '^[0-9]{{5}}(-[0-9]{{4}})?\\z'))
+          AND (Email IS NULL OR regexp_matches(Email, '(?s)^[a-zA-Z0-9_.+-]+@[a-zA-Z0-9-]+.[a-zA-Z0-9.-]+\\z'))
+          AND (Sex IS NULL OR lower(Sex) IN ('male', 'female', 'other', 'prefer not to say'))
+          AND regexp_matches(Name, '^[^ ]+ [^ ]+\\z')
+          AND (DateOfBirth IS NULL OR DateOfBirth <= {as_of})),
+ph0 AS (SELECT DISTINCT * FROM patient_phones),
+ph_ok AS (SELECT * FROM ph0 WHERE PatientId IS NOT NULL AND PhoneNumber IS NOT NULL
+          AND length(PhoneNumber) <= 100 AND regexp_matches(PhoneNumber, '^[+]?[0-9]{{10,15}}\\z')
+          AND PatientId IN (SELECT PatientId FROM pa_ok)),
+e0 AS (SELECT DISTINCT * FROM ehr),
+e_ok AS (SELECT * FROM e0 WHERE PatientId IS NOT NULL AND HealthRecord IS NOT NULL
+         AND strlen(HealthRecord) <= 65535 AND PatientId IN (SELECT PatientId FROM pa_ok)),
+a0 AS (SELECT * FROM cur_appt),
+a_ok AS (SELECT * FROM a0 WHERE AppointmentId IS NOT NULL AND Time IS NOT NULL AND Date IS NOT NULL
+         AND coalesce(length(AdverseEffectEvent), 0) <= 255
+         AND regexp_matches(Time, '^([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?\\z')
+         AND (PatientId IS NULL OR PatientId IN (SELECT PatientId FROM pa_ok))
+         AND (ProviderId IS NULL OR ProviderId IN (SELECT ProviderId FROM p_ok))
+         AND (CenterId IS NULL OR CenterId IN (SELECT CenterId FROM c_ok))
+         AND (VialId IS NULL OR VialId IN (SELECT VialId FROM v_ok))
+         AND (BatchId IS NULL OR BatchId IN (SELECT BatchId FROM b_ok))),
+a_acc AS (SELECT * FROM a_ok WHERE BatchId IS NULL OR VialId IS NULL
+          OR Seq = (SELECT min(Seq) FROM a_ok x WHERE x.BatchId = a_ok.BatchId AND x.VialId = a_ok.VialId)),
+counts(table_name, total, accepted) AS (
+  SELECT 'formulations', (SELECT count(*) FROM f0), (SELECT count(DISTINCT lower(Formulation)) FROM f_ok)
+  UNION ALL SELECT 'centers', (SELECT count(*) FROM c0), (SELECT count(DISTINCT CenterId) FROM c_ok)
+  UNION ALL SELECT 'center_phones', (SELECT count(*) FROM cp0),
+    (SELECT count(*) FROM (SELECT DISTINCT CenterId, lower(PhoneNumber) FROM cp_ok))
+  UNION ALL SELECT 'providers', (SELECT count(*) FROM p0), (SELECT count(DISTINCT ProviderId) FROM p_ok)
+  UNION ALL SELECT 'provider_schedules', (SELECT count(*) FROM s0),
+    (SELECT count(*) FROM (SELECT DISTINCT ProviderId, lower(substring(Schedule, 1, 255)) FROM s_ok))
+  UNION ALL SELECT 'works_at', (SELECT count(*) FROM w0),
+    (SELECT count(*) FROM (SELECT DISTINCT CenterId, ProviderId FROM w_ok))
+  UNION ALL SELECT 'batches', (SELECT count(*) FROM b0), (SELECT count(DISTINCT BatchId) FROM b_ok)
+  UNION ALL SELECT 'vaccines', (SELECT count(*) FROM v0),
+    (SELECT count(*) FROM (SELECT DISTINCT VialId, BatchId FROM v_ok))
+  UNION ALL SELECT 'patients', (SELECT count(*) FROM pa0), (SELECT count(*) FROM pa_ok)
+  UNION ALL SELECT 'patient_phones', (SELECT count(*) FROM ph0),
+    (SELECT count(*) FROM (SELECT DISTINCT PatientId, lower(PhoneNumber) FROM ph_ok))
+  UNION ALL SELECT 'ehr', (SELECT count(*) FROM e0),
+    (SELECT count(*) FROM (SELECT DISTINCT PatientId, lower(substring(HealthRecord, 1, 255)) FROM e_ok))
+  UNION ALL SELECT 'appointments', (SELECT count(*) FROM a0), (SELECT count(*) FROM a_acc))
+SELECT table_name, accepted, total - accepted AS rejected FROM counts
+"""
