@@ -134,11 +134,13 @@ def adverse_events_daily(spark: SparkSession, base: str, target: str, checkpoint
     repeats the (idempotent) upsert, so nothing counts twice.
     """
     root = target.rstrip("/")
-    current = BucketedTable(spark, root + "/current", SCHEMAS["appointments"], ["AppointmentId"], buckets)
     cols = ["AppointmentId", "Seq", "Date", "BatchId", "AdverseEffectEvent"]
+    # The state keeps only what the counts need from each current row.
+    state_schema = T.StructType([f for f in SCHEMAS["appointments"].fields if f.name in cols])
+    current = BucketedTable(spark, root + "/current", state_schema, ["AppointmentId"], buckets)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        fresh = latest_per_key(batch, "AppointmentId", "Seq")
+        fresh = latest_per_key(batch.select(*state_schema.fieldNames()), "AppointmentId", "Seq")
         delta_dir = f"{root}/deltas/batch_id={batch_id}"
         if not exists(spark, delta_dir + "/_SUCCESS"):
             new = fresh.select(*[F.col(c).alias("n_" + c) for c in cols])
