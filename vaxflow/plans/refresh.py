@@ -213,10 +213,12 @@ def publish(spark: SparkSession, rb: Rebuild) -> Rebuild:
 
 
 def register_views(spark: SparkSession, accepted: dict[str, DataFrame]) -> Tables:
-    """Register the tables and the three views of the schema over ``accepted``."""
+    """Register the three views of the schema over ``accepted`` as temporary views.
+
+    Only the views get session names; the tables stay plain DataFrames, so a
+    session's own views named like the tables are left alone.
+    """
     st = Tables(spark, None, accepted, current=frozenset({"appointments", "patients"}))
-    for table, df in accepted.items():
-        df.createOrReplaceTempView(table)
     views.patient_contact_info(st).createOrReplaceTempView("patient_contact_info")
     views.batch_appointments(st).createOrReplaceTempView("batch_appointments")
     views.remaining_vials(st).createOrReplaceTempView("remaining_vials")
