@@ -10,7 +10,8 @@ restarts and replayed micro-batches without loss or double counting:
   to a version log that is compacted into a new base every few batches, and
   read the highest version per key;
 * ``adverse_events_daily`` turns every change of an appointment's current row
-  into per-day deltas (written once per micro-batch) and sums them;
+  into per-day deltas (written once per micro-batch, the previous rows looked
+  up by the batch's ids in a version log) and sums them;
 * ``arrivals_hourly`` counts distinct arrivals per hour window;
 * ``vial_reuse_alerts`` keeps every (batch, vial) claim seen so far and
   recomputes the alerts of the pairs each micro-batch touches.
@@ -124,30 +125,29 @@ def _counted(prefix: str) -> F.Column:
 
 
 def adverse_events_daily(spark: SparkSession, base: str, target: str, checkpoint: str,
-                         buckets: int = 64, max_files_per_trigger: int | None = None) -> DataFrame:
+                         compact_every: int = 10, max_files_per_trigger: int | None = None) -> DataFrame:
     """Doses and adverse events per day over current appointment rows, kept up to date.
 
-    Per micro-batch: the rows that become current are compared with the stored
-    current rows; the old row is subtracted from its day and the new one
-    added. The deltas are written under ``deltas/batch_id=<id>`` before the
-    current table is updated, and a replayed batch whose deltas exist only
-    repeats the (idempotent) upsert, so nothing counts twice.
+    Per micro-batch: the rows that become current are compared with the
+    previous current rows of the same appointments (looked up in a version
+    log by the batch's ids only); the old row is subtracted from its day and
+    the new one added. The deltas are written under ``deltas/batch_id=<id>``
+    before the batch is appended to the log, and a replayed batch whose deltas
+    exist only repeats the (idempotent) append, so nothing counts twice.
     """
     root = target.rstrip("/")
     cols = ["AppointmentId", "Seq", "Date", "BatchId", "AdverseEffectEvent"]
     # The state keeps only what the counts need from each current row.
     state_schema = T.StructType([f for f in SCHEMAS["appointments"].fields if f.name in cols])
-    current = BucketedTable(spark, root + "/current", state_schema, ["AppointmentId"], buckets)
+    state = VersionLog(spark, root + "/current", state_schema, ["AppointmentId"], "Seq", compact_every)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         fresh = latest_per_key(batch.select(*state_schema.fieldNames()), "AppointmentId", "Seq")
         delta_dir = f"{root}/deltas/batch_id={batch_id}"
         if not exists(spark, delta_dir + "/_SUCCESS"):
             new = fresh.select(*[F.col(c).alias("n_" + c) for c in cols])
-            buckets_hit = current.touched(fresh)
-            old = (current.read(buckets_hit).drop(BUCKET).select(*[F.col(c).alias("o_" + c) for c in cols])
-                   .join(new.select(F.col("n_AppointmentId").alias("o_AppointmentId")), "o_AppointmentId",
-                         "left_semi"))
+            old = (state.current_of(fresh.select("AppointmentId").distinct(), batch_id)
+                   .select(*[F.col(c).alias("o_" + c) for c in cols]))
             changed = (new.join(old, new["n_AppointmentId"] == old["o_AppointmentId"], "left")
                        .where(F.col("o_Seq").isNull() | (F.col("n_Seq") > F.col("o_Seq"))))
             minus = changed.where(F.col("o_Seq").isNotNull() & _counted("o_")).select(
@@ -159,7 +159,7 @@ def adverse_events_daily(spark: SparkSession, base: str, target: str, checkpoint
             (minus.unionByName(plus).groupBy("Date")
              .agg(F.sum("d").cast("long").alias("Doses"), F.sum("a").cast("long").alias("AdverseEvents"))
              .coalesce(1).write.mode("overwrite").parquet(delta_dir))
-        current.upsert_latest(fresh, "Seq")
+        state.append(fresh, batch_id)
 
     run(read_feed(spark, base, "appointments", max_files_per_trigger).writeStream.foreachBatch(step), checkpoint)
     return daily_counts(spark, root)

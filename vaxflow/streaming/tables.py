@@ -116,6 +116,18 @@ class VersionLog:
         base_id = self._base_id()
         return latest_per_key(self._base(base_id).unionByName(self._changes_after(base_id)), self.key, self.version)
 
+    def current_of(self, keys: DataFrame, before_batch: int) -> DataFrame:
+        """Current rows of the keys in ``keys``, as of the end of batch ``before_batch - 1``.
+
+        The keys are semi-joined before the per-key reduction, so only their
+        versions are shuffled.
+        """
+        base_id = self._base_id()
+        if base_id >= before_batch:
+            raise RuntimeError(f"base already folds in batch {base_id}; cannot read state before {before_batch}")
+        rows = self._base(base_id).unionByName(self._changes_after(base_id, before_batch - 1))
+        return latest_per_key(rows.join(keys, self.key, "left_semi"), self.key, self.version)
+
     def append(self, rows: DataFrame, batch_id: int) -> None:
         from vaxflow.plans.snapshot import _write_text
 
