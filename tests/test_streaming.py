@@ -36,8 +36,8 @@ JOBS = {
     "current": (_compacting(feed.appointment_current), feed.APPOINTMENT_CURRENT_SQL, "appointments"),
     "patients": (_compacting(feed.patient_latest), feed.PATIENT_LATEST_SQL, "patients"),
     "daily": (_compacting(feed.adverse_events_daily), render(feed.ADVERSE_EVENTS_DAILY_SQL), "appointments"),
-    "hourly": (feed.arrivals_hourly, feed.ARRIVALS_HOURLY_SQL, "appointments"),
-    "alerts": (feed.vial_reuse_alerts, feed.VIAL_REUSE_ALERTS_SQL, "appointments"),
+    "hourly": (_compacting(feed.arrivals_hourly), feed.ARRIVALS_HOURLY_SQL, "appointments"),
+    "alerts": (_compacting(feed.vial_reuse_alerts), feed.VIAL_REUSE_ALERTS_SQL, "appointments"),
 }
 
 

@@ -12,9 +12,10 @@ restarts and replayed micro-batches without loss or double counting:
 * ``adverse_events_daily`` turns every change of an appointment's current row
   into per-day deltas (written once per micro-batch, the previous rows looked
   up by the batch's ids in a version log) and sums them;
-* ``arrivals_hourly`` counts distinct arrivals per hour window;
-* ``vial_reuse_alerts`` keeps every (batch, vial) claim seen so far and
-  recomputes the alerts of the pairs each micro-batch touches.
+* ``arrivals_hourly`` counts distinct arrivals per hour window (update mode)
+  and logs each micro-batch's changed hours;
+* ``vial_reuse_alerts`` keeps every (batch, vial) claim seen so far in a
+  version log and recomputes the alerts of the pairs each micro-batch names.
 
 ``run`` drives a query until the input available now is processed; called
 again with the same checkpoint it resumes where it stopped.
@@ -33,7 +34,7 @@ from vaxflow.functions.columns import is_adverse
 from vaxflow.functions.current import latest_per_key
 from vaxflow.plans.snapshot import exists
 from vaxflow.sources.schema import SCHEMAS
-from vaxflow.streaming.tables import BUCKET, BucketedTable, VersionLog
+from vaxflow.streaming.tables import VersionLog
 
 
 def feed_path(base: str, table: str) -> str:
@@ -181,15 +182,16 @@ HOURLY_SCHEMA = T.StructType([T.StructField("WindowStart", T.TimestampType()),
 
 
 def arrivals_hourly(spark: SparkSession, base: str, target: str, checkpoint: str,
-                    buckets: int = 16, max_files_per_trigger: int | None = None) -> DataFrame:
+                    compact_every: int = 10, max_files_per_trigger: int | None = None) -> DataFrame:
     """Distinct arrivals per UTC hour of RecordedAt, and how many are late reports.
 
     A row is late when it arrives more than 30 days after midnight UTC of its
     Date. The aggregation runs in update mode, so each micro-batch emits the
-    full counts of the hours it changed and they replace the stored ones.
+    full counts of the hours it changed; they are appended to a version log in
+    which the latest batch's counts of an hour win.
     """
     use_disk_backed_state(spark)
-    table = BucketedTable(spark, target, HOURLY_SCHEMA, ["WindowStart"], buckets)
+    table = VersionLog(spark, target, HOURLY_SCHEMA, ["WindowStart"], "_batch", compact_every)
     # Midnight UTC of Date, whatever the session's time zone.
     midnight_utc = F.timestamp_seconds(F.unix_date(F.col("Date")).cast("long") * 86400)
     late = F.col("RecordedAt") > midnight_utc + F.expr("INTERVAL 30 DAYS")
@@ -198,7 +200,7 @@ def arrivals_hourly(spark: SparkSession, base: str, target: str, checkpoint: str
               .agg(F.count(F.lit(1)).alias("Arrived"), F.count_if(F.coalesce(late, F.lit(False))).alias("Late")))
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        table.upsert_latest(batch.withColumn("_batch", F.lit(batch_id).cast("long")), "_batch")
+        table.append(batch.withColumn("_batch", F.lit(batch_id).cast("long")), batch_id)
 
     run(counts.writeStream.outputMode("update").foreachBatch(step), checkpoint)
     return table.table().drop("_batch")
@@ -232,29 +234,31 @@ def pair_alerts(claims: DataFrame) -> DataFrame:
 
 
 def vial_reuse_alerts(spark: SparkSession, base: str, target: str, checkpoint: str,
-                      buckets: int = 64, max_files_per_trigger: int | None = None) -> DataFrame:
+                      compact_every: int = 10, max_files_per_trigger: int | None = None) -> DataFrame:
     """Alerts for rows naming a (batch, vial) pair already named for another appointment.
 
-    Claims seen so far are kept in a table bucketed by pair; each micro-batch
-    adds its claims and recomputes the alerts of the buckets it touched, so a
-    late row with a lower Seq also corrects alerts raised earlier.
+    Every claim (a row with both ids) is kept in a version log keyed by Seq.
+    Each micro-batch looks up the stored claims of the pairs it names,
+    recomputes those pairs' alerts with its own claims, and appends them to an
+    alert log in which the latest batch's version of a row wins; so a late
+    row with a lower Seq also corrects alerts raised earlier. Replaying a
+    micro-batch rewrites the same folders.
     """
     root = target.rstrip("/")
-    claims = BucketedTable(spark, root + "/claims", CLAIM_SCHEMA, ["BatchId", "VialId"], buckets)
-    alerts = BucketedTable(spark, root + "/alerts", ALERT_SCHEMA, ["BatchId", "VialId"], buckets)
+    claims = VersionLog(spark, root + "/claims", CLAIM_SCHEMA, ["Seq"], "Seq", compact_every)
+    versioned = T.StructType(list(ALERT_SCHEMA.fields) + [T.StructField("_batch", T.LongType())])
+    alerts = VersionLog(spark, root + "/alerts", versioned, ["Seq"], "_batch", compact_every)
+    pair = ["BatchId", "VialId"]
 
     def step(batch: DataFrame, batch_id: int) -> None:
         new = (batch.where(F.col("BatchId").isNotNull() & F.col("VialId").isNotNull())
-               .select(*CLAIM_SCHEMA.fieldNames()))
-        hit = claims.touched(new)
-        if not hit:
-            return
-        merged = claims.read(hit).drop(BUCKET).unionByName(new).dropDuplicates(["Seq"])
-        claims.replace_buckets(merged, hit)
-        alerts.replace_buckets(pair_alerts(claims.read(hit).drop(BUCKET)), hit)
+               .select(*CLAIM_SCHEMA.fieldNames()).dropDuplicates(["Seq"]))
+        known = claims.lookup(new, pair).unionByName(new).dropDuplicates(["Seq"])
+        alerts.append(pair_alerts(known).withColumn("_batch", F.lit(batch_id).cast("long")), batch_id)
+        claims.append(new, batch_id)
 
     run(read_feed(spark, base, "appointments", max_files_per_trigger).writeStream.foreachBatch(step), checkpoint)
-    return alerts.table()
+    return alerts.table().drop("_batch")
 
 
 # Expected-result SQL (DuckDB): final results after the whole feed is read.

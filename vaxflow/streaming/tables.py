@@ -1,10 +1,9 @@
-"""Hash-bucketed Parquet tables that streaming jobs upsert into.
+"""Keyed tables that streaming jobs write to, on plain Parquet.
 
-Plain Parquet has no MERGE, so a keyed table is split into ``bucket=<n>``
-folders by a hash of its key, and an upsert rewrites only the buckets the
-incoming rows touch (dynamic partition overwrite). The merged rows are
-checkpointed first, so the job never overwrites a folder it is still reading.
-Every upsert here keeps the highest version per key, which makes replaying a
+Parquet has no MERGE, so a keyed table is a log: each micro-batch appends its
+rows in a folder named by the batch, reads keep the highest version per key,
+and a compaction now and then folds the log into a new base version. Writes
+cost what a batch holds, and keeping the highest version makes replaying a
 micro-batch after a failure harmless.
 """
 
@@ -16,57 +15,6 @@ from pyspark.sql import types as T
 
 from vaxflow.functions.current import latest_per_key
 from vaxflow.plans.snapshot import exists
-from vaxflow.session import checkpoint_dir
-
-BUCKET = "bucket"
-
-
-class BucketedTable:
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: list[str],
-                 buckets: int = 64):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-        self.key = list(key)
-        self.buckets = buckets
-
-    def bucket_of(self) -> F.Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int")
-
-    def _stored_schema(self) -> T.StructType:
-        return T.StructType(list(self.schema.fields) + [T.StructField(BUCKET, T.IntegerType(), True)])
-
-    def read(self, buckets: list[int] | None = None) -> DataFrame:
-        """Stored rows (with their bucket column); only ``buckets`` when given."""
-        if not exists(self.spark, self.path):
-            return self.spark.createDataFrame([], self._stored_schema())
-        df = self.spark.read.schema(self._stored_schema()).parquet(self.path)
-        return df if buckets is None else df.where(F.col(BUCKET).isin(buckets))
-
-    def table(self) -> DataFrame:
-        return self.read().drop(BUCKET)
-
-    def touched(self, rows: DataFrame) -> list[int]:
-        """Buckets that ``rows`` fall into: at most ``self.buckets`` small ints."""
-        return sorted(r[0] for r in rows.select(self.bucket_of().alias("b")).distinct().collect())
-
-    def replace_buckets(self, rows: DataFrame, buckets: list[int]) -> None:
-        """Make ``rows`` the whole content of ``buckets``."""
-        if not buckets:
-            return
-        checkpoint_dir(self.spark)
-        staged = rows.select(*self.schema.fieldNames(), self.bucket_of().alias(BUCKET)).checkpoint()
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.path))
-
-    def upsert_latest(self, rows: DataFrame, version: str) -> None:
-        """Insert ``rows``, keeping per key the row with the highest ``version``."""
-        rows = rows.select(*self.schema.fieldNames())
-        buckets = self.touched(rows)
-        if not buckets:
-            return
-        old = self.read(buckets).drop(BUCKET)
-        self.replace_buckets(latest_per_key(old.unionByName(rows), self.key, version), buckets)
 
 
 class VersionLog:
@@ -128,6 +76,12 @@ class VersionLog:
         rows = self._base(base_id).unionByName(self._changes_after(base_id, before_batch - 1))
         return latest_per_key(rows.join(keys, self.key, "left_semi"), self.key, self.version)
 
+    def lookup(self, keys: DataFrame, on: list[str]) -> DataFrame:
+        """Current rows whose ``on`` columns match a row of ``keys`` (semi-joined before reducing)."""
+        base_id = self._base_id()
+        rows = self._base(base_id).unionByName(self._changes_after(base_id))
+        return latest_per_key(rows.join(keys.select(*on).distinct(), on, "left_semi"), self.key, self.version)
+
     def append(self, rows: DataFrame, batch_id: int) -> None:
         from vaxflow.plans.snapshot import _write_text
 
