@@ -47,7 +47,9 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--master", default="local[*]")
     args = parser.parse_args(argv)
     if args.cmd == "list":
-        print("\n".join(_job_names()))
+        for name in _job_names():
+            doc = (getattr(jobs, name).__doc__ or "").strip().splitlines()
+            print(f"{name:38s} {doc[0] if doc else ''}")
         return
     spark = build_session(args.master)
     fn = getattr(jobs, args.job)

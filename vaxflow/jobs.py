@@ -30,114 +30,140 @@ UPCOMING_PATIENT = 2
 # ------------------------------------------------------------------ reports
 
 def vaccination_history(spark: SparkSession, base: str, as_of=REPORTING_DATE) -> DataFrame:
+    """Past doses of every patient with vaccine type and adverse effect, newest first per patient."""
     return reports.vaccination_history(load_tables(spark, base), as_of)
 
 
 def patient_vaccination_history(spark: SparkSession, base: str, patient_id: int = HISTORY_PATIENT,
                                 as_of=REPORTING_DATE) -> DataFrame:
+    """One patient's past doses with vaccine type and adverse effect, newest first."""
     return reports.patient_vaccination_history(load_tables(spark, base), patient_id, as_of)
 
 
 def avg_vaccinations_by_sex(spark: SparkSession, base: str, as_of=REPORTING_DATE) -> DataFrame:
+    """Average past doses per vaccinated patient by sex, highest first."""
     return reports.avg_vaccinations_by_sex(load_tables(spark, base), as_of)
 
 
 def adverse_vaccine_types(spark: SparkSession, base: str) -> DataFrame:
+    """Vaccine types (season year and formulation) with at least one adverse event."""
     return reports.adverse_vaccine_types(load_tables(spark, base))
 
 
 def busiest_center(spark: SparkSession, base: str, as_of=REPORTING_DATE) -> DataFrame:
+    """The center with the most past appointments."""
     return reports.busiest_center(load_tables(spark, base), as_of)
 
 
 def top_centers(spark: SparkSession, base: str, as_of=REPORTING_DATE, k: int = 10) -> DataFrame:
+    """The k centers with the most past appointments, ranked, with their counts."""
     return reports.top_centers(load_tables(spark, base), as_of, k)
 
 
 def upcoming_appointments(spark: SparkSession, base: str, as_of=REPORTING_DATE) -> DataFrame:
+    """Every patient's future appointments with provider, center and days remaining."""
     return reports.upcoming_appointments(load_tables(spark, base), as_of)
 
 
 def patient_upcoming_appointments(spark: SparkSession, base: str, patient_id: int = UPCOMING_PATIENT,
                                   as_of=REPORTING_DATE) -> DataFrame:
+    """One patient's future appointments with provider, center and days remaining."""
     return reports.patient_upcoming_appointments(load_tables(spark, base), patient_id, as_of)
 
 
 # -------------------------------------------------------------------- views
 
 def patient_contact_info(spark: SparkSession, base: str) -> DataFrame:
+    """Contact details of every patient, one row per phone number."""
     return views.patient_contact_info(load_tables(spark, base))
 
 
 def batch_appointments(spark: SparkSession, base: str) -> DataFrame:
+    """Every appointment under its batch with the batch's year and formulation, by batch."""
     return views.batch_appointments(load_tables(spark, base))
 
 
 def remaining_vials(spark: SparkSession, base: str) -> DataFrame:
+    """Per batch: vials in stock minus distinct vials its appointments name."""
     return views.remaining_vials(load_tables(spark, base))
 
 
 # --------------------------------------------------------------- validation
 
 def check_not_null(spark: SparkSession, base: str) -> DataFrame:
+    """NULLs in the 23 required columns."""
     return validate.check_not_null(load_tables(spark, base))
 
 
 def check_types(spark: SparkSession, base: str) -> DataFrame:
+    """Over-long texts, impossible years and invalid times of day."""
     return validate.check_types(load_tables(spark, base))
 
 
 def check_allergen(spark: SparkSession, base: str) -> DataFrame:
+    """Formulations whose known-allergen text is empty."""
     return validate.check_allergen(load_tables(spark, base))
 
 
 def check_zip_code(spark: SparkSession, base: str) -> DataFrame:
+    """Patient and center zip codes that are not 5 digits with an optional 4-digit extension."""
     return validate.check_zip_code(load_tables(spark, base))
 
 
 def check_email(spark: SparkSession, base: str, strict_email: bool = False) -> DataFrame:
+    """Patient emails that do not match the email pattern (effective or strict form)."""
     return validate.check_email(load_tables(spark, base), strict_email)
 
 
 def check_sex(spark: SparkSession, base: str) -> DataFrame:
+    """Patient sex values outside Male, Female, Other and Prefer not to say."""
     return validate.check_sex(load_tables(spark, base))
 
 
 def check_name(spark: SparkSession, base: str) -> DataFrame:
+    """Patient and provider names that are not exactly two space-separated parts."""
     return validate.check_name(load_tables(spark, base))
 
 
 def check_phone(spark: SparkSession, base: str) -> DataFrame:
+    """Phone numbers that are not an optional plus and 10 to 15 digits."""
     return validate.check_phone(load_tables(spark, base))
 
 
 def check_birth_date(spark: SparkSession, base: str, as_of=REPORTING_DATE) -> DataFrame:
+    """Patients born after the reference date."""
     return validate.check_birth_date(load_tables(spark, base), as_of)
 
 
 def check_primary_key(spark: SparkSession, base: str) -> DataFrame:
+    """Rows whose primary key (text parts ignoring case) is shared with another row."""
     return validate.check_primary_key(load_tables(spark, base))
 
 
 def check_prefix_key(spark: SparkSession, base: str) -> DataFrame:
+    """Health records and schedules of one owner whose first 255 characters collide."""
     return validate.check_prefix_key(load_tables(spark, base))
 
 
 def check_foreign_keys(spark: SparkSession, base: str) -> DataFrame:
+    """References, over all 13 foreign keys, that name no parent row."""
     return validate.check_foreign_keys(load_tables(spark, base))
 
 
 def check_vial_reuse(spark: SparkSession, base: str) -> DataFrame:
+    """Appointments naming a (batch, vial) pair an earlier appointment holds."""
     return validate.check_vial_reuse(load_tables(spark, base))
 
 
 def validate_row_rules(spark: SparkSession, base: str, as_of=REPORTING_DATE,
                        strict_email: bool = False) -> DataFrame:
+    """Every per-row rule over every table, one row per violation."""
     return validate.validate_row_rules(load_tables(spark, base), as_of, strict_email)
 
 
 def integrity_report(spark: SparkSession, base: str, as_of=REPORTING_DATE,
                      strict_email: bool = False) -> DataFrame:
+    """Violation counts per table and rule over all row, key, reference and vial checks."""
     return validate.integrity_report(load_tables(spark, base), as_of, strict_email)
 
 
@@ -145,10 +171,12 @@ def integrity_report(spark: SparkSession, base: str, as_of=REPORTING_DATE,
 
 def find_patients(spark: SparkSession, base: str, city=None, email=None, zip_code=None, sex=None,
                   name=None) -> DataFrame:
+    """Current patients matching any mix of city, email, zip code, sex and name (ignoring case)."""
     return lookups.find_patients(load_tables(spark, base), city, email, zip_code, sex, name)
 
 
 def patient_demographics(spark: SparkSession, base: str, by=("City", "Sex")) -> DataFrame:
+    """Patient counts by any combination of city, zip code and sex."""
     return lookups.patient_demographics(load_tables(spark, base), by)
 
 
@@ -159,40 +187,49 @@ def batch_recall_contacts(spark: SparkSession, base: str, batch_ids=None, out: s
 
 
 def batch_distribution(spark: SparkSession, base: str, batch_ids=None) -> DataFrame:
+    """Doses, patients and date range per batch and center."""
     return lookups.batch_distribution(load_tables(spark, base), batch_ids)
 
 
 def shared_phone_numbers(spark: SparkSession, base: str) -> DataFrame:
+    """Phone numbers stored for two or more patients."""
     return lookups.shared_phone_numbers(load_tables(spark, base))
 
 
 # ---------------------------------------------------------------- analytics
 
 def adverse_rate_by_vaccine_type(spark: SparkSession, base: str, as_of=REPORTING_DATE) -> DataFrame:
+    """Past doses, adverse doses and their ratio per vaccine type."""
     return analytics.adverse_rate_by_vaccine_type(load_tables(spark, base), as_of)
 
 
 def adverse_rate_by_age_sex(spark: SparkSession, base: str, as_of=REPORTING_DATE) -> DataFrame:
+    """Adverse event rate per age band and sex."""
     return analytics.adverse_rate_by_age_sex(load_tables(spark, base), as_of)
 
 
 def coverage_by_city_season(spark: SparkSession, base: str, as_of=REPORTING_DATE) -> DataFrame:
+    """Share of a city's patients vaccinated in each flu season."""
     return analytics.coverage_by_city_season(load_tables(spark, base), as_of)
 
 
 def center_monthly_usage(spark: SparkSession, base: str, as_of=REPORTING_DATE) -> DataFrame:
+    """Past appointments, distinct patients and providers per center and month."""
     return analytics.center_monthly_usage(load_tables(spark, base), as_of)
 
 
 def provider_monthly_workload(spark: SparkSession, base: str, as_of=REPORTING_DATE) -> DataFrame:
+    """Past appointments and distinct centers per provider and month."""
     return analytics.provider_monthly_workload(load_tables(spark, base), as_of)
 
 
 def center_staff_roster(spark: SparkSession, base: str, as_of=REPORTING_DATE) -> DataFrame:
+    """Providers working at each center on the reference date."""
     return analytics.center_staff_roster(load_tables(spark, base), as_of)
 
 
 def repeat_doses_within_season(spark: SparkSession, base: str, as_of=REPORTING_DATE) -> DataFrame:
+    """Patients dosed more than once in a season, with the shortest gap."""
     return analytics.repeat_doses_within_season(load_tables(spark, base), as_of)
 
 
@@ -203,18 +240,22 @@ def season_reminder_list(spark: SparkSession, base: str, as_of=REPORTING_DATE, o
 
 
 def patient_vaccination_summary(spark: SparkSession, base: str, as_of=REPORTING_DATE) -> DataFrame:
+    """Per patient: past doses, last dose, adverse events and next booking."""
     return analytics.patient_vaccination_summary(load_tables(spark, base), as_of)
 
 
 def formulation_allergen_exposure(spark: SparkSession, base: str, as_of=REPORTING_DATE) -> DataFrame:
+    """Patients dosed with a formulation that has a known allergen."""
     return analytics.formulation_allergen_exposure(load_tables(spark, base), as_of)
 
 
 def stock_by_vaccine_type(spark: SparkSession, base: str) -> DataFrame:
+    """Stocked, used and remaining vials per vaccine type."""
     return analytics.stock_by_vaccine_type(load_tables(spark, base))
 
 
 def batch_adverse_signal(spark: SparkSession, base: str, as_of=REPORTING_DATE) -> DataFrame:
+    """Batches whose adverse event rate stands out from their formulation's."""
     return analytics.batch_adverse_signal(load_tables(spark, base), as_of)
 
 
@@ -224,20 +265,24 @@ def provider_site_mismatches(spark: SparkSession, base: str, as_of=REPORTING_DAT
 
 
 def appointments_as_known_at(spark: SparkSession, base: str, known_at=KNOWN_AT) -> DataFrame:
+    """Each appointment as the feed knew it at a given moment."""
     return analytics.appointments_as_known_at(load_tables(spark, base), known_at)
 
 
 # ------------------------------------------------------------------- approx
 
 def approx_distinct_patients_by_center(spark: SparkSession, base: str, as_of=REPORTING_DATE) -> DataFrame:
+    """Estimated distinct patients per center (HyperLogLog++)."""
     return approx.approx_distinct_patients_by_center(load_tables(spark, base), as_of)
 
 
 def approx_age_quantiles_by_sex(spark: SparkSession, base: str, as_of=REPORTING_DATE) -> DataFrame:
+    """Approximate median and 90th percentile of age at vaccination, by sex."""
     return approx.approx_age_quantiles_by_sex(load_tables(spark, base), as_of)
 
 
 def approx_top_adverse_effects(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """The most frequent adverse effects with their counts."""
     return approx.approx_top_adverse_effects(load_tables(spark, base), k)
 
 
@@ -263,24 +308,28 @@ def _publish(spark: SparkSession, cs: changes.ChangeSet, out: str | None, name:
 
 def delete_patients_cascade(spark: SparkSession, base: str, patient_ids=DELETE_PATIENTS,
                             out: str | None = None) -> DataFrame:
+    """Delete patients with their records and phones; clear PatientId on appointments."""
     cs = changes.delete_patients_cascade(load_tables(spark, base), patient_ids)
     return _publish(spark, cs, out, "delete_patients_cascade")
 
 
 def delete_providers_cascade(spark: SparkSession, base: str, provider_ids=DELETE_PROVIDERS,
                              out: str | None = None) -> DataFrame:
+    """Delete providers with schedules and assignments; clear ProviderId on appointments."""
     cs = changes.delete_providers_cascade(load_tables(spark, base), provider_ids)
     return _publish(spark, cs, out, "delete_providers_cascade")
 
 
 def delete_centers_cascade(spark: SparkSession, base: str, center_ids=DELETE_CENTERS,
                            out: str | None = None) -> DataFrame:
+    """Close centers with phones and assignments; clear CenterId on appointments."""
     cs = changes.delete_centers_cascade(load_tables(spark, base), center_ids)
     return _publish(spark, cs, out, "delete_centers_cascade")
 
 
 def delete_batches_cascade(spark: SparkSession, base: str, batch_ids=DELETE_BATCHES,
                            out: str | None = None) -> DataFrame:
+    """Destroy batches and their vials; clear batch and vanished vials on appointments."""
     cs = changes.delete_batches_cascade(load_tables(spark, base), batch_ids)
     return _publish(spark, cs, out, "delete_batches_cascade")
 
@@ -295,21 +344,25 @@ def delete_vials_cascade(spark: SparkSession, base: str, vials=None, as_of=REPOR
 
 def delete_formulations_cascade(spark: SparkSession, base: str, codes=WITHDRAW_FORMULATIONS,
                                 out: str | None = None) -> DataFrame:
+    """Withdraw formulations with their batches and vials."""
     cs = changes.delete_formulations_cascade(load_tables(spark, base), codes)
     return _publish(spark, cs, out, "delete_formulations_cascade")
 
 
 def rekey_batches(spark: SparkSession, base: str, mapping=None, out: str | None = None) -> DataFrame:
+    """Change batch ids and carry them into vials and appointments."""
     cs = changes.rekey_batches(load_tables(spark, base), mapping or REKEY_BATCHES)
     return _publish(spark, cs, out, "rekey_batches")
 
 
 def rekey_patients(spark: SparkSession, base: str, mapping=None, out: str | None = None) -> DataFrame:
+    """Change patient ids and carry them into records, phones and appointments."""
     cs = changes.rekey_patients(load_tables(spark, base), mapping or REKEY_PATIENTS)
     return _publish(spark, cs, out, "rekey_patients")
 
 
 def rekey_formulations(spark: SparkSession, base: str, mapping=None, out: str | None = None) -> DataFrame:
+    """Rename formulation codes in formulations and batches."""
     cs = changes.rekey_formulations(load_tables(spark, base), mapping or REKEY_FORMULATIONS)
     return _publish(spark, cs, out, "rekey_formulations")
 
@@ -340,6 +393,7 @@ def refresh_dataset(spark: SparkSession, base: str, as_of=REPORTING_DATE, out: s
 def export_reports_json(spark: SparkSession, base: str, as_of=REPORTING_DATE,
                         history_patient: int = HISTORY_PATIENT, upcoming_patient: int = UPCOMING_PATIENT,
                         out: str | None = None) -> DataFrame:
+    """Run the five reports and write their rows as JSON lines with a manifest."""
     return export.export_reports_json(load_tables(spark, base), out or fresh_output_dir(spark, "reports"),
                                       as_of, history_patient, upcoming_patient)
 
@@ -365,36 +419,44 @@ def _stream_dirs(spark: SparkSession, out: str | None, name: str) -> tuple[str,
 
 
 def stream_ingest_appointments(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Stream the appointment feed into a table, each delivery once."""
     return feed.ingest_appointments(spark, base, *_stream_dirs(spark, out, "stream_ingest_appointments"))
 
 
 def stream_appointment_current(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Stream the feed into the current row per appointment."""
     return feed.appointment_current(spark, base, *_stream_dirs(spark, out, "stream_appointment_current"))
 
 
 def stream_patient_latest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Stream patient versions into the latest registration per patient."""
     return feed.patient_latest(spark, base, *_stream_dirs(spark, out, "stream_patient_latest"))
 
 
 def stream_adverse_events_daily(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Stream daily dose and adverse event counts over current appointments."""
     return feed.adverse_events_daily(spark, base, *_stream_dirs(spark, out, "stream_adverse_events_daily"))
 
 
 def stream_arrivals_hourly(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Stream arrivals per hour and how many are late reports."""
     return feed.arrivals_hourly(spark, base, *_stream_dirs(spark, out, "stream_arrivals_hourly"))
 
 
 def stream_vial_reuse_alerts(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Stream alerts for rows naming a vial another appointment named first."""
     return feed.vial_reuse_alerts(spark, base, *_stream_dirs(spark, out, "stream_vial_reuse_alerts"))
 
 
 # ------------------------------------------------------- models and graphs
 
 def patient_identity_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """Patients linked through shared phones or emails, as clusters."""
     return clusters.patient_identity_clusters(load_tables(spark, base))
 
 
 def adverse_text_categories(spark: SparkSession, base: str) -> DataFrame:
+    """Free-text adverse effect reports sorted into standard categories."""
     return text.adverse_text_categories(load_tables(spark, base))
 
 
@@ -407,4 +469,5 @@ def adverse_event_risk_model(spark: SparkSession, base: str, as_of=REPORTING_DAT
 
 def appointment_demand_forecast(spark: SparkSession, base: str, as_of=REPORTING_DATE,
                                 horizon_days: int = 28) -> DataFrame:
+    """Daily appointment demand per center for the coming weeks."""
     return forecast.appointment_demand_forecast(load_tables(spark, base), as_of, horizon_days)
