@@ -14,7 +14,7 @@ from helpers import assert_same, rows_of, sql_rows
 
 from vaxflow.functions.sql import render
 from vaxflow.plans import refresh
-from vaxflow.operators import analytics, changes, lookups, merge, reports, validate, views
+from vaxflow.operators import analytics, changes, forecast, lookups, merge, reports, validate, views
 from vaxflow.sources.parquet import load_tables
 
 AS_OF = dt.date(2025, 12, 1)
@@ -96,6 +96,11 @@ CASES = {
                            changes.REKEY_FORMULATIONS_SQL, {"pairs": "('adj4', 'ADJ4-X')"}),
     "refresh_dataset": (lambda t: refresh.refresh_dataset(t, tempfile.mkdtemp(prefix="run-refresh-"), AS_OF),
                         refresh.REFRESH_COUNTS_SQL, {"as_of": AS_OF}),
+    "appointment_demand_forecast": (lambda t: forecast.appointment_demand_forecast(t, AS_OF, 28),
+                                    forecast.APPOINTMENT_DEMAND_FORECAST_SQL, {"as_of": AS_OF, "horizon": 28}),
+    "vial_stock_outlook": (lambda t: forecast.vial_stock_outlook(t, AS_OF, 28, 56), forecast.VIAL_STOCK_OUTLOOK_SQL,
+                           {"as_of": AS_OF, "horizon": 28, "share_days": 56,
+                            "forecast": render(forecast.APPOINTMENT_DEMAND_FORECAST_SQL, as_of=AS_OF, horizon=28)}),
     "upsert_patients": (lambda t: merge.upsert_patients(t, AS_OF).merged, merge.UPSERT_PATIENTS_SQL,
                         {"as_of": AS_OF}),
 }

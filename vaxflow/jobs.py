@@ -467,6 +467,11 @@ def adverse_event_risk_model(spark: SparkSession, base: str, as_of=REPORTING_DAT
     return risk.train_and_score(load_tables(spark, base), as_of, model_dir)
 
 
+def vial_stock_outlook(spark: SparkSession, base: str, as_of=REPORTING_DATE, horizon_days: int = 28) -> DataFrame:
+    """Remaining vials per formulation against expected doses in the coming weeks."""
+    return forecast.vial_stock_outlook(load_tables(spark, base), as_of, horizon_days)
+
+
 def appointment_demand_forecast(spark: SparkSession, base: str, as_of=REPORTING_DATE,
                                 horizon_days: int = 28) -> DataFrame:
     """Daily appointment demand per center for the coming weeks."""

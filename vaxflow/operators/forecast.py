@@ -55,3 +55,80 @@ def appointment_demand_forecast(t: Tables, as_of, horizon_days: int = 28) -> Dat
                     F.coalesce("Baseline", F.lit(0.0)).alias("Baseline"),
                     F.coalesce("Trend", F.lit(1.0)).alias("Trend"))
             .withColumn("Forecast", F.greatest(F.col("Baseline") * F.col("Trend"), F.col("Booked").cast("double"))))
+
+
+def vial_stock_outlook(t: Tables, as_of, horizon_days: int = 28, share_days: int = 56) -> DataFrame:
+    """Remaining vials per formulation against the doses expected in the coming weeks.
+
+    Expected doses are the total demand forecast over the horizon, split by
+    each formulation's share of the doses given in the ``share_days`` before
+    ``as_of`` (by the batch's formulation code as stored). Remaining vials
+    are summed over batches whose formulation exists. WeeksOfCover is remaining vials
+    over expected doses per week; NULL when none are expected.
+    """
+    from vaxflow.operators.views import batch_vial_usage
+
+    day = to_date(as_of)
+    stock = (batch_vial_usage(t).groupBy("Formulation")
+             .agg(F.sum(F.col("StockVials") - F.col("UsedVials")).alias("RemainingVials")))
+    # Two totals, one number each, come back to the driver.
+    demand = appointment_demand_forecast(t, as_of, horizon_days).agg(F.sum("Forecast")).first()[0] or 0.0
+    recent = (current_rows(t, "appointments")
+              .where(F.col("Date").between(F.lit(day - dt.timedelta(days=share_days)), F.lit(day - dt.timedelta(days=1))))
+              .where(F.col("BatchId").isNotNull()).select("BatchId"))
+    batches = t["batches"].select("BatchId", "Formulation")
+    per_form = recent.join(batches, "BatchId").groupBy("Formulation").agg(F.count(F.lit(1)).alias("_n"))
+    total = per_form.agg(F.sum("_n")).first()[0] or 0
+    share = F.col("_n") / F.lit(total) if total else F.lit(0.0)
+    expected = per_form.select("Formulation", share.alias("Share"),
+                               (share * F.lit(float(demand))).alias("ExpectedDoses"))
+    weeks = horizon_days / 7.0
+    return (stock.join(expected, "Formulation", "left")
+            .select("Formulation", "RemainingVials", F.coalesce("Share", F.lit(0.0)).alias("Share"),
+                    F.coalesce("ExpectedDoses", F.lit(0.0)).alias("ExpectedDoses"))
+            .withColumn("WeeksOfCover", F.when(F.col("ExpectedDoses") > 0,
+                                               F.col("RemainingVials") / (F.col("ExpectedDoses") / weeks))))
+
+
+# Expected-result SQL (DuckDB) for the two queries above; see vaxflow.functions.sql.render.
+APPOINTMENT_DEMAND_FORECAST_SQL = """
+WITH {ctes},
+daily AS (SELECT CenterId, Date, count(*) AS n FROM cur_appt
+          WHERE Date IS NOT NULL AND CenterId IN (SELECT CenterId FROM centers) GROUP BY CenterId, Date),
+hist AS (SELECT * FROM daily WHERE Date <= {as_of}),
+shifted AS (SELECT CenterId, CAST(Date + INTERVAL (364 * k) DAY AS DATE) AS Date, n
+            FROM hist, (VALUES (1), (2), (3)) lags(k)),
+baseline AS (SELECT CenterId, Date, sum(n) / 3.0 AS Baseline FROM shifted
+             WHERE Date BETWEEN {as_of} + 1 AND {as_of} + {horizon} GROUP BY CenterId, Date),
+trend AS (SELECT CenterId, least(greatest(
+            (coalesce(sum(n) FILTER (WHERE Date BETWEEN {as_of} - 55 AND {as_of}), 0) + 1.0)
+            / (coalesce(sum(n) FILTER (WHERE Date BETWEEN {as_of} - 55 - 364 AND {as_of} - 364), 0) + 1.0),
+            0.5), 2.0) AS Trend FROM hist GROUP BY CenterId),
+booked AS (SELECT CenterId, Date, n AS Booked FROM daily WHERE Date BETWEEN {as_of} + 1 AND {as_of} + {horizon}),
+j AS (SELECT coalesce(b.CenterId, k.CenterId) AS CenterId, coalesce(b.Date, k.Date) AS Date,
+             coalesce(k.Booked, 0) AS Booked, coalesce(b.Baseline, 0.0) AS Baseline
+      FROM baseline b FULL OUTER JOIN booked k ON b.CenterId = k.CenterId AND b.Date = k.Date)
+SELECT j.CenterId, j.Date, j.Booked, j.Baseline, coalesce(t.Trend, 1.0) AS Trend,
+       greatest(j.Baseline * coalesce(t.Trend, 1.0), j.Booked) AS Forecast
+FROM j LEFT JOIN trend t ON j.CenterId = t.CenterId
+"""
+
+VIAL_STOCK_OUTLOOK_SQL = """
+WITH {ctes},
+stock AS (SELECT BatchId, count(DISTINCT VialId) AS n FROM vaccines GROUP BY BatchId),
+used AS (SELECT BatchId, count(DISTINCT VialId) AS n FROM cur_appt WHERE VialId IS NOT NULL GROUP BY BatchId),
+rem AS (SELECT b.Formulation, sum(coalesce(stock.n, 0) - coalesce(used.n, 0)) AS RemainingVials
+        FROM batches b JOIN formulations f ON b.Formulation = f.Formulation
+        LEFT JOIN stock ON stock.BatchId = b.BatchId LEFT JOIN used ON used.BatchId = b.BatchId
+        GROUP BY b.Formulation),
+fc AS ({forecast}),
+demand AS (SELECT coalesce(sum(Forecast), 0.0) AS d FROM fc),
+per AS (SELECT b.Formulation, count(*) AS n FROM cur_appt a JOIN batches b ON a.BatchId = b.BatchId
+        WHERE a.Date BETWEEN {as_of} - {share_days} AND {as_of} - 1 GROUP BY b.Formulation),
+shares AS (SELECT Formulation, n / (SELECT sum(n) FROM per) AS Share FROM per)
+SELECT r.Formulation, CAST(r.RemainingVials AS BIGINT) AS RemainingVials, coalesce(s.Share, 0.0) AS Share,
+       coalesce(s.Share * (SELECT d FROM demand), 0.0) AS ExpectedDoses,
+       CASE WHEN coalesce(s.Share * (SELECT d FROM demand), 0.0) > 0
+            THEN r.RemainingVials / (s.Share * (SELECT d FROM demand) / ({horizon} / 7.0)) END AS WeeksOfCover
+FROM rem r LEFT JOIN shares s ON r.Formulation = s.Formulation
+"""
