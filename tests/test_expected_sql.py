@@ -14,7 +14,8 @@ from helpers import assert_same, rows_of, sql_rows
 
 from vaxflow.functions.sql import render
 from vaxflow.plans import refresh
-from vaxflow.operators import analytics, changes, forecast, lookups, merge, reports, validate, views
+from vaxflow.operators import (analytics, changes, clusters, forecast, lookups, merge, reports, text, validate,
+                               views)
 from vaxflow.sources.parquet import load_tables
 
 AS_OF = dt.date(2025, 12, 1)
@@ -101,6 +102,8 @@ CASES = {
     "vial_stock_outlook": (lambda t: forecast.vial_stock_outlook(t, AS_OF, 28, 56), forecast.VIAL_STOCK_OUTLOOK_SQL,
                            {"as_of": AS_OF, "horizon": 28, "share_days": 56,
                             "forecast": render(forecast.APPOINTMENT_DEMAND_FORECAST_SQL, as_of=AS_OF, horizon=28)}),
+    "adverse_text_categories": (text.adverse_text_categories, text.ADVERSE_TEXT_CATEGORIES_SQL, {}),
+    "patient_identity_clusters": (clusters.patient_identity_clusters, clusters.PATIENT_IDENTITY_CLUSTERS_SQL, {}),
     "upsert_patients": (lambda t: merge.upsert_patients(t, AS_OF).merged, merge.UPSERT_PATIENTS_SQL,
                         {"as_of": AS_OF}),
 }

@@ -68,3 +68,20 @@ def patient_identity_clusters(t: Tables) -> DataFrame:
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("ClusterSize"))
     return (comp.join(sizes, "component")
             .select(F.col("node").alias("PatientId"), F.col("component").alias("ClusterId"), "ClusterSize"))
+
+
+# Expected-result SQL (DuckDB) for patient_identity_clusters: a recursive walk
+# from every patient over shared phones and emails.
+PATIENT_IDENTITY_CLUSTERS_SQL = """
+WITH RECURSIVE
+nodes AS (SELECT DISTINCT PatientId AS node FROM patients WHERE PatientId IS NOT NULL),
+members AS (SELECT DISTINCT 'p' || PhoneNumber AS g, PatientId AS node FROM patient_phones
+            WHERE PhoneNumber IS NOT NULL AND PatientId IN (SELECT node FROM nodes)
+            UNION SELECT DISTINCT 'e' || lower(regexp_replace(Email, '^\\s+|\\s+$', '', 'g')), PatientId
+            FROM patients WHERE Email IS NOT NULL AND PatientId IS NOT NULL),
+links AS (SELECT DISTINCT a.node AS src, b.node AS dst FROM members a JOIN members b ON a.g = b.g),
+walk(start, node) AS (SELECT node, node FROM nodes
+                      UNION SELECT w.start, l.dst FROM walk w JOIN links l ON l.src = w.node),
+comp AS (SELECT start AS PatientId, min(node) AS ClusterId FROM walk GROUP BY start)
+SELECT PatientId, ClusterId, count(*) OVER (PARTITION BY ClusterId) AS ClusterSize FROM comp
+"""

@@ -51,3 +51,27 @@ def adverse_text_categories(t: Tables) -> DataFrame:
 def category_counts(t: Tables) -> DataFrame:
     """Reports per category."""
     return adverse_text_categories(t).groupBy("Category").agg(F.count(F.lit(1)).alias("Reports"))
+
+
+# Expected-result SQL (DuckDB) for adverse_text_categories.
+ADVERSE_TEXT_CATEGORIES_SQL = """
+WITH {ctes},
+e AS (SELECT AppointmentId, AdverseEffectEvent,
+        lower(regexp_replace(regexp_replace(AdverseEffectEvent, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')) AS Effect
+      FROM cur_appt WHERE AdverseEffectEvent IS NOT NULL AND lower(AdverseEffectEvent) <> 'none')
+SELECT AppointmentId, AdverseEffectEvent, Effect,
+  CASE WHEN Effect = '' THEN 'unspecified'
+       WHEN regexp_matches(Effect, 'anaphyla|allerg|hives|urticaria|swollen (lips|tongue|face)') THEN 'allergic'
+       WHEN regexp_matches(Effect, 'fever|fièvre|fieber|pyrexia|febrile|temperature') THEN 'fever'
+       WHEN regexp_matches(Effect, 'rash|hautausschlag|éruption|eruption|exanth') THEN 'rash'
+       WHEN regexp_matches(Effect, 'sore arm|injection[- ]?site|swelling|\\bredness|site pain|painful arm|\\blocal')
+         THEN 'local_reaction'
+       WHEN regexp_matches(Effect, 'head ?pain|headache|migraine|kopfschmerz|céphal') THEN 'headache'
+       WHEN regexp_matches(Effect, 'tired|fatigue|müdigkeit|exhaust|letharg|malaise') THEN 'fatigue'
+       WHEN regexp_matches(Effect, 'muscle|myalg|body ache|gliederschmerz|courbature') THEN 'muscle_pain'
+       WHEN regexp_matches(Effect, 'queas|nause|vomit|übelkeit') THEN 'nausea'
+       WHEN regexp_matches(Effect, 'dizz|vertigo|light-?headed|schwindel|vertige') THEN 'dizziness'
+       WHEN regexp_matches(Effect, 'chill|shiver|rigor|schüttelfrost|frisson') THEN 'chills'
+       ELSE 'other' END AS Category
+FROM e WHERE Effect <> 'none'
+"""
