@@ -127,3 +127,21 @@ def test_sorted_reports_keep_their_order(spark, small):
     assert avg == sorted(avg, reverse=True)
     ids = [r.BatchId for r in views.remaining_vials(t).collect()]
     assert ids == sorted(ids)
+
+
+@pytest.mark.parametrize("folder,patient", [("small", 148), ("odd", 1343)])
+def test_report_export_matches_sql(spark, request, folder, patient, scratch_dir):
+    from vaxflow.plans import export
+
+    base = request.getfixturevalue(folder)
+    got = rows_of(export.export_reports_json(load_tables(spark, base), scratch_dir + "/reports", AS_OF,
+                                             patient, patient))
+    sql = render(export.EXPORT_REPORTS_JSON_SQL,
+                 history=render(reports.PATIENT_VACCINATION_HISTORY_SQL, as_of=AS_OF, patient_id=patient),
+                 average=render(reports.AVG_VACCINATIONS_BY_SEX_SQL, as_of=AS_OF),
+                 adverse=render(reports.ADVERSE_VACCINE_TYPES_SQL),
+                 busiest=render(reports.BUSIEST_CENTER_SQL, as_of=AS_OF),
+                 upcoming=render(reports.PATIENT_UPCOMING_APPOINTMENTS_SQL, as_of=AS_OF, patient_id=patient))
+    expected = sql_rows(base, sql)
+    assert_same(got, expected)
+    assert any(r[0] == "upcoming" for r in expected)

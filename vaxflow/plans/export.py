@@ -77,3 +77,25 @@ def export_reports_json(t: Tables, out: str, as_of, history_patient: int = 1,
                         upcoming_patient: int = 2) -> DataFrame:
     lines, manifest = report_lines(t, as_of, history_patient, upcoming_patient)
     return write_reports(t.spark, lines, manifest, out)
+
+
+# Expected-result SQL (DuckDB) for export_reports_json, built from the reports'
+# own SQL: every value as text, times as HH:mm:ss, NULLs kept.
+_TIME_TEXT = ("CASE WHEN regexp_matches(Time, '^([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?\\z') "
+              "THEN lpad(split_part(Time, ':', 1), 2, '0') || ':' || split_part(Time, ':', 2) || ':' || "
+              "coalesce(nullif(split_part(Time, ':', 3), ''), '00') ELSE Time END")
+
+EXPORT_REPORTS_JSON_SQL = """
+SELECT 'history' AS report, to_json(struct_pack(PatientName := PatientName, VaccineType := VaccineType,
+       VaccinationDate := strftime(VaccinationDate, '%Y-%m-%d'), AdverseEffects := AdverseEffects)) AS line
+FROM ({history})
+UNION ALL SELECT 'average_by_sex', to_json(struct_pack(Sex := Sex,
+       AverageVaccinations := CAST(AverageVaccinations AS VARCHAR))) FROM ({average})
+UNION ALL SELECT 'adverse_types', to_json(struct_pack(VaccineType := VaccineType)) FROM ({adverse})
+UNION ALL SELECT 'busiest_center', to_json(struct_pack(CenterId := CAST(CenterId AS VARCHAR),
+       CenterName := CenterName)) FROM ({busiest})
+UNION ALL SELECT 'upcoming', to_json(struct_pack(PatientName := PatientName,
+       HealthCareProvider := HealthCareProvider, Time := """ + _TIME_TEXT + """,
+       Date := strftime(Date, '%Y-%m-%d'), CenterName := CenterName,
+       DaysUntilAppointment := CAST(DaysUntilAppointment AS VARCHAR))) FROM ({upcoming})
+"""
