@@ -104,6 +104,10 @@ CASES = {
                             "forecast": render(forecast.APPOINTMENT_DEMAND_FORECAST_SQL, as_of=AS_OF, horizon=28)}),
     "adverse_text_categories": (text.adverse_text_categories, text.ADVERSE_TEXT_CATEGORIES_SQL, {}),
     "patient_identity_clusters": (clusters.patient_identity_clusters, clusters.PATIENT_IDENTITY_CLUSTERS_SQL, {}),
+    "rekey_centers": (lambda t: changes.rekey_centers(t, {17: 900017, 18: 900018}).changes,
+                      changes.REKEY_CENTERS_SQL, {"pairs": "(17, 900017), (18, 900018)"}),
+    "rekey_providers": (lambda t: changes.rekey_providers(t, {2: 900002}).changes,
+                        changes.REKEY_PROVIDERS_SQL, {"pairs": "(2, 900002)"}),
     "upsert_patients": (lambda t: merge.upsert_patients(t, AS_OF).merged, merge.UPSERT_PATIENTS_SQL,
                         {"as_of": AS_OF}),
 }

@@ -297,6 +297,8 @@ WITHDRAW_FORMULATIONS = ("QIV-SD",)
 REKEY_BATCHES = {1: 1_000_001, 2: 1_000_002}
 REKEY_PATIENTS = {1: 10_000_001, 2: 10_000_002}
 REKEY_FORMULATIONS = {"MDQ4": "MDQ4-B"}
+REKEY_CENTERS = {17: 100_017}
+REKEY_PROVIDERS = {1: 100_001, 2: 100_002}
 
 
 def _publish(spark: SparkSession, cs: changes.ChangeSet, out: str | None, name: str) -> DataFrame:
@@ -361,6 +363,18 @@ def rekey_patients(spark: SparkSession, base: str, mapping=None, out: str | None
     return _publish(spark, cs, out, "rekey_patients")
 
 
+def rekey_centers(spark: SparkSession, base: str, mapping=None, out: str | None = None) -> DataFrame:
+    """Change center ids and carry them into phones, staff assignments and appointments."""
+    cs = changes.rekey_centers(load_tables(spark, base), mapping or REKEY_CENTERS)
+    return _publish(spark, cs, out, "rekey_centers")
+
+
+def rekey_providers(spark: SparkSession, base: str, mapping=None, out: str | None = None) -> DataFrame:
+    """Change provider ids and carry them into schedules, staff assignments and appointments."""
+    cs = changes.rekey_providers(load_tables(spark, base), mapping or REKEY_PROVIDERS)
+    return _publish(spark, cs, out, "rekey_providers")
+
+
 def rekey_formulations(spark: SparkSession, base: str, mapping=None, out: str | None = None) -> DataFrame:
     """Rename formulation codes in formulations and batches."""
     cs = changes.rekey_formulations(load_tables(spark, base), mapping or REKEY_FORMULATIONS)

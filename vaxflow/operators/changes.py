@@ -420,3 +420,29 @@ FROM cur_appt WHERE VialId IN (SELECT VialId FROM gone)
 """
 
 EXPIRED_VIALS_SQL = "SELECT VialId, BatchId FROM vaccines WHERE BatchId IN (SELECT BatchId FROM batches WHERE Year < {cutoff})"
+
+REKEY_CENTERS_SQL = """
+WITH {ctes}, m(o, n) AS (VALUES {pairs})
+SELECT 'centers' AS table_name, CAST(CenterId AS VARCHAR) AS row_key, 'CenterId' AS column_name,
+       CenterId AS old_value, m.n AS new_value FROM (SELECT DISTINCT * FROM centers) c JOIN m ON c.CenterId = m.o
+UNION ALL SELECT 'center_phones', CAST(CenterId AS VARCHAR) || '|' || PhoneNumber, 'CenterId', CenterId, m.n
+  FROM (SELECT DISTINCT * FROM center_phones) p JOIN m ON p.CenterId = m.o
+UNION ALL SELECT 'works_at', CAST(CenterId AS VARCHAR) || '|' || CAST(ProviderId AS VARCHAR) || '|'
+    || coalesce(strftime(StartDate, '%Y-%m-%d'), ''), 'CenterId', CenterId, m.n
+  FROM (SELECT DISTINCT * FROM works_at) w JOIN m ON w.CenterId = m.o
+UNION ALL SELECT 'appointments', CAST(AppointmentId AS VARCHAR), 'CenterId', CenterId, m.n
+  FROM cur_appt a JOIN m ON a.CenterId = m.o
+"""
+
+REKEY_PROVIDERS_SQL = """
+WITH {ctes}, m(o, n) AS (VALUES {pairs})
+SELECT 'providers' AS table_name, CAST(ProviderId AS VARCHAR) AS row_key, 'ProviderId' AS column_name,
+       ProviderId AS old_value, m.n AS new_value FROM (SELECT DISTINCT * FROM providers) p JOIN m ON p.ProviderId = m.o
+UNION ALL SELECT 'provider_schedules', CAST(ProviderId AS VARCHAR) || '|' || Schedule, 'ProviderId', ProviderId, m.n
+  FROM (SELECT DISTINCT * FROM provider_schedules) s JOIN m ON s.ProviderId = m.o
+UNION ALL SELECT 'works_at', CAST(CenterId AS VARCHAR) || '|' || CAST(ProviderId AS VARCHAR) || '|'
+    || coalesce(strftime(StartDate, '%Y-%m-%d'), ''), 'ProviderId', ProviderId, m.n
+  FROM (SELECT DISTINCT * FROM works_at) w JOIN m ON w.ProviderId = m.o
+UNION ALL SELECT 'appointments', CAST(AppointmentId AS VARCHAR), 'ProviderId', ProviderId, m.n
+  FROM cur_appt a JOIN m ON a.ProviderId = m.o
+"""
