@@ -15,7 +15,6 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -26,6 +25,7 @@ from pyspark.sql import functions as F
 from vaxflow.functions.columns import age_band, completed_years, date_lit
 from vaxflow.functions.current import current_rows
 from vaxflow.plans.snapshot import _write_text
+from vaxflow.session import checkpoint_dir
 from vaxflow.sources.parquet import Tables
 
 TRAIN_BEFORE = dt.date(2025, 9, 1)
@@ -77,12 +77,10 @@ def train_and_score(t: Tables, as_of, model_dir: str | None = None,
     ex = examples(t, as_of)
     cutoff = date_lit(train_before)
     # Fitting makes several passes (indexing, then one per solver iteration);
-    # the training set is materialised once instead of re-deriving it each time.
-    train = ex.where(F.col("Date") < cutoff).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        model = pipeline().fit(train)
-    finally:
-        train.unpersist()
+    # the training set is checkpointed once instead of re-deriving it each time.
+    checkpoint_dir(t.spark)
+    train = ex.where(F.col("Date") < cutoff).checkpoint()
+    model = pipeline().fit(train)
     if model_dir:
         save_model(t, model, model_dir)
     scored = model.transform(ex.where(F.col("Date") >= cutoff))

@@ -26,14 +26,14 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vaxflow.functions.current import current_rows
 from vaxflow.operators import views
 from vaxflow.operators.validate import dangling_references, row_rules, vial_reuse_rows
-from vaxflow.plans.snapshot import new_snapshot_name
+from vaxflow.plans.snapshot import new_snapshot_name, remove_own_folder
 from vaxflow.sources.parquet import Tables
 from vaxflow.sources.schema import FOREIGN_KEYS, SCHEMAS, SPECS, TABLE_ORDER
 
@@ -122,21 +122,25 @@ def rebuild(t: Tables, root: str, as_of, strict_email: bool = False, name: str |
     accepted: dict[str, DataFrame] = {}
 
     def decide_and_write(table: str) -> None:
-        decided = decide_table(t, table, accepted, as_of, strict_email).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            accepted_rows = decided.where(F.col("_rule").isNull()).drop("_rule")
-            if table == "appointments":
-                # Batch recalls read the snapshot by BatchId: sorted files let
-                # Parquet row-group statistics skip most of it.
-                accepted_rows = accepted_rows.sortWithinPartitions("BatchId", "AppointmentId")
-            accepted_rows.write.parquet(f"{staging}/{table}")
-            cols = [c for c in decided.columns if c != "_rule"]
-            (decided.where(F.col("_rule").isNotNull())
-             .select(F.lit(table).alias("table_name"), F.col("_rule").alias("rule"),
-                     F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).alias("row"))
-             .write.parquet(f"{staging}/quarantine/table_name={table}"))
-        finally:
-            decided.unpersist()
+        # The decision is written once; the accepted table and the quarantine
+        # are then split from those files, so nothing is computed twice and
+        # no cached plan pins the shuffle's partition count.
+        decided_dir = f"{staging}/_decided/{table}"
+        decide_table(t, table, accepted, as_of, strict_email).write.parquet(decided_dir)
+        with_rule = T.StructType(list(SCHEMAS[table].fields) + [T.StructField("_rule", T.StringType())])
+        decided = spark.read.schema(with_rule).parquet(decided_dir)
+        accepted_rows = decided.where(F.col("_rule").isNull()).drop("_rule")
+        if table == "appointments":
+            # Batch recalls read the snapshot by BatchId: sorted files let
+            # Parquet row-group statistics skip most of it.
+            accepted_rows = accepted_rows.sortWithinPartitions("BatchId", "AppointmentId")
+        accepted_rows.write.parquet(f"{staging}/{table}")
+        cols = SCHEMAS[table].fieldNames()
+        (decided.where(F.col("_rule").isNotNull())
+         .select(F.lit(table).alias("table_name"), F.col("_rule").alias("rule"),
+                 F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).alias("row"))
+         .write.parquet(f"{staging}/quarantine/table_name={table}"))
+        remove_own_folder(spark, decided_dir)
 
     # Tables whose parents are all decided are independent of each other:
     # their Spark jobs are submitted together and share the cluster.
@@ -145,6 +149,7 @@ def rebuild(t: Tables, root: str, as_of, strict_email: bool = False, name: str |
             list(pool.map(decide_and_write, level))
         for table in level:
             accepted[table] = spark.read.schema(SCHEMAS[table]).parquet(f"{staging}/{table}")
+    remove_own_folder(spark, f"{staging}/_decided")
     write_high_water(t, staging)
     counts = table_counts(spark, staging)
     return Rebuild(f"{root}/{name}", staging, accepted, counts)

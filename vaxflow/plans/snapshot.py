@@ -51,6 +51,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this job created earlier in the same run (never an input)."""
+    fs, jpath = _fs(spark, path)
+    fs.delete(jpath, True)
+
+
 def new_snapshot_name() -> str:
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"snapshot-{stamp}-{uuid.uuid4().hex[:8]}"
