@@ -141,7 +141,7 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def _row_checks(t: Tables, tables: list[str], rules: tuple[str, ...], as_of=None,
+def _run_row_rules(t: Tables, tables: list[str], rules: tuple[str, ...], as_of=None,
                 strict_email: bool = False) -> DataFrame:
     frames = []
     for table in tables:
@@ -156,47 +156,47 @@ ALL_TABLES = list(SCHEMAS)
 
 def check_not_null(t: Tables) -> DataFrame:
     """NULLs in the 23 required columns, over every distinct stored row."""
-    return _row_checks(t, ALL_TABLES, ("not_null",))
+    return _run_row_rules(t, ALL_TABLES, ("not_null",))
 
 
 def check_types(t: Tables) -> DataFrame:
     """Over-long texts, years outside 1901-2155 and invalid times of day."""
-    return _row_checks(t, ["formulations", "batches", "patients", "centers", "center_phones",
+    return _run_row_rules(t, ["formulations", "batches", "patients", "centers", "center_phones",
                            "patient_phones", "providers", "appointments", "ehr",
                            "provider_schedules"], ("type",))
 
 
 def check_allergen(t: Tables) -> DataFrame:
-    return _row_checks(t, ["formulations"], ("allergen",))
+    return _run_row_rules(t, ["formulations"], ("allergen",))
 
 
 def check_zip_code(t: Tables) -> DataFrame:
-    return _row_checks(t, ["patients", "centers"], ("zip_code",))
+    return _run_row_rules(t, ["patients", "centers"], ("zip_code",))
 
 
 def check_email(t: Tables, strict_email: bool = False) -> DataFrame:
-    return _row_checks(t, ["patients"], ("email",), strict_email=strict_email)
+    return _run_row_rules(t, ["patients"], ("email",), strict_email=strict_email)
 
 
 def check_sex(t: Tables) -> DataFrame:
-    return _row_checks(t, ["patients"], ("sex",))
+    return _run_row_rules(t, ["patients"], ("sex",))
 
 
 def check_name(t: Tables) -> DataFrame:
-    return _row_checks(t, ["patients", "providers"], ("name",))
+    return _run_row_rules(t, ["patients", "providers"], ("name",))
 
 
 def check_phone(t: Tables) -> DataFrame:
-    return _row_checks(t, ["patient_phones", "center_phones"], ("phone",))
+    return _run_row_rules(t, ["patient_phones", "center_phones"], ("phone",))
 
 
 def check_birth_date(t: Tables, as_of) -> DataFrame:
-    return _row_checks(t, ["patients"], ("birth_date",), as_of=as_of)
+    return _run_row_rules(t, ["patients"], ("birth_date",), as_of=as_of)
 
 
 def validate_row_rules(t: Tables, as_of, strict_email: bool = False) -> DataFrame:
     """Every row rule over every table: one scan and one projection per table."""
-    return _row_checks(t, ALL_TABLES, ROW_RULES, as_of=as_of, strict_email=strict_email)
+    return _run_row_rules(t, ALL_TABLES, ROW_RULES, as_of=as_of, strict_email=strict_email)
 
 
 # ---------------------------------------------------------------- set rules
