@@ -89,7 +89,7 @@ def train_and_score(t: Tables, as_of, model_dir: str | None = None,
 
 def save_model(t: Tables, model: PipelineModel, model_dir: str) -> None:
     model_dir = model_dir.rstrip("/")
-    model.write().overwrite().save(model_dir + "/pipeline")
+    model.write().save(model_dir + "/pipeline")
     _write_text(t.spark, model_dir + "/features.json",
                 json.dumps({"categorical": CATEGORICAL, "numeric": NUMERIC, "label": "Label"}) + "\n")
 

@@ -51,6 +51,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def write_once(df: DataFrame, path: str) -> bool:
+    """Write ``df`` to ``path`` unless a complete copy is already there; never delete.
+
+    The rows go to a fresh folder next to the target (under ``_attempts``,
+    which readers skip) and are renamed into place. A replayed step whose
+    folder already exists leaves it as it is. Returns whether it wrote.
+    """
+    spark = df.sparkSession
+    if exists(spark, path):
+        return False
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    attempt = f"{parent}/_attempts/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(attempt)
+    fs, src = _fs(spark, attempt)
+    _, dst = _fs(spark, path)
+    return bool(fs.rename(src, dst))
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this job created earlier in the same run (never an input)."""
     fs, jpath = _fs(spark, path)

@@ -32,7 +32,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from vaxflow.functions.columns import is_adverse
 from vaxflow.functions.current import latest_per_key
-from vaxflow.plans.snapshot import exists
+from vaxflow.plans.snapshot import exists, write_once
 from vaxflow.sources.schema import SCHEMAS
 from vaxflow.streaming.tables import VersionLog
 
@@ -145,7 +145,7 @@ def adverse_events_daily(spark: SparkSession, base: str, target: str, checkpoint
     def step(batch: DataFrame, batch_id: int) -> None:
         fresh = latest_per_key(batch.select(*state_schema.fieldNames()), "AppointmentId", "Seq")
         delta_dir = f"{root}/deltas/batch_id={batch_id}"
-        if not exists(spark, delta_dir + "/_SUCCESS"):
+        if not exists(spark, delta_dir):
             new = fresh.select(*[F.col(c).alias("n_" + c) for c in cols])
             old = (state.current_of(fresh.select("AppointmentId").distinct(), batch_id)
                    .select(*[F.col(c).alias("o_" + c) for c in cols]))
@@ -157,9 +157,9 @@ def adverse_events_daily(spark: SparkSession, base: str, target: str, checkpoint
             plus = changed.where(_counted("n_")).select(
                 F.col("n_Date").alias("Date"), F.lit(1).alias("d"),
                 F.when(is_adverse(F.col("n_AdverseEffectEvent")), 1).otherwise(0).alias("a"))
-            (minus.unionByName(plus).groupBy("Date")
-             .agg(F.sum("d").cast("long").alias("Doses"), F.sum("a").cast("long").alias("AdverseEvents"))
-             .coalesce(1).write.mode("overwrite").parquet(delta_dir))
+            write_once(minus.unionByName(plus).groupBy("Date")
+                       .agg(F.sum("d").cast("long").alias("Doses"), F.sum("a").cast("long").alias("AdverseEvents"))
+                       .coalesce(1), delta_dir)
         state.append(fresh, batch_id)
 
     run(read_feed(spark, base, "appointments", max_files_per_trigger).writeStream.foreachBatch(step), checkpoint)

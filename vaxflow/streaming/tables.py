@@ -14,15 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vaxflow.functions.current import latest_per_key
-from vaxflow.plans.snapshot import exists
+from vaxflow.plans.snapshot import exists, write_once
 
 
 class VersionLog:
     """A keyed table kept as a compacted base plus per-micro-batch change folders.
 
     ``append(rows, batch_id)`` writes the batch's rows under
-    ``changes/batch_id=<id>`` (overwriting that folder, so a replayed batch
-    writes the same files): a micro-batch costs what it writes, whatever the
+    ``changes/batch_id=<id>`` once (a replayed batch finds the folder there and
+    the rows are the same): a micro-batch costs what it writes, whatever the
     table's size. Every ``compact_every`` batches the base and the newer
     changes are reduced to the highest version per key and written as
     ``base/v=<id>``; the ``_BASE`` pointer moves only after that write is
@@ -86,11 +86,11 @@ class VersionLog:
         from vaxflow.plans.snapshot import _write_text
 
         fresh = latest_per_key(rows.select(*self.schema.fieldNames()), self.key, self.version)
-        fresh.write.mode("overwrite").parquet(f"{self.path}/changes/batch_id={batch_id}")
+        write_once(fresh, f"{self.path}/changes/batch_id={batch_id}")
         if (batch_id + 1) % self.compact_every == 0:
             base_id = self._base_id()
             if base_id < batch_id:
                 merged = latest_per_key(self._base(base_id).unionByName(self._changes_after(base_id, batch_id)),
                                         self.key, self.version)
-                merged.write.mode("overwrite").parquet(f"{self.path}/base/v={batch_id}")
+                write_once(merged, f"{self.path}/base/v={batch_id}")
                 _write_text(self.spark, f"{self.path}/_BASE", str(batch_id))
