@@ -1,4 +1,4 @@
-"""A small demonstration data set as in-memory tables.
+"""A small demonstration data set as in-memory tables, made up for the tests.
 
 Keys, relationships, dates, sexes and events follow the demonstration
 seed of the schema; names are 'Patient <id>', 'Provider <id>' and 'Center <id>', and other

@@ -1,4 +1,4 @@
-"""Validated inserts and updates on the demonstration seed."""
+"""Validated inserts and updates on the demonstration seed (incoming rows made up for the tests)."""
 
 from __future__ import annotations
 

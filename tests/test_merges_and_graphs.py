@@ -27,7 +27,10 @@ def test_appointment_merge_equals_sequential_replay(spark, odd, medium):
 
 
 def test_appointment_merge_chain_of_conflicts(spark):
-    """A vial freed by a later version can be taken; a swap in one step is refused."""
+    """A vial freed by a later version can be taken; a swap in one step is refused.
+
+    The feed rows are made up for the test.
+    """
     frames = seed_frames(spark)
     base = frames["appointments"].where("AppointmentId = 1").collect()[0].asDict()
     mk = lambda a, seq, v: tuple({**base, "AppointmentId": a, "Seq": seq, "BatchId": 1, "VialId": v}[f.name]

@@ -1,4 +1,7 @@
-"""Passing and failing values for every integrity rule, built as small test tables."""
+"""Passing and failing values for every integrity rule, built as small test tables.
+
+Names, emails, zip codes and phone numbers here are made up for the tests.
+"""
 
 from __future__ import annotations
 

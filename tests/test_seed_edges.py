@@ -1,4 +1,4 @@
-"""Edge cases on variations of the demonstration data set."""
+"""Edge cases on variations of the demonstration data set (all rows made up for the tests)."""
 
 from __future__ import annotations
 
