@@ -35,6 +35,11 @@ CAPACITY = 4096
 END_ID = 1
 CACHE_WORDS = 400_000
 
+# Byte-level vocabularies write each byte as a character: printable ones as themselves, the
+# others as the characters from 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_CHARACTERS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
 # The tokenizer's own rule for cutting normalised text, with white space left out.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 
@@ -62,17 +67,16 @@ class WordTokenizer:
         try:
             return np.frombuffer(b"".join([known[word] for word in words]), dtype="<u4")
         except KeyError:
-            self._learn([word for word in dict.fromkeys(words) if word not in known])
-            return np.frombuffer(b"".join([self.known[word] for word in words]), dtype="<u4")
+            self._learn(words)
+            return np.frombuffer(b"".join([known[word] for word in words]), dtype="<u4")
 
     def _learn(self, words: list[str]) -> None:
         if len(self.known) > CACHE_WORDS:
-            kept = dict(list(self.known.items())[:CACHE_WORDS // 2])  # the earliest words are the most frequent
             self.known.clear()
-            self.known.update(kept)
-        for word in words:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-            self.known[word] = np.array(ids, dtype="<u4").tobytes()
+        model = self.tokenizer.model
+        for word in {*words} - self.known.keys():
+            tokens = model.tokenize(word.encode().decode("latin-1").translate(BYTE_CHARACTERS))
+            self.known[word] = np.array([token.id for token in tokens], dtype="<u4").tobytes()
 
 
 def tokenised_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, with_ids: bool = True) -> DataFrame:
@@ -132,7 +136,7 @@ def best_filling(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> dict
     return filling
 
 
-def solve_fillings(counts: dict[int, int], capacity: int, turns: int = 150, rate: float = 0.5) -> list[tuple[dict[int, int], int]]:
+def solve_fillings(counts: dict[int, int], capacity: int, turns: int = 60, rate: float = 0.5) -> list[tuple[dict[int, int], int]]:
     """Fillings with the whole number of sequences that use each, never more than the pieces allow.
 
     Multiplicative weights on the configuration linear program: each turn adds the best filling
