@@ -122,7 +122,7 @@ def dressed(key: bytes, kind: str, value: str, draw: int) -> str:
     if kind == "name":
         title, rest = value.split(" ", 1)
         words = new.split(" ")
-        if len(words) > 1:  # a given name comes before the family name
+        if len(words) > 1 and rest.split(" ")[0].isascii():  # a given name comes before the family name
             names = GIVEN.get(TITLES[title.rstrip(".").casefold()]) or GIVEN["f"] + GIVEN["m"]
             words[0] = names[next(_stream(key, "given", canonical(kind, value).split(" ")[0], 0)) % len(names)]
         cased = (str.upper(w) if old.isupper() else w[:1].upper() + w[1:] for w, old in zip(words, rest.split(" "), strict=True))
