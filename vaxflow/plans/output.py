@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from vaxflow.session import checkpoint_dir
 
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def output_root(spark: SparkSession) -> str:
     root = spark.conf.get("vaxflow.output.dir", None)
     return root.rstrip("/") if root else checkpoint_dir(spark).rstrip("/") + "/vaxflow-output"
@@ -25,6 +28,16 @@ def fresh_output_dir(spark: SparkSession, name: str) -> str:
 
 
 def write_and_read(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet to a new folder and return what was written."""
-    df.write.mode("errorifexists").parquet(path)
+    """Write ``df`` as Parquet to a new folder and return what was written.
+
+    Later steps read the written table, so Spark may drop the shuffle files of this one as soon as
+    it ends. Jobs of many steps then need disk for one step at a time.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP, "false")
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.mode("errorifexists").parquet(path)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
