@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaxflow.llm.words import BLANKS, list_column, texts_of
-from vaxflow.plans.output import fresh_output_dir
+from vaxflow.plans.output import fresh_output_dir, write_and_read
 
 KEY = ["k1", "k2"]
 RUN_SCHEMA = "k1 long, k2 long, n_docs long, keeper long"
@@ -79,7 +79,7 @@ class LineIndex:
     def _write(self, rows: DataFrame) -> str:
         path = f"{self.root}/run-{self._written:05d}"
         self._written += 1
-        rows.sortWithinPartitions(*KEY).write.parquet(path)
+        write_and_read(rows.sortWithinPartitions(*KEY), path)
         return path
 
     def add(self, lines: DataFrame) -> None:
