@@ -30,7 +30,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaxflow.llm.words import BLANKS, list_column, texts_of
+from vaxflow.llm.words import BLANKS, texts_of
 from vaxflow.plans.output import fresh_output_dir, write_and_read
 
 KEY = ["k1", "k2"]
@@ -130,7 +130,9 @@ def dedup_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3, batches
     for number in range(batches):
         index.add(lines.where(F.col("batch") == number).drop("batch"))
 
-    doomed = (lines.join(index.repeated(), KEY)
+    # Written first, so that Spark can split the lines of a very frequent key over several tasks.
+    repeated = write_and_read(index.repeated(), f"{root}/repeated")
+    doomed = (lines.join(repeated, KEY)
               .where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
               .groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("k1").alias("_doomed")))
     joined = docs.join(doomed, docs["doc_id"].eqNullSafe(doomed["_doc"]), "left").drop("_doc")
