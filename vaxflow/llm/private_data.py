@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 
 from vaxflow.plans.output import fresh_output_dir, write_and_read
 
-TITLES = {"mr": "m", "mister": "m", "herr": "m", "monsieur": "m", "señor": "m", "sr": "m",
-          "mrs": "f", "ms": "f", "miss": "f", "frau": "f", "madame": "f", "mme": "f", "señora": "f", "sra": "f", "dr": "", "prof": ""}
+TITLES = {"Mr": "m", "Herr": "m", "Monsieur": "m", "Señor": "m", "Sr": "m", "Mrs": "f", "Ms": "f", "Miss": "f", "Frau": "f",
+          "Madame": "f", "Mme": "f", "Señora": "f", "Sra": "f", "Dr": "", "Prof": ""}
 GIVEN = {"m": "Adam Bruno Carlos David Edgar Felix Georg Hugo Ivan Jonas Karl Lukas Martin Nils Oscar Paul Rafael Simon Tomas Victor".split(),
          "f": "Alice Bianca Clara Diana Elena Flora Greta Helen Irene Julia Karin Laura Maria Nora Olga Paula Rosa Sonia Teresa Vera".split()}
 
@@ -39,9 +39,38 @@ KINDS = {
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "card": r"(?<![\d+])\d(?:[ -]?\d){12,18}(?!\d)",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?\d{3,4}|\d{3}[ .-]\d{3})[ .-]?\d{4}(?!\d)|(?<!\w)\+\d{8,15}(?!\d)",
-    "name": rf"(?<=\b)(?i:{'|'.join(TITLES)})\.? {_NAME}(?: {_NAME})?",
 }
 PATTERN = re.compile("|".join(f"(?P<{kind}>{rule})" for kind, rule in KINDS.items()))
+NAMES = re.compile(rf"\b(?P<name>(?:{'|'.join(TITLES)})\.? {_NAME}(?: {_NAME})?)")
+MARKS = re.compile(r"[0-9@]+")  # every value but a name holds one of these
+REACH = 24  # more than what separates two marks of one value
+
+
+def values_in(text: str) -> list[re.Match]:
+    """Personal values in order. The long patterns only run on the words around digits and @ signs."""
+    found, start, end = [], 0, -1
+    for mark in MARKS.finditer(text):
+        if mark.start() - REACH > end >= 0:
+            found += PATTERN.finditer(text, start, _word_end(text, end))
+            end = -1
+        if end < 0:
+            start = max(text.rfind(" ", 0, max(0, mark.start() - REACH)), text.rfind("\n", 0, max(0, mark.start() - REACH))) + 1
+        end = mark.end()
+    if end >= 0:
+        found += PATTERN.finditer(text, start, _word_end(text, end))
+    if any(title in text for title in TITLES):
+        found += NAMES.finditer(text)
+    kept, reached = [], 0
+    for match in sorted(found, key=re.Match.start):  # a name may hold no other value, nor a window repeat one
+        if match.start() >= reached:
+            kept.append(match)
+            reached = match.end()
+    return kept
+
+
+def _word_end(text: str, at: int) -> int:
+    blank = re.compile(r"\s").search(text, at + REACH)
+    return blank.start() if blank else len(text)
 
 
 def canonical(kind: str, value: str) -> str:
@@ -123,7 +152,7 @@ def dressed(key: bytes, kind: str, value: str, draw: int) -> str:
         title, rest = value.split(" ", 1)
         words = new.split(" ")
         if len(words) > 1 and rest.split(" ")[0].isascii():  # a given name comes before the family name
-            names = GIVEN.get(TITLES[title.rstrip(".").casefold()]) or GIVEN["f"] + GIVEN["m"]
+            names = GIVEN.get(TITLES[title.rstrip(".")]) or GIVEN["f"] + GIVEN["m"]
             words[0] = names[next(_stream(key, "given", canonical(kind, value).split(" ")[0], 0)) % len(names)]
         cased = (str.upper(w) if old.isupper() else w[:1].upper() + w[1:] for w, old in zip(words, rest.split(" "), strict=True))
         return f"{title} {' '.join(cased)}"
@@ -136,7 +165,7 @@ def found_values(docs: DataFrame) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [(row, *pair) for row, text in enumerate(batch.column("text").to_pylist())
-                    for pair in {(m.lastgroup, canonical(m.lastgroup, m.group())) for m in PATTERN.finditer(text or "")}]
+                    for pair in {(m.lastgroup, canonical(m.lastgroup, m.group())) for m in values_in(text or "")}]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array([row[0] for row in rows], pa.int64())),
                  pa.array([row[1] for row in rows], pa.string()), pa.array([row[2] for row in rows], pa.string())],
@@ -188,14 +217,13 @@ def replace_private_data(docs: DataFrame, key: bytes) -> DataFrame:
             texts, counts, kinds = [], [], []
             for text, draws_here in zip(batch.column("text").to_pylist(), batch.column("_draws").to_pylist(), strict=True):
                 special = {(d["kind"], d["value"]): d["draw"] for d in draws_here or ()}
-                seen: list[str] = []
-
-                def new(match: re.Match, special: dict = special, seen: list = seen) -> str:
+                seen, parts, at = [], [], 0
+                for match in values_in(text or ""):
                     kind, value = match.lastgroup, match.group()
                     seen.append(kind)
-                    return dressed(key, kind, value, special.get((kind, canonical(kind, value)), 0))
-
-                texts.append(None if text is None else PATTERN.sub(new, text))
+                    parts += [text[at:match.start()], dressed(key, kind, value, special.get((kind, canonical(kind, value)), 0))]
+                    at = match.end()
+                texts.append(None if text is None else "".join([*parts, text[at:]]))
                 counts.append(len(seen))
                 kinds.append(",".join(sorted(set(seen))))
             columns = [pa.array(texts, pa.string()) if name == "text" else batch.column(name) for name in names]

@@ -20,6 +20,7 @@ import os
 import unicodedata
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -54,29 +55,42 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
+        # Texts with special tokens, or with control characters that only Python takes for white
+        # space, go to the tokenizer whole.
+        special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.unusual = regex.compile("|".join([r"[\x1c-\x1f]", *map(regex.escape, special)]))
+        self.words: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
 
     def encode(self, text: str) -> np.ndarray:
-        if any(token in text for token in self.special):
+        if self.unusual.search(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
         # Letter by letter, as the file's normaliser does it: no special form for a final sigma.
-        lowered = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        known = self.known
-        words = PIECES.findall(lowered)
+        words = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower().split()
         try:
-            return np.frombuffer(b"".join([known[word] for word in words]), dtype="<u4")
+            return np.frombuffer(b"".join([self.words[word] for word in words]), dtype="<u4")
         except KeyError:
             self._learn(words)
-            return np.frombuffer(b"".join([known[word] for word in words]), dtype="<u4")
+            return np.frombuffer(b"".join([self.words[word] for word in words]), dtype="<u4")
 
     def _learn(self, words: list[str]) -> None:
-        if len(self.known) > CACHE_WORDS:
-            self.known.clear()
-        model = self.tokenizer.model
-        for word in {*words} - self.known.keys():
-            tokens = model.tokenize(word.encode().decode("latin-1").translate(BYTE_CHARACTERS))
-            self.known[word] = np.array([token.id for token in tokens], dtype="<u4").tobytes()
+        for known in (self.words, self.pieces):
+            if len(known) > CACHE_WORDS:
+                known.clear()
+        for word in words:
+            if word not in self.words:
+                self.words[word] = b"".join([self.pieces.get(piece) or self._encode_piece(piece) for piece in PIECES.findall(word)])
+
+    def _encode_piece(self, piece: str) -> bytes:
+        tokens = self.tokenizer.model.tokenize(piece.encode().decode("latin-1").translate(BYTE_CHARACTERS))
+        self.pieces[piece] = np.array([token.id for token in tokens], dtype="<u4").tobytes()
+        return self.pieces[piece]
+
+
+@lru_cache(maxsize=1)
+def shared_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks that a worker process runs, with the words it knows."""
+    return WordTokenizer(path)
 
 
 def tokenised_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, with_ids: bool = True) -> DataFrame:
@@ -85,7 +99,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPAC
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = shared_tokenizer(tokenizer_path)
         task = TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, dtype=np.int64)
         end = np.array([END_ID], dtype="<u4")
