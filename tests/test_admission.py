@@ -1,4 +1,4 @@
-"""Validated inserts and updates on the demonstration seed (incoming rows made up for the tests)."""
+"""Validated inserts and updates on the small clinic network (incoming rows made up for the tests)."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ def _new_appointments(spark, rows):
 def test_append_appointments(spark):
     t = seed_tables(spark)
     rows = _new_appointments(spark, [
-        (1, None, 1, 6, 2, "2024-06-01", "10:00:00"),   # ok, gets id 13
+        (1, None, 1, 6, 2, "2024-06-01", "10:00:00"),   # ok, gets id 12
         (2, None, 2, 1, 1, "2024-06-01", "10:00:00"),   # vial 1 of batch 1 already used
         (3, None, 3, 7, 2, "2024-06-02", "25:00:00"),   # invalid time
         (4, None, 4, 6, 2, "2024-06-03", "10:00:00"),   # same new pair as _seq 1: later loses
@@ -36,8 +36,8 @@ def test_append_appointments(spark):
     rules = {r._seq: r.rule for r in res.rejected.collect()}
     assert rules == {2: "vial_reuse", 3: "type", 4: "vial_reuse", 5: "primary_key", 6: "foreign_key"}
     got = {r.AppointmentId: (r.PatientId, r.AdverseEffectEvent) for r in res.accepted.collect()}
-    assert got == {13: (1, "None"), 14: (6, "None"), 15: (7, "None")}
-    assert res.table.count() == 15
+    assert got == {12: (1, "None"), 13: (6, "None"), 14: (7, "None")}
+    assert res.table.count() == 14
     after = seed_tables(spark, appointments=res.table)
     assert validate.check_vial_reuse(after).count() == 0 and validate.check_foreign_keys(after).count() == 0
 
@@ -57,7 +57,7 @@ def test_append_patients_and_phones(spark):
         "_seq long, Name string, ZipCode string, DateOfBirth date")
     res = admission.append_rows(t, "patients", pats, AS_OF)
     assert {r._seq: r.rule for r in res.rejected.collect()} == {2: "name", 3: "birth_date", 4: "zip_code"}
-    assert [(r.PatientId, r.Name) for r in res.accepted.collect()] == [(9, "Ann Lee")]
+    assert [(r.PatientId, r.Name) for r in res.accepted.collect()] == [(8, "Ann Lee")]
     phones = spark.createDataFrame([(1, 1, "3195551111"), (2, 1, "3195551111"), (3, 2, "3195551111"),
                                     (4, 99, "3195559999")], "_seq long, PatientId long, PhoneNumber string")
     res = admission.append_rows(t, "patient_phones", phones, AS_OF)
@@ -67,21 +67,21 @@ def test_append_patients_and_phones(spark):
 def test_update_appointments(spark):
     t = seed_tables(spark)
     changes = spark.createDataFrame(
-        [(1, 12, 2, 5), (2, 1, 1, 3), (3, 3, 1, 2), (4, 99, 1, 6), (5, 4, None, 1)],
+        [(1, 9, 2, 5), (2, 1, 1, 3), (3, 2, 1, 2), (4, 99, 1, 6), (5, 4, None, 1)],
         "_seq long, AppointmentId long, BatchId long, VialId long")
     res = admission.update_rows(t, "appointments", changes, AS_OF)
     rules = {r._seq: r.rule for r in res.rejected.collect()}
-    # Appointment 1 cannot take vial 3 of batch 1 while 11 holds it; 3 keeps its own pair;
+    # Appointment 1 cannot take vial 3 of batch 1 while 6 holds it; 2 keeps its own pair;
     # 99 is not stored; a NULL batch is set as given.
     assert rules == {2: "vial_reuse", 4: "missing_key"}
     table = {r.AppointmentId: (r.BatchId, r.VialId) for r in res.table.collect()}
-    assert table[12] == (2, 5) and table[3] == (1, 2) and table[4] == (None, 1) and table[1] == (1, 1)
-    assert res.table.count() == 12
+    assert table[9] == (2, 5) and table[2] == (1, 2) and table[4] == (None, 1) and table[1] == (1, 1)
+    assert res.table.count() == 11
 
 
 def test_update_refuses_vial_swaps_and_future_births(spark):
     t = seed_tables(spark)
-    swap = spark.createDataFrame([(1, 1, 1, 2), (2, 3, 1, 1)], "_seq long, AppointmentId long, BatchId long, VialId long")
+    swap = spark.createDataFrame([(1, 1, 1, 2), (2, 2, 1, 1)], "_seq long, AppointmentId long, BatchId long, VialId long")
     res = admission.update_rows(t, "appointments", swap, AS_OF)
     assert sorted(r._seq for r in res.rejected.collect()) == [1, 2]
     births = spark.createDataFrame([(1, 1, D("2024-05-02")), (2, 2, D("2024-05-01"))],

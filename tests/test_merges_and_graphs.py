@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+import random
+
 import pandas as pd
 from brute_force import identity_clusters, replay_appointments
 from seed import seed_frames, seed_tables
 
 from vaxflow.operators import clusters, ids, merge
+from vaxflow.operators.components import connected_components
 from vaxflow.sources.parquet import load_tables, read_table
 from vaxflow.sources.schema import SCHEMAS
 
@@ -63,11 +66,13 @@ def test_identity_clusters_equal_union_find(spark, odd, medium):
 
 
 def test_components_of_a_long_chain(spark):
-    n = 200
-    nodes = spark.createDataFrame([(i,) for i in range(n)], "node long")
-    edges = spark.createDataFrame([(i, i + 1) for i in range(n - 1) if i != 99], "src long, dst long")
-    comp = {r.node: r.component for r in clusters.connected_components(nodes, edges).collect()}
-    assert comp == {i: (0 if i < 100 else 100) for i in range(n)}
+    # Two chains with ids in no order, and a star around one node.
+    n = 3000
+    ids_ = random.Random(5).sample(range(10 * n), n)
+    edges = [(a, b) for i, (a, b) in enumerate(zip(ids_, ids_[1:])) if i != 999] + [(-1, -i) for i in range(2, 1000)]
+    got = connected_components(spark.createDataFrame(edges, "src long, dst long")).collect()
+    want = {i: min(part) for part in (ids_[:1000], ids_[1000:], range(-999, 0)) for i in part}
+    assert len(got) == len(want) and {r.node: r.component for r in got} == want
 
 
 def test_ids_are_consecutive_and_split_independent(spark, medium):

@@ -1,4 +1,4 @@
-"""Expected results on the demonstration seed, worked out by hand from its rows."""
+"""Expected results on the small clinic network, worked out by hand from its rows."""
 
 from __future__ import annotations
 
@@ -14,64 +14,59 @@ AS_OF = dt.date(2024, 5, 1)
 D = dt.date.fromisoformat
 
 
-def test_history_of_patient_1(spark):
-    rows = [tuple(r) for r in reports.patient_vaccination_history(seed_tables(spark), 1, AS_OF).collect()]
-    assert rows == [("Patient 1", "2024 LAIV4", D("2024-04-10"), "Mild swelling at injection site"),
-                    ("Patient 1", "2023 RIV4", D("2023-08-15"), "Mild rash")]
+def test_history_of_patient_4(spark):
+    rows = [tuple(r) for r in reports.patient_vaccination_history(seed_tables(spark), 4, AS_OF).collect()]
+    assert rows == [("Patient 4", "2023 NASAL", D("2024-02-12"), "hives"),
+                    ("Patient 4", "2023 CELL", D("2023-11-06"), "dizziness")]
 
 
 def test_average_by_sex(spark):
     rows = [tuple(r) for r in reports.avg_vaccinations_by_sex(seed_tables(spark), AS_OF).collect()]
-    assert rows[:2] == [("other", Decimal("2.0000")), ("female", Decimal("1.6667"))]
-    assert sorted(rows[2:]) == [("male", Decimal("1.0000")), ("prefer not to say", Decimal("1.0000"))]
+    assert rows == [("male", Decimal("2.0000")), ("female", Decimal("1.3333")), ("other", Decimal("1.0000"))]
 
 
 def test_average_counts_doses_without_batch_once_past(spark):
-    # On 2024-05-29 the vial-less booking of patient 2 is past: Male becomes 4/3.
-    rows = dict(tuple(r) for r in reports.avg_vaccinations_by_sex(seed_tables(spark), D("2024-05-29")).collect())
-    assert rows["male"] == Decimal("1.3333")
-    hist = reports.patient_vaccination_history(seed_tables(spark), 2, D("2024-05-29")).collect()
-    assert len(hist) == 1
+    # On 2024-05-21 the vial-less booking of patient 4 is past: five doses for three women.
+    rows = dict(tuple(r) for r in reports.avg_vaccinations_by_sex(seed_tables(spark), D("2024-05-21")).collect())
+    assert rows["female"] == Decimal("1.6667")
+    hist = reports.patient_vaccination_history(seed_tables(spark), 4, D("2024-05-21")).collect()
+    assert len(hist) == 2
 
 
 def test_adverse_vaccine_types(spark):
     got = {r.VaccineType for r in reports.adverse_vaccine_types(seed_tables(spark)).collect()}
-    assert got == {"2022 IIV4", "2023 RIV4", "2022 LAIV4", "2024 LAIV4", "2023 ccIIV4", "2024 ccIIV4"}
+    assert got == {"2023 QIV", "2023 CELL", "2023 NASAL"}
 
 
 def test_busiest_center_and_counts(spark):
     t = seed_tables(spark)
-    assert [tuple(r) for r in reports.busiest_center(t, AS_OF).collect()] == [(1, "Center 1")]
+    assert [tuple(r) for r in reports.busiest_center(t, AS_OF).collect()] == [(2, "Center 2")]
     counts = {r.CenterId: r.PastAppointments for r in reports.past_counts_by_center(t, AS_OF).collect()}
-    assert counts == {1: 3, 2: 1, 3: 2, 4: 2, 5: 2, 6: 1}
+    assert counts == {1: 3, 2: 4, 3: 1, 4: 1}
 
 
-def test_upcoming_for_patient_2(spark):
+def test_upcoming_for_patient_4(spark):
     t = seed_tables(spark)
-    rows = [tuple(r) for r in reports.patient_upcoming_appointments(t, 2, AS_OF).collect()]
-    assert rows == [("Patient 2", "Provider 1", "14:15:00", D("2024-05-28"), "Center 1", 27)]
+    rows = [tuple(r) for r in reports.patient_upcoming_appointments(t, 4, AS_OF).collect()]
+    assert rows == [("Patient 4", "Provider 1", "09:40:00", D("2024-05-20"), "Center 2", 19)]
     # Appointments on the reference date are neither past nor upcoming.
-    assert reports.patient_upcoming_appointments(t, 2, D("2024-05-28")).count() == 0
+    assert reports.patient_upcoming_appointments(t, 4, D("2024-05-20")).count() == 0
 
 
 def test_views(spark):
     t = seed_tables(spark)
     contact = views.patient_contact_info(t).collect()
-    assert len(contact) == 8 and all(r.PatientPhone is not None for r in contact)
+    assert len(contact) == 7 and all(r.PatientPhone is not None for r in contact)
     pairs = [(r.BatchId, r.AppointmentId) for r in views.batch_appointments(t).collect()]
-    assert sorted(pairs) == [(1, 1), (1, 3), (1, 11), (3, 7), (5, 2), (7, 4), (8, 10), (9, 9), (11, 8),
-                             (12, 6), (14, 5)]
+    assert sorted(pairs) == [(1, 1), (1, 2), (1, 6), (3, 3), (3, 4), (4, 5), (5, 7), (5, 10), (6, 8), (6, 11)]
     assert [b for b, _ in pairs] == sorted(b for b, _ in pairs)
     remaining = {r.BatchId: r.RemainingVials for r in views.remaining_vials(t).collect()}
-    assert remaining[1] == 2
-    assert all(remaining[b] == 4 for b in (3, 5, 7, 8, 9, 11, 12, 14))
-    assert all(remaining[b] == 5 for b in (2, 4, 6, 10, 13, 15))
-    assert sum(remaining.values()) == 64
+    assert remaining == {1: 1, 2: 4, 3: 2, 4: 3, 5: 3, 6: 2}
 
 
 def test_recall_of_batch_1(spark):
     rows = lookups.batch_recall_contacts(seed_tables(spark), [1]).collect()
-    assert sorted((r.AppointmentId, r.PatientId) for r in rows) == [(1, 3), (3, 2), (11, 7)]
+    assert sorted((r.AppointmentId, r.PatientId) for r in rows) == [(1, 2), (2, 5), (6, 6)]
 
 
 def test_seed_breaks_no_rule(spark):
@@ -86,55 +81,55 @@ def _changed(cs, table, column=None):
     return sorted(r.row_key for r in df.collect())
 
 
-def test_delete_patient_1(spark):
+def test_delete_patient_4(spark):
     t = seed_tables(spark)
-    cs = changes.delete_patients_cascade(t, [1])
-    assert cs.tables["ehr"].count() == 7 and cs.tables["patient_phones"].count() == 7
-    assert _changed(cs, "appointments", "PatientId") == ["2", "9"]
+    cs = changes.delete_patients_cascade(t, [4])
+    assert cs.tables["ehr"].count() == 6 and cs.tables["patient_phones"].count() == 6
+    assert _changed(cs, "appointments", "PatientId") == ["4", "7", "9"]
     after = seed_tables(spark, **cs.tables)
     avg = dict(tuple(r) for r in reports.avg_vaccinations_by_sex(after, AS_OF).collect())
-    assert avg["female"] == Decimal("1.5000")
+    assert avg["female"] == Decimal("1.0000")
     assert {r.VaccineType for r in reports.adverse_vaccine_types(after).collect()} == \
         {r.VaccineType for r in reports.adverse_vaccine_types(t).collect()}
-    assert reports.busiest_center(after, AS_OF).collect()[0].CenterId == 1
+    assert reports.busiest_center(after, AS_OF).collect()[0].CenterId == 2
 
 
 def test_delete_provider_1(spark):
     cs = changes.delete_providers_cascade(seed_tables(spark), [1])
-    assert cs.tables["provider_schedules"].count() == 6 and cs.tables["works_at"].count() == 6
-    assert _changed(cs, "appointments", "ProviderId") == ["12", "2", "6"]
-    assert reports.patient_upcoming_appointments(seed_tables(spark, **cs.tables), 2, AS_OF).count() == 0
+    assert cs.tables["provider_schedules"].count() == 4 and cs.tables["works_at"].count() == 5
+    assert _changed(cs, "appointments", "ProviderId") == ["1", "2", "9"]
+    assert reports.patient_upcoming_appointments(seed_tables(spark, **cs.tables), 4, AS_OF).count() == 0
 
 
-def test_delete_center_1(spark):
-    cs = changes.delete_centers_cascade(seed_tables(spark), [1])
-    assert cs.tables["center_phones"].count() == 5 and cs.tables["works_at"].count() == 6
-    assert _changed(cs, "appointments", "CenterId") == ["11", "12", "2", "7"]
+def test_delete_center_2(spark):
+    cs = changes.delete_centers_cascade(seed_tables(spark), [2])
+    assert cs.tables["center_phones"].count() == 3 and cs.tables["works_at"].count() == 4
+    assert _changed(cs, "appointments", "CenterId") == ["1", "2", "3", "7", "9"]
     after = seed_tables(spark, **cs.tables)
-    assert reports.busiest_center(after, AS_OF).collect()[0].CenterId == 3
+    assert reports.busiest_center(after, AS_OF).collect()[0].CenterId == 1
 
 
 def test_delete_batch_1_clears_vials_through_vial_ids(spark):
     cs = changes.delete_batches_cascade(seed_tables(spark), [1])
-    assert cs.tables["vaccines"].count() == 70
-    assert _changed(cs, "appointments", "BatchId") == ["1", "11", "3"]
-    assert _changed(cs, "appointments", "VialId") == sorted(str(i) for i in range(1, 12))
+    assert cs.tables["vaccines"].count() == 20
+    assert _changed(cs, "appointments", "BatchId") == ["1", "2", "6"]
+    assert _changed(cs, "appointments", "VialId") == ["1", "2", "6"]
 
 
-def test_delete_formulation_iiv4(spark):
-    cs = changes.delete_formulations_cascade(seed_tables(spark), ["iiv4"])
-    assert cs.tables["batches"].count() == 12 and cs.tables["vaccines"].count() == 60
-    assert _changed(cs, "appointments", "BatchId") == ["1", "11", "3", "7"]
-    assert _changed(cs, "appointments", "VialId") == sorted(str(i) for i in range(1, 12))
-    assert _changed(cs, "formulations") == ["IIV4"]
+def test_delete_formulation_qiv(spark):
+    cs = changes.delete_formulations_cascade(seed_tables(spark), ["qiv"])
+    assert cs.tables["batches"].count() == 4 and cs.tables["vaccines"].count() == 16
+    assert _changed(cs, "appointments", "BatchId") == ["1", "2", "6"]
+    assert _changed(cs, "appointments", "VialId") == ["1", "2", "6"]
+    assert _changed(cs, "formulations") == ["QIV"]
 
 
 def test_rekey_batch_1(spark):
     cs = changes.rekey_batches(seed_tables(spark), {1: 100})
     vials = cs.tables["vaccines"].where("BatchId = 100").collect()
-    assert sorted(r.VialId for r in vials) == [1, 2, 3, 4, 5]
+    assert sorted(r.VialId for r in vials) == [1, 2, 3, 4]
     appts = cs.tables["appointments"].where("BatchId = 100").collect()
-    assert sorted(r.AppointmentId for r in appts) == [1, 3, 11]
+    assert sorted(r.AppointmentId for r in appts) == [1, 2, 6]
     assert validate.check_primary_key(seed_tables(spark, **cs.tables)).count() == 0
 
 
@@ -143,27 +138,27 @@ def test_rekey_refuses_repeated_keys(spark):
     assert changes.rekey_batches(t, {1: 2}).refused is not None
     assert changes.rekey_batches(t, {1: 100, 2: 100}).refused is not None
     assert changes.rekey_batches(t, {1: 2, 2: 1}).refused is None
-    assert changes.rekey_formulations(t, {"IIV4": "RIV4"}).refused is not None
-    assert changes.rekey_formulations(t, {"IIV4": "X" * 11}).refused is not None
-    ok = changes.rekey_formulations(t, {"iiv4": "IIV4-N"})
-    assert ok.refused is None and ok.changes.count() == 1 + 3
+    assert changes.rekey_formulations(t, {"QIV": "CELL"}).refused is not None
+    assert changes.rekey_formulations(t, {"QIV": "X" * 11}).refused is not None
+    ok = changes.rekey_formulations(t, {"qiv": "QIV-N"})
+    assert ok.refused is None and ok.changes.count() == 1 + 2
 
 
 def test_changes_leave_no_dangling_reference(spark):
     t = seed_tables(spark)
     for cs in (changes.delete_patients_cascade(t, [1, 2]), changes.delete_batches_cascade(t, [1, 5]),
-               changes.delete_centers_cascade(t, [1]), changes.delete_formulations_cascade(t, ["RIV4"]),
+               changes.delete_centers_cascade(t, [1]), changes.delete_formulations_cascade(t, ["CELL"]),
                changes.rekey_patients(t, {1: 50})):
         assert validate.check_foreign_keys(seed_tables(spark, **cs.tables)).count() == 0
 
 
 def test_recall_accepts_a_frame_of_batches(spark):
     t = seed_tables(spark)
-    ids = spark.createDataFrame([(1,), (9,)], "BatchId long")
+    ids = spark.createDataFrame([(1,), (4,)], "BatchId long")
     rows = lookups.batch_recall_contacts(t, ids).collect()
-    assert sorted(r.AppointmentId for r in rows) == [1, 3, 9, 11]
+    assert sorted(r.AppointmentId for r in rows) == [1, 2, 5, 6]
     dist = lookups.batch_distribution(t, [1]).collect()
-    assert sorted((r.CenterId, r.Doses) for r in dist) == [(1, 1), (3, 1), (5, 1)]
+    assert sorted((r.CenterId, r.Doses) for r in dist) == [(2, 2), (3, 1)]
 
 
 def test_recall_follows_the_current_version(spark):
@@ -171,24 +166,24 @@ def test_recall_follows_the_current_version(spark):
     from vaxflow.sources.schema import SCHEMAS
 
     frames = seed_frames(spark)
-    moved = frames["appointments"].where("AppointmentId = 1").withColumn("BatchId", F.lit(9).cast("long")) \
+    moved = frames["appointments"].where("AppointmentId = 1").withColumn("BatchId", F.lit(6).cast("long")) \
         .withColumn("Seq", F.lit(100).cast("long"))
     t = seed_tables(spark, appointments=frames["appointments"].unionByName(moved.select(*SCHEMAS["appointments"].fieldNames())))
     ids = spark.createDataFrame([(1,)], "BatchId long")
-    # Appointment 1 moved from batch 1 to batch 9 in a later version.
-    assert sorted(r.AppointmentId for r in lookups.batch_recall_contacts(t, ids).collect()) == [3, 11]
-    assert sorted(r.AppointmentId for r in lookups.batch_recall_contacts(t, [1]).collect()) == [3, 11]
+    # Appointment 1 moved from batch 1 to batch 6 in a later version.
+    assert sorted(r.AppointmentId for r in lookups.batch_recall_contacts(t, ids).collect()) == [2, 6]
+    assert sorted(r.AppointmentId for r in lookups.batch_recall_contacts(t, [1]).collect()) == [2, 6]
 
 
 def test_rekey_centers_and_providers(spark):
     t = seed_tables(spark)
-    cs = changes.rekey_centers(t, {1: 101})
+    cs = changes.rekey_centers(t, {2: 101})
     assert sorted(r.row_key for r in cs.changes.where("table_name = 'appointments'").collect()) == \
-        ["11", "12", "2", "7"]
+        ["1", "2", "3", "7", "9"]
     assert cs.tables["works_at"].where("CenterId = 101").count() == 2
-    cs = changes.rekey_providers(t, {5: 105})
-    assert cs.tables["provider_schedules"].where("ProviderId = 105").count() == 2
-    assert sorted(r.row_key for r in cs.changes.where("table_name = 'appointments'").collect()) == ["3", "8"]
+    cs = changes.rekey_providers(t, {4: 105})
+    assert cs.tables["provider_schedules"].where("ProviderId = 105").count() == 1
+    assert sorted(r.row_key for r in cs.changes.where("table_name = 'appointments'").collect()) == ["11", "6", "8"]
     after = seed_tables(spark, **cs.tables)
     assert validate.check_foreign_keys(after).count() == 0
     assert changes.rekey_centers(t, {1: 2}).refused is not None
@@ -196,10 +191,8 @@ def test_rekey_centers_and_providers(spark):
 
 def test_delete_vials(spark):
     t = seed_tables(spark)
-    # Vial 1 of batch 1 only: vial id 1 exists in no other batch, so appointments 1-11 naming vial 1
-    # lose it, except those naming vial 2 or 3.
     cs = changes.delete_vials_cascade(t, [(1, 1)])
-    assert cs.tables["vaccines"].count() == 74
-    assert _changed(cs, "appointments", "VialId") == sorted(["1", "2", "4", "5", "6", "7", "8", "9", "10"])
-    cs = changes.delete_vials_cascade(t, [(2, 1), (5, 1)])
-    assert _changed(cs, "appointments", "VialId") == ["3"]
+    assert cs.tables["vaccines"].count() == 23
+    assert _changed(cs, "appointments", "VialId") == ["1"]
+    cs = changes.delete_vials_cascade(t, [(2, 1), (9, 3)])
+    assert _changed(cs, "appointments", "VialId") == ["2", "3"]

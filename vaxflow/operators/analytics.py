@@ -192,11 +192,11 @@ def stock_by_vaccine_type(t: Tables) -> DataFrame:
 
 
 def batch_adverse_signal(t: Tables, as_of, z_threshold: float = 3.0, min_events: int = 3) -> DataFrame:
-    """Batches whose adverse event rate stands out from their formulation's rate.
+    """Batches whose adverse event rate is significantly above their formulation's rate.
 
     Per batch: past doses and adverse doses. The formulation's rate over all
     its batches gives the expected count; the z-score of the batch's count
-    under a binomial model flags a signal when it reaches ``z_threshold`` with
+    under a binomial model makes it a signal when it reaches ``z_threshold`` with
     at least ``min_events`` events. Suspect batches feed recall lists.
     """
     per_batch = (_past(t, as_of).where(F.col("BatchId").isNotNull())
@@ -214,8 +214,7 @@ def batch_adverse_signal(t: Tables, as_of, z_threshold: float = 3.0, min_events:
             .select("BatchId", "Formulation", "Year", "Doses", "AdverseDoses",
                     (F.col("AdverseDoses") / F.col("Doses")).alias("AdverseRate"), "FormulationRate",
                     z.alias("ZScore"))
-            .withColumn("Signal", F.coalesce((F.col("ZScore") >= z_threshold)
-                                             & (F.col("AdverseDoses") >= min_events), F.lit(False))))
+            .where((F.col("ZScore") >= z_threshold) & (F.col("AdverseDoses") >= min_events)))
 
 
 def provider_site_mismatches(t: Tables, as_of=None) -> DataFrame:
@@ -387,8 +386,8 @@ z AS (SELECT pb.*, pf.p AS FormulationRate,
              THEN (AdverseDoses - Doses * pf.p) / sqrt(Doses * pf.p * (1 - pf.p)) END AS ZScore
       FROM pb JOIN pf USING (Formulation))
 SELECT BatchId, Formulation, Year, Doses, AdverseDoses, AdverseDoses / Doses AS AdverseRate, FormulationRate,
-       ZScore, coalesce(ZScore >= 3 AND AdverseDoses >= 3, false) AS Signal
-FROM z
+       ZScore
+FROM z WHERE ZScore >= 3 AND AdverseDoses >= 3
 """
 
 PROVIDER_SITE_MISMATCHES_SQL = """

@@ -171,12 +171,16 @@ def delete_vials_cascade(t: Tables, vials) -> ChangeSet:
     return ChangeSet(_union(frames), tables)
 
 
-def expired_vials(t: Tables, as_of) -> DataFrame:
-    """VialId, BatchId of vials whose batch's season year ended more than a year before ``as_of``."""
+def is_expired(year: Column, as_of) -> Column:
+    """Whether a season year ended over a year before ``as_of``; years before 1901 are entry errors."""
     from vaxflow.functions.columns import to_date
 
-    cutoff = to_date(as_of).year - 1
-    old = t["batches"].where(F.col("Year") < cutoff).select("BatchId")
+    return F.coalesce(year.between(1901, to_date(as_of).year - 2), F.lit(False))
+
+
+def expired_vials(t: Tables, as_of) -> DataFrame:
+    """VialId, BatchId of vials whose batch's season year ended more than a year before ``as_of``."""
+    old = t["batches"].where(is_expired(F.col("Year"), as_of)).select("BatchId")
     return t["vaccines"].select("VialId", "BatchId").join(old, "BatchId", "left_semi").select("VialId", "BatchId")
 
 
@@ -419,7 +423,7 @@ UNION ALL SELECT 'appointments', CAST(AppointmentId AS VARCHAR), 'cleared', 'Via
 FROM cur_appt WHERE VialId IN (SELECT VialId FROM gone)
 """
 
-EXPIRED_VIALS_SQL = "SELECT VialId, BatchId FROM vaccines WHERE BatchId IN (SELECT BatchId FROM batches WHERE Year < {cutoff})"
+EXPIRED_VIALS_SQL = "SELECT VialId, BatchId FROM vaccines WHERE BatchId IN (SELECT BatchId FROM batches WHERE Year BETWEEN 1901 AND {cutoff} - 1)"
 
 REKEY_CENTERS_SQL = """
 WITH {ctes}, m(o, n) AS (VALUES {pairs})

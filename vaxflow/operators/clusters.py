@@ -2,12 +2,8 @@
 
 Links are built without pairing the members of a group: every patient sharing
 a phone number (or a normalised email) is linked to the smallest patient of
-that group, a star with one edge per member. Components are then found by
-min-label propagation with pointer jumping: each round a node takes the
-smallest label among itself and its neighbours, then the label of its label.
-Every round is a join and a partial aggregation, checkpointed to cut lineage,
-and the loop stops when no label changes; the number of rounds grows with the
-logarithm of the component diameter, not with the data.
+that group, a star with one edge per member. Connected components of these links
+are the clusters.
 """
 
 from __future__ import annotations
@@ -15,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaxflow.session import checkpoint_dir
+from vaxflow.operators.components import connected_components
 from vaxflow.sources.parquet import Tables
 
 
@@ -27,31 +23,6 @@ def star_edges(members: DataFrame, group: str, node: str) -> DataFrame:
             .select(F.col(node).alias("src"), F.col("_hub").alias("dst")))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``node, component`` where component is the smallest node id of its component.
-
-    ``nodes`` has one column ``node``; ``edges`` has ``src, dst`` (undirected).
-    """
-    spark = nodes.sparkSession
-    checkpoint_dir(spark)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.distinct().checkpoint()
-    labels = nodes.select(F.col("node"), F.col("node").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        via = both.join(labels.withColumnRenamed("node", "dst"), "dst").select(F.col("src").alias("node"), "label")
-        best = labels.unionByName(via).groupBy("node").agg(F.min("label").alias("label"))
-        hop = best.select(F.col("node").alias("label"), F.col("label").alias("_label2"))
-        jump = (best.join(hop, "label", "left")
-                .select("node", F.least(F.col("label"), F.coalesce(F.col("_label2"), F.col("label"))).alias("label"))
-                .checkpoint())
-        changed = (jump.join(labels.withColumnRenamed("label", "_old"), "node")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = jump
-        if not changed:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError("connected components did not converge")
-
-
 def email_key(email: F.Column) -> F.Column:
     return F.lower(F.regexp_replace(email, r"^\s+|\s+$", ""))
 
@@ -64,7 +35,7 @@ def patient_identity_clusters(t: Tables) -> DataFrame:
               .join(nodes.withColumnRenamed("node", "PatientId"), "PatientId", "left_semi"))
     emails = patients.select("PatientId", email_key(F.col("Email")).alias("_email"))
     edges = star_edges(phones, "PhoneNumber", "PatientId").unionByName(star_edges(emails, "_email", "PatientId"))
-    comp = connected_components(nodes, edges)
+    comp = nodes.join(connected_components(edges), "node", "left").withColumn("component", F.coalesce("component", "node"))
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("ClusterSize"))
     return (comp.join(sizes, "component")
             .select(F.col("node").alias("PatientId"), F.col("component").alias("ClusterId"), "ClusterSize"))

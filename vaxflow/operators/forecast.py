@@ -37,7 +37,11 @@ def appointment_demand_forecast(t: Tables, as_of, horizon_days: int = 28) -> Dat
     shifted = (history.select("CenterId", "Date", "n", lag)
                .withColumn("Date", F.date_add("Date", F.col("_k") * YEAR_WEEKS))
                .where(F.col("Date").between(F.lit(first), F.lit(last))))
-    baseline = shifted.groupBy("CenterId", "Date").agg((F.sum("n") / len(LAGS)).alias("Baseline"))
+    # A year counts when the center was already open on the day one of the lags points at.
+    opened = history.groupBy("CenterId").agg(F.min("Date").alias("_first"))
+    years = F.least(F.lit(len(LAGS)), F.floor(F.datediff("Date", "_first") / YEAR_WEEKS))
+    baseline = (shifted.groupBy("CenterId", "Date").agg(F.sum("n").alias("_n")).join(opened, "CenterId")
+                .select("CenterId", "Date", (F.col("_n") / years).alias("Baseline")))
     recent_from = day - dt.timedelta(days=TREND_DAYS - 1)
     window_now = F.col("Date").between(F.lit(recent_from), F.lit(day))
     window_then = F.col("Date").between(F.lit(recent_from - dt.timedelta(days=YEAR_WEEKS)),
@@ -63,13 +67,14 @@ def vial_stock_outlook(t: Tables, as_of, horizon_days: int = 28, share_days: int
     Expected doses are the total demand forecast over the horizon, split by
     each formulation's share of the doses given in the ``share_days`` before
     ``as_of`` (by the batch's formulation code as stored). Remaining vials
-    are summed over batches whose formulation exists. WeeksOfCover is remaining vials
+    are summed over batches that are not expired and whose formulation exists. WeeksOfCover is remaining vials
     over expected doses per week; NULL when none are expected.
     """
+    from vaxflow.operators.changes import is_expired
     from vaxflow.operators.views import batch_vial_usage
 
     day = to_date(as_of)
-    stock = (batch_vial_usage(t).groupBy("Formulation")
+    stock = (batch_vial_usage(t).where(~is_expired(F.col("Year"), day)).groupBy("Formulation")
              .agg(F.sum(F.col("StockVials") - F.col("UsedVials")).alias("RemainingVials")))
     # Two totals, one number each, come back to the driver.
     demand = appointment_demand_forecast(t, as_of, horizon_days).agg(F.sum("Forecast")).first()[0] or 0.0
@@ -98,8 +103,10 @@ daily AS (SELECT CenterId, Date, count(*) AS n FROM cur_appt
 hist AS (SELECT * FROM daily WHERE Date <= {as_of}),
 shifted AS (SELECT CenterId, CAST(Date + INTERVAL (364 * k) DAY AS DATE) AS Date, n
             FROM hist, (VALUES (1), (2), (3)) lags(k)),
-baseline AS (SELECT CenterId, Date, sum(n) / 3.0 AS Baseline FROM shifted
-             WHERE Date BETWEEN {as_of} + 1 AND {as_of} + {horizon} GROUP BY CenterId, Date),
+opened AS (SELECT CenterId, min(Date) AS first FROM hist GROUP BY CenterId),
+baseline AS (SELECT s.CenterId, s.Date, sum(n) / least(3, floor((s.Date - o.first) / 364)) AS Baseline
+             FROM shifted s JOIN opened o ON s.CenterId = o.CenterId
+             WHERE s.Date BETWEEN {as_of} + 1 AND {as_of} + {horizon} GROUP BY s.CenterId, s.Date, o.first),
 trend AS (SELECT CenterId, least(greatest(
             (coalesce(sum(n) FILTER (WHERE Date BETWEEN {as_of} - 55 AND {as_of}), 0) + 1.0)
             / (coalesce(sum(n) FILTER (WHERE Date BETWEEN {as_of} - 55 - 364 AND {as_of} - 364), 0) + 1.0),
@@ -120,7 +127,7 @@ used AS (SELECT BatchId, count(DISTINCT VialId) AS n FROM cur_appt WHERE VialId
 rem AS (SELECT b.Formulation, sum(coalesce(stock.n, 0) - coalesce(used.n, 0)) AS RemainingVials
         FROM batches b JOIN formulations f ON b.Formulation = f.Formulation
         LEFT JOIN stock ON stock.BatchId = b.BatchId LEFT JOIN used ON used.BatchId = b.BatchId
-        GROUP BY b.Formulation),
+        WHERE NOT coalesce(b.Year BETWEEN 1901 AND year({as_of}) - 2, false) GROUP BY b.Formulation),
 fc AS ({forecast}),
 demand AS (SELECT coalesce(sum(Forecast), 0.0) AS d FROM fc),
 per AS (SELECT b.Formulation, count(*) AS n FROM cur_appt a JOIN batches b ON a.BatchId = b.BatchId

@@ -70,7 +70,10 @@ def write_reports(spark: SparkSession, lines: DataFrame, manifest: list, out: st
     out = out.rstrip("/")
     lines.write.partitionBy("report").mode("errorifexists").text(out + "/lines")
     _write_text(spark, f"{out}/manifest.json", "\n".join(json.dumps(m) for m in manifest) + "\n")
-    return spark.read.text(out + "/lines").select("report", F.col("value").alias("line"))
+    written = spark.read.text(out + "/lines")
+    if "report" not in written.columns:  # no report has rows, so there is no folder of one
+        return spark.createDataFrame([], "report string, line string")
+    return written.select("report", F.col("value").alias("line"))
 
 
 def export_reports_json(t: Tables, out: str, as_of, history_patient: int = 1,
