@@ -41,8 +41,8 @@ from vaxflow.operators.components import connected_components
 from vaxflow.plans.output import fresh_output_dir, write_and_read
 
 SHINGLE = 5
-LEVEL_BITS = 20  # the table of common shingles has 2 ** 20 entries
-REPEATS = 4  # a shingle counts as common from so many sets in one batch of rows on
+LEVEL_BITS = 22  # the table of common shingles has 2 ** 22 entries
+REPEATS = 2  # a shingle counts as common from so many sets in one batch of rows on
 HOT_LEVEL = 10  # index lists expected to hold over 2 ** 10 sets are spread over all tasks
 LONG_LIST = 8  # longer index lists are resolved through leaders; doubles with each level of differences
 LISTS = "list long, set long, weight int, limit int, own int"
