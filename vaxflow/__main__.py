@@ -27,10 +27,8 @@ def _job_names() -> list[str]:
 def _value(text: str):
     if "," in text:
         return [_value(x) for x in text.split(",") if x]
-    try:
-        return int(text)
-    except ValueError:
-        return text
+    # Only plain numbers: a zip code such as 02139 stays text.
+    return int(text) if text.isascii() and text.isdigit() and str(int(text)) == text else text
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -44,7 +42,7 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--param", action="append", default=[], help="extra job argument name=value")
     run.add_argument("--out", help="write the result here as Parquet")
     run.add_argument("--show", type=int, default=0, help="print this many rows")
-    run.add_argument("--master", default="local[*]")
+    run.add_argument("--master", help="Spark master, when not set by spark-submit")
     args = parser.parse_args(argv)
     if args.cmd == "list":
         for name in _job_names():
