@@ -18,6 +18,25 @@ def _norm_time(t: str) -> str:
     return f"{int(parts[0]):02d}:{parts[1]}:{parts[2] if len(parts) > 2 else '00'}"
 
 
+def replay_inserts(appts: pd.DataFrame, known: dict, since) -> dict:
+    """Insert the rows recorded from ``since`` on in Seq order; return {Seq: whether it was inserted}."""
+    rows = appts.drop_duplicates(subset=["Seq"]).sort_values("Seq")
+    old = rows[rows["RecordedAt"] < since].drop_duplicates(subset=["AppointmentId"], keep="last")
+    pair = lambda r: None if pd.isna(r.BatchId) or pd.isna(r.VialId) else (int(r.BatchId), int(r.VialId))
+    ids, pairs = set(old["AppointmentId"]), {pair(r) for r in old.itertuples(index=False)} - {None}
+    inserted = {}
+    for r in rows[rows["RecordedAt"] >= since].itertuples(index=False):
+        ok = (not pd.isna(r.Date) and r.Time is not None and TIME_RE.fullmatch(r.Time)
+              and (r.AdverseEffectEvent is None or len(r.AdverseEffectEvent) <= 255)
+              and all(pd.isna(getattr(r, c)) or getattr(r, c) in known[c] for c in known)
+              and r.AppointmentId not in ids and pair(r) not in pairs)
+        inserted[r.Seq] = bool(ok)
+        if ok:
+            ids.add(r.AppointmentId)
+            pairs |= {pair(r)} - {None}
+    return inserted
+
+
 def replay_appointments(appts: pd.DataFrame, patients: pd.DataFrame, providers: pd.DataFrame,
                         centers: pd.DataFrame, vaccines: pd.DataFrame, batches: pd.DataFrame) -> dict:
     """Apply distinct feed rows in Seq order to an empty table; return {AppointmentId: row}."""

@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 import pytest
+from brute_force import replay_inserts
 from seed import seed_tables
 
+from vaxflow import jobs
 from vaxflow.operators import admission, validate
+from vaxflow.plans.snapshot import current_snapshot
+from vaxflow.sources.parquet import load_tables
 
 AS_OF = dt.date(2024, 5, 1)
 D = dt.date.fromisoformat
@@ -95,3 +100,37 @@ def test_ids_continue_after_the_high_water_mark(spark):
     rows = _new_appointments(spark, [(1, None, 1, None, None, "2024-06-01", "10:00:00")])
     res = admission.append_rows(t, "appointments", rows, AS_OF, high_water=40)
     assert [r.AppointmentId for r in res.accepted.collect()] == [41]
+
+
+def test_refused_rows_hold_neither_key_nor_vial(spark):
+    t = seed_tables(spark)
+    rows = _new_appointments(spark, [
+        (1, 50, 1, 1, 1, "2024-06-01", "10:00"),  # its vial is used, so id 50 stays free
+        (2, 50, 1, 6, 2, "2024-06-01", "10:00"),  # takes id 50 and vial 6
+        (3, 50, 1, 7, 2, "2024-06-01", "10:00"),  # refused for its id, so vial 7 stays free
+        (4, 51, 1, 7, 2, "2024-06-01", "10:00"),
+        (5, 52, 1, 7, 2, "2024-06-01", "10:00"),  # refused for its vial, so id 52 stays free
+        (6, 52, 1, None, None, "2024-06-01", "10:00")])
+    res = admission.append_rows(t, "appointments", rows, AS_OF)
+    assert {r._seq: r.rule for r in res.rejected.collect()} == {1: "vial_reuse", 3: "primary_key", 5: "vial_reuse"}
+    changes = spark.createDataFrame([(1, 9, 1, 1), (2, 9, 2, 6)],
+                                    "_seq long, AppointmentId long, BatchId long, VialId long")
+    res = admission.update_rows(t, "appointments", changes, AS_OF)
+    assert {r._seq: r.rule for r in res.rejected.collect()} == {1: "vial_reuse"}
+
+
+def test_inserts_equal_a_replay_and_keep_the_other_tables(spark, odd, medium, scratch_dir):
+    for name, base in (("odd", odd), ("medium", medium)):
+        frames = {n: pd.read_parquet(f"{base}/{n}.parquet") for n in
+                  ("appointments", "patients", "providers", "centers", "vaccines", "batches")}
+        known = {c: set(frames[n][c].dropna()) for n, c in
+                 (("patients", "PatientId"), ("providers", "ProviderId"), ("centers", "CenterId"),
+                  ("vaccines", "VialId"), ("batches", "BatchId"))}
+        since = frames["appointments"]["RecordedAt"].quantile(0.6)
+        got = jobs.append_rows(spark, base, since.to_pydatetime(), out=f"{scratch_dir}/{name}").collect()
+        want = replay_inserts(frames["appointments"], known, since)
+        assert len(got) == len(want) and {r.Seq: r.Inserted for r in got} == want
+        after = load_tables(spark, current_snapshot(spark, f"{scratch_dir}/{name}"))
+        assert all(after[n].count() for n in after.names())
+        refused = spark.read.parquet(f"{scratch_dir}/{name}/quarantine")
+        assert refused.count() == sum(not ok for ok in want.values()) and "Time" in refused.columns

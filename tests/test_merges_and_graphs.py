@@ -47,15 +47,19 @@ def test_appointment_merge_chain_of_conflicts(spark):
     t = seed_tables(spark, appointments=spark.createDataFrame(rows, SCHEMAS["appointments"]))
     m = merge.upsert_appointments(t)
     assert {r.AppointmentId: (r.Seq, r.VialId) for r in m.merged.collect()} == {1: (3, 2), 2: (4, 1), 3: (7, 3)}
-    assert sorted(r.Seq for r in m.quarantine.collect()) == [2, 5, 6]
+    assert sorted((r.Seq, r.VialId, r.rule) for r in m.quarantine.collect()) == [
+        (2, 1, "vial_reuse"), (5, 2, "vial_reuse"), (6, 1, "vial_reuse")]
 
 
 def test_patient_merge_quarantines_each_broken_rule(spark, small):
     m = merge.upsert_patients(load_tables(spark, small), dt.date(2025, 12, 1))
     merged = m.merged.collect()
     assert len({r.PatientId for r in merged}) == len(merged)
-    assert {r.rule for r in m.quarantine.collect()} <= {"not_null", "type", "zip_code", "email", "sex", "name",
-                                                        "birth_date"}
+    refused = m.quarantine.collect()
+    assert refused and all(r.rules for r in refused)
+    assert {rule for r in refused for rule in r.rules} <= {"not_null", "type", "zip_code", "email", "sex", "name",
+                                                           "birth_date"}
+    assert m.quarantine.columns == [*SCHEMAS["patients"].fieldNames(), "rules"]
 
 
 def test_identity_clusters_equal_union_find(spark, odd, medium):

@@ -8,10 +8,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from vaxflow import jobs
 from vaxflow.operators import analytics, reports, validate, views
-from vaxflow.plans import refresh
+from vaxflow.plans import refresh, snapshot
 from vaxflow.plans.snapshot import current_snapshot
-from vaxflow.sources.parquet import Tables, load_tables
+from vaxflow.sources.parquet import Tables, load_tables, read_table
+from vaxflow.streaming import feed
 
 AS_OF = dt.date(2025, 12, 1)
 
@@ -76,3 +78,31 @@ def test_snapshot_keeps_high_water_marks(spark, small, scratch_dir):
     marks = refresh.read_high_water(spark, rb.staging)
     assert marks["appointments"] == t["appointments"].agg(F.max("AppointmentId")).first()[0]
     assert set(marks) == set(refresh.AUTO_ID_COLUMNS)
+
+
+def test_a_deletion_publishes_the_whole_dataset(spark, small, scratch_dir):
+    jobs.refresh_dataset(spark, small, out=scratch_dir).collect()
+    before = snapshot.current_snapshot(spark, scratch_dir)
+    jobs.delete_patients_cascade(spark, before, [3], out=scratch_dir).collect()
+    old, new = load_tables(spark, before), load_tables(spark, snapshot.current_snapshot(spark, scratch_dir))
+    counts = {n: (old[n].count(), new[n].count()) for n in new.names()}
+    assert counts["patients"][1] == counts["patients"][0] - 1
+    assert all(a == b for n, (a, b) in counts.items() if n not in ("patients", "ehr", "patient_phones"))
+
+
+def test_tables_are_found_by_address_in_both_layouts(spark, small, scratch_dir):
+    read_table(spark, small, "centers").write.parquet(f"{scratch_dir}/centers")
+    for base in (f"file://{small}", f"file://{scratch_dir}"):
+        assert read_table(spark, base, "centers").count() and feed.read_feed(spark, base, "centers").isStreaming
+
+
+def test_a_failed_move_raises(spark, scratch_dir, monkeypatch):
+    class Refusing:
+        def rename(self, src, dst):
+            return False
+
+    real = snapshot._fs
+    monkeypatch.setattr(snapshot, "exists", lambda *_: False)
+    monkeypatch.setattr(snapshot, "_fs", lambda s, path: (Refusing(), real(s, path)[1]))
+    with pytest.raises(RuntimeError):
+        snapshot.write_once(spark.range(3), f"{scratch_dir}/t")

@@ -12,14 +12,16 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vaxflow.operators import (analytics, approx, changes, clusters, forecast, lookups, merge, reports, risk, text,
-                               validate, views)
+from vaxflow.functions.current import current_appointments
+from vaxflow.operators import (admission, analytics, approx, changes, clusters, forecast, lookups, merge, reports,
+                               risk, text, validate, views)
 from vaxflow.plans import export, refresh
 from vaxflow.streaming import feed
 from vaxflow.plans.output import fresh_output_dir, write_and_read
 from vaxflow.plans.snapshot import publish_snapshot
-from vaxflow.sources.parquet import load_tables
+from vaxflow.sources.parquet import Tables, load_tables
 
 REPORTING_DATE = dt.date(2025, 12, 1)
 HISTORY_PATIENT = 1
@@ -301,39 +303,48 @@ REKEY_CENTERS = {17: 100_017}
 REKEY_PROVIDERS = {1: 100_001, 2: 100_002}
 
 
-def _publish(spark: SparkSession, cs: changes.ChangeSet, out: str | None, name: str) -> DataFrame:
-    """Publish the changed tables as a snapshot (unless refused); return the change list."""
+def _complete(t: Tables, changed: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """All tables of a dataset: the changed ones, and the others as they are."""
+    return {table: changed[table] if table in changed else t[table] for table in t.names()}
+
+
+def _publish(t: Tables, cs: changes.ChangeSet, out: str | None, name: str) -> DataFrame:
+    """Publish the whole dataset after the changes as a snapshot (unless refused); return the change list."""
     if cs.refused is None:
-        publish_snapshot(spark, out or fresh_output_dir(spark, name), cs.tables)
+        publish_snapshot(t.spark, out or fresh_output_dir(t.spark, name), _complete(t, cs.tables))
     return cs.changes
 
 
 def delete_patients_cascade(spark: SparkSession, base: str, patient_ids=DELETE_PATIENTS,
                             out: str | None = None) -> DataFrame:
     """Delete patients with their records and phones; clear PatientId on appointments."""
-    cs = changes.delete_patients_cascade(load_tables(spark, base), patient_ids)
-    return _publish(spark, cs, out, "delete_patients_cascade")
+    t = load_tables(spark, base)
+    cs = changes.delete_patients_cascade(t, patient_ids)
+    return _publish(t, cs, out, "delete_patients_cascade")
 
 
 def delete_providers_cascade(spark: SparkSession, base: str, provider_ids=DELETE_PROVIDERS,
                              out: str | None = None) -> DataFrame:
     """Delete providers with schedules and assignments; clear ProviderId on appointments."""
-    cs = changes.delete_providers_cascade(load_tables(spark, base), provider_ids)
-    return _publish(spark, cs, out, "delete_providers_cascade")
+    t = load_tables(spark, base)
+    cs = changes.delete_providers_cascade(t, provider_ids)
+    return _publish(t, cs, out, "delete_providers_cascade")
 
 
 def delete_centers_cascade(spark: SparkSession, base: str, center_ids=DELETE_CENTERS,
                            out: str | None = None) -> DataFrame:
     """Close centers with phones and assignments; clear CenterId on appointments."""
-    cs = changes.delete_centers_cascade(load_tables(spark, base), center_ids)
-    return _publish(spark, cs, out, "delete_centers_cascade")
+    t = load_tables(spark, base)
+    cs = changes.delete_centers_cascade(t, center_ids)
+    return _publish(t, cs, out, "delete_centers_cascade")
 
 
 def delete_batches_cascade(spark: SparkSession, base: str, batch_ids=DELETE_BATCHES,
                            out: str | None = None) -> DataFrame:
     """Destroy batches and their vials; clear batch and vanished vials on appointments."""
-    cs = changes.delete_batches_cascade(load_tables(spark, base), batch_ids)
-    return _publish(spark, cs, out, "delete_batches_cascade")
+    t = load_tables(spark, base)
+    cs = changes.delete_batches_cascade(t, batch_ids)
+    return _publish(t, cs, out, "delete_batches_cascade")
 
 
 def delete_vials_cascade(spark: SparkSession, base: str, vials=None, as_of=REPORTING_DATE,
@@ -341,44 +352,50 @@ def delete_vials_cascade(spark: SparkSession, base: str, vials=None, as_of=REPOR
     """Destroy vials (pairs or a DataFrame of VialId, BatchId); by default the expired stock."""
     t = load_tables(spark, base)
     cs = changes.delete_vials_cascade(t, vials if vials is not None else changes.expired_vials(t, as_of))
-    return _publish(spark, cs, out, "delete_vials_cascade")
+    return _publish(t, cs, out, "delete_vials_cascade")
 
 
 def delete_formulations_cascade(spark: SparkSession, base: str, codes=WITHDRAW_FORMULATIONS,
                                 out: str | None = None) -> DataFrame:
     """Withdraw formulations with their batches and vials."""
-    cs = changes.delete_formulations_cascade(load_tables(spark, base), codes)
-    return _publish(spark, cs, out, "delete_formulations_cascade")
+    t = load_tables(spark, base)
+    cs = changes.delete_formulations_cascade(t, codes)
+    return _publish(t, cs, out, "delete_formulations_cascade")
 
 
 def rekey_batches(spark: SparkSession, base: str, mapping=None, out: str | None = None) -> DataFrame:
     """Change batch ids and carry them into vials and appointments."""
-    cs = changes.rekey_batches(load_tables(spark, base), mapping or REKEY_BATCHES)
-    return _publish(spark, cs, out, "rekey_batches")
+    t = load_tables(spark, base)
+    cs = changes.rekey_batches(t, mapping or REKEY_BATCHES)
+    return _publish(t, cs, out, "rekey_batches")
 
 
 def rekey_patients(spark: SparkSession, base: str, mapping=None, out: str | None = None) -> DataFrame:
     """Change patient ids and carry them into records, phones and appointments."""
-    cs = changes.rekey_patients(load_tables(spark, base), mapping or REKEY_PATIENTS)
-    return _publish(spark, cs, out, "rekey_patients")
+    t = load_tables(spark, base)
+    cs = changes.rekey_patients(t, mapping or REKEY_PATIENTS)
+    return _publish(t, cs, out, "rekey_patients")
 
 
 def rekey_centers(spark: SparkSession, base: str, mapping=None, out: str | None = None) -> DataFrame:
     """Change center ids and carry them into phones, staff assignments and appointments."""
-    cs = changes.rekey_centers(load_tables(spark, base), mapping or REKEY_CENTERS)
-    return _publish(spark, cs, out, "rekey_centers")
+    t = load_tables(spark, base)
+    cs = changes.rekey_centers(t, mapping or REKEY_CENTERS)
+    return _publish(t, cs, out, "rekey_centers")
 
 
 def rekey_providers(spark: SparkSession, base: str, mapping=None, out: str | None = None) -> DataFrame:
     """Change provider ids and carry them into schedules, staff assignments and appointments."""
-    cs = changes.rekey_providers(load_tables(spark, base), mapping or REKEY_PROVIDERS)
-    return _publish(spark, cs, out, "rekey_providers")
+    t = load_tables(spark, base)
+    cs = changes.rekey_providers(t, mapping or REKEY_PROVIDERS)
+    return _publish(t, cs, out, "rekey_providers")
 
 
 def rekey_formulations(spark: SparkSession, base: str, mapping=None, out: str | None = None) -> DataFrame:
     """Rename formulation codes in formulations and batches."""
-    cs = changes.rekey_formulations(load_tables(spark, base), mapping or REKEY_FORMULATIONS)
-    return _publish(spark, cs, out, "rekey_formulations")
+    t = load_tables(spark, base)
+    cs = changes.rekey_formulations(t, mapping or REKEY_FORMULATIONS)
+    return _publish(t, cs, out, "rekey_formulations")
 
 
 # -------------------------------------------------------- merges and plans
@@ -399,6 +416,25 @@ def upsert_appointments(spark: SparkSession, base: str, out: str | None = None)
     return write_and_read(m.merged, out + "/appointments")
 
 
+def append_rows(spark: SparkSession, base: str, since=KNOWN_AT, as_of=REPORTING_DATE,
+                out: str | None = None) -> DataFrame:
+    """Insert the appointments delivered since a moment; says of each whether it was inserted.
+
+    What arrived earlier counts as stored. The dataset with the inserted rows is published under
+    ``out``, and refused rows are written to its ``quarantine`` folder with the rule they break.
+    """
+    t = load_tables(spark, base)
+    arrivals = t["appointments"]
+    stored = t.with_current(appointments=current_appointments(arrivals.where(F.col("RecordedAt") < F.lit(since))))
+    new = arrivals.where(F.col("RecordedAt") >= F.lit(since)).distinct().withColumn("_seq", F.col("Seq"))
+    done = admission.append_rows(stored, "appointments", new, as_of)
+    out = (out or fresh_output_dir(spark, "append_rows")).rstrip("/")
+    done.rejected.drop("_seq").write.parquet(out + "/quarantine")
+    publish_snapshot(spark, out, _complete(t, {"appointments": done.table}))
+    return (done.accepted.select("Seq", "AppointmentId", F.lit(True).alias("Inserted"))
+            .unionByName(done.rejected.select("Seq", "AppointmentId", F.lit(False).alias("Inserted"))))
+
+
 def refresh_dataset(spark: SparkSession, base: str, as_of=REPORTING_DATE, out: str | None = None) -> DataFrame:
     """Rebuild the clean dataset as a new snapshot under ``out``; row counts per table."""
     return refresh.refresh_dataset(load_tables(spark, base), out or fresh_output_dir(spark, "dataset"), as_of)

@@ -9,9 +9,9 @@ highest stored id. ``update_rows`` applies changes by key with the same rules
 (the vial rule in its update form). Incoming rows carry ``_seq``, their order
 of arrival; within a batch the earliest row wins a key or a vial.
 
-Checks run in the order row rules, references, conflicts with stored rows,
-key repeats within the batch, vial repeats within the batch, so a row that is
-invalid on its own never claims a key or a vial. Both return the new table
+Checks run in the order row rules, references, conflicts with stored rows, and
+then keys and vials within the batch together, so a refused row never holds a key
+or a vial that a later row could take. Both return the new table
 and the rejected rows with the rule that rejected them; ``on_error='raise'``
 fails instead when anything is rejected.
 """
@@ -19,12 +19,14 @@ fails instead when anything is rejected.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaxflow.operators.changes import apply_defaults
 from vaxflow.operators.validate import dangling_references, row_rules
+from vaxflow.session import checkpoint_dir
 from vaxflow.sources.parquet import Tables
 from vaxflow.sources.schema import FOREIGN_KEYS, SCHEMAS, SPECS
 
@@ -85,7 +87,38 @@ def _first_in_batch(df: DataFrame, keys: list[Column], rule: str) -> DataFrame:
             .drop("_first", *names))
 
 
-def _vial_rules(df: DataFrame, stored: DataFrame, update: bool) -> DataFrame:
+def _settle_claims(df: DataFrame, claims: dict[str, list[Column]]) -> DataFrame:
+    """Admit rows in ``_seq`` order when each may claim several things, as a key and a vial.
+
+    ``claims`` maps each rule to the columns whose values a row takes for itself; a NULL among
+    them claims nothing. A row is refused if an admitted earlier row holds one of its claims.
+    In each step the rows that come first in all their claims are admitted and those that
+    share a claim with them are refused, until none are left; only rows with a claim that
+    others make too take part, as narrow rows.
+    """
+    checkpoint_dir(df.sparkSession)
+    made = [F.when(reduce(lambda a, b: a & b, [c.isNotNull() for c in columns]),
+                   F.struct(F.lit(rule).alias("claim"), F.array(*[c.cast("string") for c in columns]).alias("value")))
+            for rule, columns in claims.items()]
+    claim = ["claim", "value"]
+    rows = (df.where(F.col("_rule").isNull()).select("_seq", F.explode(F.array_compact(F.array(*made))).alias("_c"))
+            .select("_seq", "_c.*"))
+    shared = rows.groupBy(*claim).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    waiting = rows.join(shared, claim, "left_semi").checkpoint()
+    refused = df.sparkSession.createDataFrame([], df.select("_seq", F.lit("").alias("_lost")).schema)
+    while not waiting.isEmpty():
+        first = waiting.groupBy(*claim).agg(F.min("_seq").alias("_first"))
+        admitted = (waiting.join(first, claim).groupBy("_seq")
+                    .agg(F.bool_and(F.col("_seq") == F.col("_first")).alias("_all")).where("_all").select("_seq"))
+        taken = waiting.join(admitted, "_seq", "left_semi").select(*claim)
+        rest = waiting.join(admitted, "_seq", "left_anti")
+        lost = rest.join(taken, claim, "left_semi").groupBy("_seq").agg(F.min("claim").alias("_lost"))
+        refused = refused.unionByName(lost).checkpoint()
+        waiting = rest.join(refused, "_seq", "left_anti").checkpoint()
+    return (df.join(refused, "_seq", "left").withColumn("_rule", F.coalesce("_rule", "_lost")).drop("_lost"))
+
+
+def _stored_vials(df: DataFrame, stored: DataFrame, update: bool) -> DataFrame:
     """Insert: a pair held by any stored row is taken. Update: by a row of another appointment."""
     paired = F.col("BatchId").isNotNull() & F.col("VialId").isNotNull()
     held = stored.where(paired).select("BatchId", "VialId", F.col("AppointmentId").alias("_holder"))
@@ -97,13 +130,12 @@ def _vial_rules(df: DataFrame, stored: DataFrame, update: bool) -> DataFrame:
         taken = df.where(paired).select("_seq", "BatchId", "VialId").join(
             held.select("BatchId", "VialId").distinct(), ["BatchId", "VialId"], "left_semi").select("_seq")
     df = df.join(taken.withColumn("_taken", F.lit(True)), "_seq", "left")
-    df = _mark(df, F.coalesce(F.col("_taken"), F.lit(False)), "vial_reuse").drop("_taken")
-    pair_rows = df.where(paired)
-    rest = df.where(~paired)
-    return _first_in_batch(pair_rows, [F.col("BatchId"), F.col("VialId")], "vial_reuse").unionByName(rest)
+    return _mark(df, F.coalesce(F.col("_taken"), F.lit(False)), "vial_reuse").drop("_taken")
 
 
 def _finish(rows: DataFrame, on_error: str) -> tuple[DataFrame, DataFrame]:
+    checkpoint_dir(rows.sparkSession)
+    rows = rows.checkpoint()
     accepted = rows.where(F.col("_rule").isNull())
     rejected = rows.where(F.col("_rule").isNotNull()).withColumnRenamed("_rule", "rule")
     if on_error == "raise" and rejected.limit(1).count():
@@ -139,10 +171,11 @@ def append_rows(ds: Tables, table: str, rows: DataFrame, as_of, on_error: str =
     key_rule = "prefix_key" if SPECS[table].prefix_key else "primary_key"
     df = df.join(clash, "_seq", "left")
     df = _mark(df, F.coalesce(F.col("_clash"), F.lit(False)), key_rule).drop("_clash")
-    keyed, unkeyed = df.where(has_key), df.where(~has_key)
-    df = _first_in_batch(keyed, keys, key_rule).unionByName(unkeyed)
     if table == "appointments":
-        df = _vial_rules(df, stored, update=False)
+        df = _settle_claims(_stored_vials(df, stored, update=False),
+                            {key_rule: keys, "vial_reuse": [F.col("BatchId"), F.col("VialId")]})
+    else:
+        df = _first_in_batch(df.where(has_key), keys, key_rule).unionByName(df.where(~has_key))
     accepted, rejected = _finish(df, on_error)
     if auto:
         accepted = _number_new_rows(accepted, stored, auto, high_water)
@@ -186,9 +219,12 @@ def update_rows(ds: Tables, table: str, changes: DataFrame, as_of, on_error: str
                         F.col("c._seq").alias("_seq"), F.col("s._stored").alias("_stored"))
     new = new.withColumn("_rule", F.when(F.col("_stored").isNull(), F.lit("missing_key"))).drop("_stored")
     df = _row_and_reference_rules(ds, table, new, as_of, set())
-    df = _first_in_batch(df, [F.col(c) for c in key], "repeated_change")
     if table == "appointments":
-        df = _vial_rules(df, stored, update=True)
+        df = _settle_claims(_stored_vials(df, stored, update=True),
+                            {"repeated_change": [F.col(c) for c in key],
+                             "vial_reuse": [F.col("BatchId"), F.col("VialId")]})
+    else:
+        df = _first_in_batch(df, [F.col(c) for c in key], "repeated_change")
     accepted, rejected = _finish(df, on_error)
     accepted = accepted.select(*cols)
     kept = stored.select(*cols).join(accepted.select(*key), key, "left_anti")

@@ -59,10 +59,14 @@ def _ids_frame(t: Tables, ids, col: str) -> DataFrame:
 
 
 def _flag(df: DataFrame, ids: DataFrame, col: str, flag: str) -> DataFrame:
-    """``df`` with boolean ``flag``: whether ``col`` is one of ``ids``."""
+    """``df`` with boolean ``flag``: whether ``col`` is one of ``ids``.
+
+    Rows without a value join on a hash of their own, which spreads them over all tasks.
+    """
+    own = F.coalesce(df[col], F.xxhash64(*df.columns))
     marked = ids.select(F.col(ids.columns[0]).alias("_id")).distinct().withColumn(flag, F.lit(True))
-    return (df.join(marked, df[col] == marked["_id"], "left").drop("_id")
-            .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
+    return (df.join(marked, own == marked["_id"], "left").drop("_id")
+            .withColumn(flag, F.col(flag).isNotNull() & F.col(col).isNotNull()))
 
 
 def _deleted(df: DataFrame, table: str, key: Column) -> DataFrame:

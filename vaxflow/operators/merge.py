@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from vaxflow.functions.columns import TIME_PATTERN, normalize_time
 from vaxflow.functions.current import latest_per_key
 from vaxflow.functions.prefix import range_bounds, running_sum_before
-from vaxflow.operators.validate import dangling_references, explode_violations, row_rules
+from vaxflow.operators.validate import dangling_references, row_rules
+from vaxflow.plans.output import fresh_output_dir, write_and_read
 from vaxflow.session import checkpoint_dir
 from vaxflow.sources.parquet import Tables
 
@@ -31,7 +32,7 @@ class Merge:
 
 
 def upsert_patients(t: Tables, as_of) -> Merge:
-    """Latest valid registration per patient; rejected versions with the rules they break.
+    """Latest valid registration per patient; rejected versions whole, with the ``rules`` they break.
 
     Rules: a two-part name, a known sex, the schema's effective email
     pattern, a five-digit zip code, no birth date after ``as_of`` and no text
@@ -41,10 +42,8 @@ def upsert_patients(t: Tables, as_of) -> Merge:
     rules = row_rules("patients", as_of, False, PATIENT_MERGE_RULES)
     ok = ~reduce(lambda a, b: a | b, [r.fails for r in rules])
     merged = latest_per_key(rows.where(ok), "PatientId", "UpdatedAt")
-    quarantine = explode_violations(
-        rows, "patients", rules,
-        row_key=F.concat_ws("|", F.col("PatientId").cast("string"),
-                            F.date_format("UpdatedAt", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")))
+    broken = F.array_distinct(F.array_compact(F.array(*[F.when(r.fails, F.lit(r.rule)) for r in rules])))
+    quarantine = rows.where(~ok).withColumn("rules", broken)
     return Merge(merged, quarantine)
 
 
@@ -102,7 +101,7 @@ def _pair_blocked(rows: DataFrame, bounds: list) -> DataFrame:
                     .alias("_blocked")))
 
 
-def upsert_appointments(t: Tables, max_rounds: int = 1000) -> Merge:
+def upsert_appointments(t: Tables) -> Merge:
     """Apply the distinct feed rows in Seq order, keeping only versions that pass.
 
     Whether a row passes on its own is a projection. Whether its (batch, vial)
@@ -111,35 +110,34 @@ def upsert_appointments(t: Tables, max_rounds: int = 1000) -> Merge:
     sequential result is the unique fixed point of re-deciding every row from
     the decisions of the others, reached after as many rounds as the longest
     chain of conflicts. Only appointments touching a pair named by two or more
-    appointments take part in the rounds; each round is checkpointed.
+    appointments take part in the rounds; each round is checkpointed. What a row
+    breaks on its own is decided once and written. The quarantine holds the
+    refused rows whole, with their ``rule``.
     """
     spark = t.spark
-    rows = static_rule(t, t["appointments"].distinct())
+    rows = write_and_read(static_rule(t, t["appointments"].distinct()), fresh_output_dir(spark, "appointment-rules"))
     valid = rows.where(F.col("_rule").isNull()).drop("_rule")
     pair_ok = F.col("BatchId").isNotNull() & F.col("VialId").isNotNull()
     contested = (valid.where(pair_ok).select("BatchId", "VialId", "AppointmentId").distinct()
                  .groupBy("BatchId", "VialId").agg(F.count(F.lit(1)).alias("_n"))
                  .where(F.col("_n") > 1).select("BatchId", "VialId", F.lit(True).alias("_contested")))
-    marked = (valid.join(contested, ["BatchId", "VialId"], "left")
-              .withColumn("_contested", F.coalesce(F.col("_contested"), F.lit(False))))
-    involved_ids = marked.where("_contested").select("AppointmentId").distinct()
+    involved_ids = (valid.where(pair_ok).join(contested, ["BatchId", "VialId"], "left_semi")
+                    .select("AppointmentId").distinct())
     checkpoint_dir(spark)
-    involved = (marked.join(involved_ids, "AppointmentId", "left_semi")
+    involved = (valid.join(involved_ids, "AppointmentId", "left_semi").join(contested, ["BatchId", "VialId"], "left")
+                .withColumn("_contested", F.coalesce(F.col("_contested"), F.lit(False)))
                 .select("AppointmentId", "Seq", "BatchId", "VialId", "_contested")
                 .withColumn("_ok", F.lit(True)).checkpoint())
     bounds = range_bounds(involved, "Seq")
-    for _ in range(max_rounds):
+    settled = False
+    while not settled:
         blocked = _pair_blocked(involved, bounds)
         nxt = (involved.join(blocked, "Seq", "left")
                .withColumn("_new", ~F.coalesce(F.col("_blocked"), F.lit(False)))
                .drop("_blocked"))
         nxt = nxt.checkpoint()
-        if nxt.where(F.col("_new") != F.col("_ok")).limit(1).count() == 0:
-            involved = nxt.drop("_ok").withColumnRenamed("_new", "_ok")
-            break
+        settled = nxt.where(F.col("_new") != F.col("_ok")).isEmpty()
         involved = nxt.drop("_ok").withColumnRenamed("_new", "_ok")
-    else:
-        raise RuntimeError("vial conflicts did not settle")
     refused = involved.where(~F.col("_ok")).select("Seq", F.lit("vial_reuse").alias("_vial"))
     decided = (rows.join(refused, "Seq", "left")
                .withColumn("_rule", F.coalesce(F.col("_rule"), F.col("_vial"))).drop("_vial"))
@@ -147,8 +145,7 @@ def upsert_appointments(t: Tables, max_rounds: int = 1000) -> Merge:
     merged = (latest_per_key(applied, "AppointmentId", "Seq")
               .withColumn("Time", normalize_time(F.col("Time")))
               .select(*APPOINTMENT_COLUMNS))
-    quarantine = decided.where(F.col("_rule").isNotNull()).select(
-        "AppointmentId", "Seq", F.col("_rule").alias("rule"))
+    quarantine = decided.where(F.col("_rule").isNotNull()).withColumnRenamed("_rule", "rule")
     return Merge(merged, quarantine)
 
 

@@ -278,19 +278,21 @@ def dangling_references(t: Tables, table: str, rows: DataFrame | None = None,
     Each reference is one left join to the parent's distinct keys (a broadcast
     when the parent is small), so a child table is read once however many
     references it has. ``parents`` may replace parent tables, e.g. by their
-    accepted rows.
+    accepted rows. Rows without a reference join on a hash of their own, so they
+    spread over all tasks; should a key equal it, they still count as not dangling.
     """
     rows = rows if rows is not None else _fk_children(t, table)
+    own = F.xxhash64(*[c for c in rows.columns if c in SCHEMAS[table].fieldNames()])
     for fk in [f for f in FOREIGN_KEYS if f.table == table]:
         parent = (parents or {}).get(fk.parent)
         parent = parent if parent is not None else t[fk.parent]
         hit = f"_hit_{fk.column}"
         if fk.ignore_case:
             keys = parent.select(F.lower(fk.parent_column).alias("_pk")).distinct()
-            probe = F.lower(F.col(fk.column))
+            probe = F.coalesce(F.lower(F.col(fk.column)), own.cast("string"))
         else:
             keys = parent.select(F.col(fk.parent_column).alias("_pk")).distinct()
-            probe = F.col(fk.column)
+            probe = F.coalesce(F.col(fk.column), own)
         keys = keys.where(F.col("_pk").isNotNull()).withColumn(hit, F.lit(True))
         rows = (rows.join(keys, probe == keys["_pk"], "left").drop("_pk")
                 .withColumn(f"_dangling_{fk.column}", F.col(fk.column).isNotNull() & F.col(hit).isNull())

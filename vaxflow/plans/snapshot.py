@@ -51,12 +51,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isFile())
+
+
 def write_once(df: DataFrame, path: str) -> bool:
     """Write ``df`` to ``path`` unless a complete copy is already there; never delete.
 
     The rows go to a fresh folder next to the target (under ``_attempts``,
     which readers skip) and are renamed into place. A replayed step whose
-    folder already exists leaves it as it is. Returns whether it wrote.
+    folder already exists leaves it as it is. Returns whether it wrote; a
+    rename that fails raises an error, so that no caller goes on without the rows.
     """
     spark = df.sparkSession
     if exists(spark, path):
@@ -66,7 +72,9 @@ def write_once(df: DataFrame, path: str) -> bool:
     df.write.parquet(attempt)
     fs, src = _fs(spark, attempt)
     _, dst = _fs(spark, path)
-    return bool(fs.rename(src, dst))
+    if not fs.rename(src, dst):
+        raise RuntimeError(f"could not move {attempt} to {path}")
+    return True
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:

@@ -2,25 +2,26 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vaxflow.plans.snapshot import exists
 from vaxflow.sources.schema import SCHEMAS
 
 
-def table_path(base: str, table: str) -> str:
-    """``<base>/<table>.parquet`` when that exists, else ``<base>/<table>`` (a folder)."""
-    single = os.path.join(base, f"{table}.parquet")
-    if os.path.exists(single) or "://" in base:
-        return single
-    return os.path.join(base, table)
+def table_path(spark: SparkSession, base: str, table: str) -> str:
+    """``<base>/<table>.parquet`` when that exists, else ``<base>/<table>`` (a folder).
+
+    The store that holds ``base`` is asked, local or remote.
+    """
+    single = f"{base.rstrip('/')}/{table}.parquet"
+    return single if exists(spark, single) else f"{base.rstrip('/')}/{table}"
 
 
 def read_table(spark: SparkSession, base: str, table: str) -> DataFrame:
     """Read one table with its declared schema, so nothing is inferred per file."""
-    return spark.read.schema(SCHEMAS[table]).parquet(table_path(base, table))
+    return spark.read.schema(SCHEMAS[table]).parquet(table_path(spark, base, table))
 
 
 class Tables:

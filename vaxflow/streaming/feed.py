@@ -23,8 +23,6 @@ again with the same checkpoint it resumes where it stopped.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,24 +30,23 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from vaxflow.functions.columns import is_adverse
 from vaxflow.functions.current import latest_per_key
-from vaxflow.plans.snapshot import exists, write_once
+from vaxflow.plans.snapshot import exists, is_file, write_once
+from vaxflow.sources.parquet import table_path
 from vaxflow.sources.schema import SCHEMAS
 from vaxflow.streaming.tables import VersionLog
 
 
-def feed_path(base: str, table: str) -> str:
+def feed_path(spark: SparkSession, base: str, table: str) -> str:
     """The stream source: a landing folder, or exactly one file as a one-file glob."""
-    single = os.path.join(base, f"{table}.parquet")
-    if os.path.isfile(single):
-        return single[:-1] + "[t]"
-    return single if os.path.isdir(single) else os.path.join(base, table)
+    path = table_path(spark, base, table)
+    return path[:-1] + "[t]" if is_file(spark, path) else path
 
 
 def read_feed(spark: SparkSession, base: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(feed_path(base, table))
+    return reader.parquet(feed_path(spark, base, table))
 
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -158,8 +155,8 @@ def adverse_events_daily(spark: SparkSession, base: str, target: str, checkpoint
                 F.col("n_Date").alias("Date"), F.lit(1).alias("d"),
                 F.when(is_adverse(F.col("n_AdverseEffectEvent")), 1).otherwise(0).alias("a"))
             write_once(minus.unionByName(plus).groupBy("Date")
-                       .agg(F.sum("d").cast("long").alias("Doses"), F.sum("a").cast("long").alias("AdverseEvents"))
-                       .coalesce(1), delta_dir)
+                       .agg(F.sum("d").cast("long").alias("Doses"), F.sum("a").cast("long").alias("AdverseEvents")),
+                       delta_dir)
         state.append(fresh, batch_id)
 
     run(read_feed(spark, base, "appointments", max_files_per_trigger).writeStream.foreachBatch(step), checkpoint)
