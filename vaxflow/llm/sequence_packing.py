@@ -17,6 +17,8 @@ columns are ignored.
 from __future__ import annotations
 
 import os
+import re
+import struct
 import unicodedata
 import zlib
 from collections.abc import Iterator
@@ -34,7 +36,7 @@ from vaxflow.plans.output import fresh_output_dir, write_and_read
 
 CAPACITY = 4096
 END_ID = 1
-CACHE_WORDS = 400_000
+CACHE_WORDS = 1_000_000  # words a worker process remembers, about 250 bytes each
 
 # Byte-level vocabularies write each byte as a character: printable ones as themselves, the
 # others as the characters from 256 on.
@@ -57,13 +59,12 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         # Texts with special tokens, or with control characters that only Python takes for white
         # space, go to the tokenizer whole.
-        special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.unusual = regex.compile("|".join([r"[\x1c-\x1f]", *map(regex.escape, special)]))
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.separators = re.compile(r"[\x1c-\x1f]")
         self.words: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
 
     def encode(self, text: str) -> np.ndarray:
-        if self.unusual.search(text):
+        if any(token in text for token in self.special) or self.separators.search(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
         # Letter by letter, as the file's normaliser does it: no special form for a final sigma.
         words = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower().split()
@@ -74,17 +75,20 @@ class WordTokenizer:
             return np.frombuffer(b"".join([self.words[word] for word in words]), dtype="<u4")
 
     def _learn(self, words: list[str]) -> None:
-        for known in (self.words, self.pieces):
-            if len(known) > CACHE_WORDS:
-                known.clear()
+        if len(self.words) > CACHE_WORDS:
+            self.words.clear()
         for word in words:
             if word not in self.words:
-                self.words[word] = b"".join([self.pieces.get(piece) or self._encode_piece(piece) for piece in PIECES.findall(word)])
+                pieces = [word] if word.isalpha() else PIECES.findall(word)
+                self.words[word] = b"".join([self.words.get(piece) or self._encode_piece(piece) for piece in pieces])
 
     def _encode_piece(self, piece: str) -> bytes:
-        tokens = self.tokenizer.model.tokenize(piece.encode().decode("latin-1").translate(BYTE_CHARACTERS))
-        self.pieces[piece] = np.array([token.id for token in tokens], dtype="<u4").tobytes()
-        return self.pieces[piece]
+        plain = piece.isascii() and piece.isprintable()
+        tokens = self.tokenizer.model.tokenize(
+            piece if plain else piece.encode().decode("latin-1").translate(BYTE_CHARACTERS))
+        ids = struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+        self.words[piece] = ids
+        return ids
 
 
 @lru_cache(maxsize=1)
