@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["formulations", "batches", "vaccines", "patients", "ehr", "patient_phones", "centers",
-          "center_phones", "providers", "provider_schedules", "works_at", "appointments"]
+          "center_phones", "providers", "provider_schedules", "works_at", "appointments", "vial_transfers"]
 
 
 def norm(v):

@@ -10,13 +10,14 @@ date (or ``datetime.date.today()``) in production.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaxflow.functions.current import current_appointments
-from vaxflow.operators import (admission, analytics, approx, changes, clusters, forecast, lookups, merge, reports,
-                               risk, text, validate, views)
+from vaxflow.operators import (admission, analytics, approx, changes, clusters, doses, forecast, lookups, merge,
+                               reports, risk, stock, text, validate, views)
 from vaxflow.plans import export, refresh
 from vaxflow.streaming import feed
 from vaxflow.plans.output import fresh_output_dir, write_and_read
@@ -27,6 +28,8 @@ REPORTING_DATE = dt.date(2025, 12, 1)
 HISTORY_PATIENT = 1
 KNOWN_AT = dt.datetime(2025, 12, 1, tzinfo=dt.timezone.utc)
 UPCOMING_PATIENT = 2
+INACTIVE_SINCE = dt.date(2022, 12, 1)
+RESEARCH_GROUP = 10
 
 
 # ------------------------------------------------------------------ reports
@@ -271,6 +274,56 @@ def appointments_as_known_at(spark: SparkSession, base: str, known_at=KNOWN_AT)
     return analytics.appointments_as_known_at(load_tables(spark, base), known_at)
 
 
+# ---------------------------------------------------------- doses and stock
+
+def build_dose_facts(spark: SparkSession, base: str, as_of=REPORTING_DATE, out: str | None = None) -> DataFrame:
+    """Write one wide table of past doses to ``out``, in a folder for each season."""
+    facts = doses.build_dose_facts(load_tables(spark, base), as_of)
+    out = out or fresh_output_dir(spark, "build_dose_facts")
+    facts.repartitionByRange("Season", "AppointmentId").write.partitionBy("Season").parquet(out)
+    return spark.read.schema(facts.schema).parquet(out).select(facts.columns)
+
+
+def research_extract(spark: SparkSession, base: str, as_of=REPORTING_DATE, k: int = RESEARCH_GROUP,
+                     out: str | None = None) -> DataFrame:
+    """Write de-identified past doses, each sharing age, sex and region with ``k`` patients or more."""
+    extract = doses.research_extract(load_tables(spark, base), as_of, k)
+    return write_and_read(extract, out or fresh_output_dir(spark, "research_extract"))
+
+
+def allergy_screening(spark: SparkSession, base: str, as_of=REPORTING_DATE, allergens=doses.ALLERGENS) -> DataFrame:
+    """Formulations that patients with upcoming appointments should not get."""
+    return doses.allergy_screening(load_tables(spark, base), as_of, allergens)
+
+
+def center_vial_stock(spark: SparkSession, base: str, as_of=REPORTING_DATE) -> DataFrame:
+    """Vials held, used and remaining at each center by season and formulation."""
+    return stock.center_vial_stock(load_tables(spark, base), as_of)
+
+
+def allocate_vials(spark: SparkSession, base: str, as_of=REPORTING_DATE, out: str | None = None) -> DataFrame:
+    """Give upcoming appointments a vial their center holds; publish the dataset with them under ``out``."""
+    t = load_tables(spark, base)
+    out = (out or fresh_output_dir(spark, "allocate_vials")).rstrip("/")
+    given = write_and_read(stock.allocate_vials(t, as_of), out + "/allocation")
+    new = given.where("HasVial").select("AppointmentId", F.col("VialId").alias("_vial"), F.col("BatchId").alias("_batch"))
+    stored = current_appointments(t["appointments"])
+    booked = (stored.join(new, "AppointmentId", "left")
+              .withColumns({"VialId": F.coalesce("_vial", "VialId"), "BatchId": F.coalesce("_batch", "BatchId")})
+              .select(stored.columns))
+    publish_snapshot(spark, out, _complete(t, {"appointments": booked}))
+    return given
+
+
+def plan_vial_moves(spark: SparkSession, base: str, as_of=REPORTING_DATE, out: str | None = None) -> DataFrame:
+    """Write the list of unused vials to move to centers that lack them this season."""
+    t = load_tables(spark, base)
+    out = (out or fresh_output_dir(spark, "plan_vial_moves")).rstrip("/")
+    places = write_and_read(stock.vial_places(t, as_of), out + "/places")
+    given = write_and_read(stock.allocate_vials(t, as_of, places), out + "/allocation")
+    return write_and_read(stock.plan_vial_moves(t, as_of, places, given), out + "/moves")
+
+
 # ------------------------------------------------------------------- approx
 
 def approx_distinct_patients_by_center(spark: SparkSession, base: str, as_of=REPORTING_DATE) -> DataFrame:
@@ -323,6 +376,27 @@ def delete_patients_cascade(spark: SparkSession, base: str, patient_ids=DELETE_P
     return _publish(t, cs, out, "delete_patients_cascade")
 
 
+def purge_inactive_patients(spark: SparkSession, base: str, cutoff=INACTIVE_SINCE, out: str | None = None) -> DataFrame:
+    """Delete patients without activity since ``cutoff``; their appointments stay, without the patient.
+
+    Publishes the whole dataset under ``out`` and returns the row counts of each table.
+    """
+    t = load_tables(spark, base)
+    out = (out or fresh_output_dir(spark, "purge_inactive_patients")).rstrip("/")
+    inactive = write_and_read(changes.inactive_patients(t, cutoff), out + "/inactive")
+    cs = changes.delete_patients_cascade(t, inactive)
+    snapshot = publish_snapshot(spark, out, {
+        name: cs.tables[name] if name in cs.tables else t[name].distinct() for name in t.names()})
+    done = cs.changes.groupBy("table_name").agg(F.count_if(F.col("action") == "deleted").alias("deleted"),
+                                                F.count_if(F.col("action") == "cleared").alias("cleared"))
+    after = reduce(DataFrame.unionByName, [
+        spark.read.schema(t[name].schema).parquet(f"{snapshot}/{name}")
+        .agg(F.lit(name).alias("table_name"), F.count("*").alias("RowsAfter")) for name in t.names()])
+    counts = after.join(done, "table_name", "left").na.fill(0)
+    return write_and_read(counts.select("table_name", (F.col("RowsAfter") + F.col("deleted")).alias("RowsBefore"),
+                                        "RowsAfter", F.col("cleared").alias("RowsCleared")), out + "/counts")
+
+
 def delete_providers_cascade(spark: SparkSession, base: str, provider_ids=DELETE_PROVIDERS,
                              out: str | None = None) -> DataFrame:
     """Delete providers with schedules and assignments; clear ProviderId on appointments."""

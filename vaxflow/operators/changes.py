@@ -12,6 +12,7 @@ through its vials, and those need not be the same rows.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import reduce
@@ -19,6 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vaxflow.functions.columns import date_lit, to_date
 from vaxflow.functions.current import current_rows
 from vaxflow.sources.parquet import Tables
 from vaxflow.sources.schema import SCHEMAS
@@ -107,6 +109,14 @@ def delete_patients_cascade(t: Tables, patient_ids) -> ChangeSet:
                             "patient_phones": _key_text("PatientId", "PhoneNumber")}, "PatientId")
 
 
+def inactive_patients(t: Tables, cutoff) -> DataFrame:
+    """Ids of patients last updated before ``cutoff`` (midnight UTC), without appointments since."""
+    midnight = dt.datetime.combine(to_date(cutoff), dt.time(), dt.timezone.utc)
+    active = current_rows(t, "appointments").where(F.col("Date") >= date_lit(cutoff)).select("PatientId")
+    return (current_rows(t, "patients").where(F.col("UpdatedAt") < F.lit(midnight)).select("PatientId")
+            .join(active, "PatientId", "left_anti"))
+
+
 def delete_providers_cascade(t: Tables, provider_ids) -> ChangeSet:
     """Delete providers, their schedules and site assignments; clear ProviderId on appointments."""
     return _cascade_simple(t, provider_ids, "ProviderId", "providers", t["providers"].distinct(),

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from vaxflow.plans.snapshot import exists
-from vaxflow.sources.schema import SCHEMAS
+from vaxflow.sources.schema import LOG_SCHEMAS, SCHEMAS
 
 
 def table_path(spark: SparkSession, base: str, table: str) -> str:
@@ -21,7 +21,8 @@ def table_path(spark: SparkSession, base: str, table: str) -> str:
 
 def read_table(spark: SparkSession, base: str, table: str) -> DataFrame:
     """Read one table with its declared schema, so nothing is inferred per file."""
-    return spark.read.schema(SCHEMAS[table]).parquet(table_path(spark, base, table))
+    schema = SCHEMAS[table] if table in SCHEMAS else LOG_SCHEMAS[table]
+    return spark.read.schema(schema).parquet(table_path(spark, base, table))
 
 
 class Tables:

@@ -38,6 +38,11 @@ SCHEMAS: dict[str, T.StructType] = {
                             ("AdverseEffectEvent", S), ("Seq", L), ("RecordedAt", TS)),
 }
 
+# Logs that jobs read beside the dataset; a rebuild or change doesn't republish them.
+LOG_SCHEMAS: dict[str, T.StructType] = {
+    "vial_transfers": _struct(("TransferId", L), ("VialId", L), ("BatchId", L), ("CenterId", L), ("MovedAt", TS)),
+}
+
 # Parents come before children: the order in which a rebuild decides tables.
 TABLE_ORDER: list[str] = [
     "formulations", "centers", "center_phones", "providers", "provider_schedules", "works_at",
