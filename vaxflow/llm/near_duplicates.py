@@ -14,7 +14,8 @@ between sets:
   leader. Those linked with it are connected, and need no comparison among each other. For
   the rest, only what differs from the leader matters: sets of one list are similar, so their
   differences are few, and two of them link only if they share enough of those. The
-  differences form the next, much sparser index, and the same steps run on it.
+  differences form the next, much sparser index, and the same steps run on it. What few sets
+  of the list have or lack comes first there; what sets the leader itself apart comes last.
 
 Groups of thousands of near copies thus need about one comparison for each copy, not one for
 each pair. Every link between different texts is either compared or implied, so the
@@ -186,6 +187,9 @@ def _compared(pairs: DataFrame, sets: DataFrame, levels: np.ndarray) -> DataFram
     """
     shared = pairs.sparkSession.sparkContext.broadcast(levels)
 
+    def level_of(shingles: np.ndarray) -> np.ndarray:
+        return shared.value[(shingles >> np.uint64(64 - LEVEL_BITS)).astype(np.int64)].astype(np.int64)
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked, weights, counts, keys, limits = [], [], [], [], []
@@ -198,8 +202,12 @@ def _compared(pairs: DataFrame, sets: DataFrame, levels: np.ndarray) -> DataFram
                 weight, limit = _entries(len(apart), len(x), len(apart))
                 # A set linked with the leader only needs partners that are not; those weigh more.
                 limit = limit[limit > (len(y) if linked[-1] else -len(y) - 7)] if led else limit[:0]
-                level = shared.value[(apart >> np.uint64(64 - LEVEL_BITS)).astype(np.int64)]
-                rare = apart[np.argsort(level, kind="stable")][:len(limit)]
+                rare = apart[:0]
+                if len(limit):
+                    level, top = level_of(apart), level_of(y).max()
+                    # Few sets of the list lack what many texts have, and most lack what only the leader has.
+                    often = np.where(np.isin(apart, y, assume_unique=True), top - level, level)
+                    rare = apart[np.argsort(often, kind="stable")][:len(limit)]
                 keys.append(gram_hashes(rare, 1) ^ np.int64(leader).view(np.uint64))
                 weights.append(weight)
                 limits.append(limit)
