@@ -50,11 +50,22 @@ def test_repeated_lines_stay_in_the_largest_document(spark):
     assert rows[1].kept_sha256 == hashlib.sha256(b"own b").hexdigest() and rows[0].start == "x"
 
 
-def test_near_duplicates_equal_the_full_join(spark, odd_texts):
+@pytest.fixture(scope="module")
+def large_group():
+    """Copies of one text with edits of their own, most of them just too far apart to link."""
+    rng = random.Random(8)
+    base = _prose(rng, 150).split(" ")
+    return [" ".join(f"edit{rng.randrange(10 ** 6)}" if place in edits else word for place, word in enumerate(base))
+            for edits in (rng.sample(range(150), rng.choice([1, 3, 4, 4, 5, 5, 5])) for _ in range(300))]
+
+
+@pytest.mark.parametrize("group", ["odd_texts", "large_group"])
+def test_near_duplicates_equal_the_full_join(spark, request, group):
+    texts = request.getfixturevalue(group)
     got = {r.doc_id: (r.n_shingles, r.component_id)
-           for r in near_duplicates.near_duplicates(_docs(spark, odd_texts).repartition(5)).collect()}
+           for r in near_duplicates.near_duplicates(_docs(spark, texts).repartition(5)).collect()}
     sets = []
-    for text in odd_texts:
+    for text in texts:
         words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
         n = min(5, len(words))
         sets.append({tuple(words[i:i + n]) for i in range(len(words) - n + 1)} if n else set())
