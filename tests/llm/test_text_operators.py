@@ -189,6 +189,27 @@ def test_domain_scores_prefer_texts_like_the_target(spark):
     assert rows[40].n_tokens == 0 and rows[40].score == 0
 
 
+def test_domain_scores_follow_words_and_their_order(spark, monkeypatch):
+    monkeypatch.setattr(domain_scores, "RANGE", 300)  # many ranges
+    # All words begin and end alike, so only whole words in their order tell the two sides apart.
+    words = [f"x{a}{b}x" for a in "abcdef" for b in "abcdef"]
+    texts = [" ".join((words[i % 7:] + words[:i % 7])[::1 if i % 2 else -1]) for i in range(20)]
+    target = spark.createDataFrame([(i,) for i in range(1, 16, 2)], "doc_id long")
+    rows = {r.doc_id: r for r in domain_scores.score_domains(_docs(spark, texts), target).collect()}
+    assert max(rows[i].score for i in range(1, 16, 2)) < min(rows[i].score for i in range(0, 20, 2)) - 0.2
+
+    streams = [["", *text.split(), ""] for text in texts]
+    vocabulary = len({word for stream in streams for word in stream})
+    for doc in (1, 4, 17):
+        for name, side in (("target_loss", True), ("background_loss", False)):
+            others = [s for i, s in enumerate(streams) if i != doc and (i % 2 == 1 and i < 16) == side]
+            single = collections.Counter(word for s in others for word in s[1:])
+            pairs = collections.Counter(pair for s in others for pair in zip(s, s[1:]))
+            odds = [(pairs[a, b] + 20 * (single[b] + 1) / (single.total() + vocabulary)) / (single[a] + 20)
+                    for a, b in zip(streams[doc], streams[doc][1:])]
+            assert rows[doc][name] == pytest.approx(-np.log2(odds).mean())
+
+
 def test_empty_tables(spark):
     docs = _docs(spark, [])
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")

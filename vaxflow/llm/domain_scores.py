@@ -1,121 +1,163 @@
 """Score documents by how much more a target model expects them than a background model.
 
-Both models are interpolated three-byte models with one vocabulary, the 256 byte
-values, and the same smoothing. The target model counts the documents named as target,
-the background model all others. A document's score is its mean loss in bits a byte
-under the target model less that under the background model: the lower, the closer to
-the target.
-
-Counts come from all documents through one aggregation. A three-byte model has at most
-``2 ** 24`` counts whatever the size of the corpus, which bounds what is broadcast.
-
-Defined results: NULL and empty texts have no tokens and score 0; with no target
-documents, or none besides them, that model falls back to equal odds for all bytes;
-repeated rows count each time; empty tables give an empty result; other columns are ignored.
+Both models are interpolated word-pair models with one vocabulary, all words of the corpus,
+and the same smoothing. The target model counts the documents named as target, the background
+model all others. A document's score is its mean loss in bits a word under the target model
+less that under the background model: the lower, the closer to the target. A document's own
+words are taken out of the counts before it is scored, or its rare words would always speak
+for the model that it belongs to.
+
+The counts grow with the corpus, so no task and not the driver ever holds all of them.
+Documents are put into blocks of a few megabytes, which count their own words and pairs. The
+counts are added up by ranges of hashes, and each block gets back the totals of just the words
+and pairs it holds.
+
+Defined results: texts without words have no tokens and score 0; with no other target
+documents, or none besides them, that model falls back to equal odds for all words; repeated
+rows count each time; empty tables give an empty result; other columns are ignored.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaxflow.llm.words import texts_of
+from vaxflow.llm.words import alnum_words, gram_hashes, list_column, texts_of, word_hashes
+from vaxflow.plans.output import fresh_output_dir, write_and_read
 
-GRAMS = 1 << 24
-EDGE = b"\n\n"  # stands before each text, so its first bytes have a context too
-SLICE = 1 << 24  # bytes of text counted at a time
+EDGE = word_hashes([b" "])  # ends each text and stands before the next; no word is a blank
+BLOCK = 4 << 20  # bytes of text in a block
+RANGE = 16 << 20  # bytes of text whose words and pairs one range of hashes has about room for
+PAIR = np.uint64(1)  # the last bit of a hash tells pairs from words
 
 
-def gram_codes(text: bytes) -> np.ndarray:
-    """One code for each byte of ``text``: the byte with the two before it."""
-    data = np.frombuffer(EDGE + text, dtype=np.uint8).astype(np.int32)
-    return (data[:-2] << 16) | (data[1:-1] << 8) | data[2:]
+def in_blocks(docs: DataFrame) -> DataFrame:
+    """Rows ``block, size, doc_ids, texts, targets``, each with the documents of one block."""
 
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+            starts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // BLOCK, prepend=-1))
+            for start, end in pairwise([*starts.tolist(), len(sizes)]):
+                lists = [pa.ListArray.from_arrays(pa.array([0, end - start], pa.int32()), column.slice(start, end - start))
+                         for column in batch.columns]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([block]), pa.array([int(sizes[start:end].sum())], pa.int64()), *lists],
+                    ["block", "size", "doc_ids", "texts", "targets"])
+                block += 1
 
-def gram_counts(docs: DataFrame) -> DataFrame:
-    """Three-byte counts ``gram, target, background`` of ``docs`` with ``text`` and ``is_target``."""
+    return docs.select(F.col("doc_id").cast("long"), "text", "is_target").mapInArrow(
+        gather, "block long, size long, doc_ids array<long>, texts array<string>, targets array<boolean>")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, GRAMS), dtype=np.int64)
-        waiting: list[list[np.ndarray]] = [[], []]
 
-        def settle(side: int) -> None:
-            if waiting[side]:
-                grams, times = np.unique(np.concatenate(waiting[side]), return_counts=True)
-                totals[side][grams] += times
-                waiting[side].clear()
+def tokens_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How many tokens each text has, and each token's hash alone and with the token before it.
+
+    Tokens are the words and, in texts that have any, the end of the text.
+    """
+    hashed = [word_hashes(alnum_words(text)) for text in texts]
+    lengths = np.array([len(words) + 1 if len(words) else 0 for words in hashed], dtype=np.int64)
+    words = np.concatenate([EDGE, *(part for words in hashed if len(words) for part in (words, EDGE))])
+    return lengths, words[1:] & ~PAIR, gram_hashes(words, 2) | PAIR
+
 
+def gram_counts(blocks: DataFrame, ranges: int) -> DataFrame:
+    """Counts of the words and pairs of each block: ``range, block, grams, target, background``."""
+    bounds = np.array([(i << 64) // ranges for i in range(1, ranges)], dtype=np.uint64)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            held = [0, 0]
-            for text, target in zip(texts_of(batch.column("text")), batch.column("is_target").to_pylist(), strict=True):
-                side = 0 if target else 1
-                waiting[side].append(gram_codes(text))
-                held[side] += len(text)
-                if held[side] > SLICE:
-                    settle(side)
-                    held[side] = 0
-            settle(0)
-            settle(1)
-        grams = np.nonzero(totals.any(axis=0))[0]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(grams.astype(np.int32)), pa.array(totals[0][grams]), pa.array(totals[1][grams])],
-            ["gram", "target", "background"])
-
-    counts = docs.select("text", "is_target").mapInArrow(count, "gram int, target long, background long")
-    return counts.groupBy("gram").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
-
-
-def losses(grams: np.ndarray, counts: np.ndarray, prior: float) -> np.ndarray:
-    """Bits for each of the ``2 ** 24`` codes under the model with these counts.
-
-    Each order is smoothed towards the next lower one with ``prior`` virtual counts.
+            for row in range(batch.num_rows):
+                lengths, words, pairs = tokens_of(texts_of(batch.column("texts")[row].values))
+                grams, which = np.unique(np.concatenate([words, pairs]), return_inverse=True)
+                target = np.tile(np.repeat(np.array(batch.column("targets")[row].as_py(), dtype=bool), lengths), 2)
+                sides = [np.bincount(which[side], minlength=len(grams)) for side in (target, ~target)]
+                sizes = np.diff([0, *np.searchsorted(grams, bounds), len(grams)])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.arange(ranges, dtype=np.int32)), pa.array([batch.column("block")[row].as_py()] * ranges),
+                     list_column(grams.view(np.int64), sizes, pa.int64()),
+                     *(list_column(side.astype(np.int32), sizes, pa.int32()) for side in sides)],
+                    ["range", "block", "grams", "target", "background"])
+
+    return blocks.select("block", "texts", "targets").mapInArrow(
+        count, "range int, block long, grams array<long>, target array<int>, background array<int>").where("size(grams) > 0")
+
+
+def gram_totals(counts: DataFrame) -> DataFrame:
+    """For each row of ``counts`` the totals over all blocks, in the order of its grams.
+
+    One row of each range also tells how many different words the range has (``vocabulary``),
+    and how often they occur in either model.
     """
-    third = np.zeros(GRAMS, dtype=np.float32)
-    third[grams] = counts
-    pairs = np.zeros((256, 256))
-    np.add.at(pairs, ((grams >> 8) & 255, grams & 255), counts)
-    single = pairs.sum(axis=0)
-    p1 = (single + 1) / (single.sum() + 256)
-    p2 = (pairs + prior * p1) / (pairs.sum(axis=1, keepdims=True) + prior)
-    cube = third.reshape(256, 256, 256)
-    for first in range(256):  # one slice at a time keeps the copies small
-        own = cube[first]
-        cube[first] = -np.log2((own + prior * p2) / (own.sum(axis=1, keepdims=True, dtype=np.float64) + prior))
-    return third
+
+    def add_up(group: pa.Table) -> pa.Table:
+        group = group.combine_chunks()
+        lists = {name: group.column(name).combine_chunks() for name in ("grams", "target", "background")}
+        sizes = pc.list_value_length(lists["grams"]).to_numpy(zero_copy_only=False)
+        grams, which = np.unique(lists["grams"].flatten().to_numpy(), return_inverse=True)
+        totals = [np.bincount(which, lists[name].flatten().to_numpy(), len(grams)).astype(np.int64)
+                  for name in ("target", "background")]
+        words = grams & 1 == 0
+        once = np.zeros((3, len(sizes)), dtype=np.int64)
+        once[:, 0] = words.sum(), totals[0][words].sum(), totals[1][words].sum()
+        return pa.table([group.column("range"), group.column("block"),
+                         *(list_column(total[which], sizes, pa.int64()) for total in totals), *map(pa.array, once)],
+                        ["range", "block", "target", "background", "vocabulary", "target_words", "background_words"])
+
+    return counts.groupBy("range").applyInArrow(
+        add_up, "range int, block long, target array<long>, background array<long>, "
+                "vocabulary long, target_words long, background_words long")
 
 
 def score_domains(docs: DataFrame, target_ids: DataFrame, prior: float = 20.0) -> DataFrame:
     """``doc_id, n_tokens, target_loss, background_loss, score`` for each document.
 
-    ``target_ids`` has the ``doc_id`` of the documents that stand for the target.
+    ``target_ids`` has the ``doc_id`` of the documents that stand for the target. Pairs are
+    smoothed towards single words with ``prior`` virtual counts.
     """
-    spark = docs.sparkSession
+    root = fresh_output_dir(docs.sparkSession, "domain-scores")
     wanted = target_ids.select(F.col("doc_id").alias("_target")).where("_target is not null").distinct()
     marked = docs.join(wanted, docs["doc_id"] == wanted["_target"], "left").select(
-        "text", F.col("_target").isNotNull().alias("is_target"))
-    counts = gram_counts(marked).toArrow()
-    shared = spark.sparkContext.broadcast(tuple(
-        counts.column(name).to_numpy().astype(kind) for name, kind in
-        (("gram", np.int32), ("target", np.float64), ("background", np.float64))))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, target, background = shared.value
-        tables = losses(grams, target, prior), losses(grams, background, prior)
-        for batch in batches:
-            rows = []
-            for text in texts_of(batch.column("text")):
-                codes = gram_codes(text)
-                own, other = (float(table[codes].mean(dtype=np.float64)) if text else 0.0 for table in tables)
-                rows.append((len(text), own, other, own - other))
-            columns = [pa.array([row[i] for row in rows], pa.int64() if i == 0 else pa.float64()) for i in range(4)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns],
-                                             ["doc_id", "n_tokens", "target_loss", "background_loss", "score"])
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        "doc_id", "text", F.col("_target").isNotNull().alias("is_target"))
+    blocks = write_and_read(in_blocks(marked), f"{root}/blocks")
+    ranges = 1 + (blocks.agg(F.sum("size")).first()[0] or 0) // RANGE
+    totals = write_and_read(gram_totals(gram_counts(blocks, ranges)), f"{root}/totals")
+    vocabulary, *occurrences = (n or 0 for n in totals.agg(
+        F.sum("vocabulary"), F.sum("target_words"), F.sum("background_words")).first())
+
+    def score(block: pa.Table, found: pa.Table) -> pa.Table:
+        ids, texts, targets = (block.column(name).combine_chunks().flatten() for name in ("doc_ids", "texts", "targets"))
+        lengths, words, pairs = tokens_of(texts_of(texts))
+        result = np.zeros((2, len(lengths)))
+        if len(words):
+            grams, which = np.unique(np.concatenate([words, pairs]), return_inverse=True)
+            doc = np.repeat(np.arange(len(lengths)), lengths)
+            _, place, times = np.unique(np.tile(doc, 2) * len(grams) + which, return_inverse=True, return_counts=True)
+            own_word, own_pair = np.split(times[place], 2)  # within the token's document
+            ends = np.cumsum(lengths[lengths > 0])
+            found = found.sort_by("range")
+            is_target = targets.to_numpy(zero_copy_only=False).astype(bool)
+            for side, name in enumerate(("target", "background")):
+                word, pair = np.split(found.column(name).combine_chunks().flatten().to_numpy()[which], 2)
+                inside = is_target[doc] == (side == 0)
+                word, pair = word - own_word * inside, pair - own_pair * inside
+                before = np.roll(word, 1)
+                before[ends - lengths[lengths > 0]] = word[ends - 1]  # an edge stands before a text as well as after it
+                single = (word + 1) / (occurrences[side] - lengths[doc] * inside + vocabulary)
+                bits = -np.log2((pair + prior * single) / (before + prior))
+                result[side] = np.bincount(doc, bits, len(lengths)) / np.maximum(lengths, 1)
+        return pa.table([ids, pa.array(lengths), *map(pa.array, result), pa.array(result[0] - result[1])],
+                        ["doc_id", "n_tokens", "target_loss", "background_loss", "score"])
+
+    return blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(
         score, "doc_id long, n_tokens long, target_loss double, background_loss double, score double")
 
 
