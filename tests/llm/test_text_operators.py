@@ -153,6 +153,15 @@ def test_quality_rules_follow_each_source(spark):
         "n_words": 9, "word_chars": 11, "n_symbols": 2, "n_dup_lines": 1, "n_repeat_words": 6, "n_capitals": 0, "n_lines": 3}
 
 
+def test_quality_rules_hold_small_and_spoilt_sources_against_the_rest(spark):
+    rng = random.Random(12)
+    bad = lambda: " ".join(w + "###" for w in _prose(rng, 80).split())
+    rows = [(i, _prose(rng, 80), "en", "web") for i in range(300)] + [(300, bad(), "en", "rare"), (301, bad(), "xx", None)]
+    rows += [(400 + i, _prose(rng, 80) if i % 2 else bad(), "en", "spoilt") for i in range(120)]
+    judged = quality_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert {r.doc_id for r in judged if not r.kept} == {300, 301, *range(400, 520, 2)}
+
+
 def test_surrogates_are_consistent_and_distinct(spark):
     # All personal data here is made up for the test.
     texts = ["Mail ann.lee7@corp.example.org or call +1 (212) 555-0147.", "ANN.LEE7@corp.example.org, host 10.1.2.3",

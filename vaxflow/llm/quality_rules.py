@@ -2,10 +2,14 @@
 
 Each document gets counts (words, symbols, repeated lines, repeated word runs) and
 rates. For each language and source, mergeable quantile sketches (KLL) of the rates
-give an upper fence, ``upper quartile + spread * interquartile range + slack``. A
-document above a fence of its own group is rejected, as is one that fails the two
-base rules: fewer than ``min_words`` words, or more than half of its words inside
-repeated three-word runs.
+give an upper fence, ``upper quartile + spread * interquartile range + slack``. The
+sketches are merged to fences of each language and of the whole corpus too. They also
+bind groups that cannot judge themselves: those with few documents, and those where so
+many documents lie above the wider fence that the upper quartile does.
+
+A document above a fence of its group is rejected, as is one that fails the two base
+rules: fewer than ``min_words`` words, or more than half of its words inside repeated
+three-word runs.
 
 Sketches of several batches can be kept and merged with ``kll_merge_agg_double``;
 :func:`fences` takes the sketches, not the rows.
@@ -82,14 +86,31 @@ def sketches(counted: DataFrame, k: int = 1000) -> DataFrame:
         *(F.kll_sketch_agg_double(rate, k).alias(rate) for rate in RATES))
 
 
-def fences(sketched: DataFrame, spread: float = 3.0) -> DataFrame:
-    """The upper fence of each rate by ``lang`` and ``source``."""
+def fences(sketched: DataFrame, spread: float = 3.0, enough: int = 100) -> DataFrame:
+    """The upper fence of each rate by ``lang`` and ``source``.
+
+    Groups of fewer than ``enough`` documents are also held against the fence of their language,
+    and languages of fewer against that of the corpus, as are those whose upper quartile is above it.
+    """
+
+    def level(name: str, *keys: str) -> DataFrame:
+        merged = sketched.groupBy(*keys).agg(*(F.kll_merge_agg_double(rate).alias(rate) for rate in RATES))
+        columns = [F.col(key).alias(f"{name}_{key}") for key in keys]
+        for rate, slack in RATES.items():
+            low, high = (F.kll_sketch_get_quantile_double(rate, F.lit(q)) for q in (0.25, 0.75))
+            columns.append(F.struct(F.kll_sketch_get_n_double(rate).alias("n"), high.alias("high"), (
+                high + F.lit(spread) * (high - low) + F.lit(slack)).alias("fence")).alias(f"{name}_{rate}"))
+        return merged.select(columns)
 
-    def fence(rate: str, slack: float) -> Column:
-        low, high = (F.kll_sketch_get_quantile_double(rate, F.lit(q)) for q in (0.25, 0.75))
-        return (high + F.lit(spread) * (high - low) + F.lit(slack)).alias(f"{rate}_fence")
+    def bound(own: str, wider: Column) -> Column:
+        alone = (F.col(f"{own}.n") >= enough) & (F.col(f"{own}.high") <= wider)
+        return F.when(alone, F.col(f"{own}.fence")).otherwise(F.least(F.col(f"{own}.fence"), wider))
 
-    return sketched.select("lang", "source", *(fence(rate, slack) for rate, slack in RATES.items()))
+    levels = level("group", "lang", "source").join(
+        level("language", "lang"), F.col("group_lang").eqNullSafe(F.col("language_lang"))).crossJoin(level("corpus"))
+    return levels.select(F.col("group_lang").alias("lang"), F.col("group_source").alias("source"), *(
+        bound(f"group_{rate}", bound(f"language_{rate}", F.col(f"corpus_{rate}.fence"))).alias(f"{rate}_fence")
+        for rate in RATES))
 
 
 def judge(docs: DataFrame, min_words: int = 50, spread: float = 3.0) -> DataFrame:
@@ -101,7 +122,8 @@ def judge(docs: DataFrame, min_words: int = 50, spread: float = 3.0) -> DataFram
     spark = docs.sparkSession
     counted = with_counts(docs)
     measured = with_counts(docs.select("lang", "source", "text")).drop("text")
-    limits = write_and_read(fences(sketches(measured), spread), fresh_output_dir(spark, "quality-fences"))
+    sketched = write_and_read(sketches(measured), fresh_output_dir(spark, "quality-sketches"))
+    limits = write_and_read(fences(sketched, spread), fresh_output_dir(spark, "quality-fences"))
     limits = limits.withColumnsRenamed({"lang": "_lang", "source": "_source"})
     joined = counted.join(limits, counted["lang"].eqNullSafe(limits["_lang"])
                           & counted["source"].eqNullSafe(limits["_source"]), "left")
