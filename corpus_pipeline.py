@@ -3,7 +3,9 @@
 Five stages in a fixed order: drop documents of poor quality, drop lines that many documents
 repeat, keep one document of each group of near duplicates, drop documents that hold
 benchmark passages, and pack the rest into sequences. Each stage takes
-``(spark, docs, folder)`` and works on all that the stage before it kept.
+``(spark, docs, folder)`` and works on all that the stage before it kept. The first stage gives
+each row a ``row_key``, written with its result; later ones keep or drop rows by that key, so rows
+that share a ``doc_id`` or have none are judged one by one.
 """
 
 from __future__ import annotations
@@ -22,8 +24,8 @@ from vaxflow.plans.output import fresh_output_dir, write_and_read
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return judge(docs).where("kept").select(docs.columns)
+    """Documents that pass the quality rules, each with a ``row_key`` of its own."""
+    return judge(docs).where("kept").select(*docs.columns, F.monotonically_increasing_id().alias("row_key"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -33,21 +35,21 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates.
-
-    Documents without an id stay; of rows with one id, one stays.
-    """
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    kept = write_and_read(kept, fresh_output_dir(spark, "group-heads"))
-    return docs.where("doc_id is not null").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(
-        docs.where("doc_id is null")).select(docs.columns)
+    """The row with the smallest ``doc_id`` of each group of near duplicates; rows without an id come last."""
+    groups = near_duplicates(docs.select(F.col("row_key").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("row_key"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "row_key")
+    heads = groups.join(docs.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(
+        F.min(order).alias("head")).select("head.row_key")
+    return docs.join(write_and_read(heads, fresh_output_dir(spark, "group-heads")), "row_key", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that share no passage with the benchmark."""
-    hit = find_overlaps(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).where("contaminated")
-    hit = write_and_read(hit.select(F.col("doc_id").alias("_hit")).distinct(), fresh_output_dir(spark, "contaminated"))
-    return docs.join(hit, docs["doc_id"].eqNullSafe(hit["_hit"]), "left_anti")
+    hit = find_overlaps(docs.select(F.col("row_key").alias("doc_id"), "text"),
+                        spark.read.parquet(f"{folder}/benchmark.parquet")).where("contaminated")
+    hit = write_and_read(hit.select(F.col("doc_id").alias("row_key")), fresh_output_dir(spark, "contaminated"))
+    return docs.join(hit, "row_key", "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

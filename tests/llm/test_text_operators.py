@@ -11,8 +11,10 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from vaxflow.llm import (benchmark_overlap, domain_scores, license_notices, line_dedup, main_text, near_duplicates,
                          private_data, quality_classifier, quality_rules, sequence_packing)
+from vaxflow.plans.output import write_and_read
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, start string"
 WORDS = [a + b for a in "ka lo mi ru te".split() for b in "na ber dol fin gar hus jek".split()]
@@ -162,6 +164,20 @@ def test_quality_rules_hold_small_and_spoilt_sources_against_the_rest(spark):
     assert {r.doc_id for r in judged if not r.kept} == {300, 301, *range(400, 520, 2)}
 
 
+def test_pipeline_keeps_clean_rows_without_an_id_of_their_own(spark, tmp_path):
+    rng = random.Random(13)
+    clean, leaked, copied = [_prose(rng, 80) for _ in range(4)], _prose(rng, 80), _prose(rng, 80)
+    spark.createDataFrame([(1, leaked)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = [(None, clean[0]), (None, clean[1]), (None, leaked), (7, clean[2]), (7, clean[3]), (7, leaked + " end"),
+             (None, copied), (None, copied), (3, copied)]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in texts],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    for number, (_, stage) in enumerate(corpus_pipeline.STAGES[:4]):
+        docs = write_and_read(stage(spark, docs, str(tmp_path)), f"{tmp_path}/{number}")
+    assert sorted((r.text, r.doc_id or 0) for r in docs.collect()) == sorted(
+        [(clean[0], 0), (clean[1], 0), (clean[2], 7), (clean[3], 7), (copied, 3)])
+
+
 def test_surrogates_are_consistent_and_distinct(spark):
     # All personal data here is made up for the test.
     texts = ["Mail ann.lee7@corp.example.org or call +1 (212) 555-0147.", "ANN.LEE7@corp.example.org, host 10.1.2.3",
