@@ -133,6 +133,22 @@ def test_packing_round_trip(spark, odd_texts):
     assert max(ends.values()) <= 4096 and len(ends) <= -(-sum(ends.values()) // 4096) + 1
 
 
+@pytest.mark.parametrize("counts", [
+    {**{length: 3000 for length in range(20, 140)}, **{length: 500 for length in range(2450, 2550)}},  # short ones fill gaps
+    {4096 // 2 + 1: 600, 4096 // 4 + 2: 600, 4096 // 4 + 1: 600, 4096 // 4 - 2: 1200},  # longest first wastes room
+    {length: 1 + length % 3 for length in range(1, 4097)},
+])
+def test_packing_needs_hardly_more_sequences_than_the_lower_bound(counts):
+    plan = sequence_packing.plan_sequences(counts)
+    placed = collections.Counter()
+    for inside, number in plan:
+        assert sum(inside) <= 4096
+        for length in inside:
+            placed[length] += number
+    assert placed == counts
+    assert sum(number for _, number in plan) <= 1.005 * sequence_packing.fewest_sequences(counts, 4096) + 1
+
+
 def test_classifier_on_texts_held_out_from_fitting():
     rng = random.Random(6)
     make = lambda good: (_prose(rng, 60) if good else " ".join(w + "###" for w in _prose(rng, 60).split())).encode()

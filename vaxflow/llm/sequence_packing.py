@@ -2,12 +2,13 @@
 
 Documents become token ids plus an end id; only those longer than a sequence are cut.
 Which lengths share a sequence is decided on the histogram of piece lengths, which has at
-most ``capacity`` bins however many documents there are. Its configuration linear program
-(one variable for each way to fill a sequence) is solved by multiplicative weights: lengths
-not yet covered gain weight, and a knapsack dynamic program finds the best-priced filling.
-The solution is rounded down to whole sequences, and what remains is placed best-fit, longest
-first, into the space left over. Spark then numbers the pieces of each length and looks up
-their places.
+most ``capacity`` bins however many documents there are. Pieces are placed best-fit, longest first,
+and the number of sequences is held against a lower bound. Where it is not close, the
+configuration linear program (one variable for each way to fill a sequence) is solved by column
+generation: a knapsack dynamic program finds the best filling at the current prices of the
+lengths, until none is worth clearly more than a sequence. The solution is rounded down to whole
+sequences, and what remains is placed best-fit. Spark then numbers the pieces of each length and
+looks up their places.
 
 Defined results: a NULL or empty text is one piece that holds only the end id; each row is
 packed, also with a repeated or NULL ``doc_id``; an empty table gives an empty result; other
@@ -36,6 +37,7 @@ from vaxflow.plans.output import fresh_output_dir, write_and_read
 
 CAPACITY = 4096
 END_ID = 1
+GAP = 0.001  # share of sequences above the lower bound from which a better plan is looked for
 CACHE_WORDS = 1_000_000  # words a worker process remembers, about 250 bytes each
 
 # Byte-level vocabularies write each byte as a character: printable ones as themselves, the
@@ -134,14 +136,16 @@ def best_filling(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> dict
     """How often each length stands in the best-priced filling of one sequence (a knapsack)."""
     best = np.zeros(capacity + 1)
     choice = np.full(capacity + 1, -1)
-    usable = np.searchsorted(lengths, np.arange(capacity + 1), side="right")
-    for room in range(1, capacity + 1):
-        best[room], choice[room] = best[room - 1], -1
-        if usable[room]:
-            values = best[room - lengths[:usable[room]]] + prices[:usable[room]]
-            top = int(np.argmax(values))
-            if values[top] > best[room]:
-                best[room], choice[room] = values[top], top
+    shortest = int(lengths[0])
+    for start in range(shortest, capacity + 1, shortest):  # rooms that differ by less don't depend on each other
+        rooms = np.arange(start, min(start + shortest, capacity + 1))
+        usable = lengths[:np.searchsorted(lengths, rooms[-1], side="right")]
+        rest = rooms[:, None] - usable
+        values = np.where(rest >= 0, best[rest] + prices[:len(usable)], -np.inf)
+        top = values.argmax(axis=1)
+        reached = np.maximum.accumulate(np.concatenate([best[start - 1:start], values.max(axis=1)]))
+        best[rooms] = reached[1:]
+        choice[rooms] = np.where(reached[1:] > reached[:-1], top, -1)
     filling: dict[int, int] = {}
     room = capacity
     while room > 0:
@@ -154,29 +158,56 @@ def best_filling(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> dict
     return filling
 
 
-def solve_fillings(counts: dict[int, int], capacity: int, turns: int = 60, rate: float = 0.5) -> list[tuple[dict[int, int], int]]:
+def fewest_sequences(counts: dict[int, int], capacity: int) -> int:
+    """A lower bound for the number of sequences.
+
+    For each ``small`` up to half a sequence: pieces that leave less room than ``small`` need a
+    sequence each, which no piece of at least ``small`` can share; those between fill whole ones at best.
+    """
+    number = np.zeros(capacity + 1, dtype=np.int64)
+    number[list(counts)] = list(counts.values())
+    pieces, tokens = (np.concatenate([[0], np.cumsum(n)]) for n in (number, number * np.arange(capacity + 1)))
+    small = np.arange(capacity // 2 + 1)
+    large = capacity - small + 1
+    return int((pieces[-1] - pieces[large] - (tokens[small] - tokens[large]) // capacity).max())
+
+
+def solve_fillings(counts: dict[int, int], capacity: int) -> list[tuple[dict[int, int], int]]:
     """Fillings with the whole number of sequences that use each, never more than the pieces allow.
 
-    Multiplicative weights on the configuration linear program: each turn adds the best filling
-    under the current weights, in the amount that covers its scarcest length, and lowers the
-    weights of what it covered.
+    The simplex method on the configuration linear program. It starts with sequences of one length
+    each, and ends when the worth of a best filling has shown that the solution is within ``GAP`` of
+    the optimum.
     """
     lengths = np.array(sorted(counts))
-    demand = np.array([counts[length] for length in lengths.tolist()], dtype=float)
     place = {length: i for i, length in enumerate(lengths.tolist())}
-    covered = np.zeros(len(lengths))
-    fillings: list[tuple[dict[int, int], float]] = []
-    for _ in range(min(turns, 4 * len(lengths))):
-        filling = best_filling(lengths, lengths * np.exp(-rate * covered), capacity)
-        amount = min(demand[place[length]] / times for length, times in filling.items())
-        fillings.append((filling, amount))
+    fillings = [{length: capacity // length} for length in lengths.tolist()]
+    inverse = np.diag(1 / (capacity // lengths))
+    # Slightly different demands keep the method from going in circles between equal solutions.
+    amounts = inverse @ (np.array([counts[length] for length in lengths.tolist()]) + 1e-6 * np.arange(1, len(lengths) + 1))
+    bound = 0.0
+    while True:
+        prices = inverse.sum(axis=0)
+        filling = best_filling(lengths, prices, capacity)
+        column = np.zeros(len(lengths))
         for length, times in filling.items():
-            covered[place[length]] += amount * times / demand[place[length]]
+            column[place[length]] = times
+        bound = max(bound, amounts.sum() / (prices @ column))
+        if amounts.sum() <= (1 + GAP) * bound:
+            break
+        change = inverse @ column
+        steps = np.divide(amounts, change, out=np.full(len(lengths), np.inf), where=change > 1e-9)
+        out = int(np.argmin(steps))
+        amounts = np.maximum(amounts - steps[out] * change, 0)
+        amounts[out] = steps[out]
+        row = inverse[out] / change[out]
+        inverse -= np.outer(change, row)
+        inverse[out] = row
+        fillings[out] = filling
     left = dict(counts)
     whole = []
-    scale = max(1.0, covered.max(initial=1.0))
-    for filling, amount in fillings:
-        number = min(int(amount / scale), *(left[length] // times for length, times in filling.items()))
+    for filling, amount in zip(fillings, amounts.tolist(), strict=True):
+        number = min(int(amount + 1e-3), *(left[length] // times for length, times in filling.items()))
         if number:
             whole.append((filling, number))
             for length, times in filling.items():
@@ -191,13 +222,22 @@ def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> list[tup
     """
     if not counts:
         return []
+    size = lambda plan: sum(number for _, number in plan)
+    plan = best_fit(counts, [], capacity)
+    if size(plan) > 1 + (1 + GAP) * fewest_sequences(counts, capacity):
+        plan = min(plan, best_fit(counts, solve_fillings(counts, capacity), capacity), key=size)
+    return plan
+
+
+def best_fit(counts: dict[int, int], fillings: list[tuple[dict[int, int], int]], capacity: int) -> list[tuple[list[int], int]]:
+    """The sequences of ``fillings``, with all other pieces placed where they leave the least room, longest first."""
     left = dict(counts)
     by_room: dict[int, list[tuple[list[int], int]]] = {}
 
     def put(inside: list[int], number: int) -> None:
         by_room.setdefault(capacity - sum(inside), []).append((inside, number))
 
-    for filling, number in solve_fillings(counts, capacity):
+    for filling, number in fillings:
         put([length for length, times in sorted(filling.items(), reverse=True) for _ in range(times)], number)
         for length, times in filling.items():
             left[length] -= number * times
