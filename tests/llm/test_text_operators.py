@@ -161,6 +161,14 @@ def test_classifier_on_texts_held_out_from_fitting():
     assert network.score(make(1) * 3000 + b" a### b### c### d### " * 9) < network.score(make(1) * 3000)
 
 
+def test_classifier_is_fitted_to_whole_texts(spark, monkeypatch):
+    texts = ["fine words " * 2000 + "### end"] * 6
+    labels = spark.createDataFrame([(i, i % 2) for i in range(6)], "doc_id long, quality int")
+    monkeypatch.setattr(quality_classifier, "fit_network", lambda read, quality: read)
+    read = quality_classifier.fit_on_labels(_docs(spark, texts), labels)
+    assert read and set(read) == {texts[0].encode()}
+
+
 def test_quality_rules_follow_each_source(spark):
     rng = random.Random(8)
     texts = [_prose(rng, 80) for _ in range(60)] + [" ".join(w + "###" for w in _prose(rng, 80).split()), "few words", None]

@@ -6,7 +6,7 @@ strongest answer (max-pooling), and a logistic unit combines the answers into on
 probability that the text is good. Nothing but the text is an input of a score.
 
 The network is fitted on the driver to at most ``max_rows`` labelled documents, chosen by a
-hash of their ids, of which it reads ``max_chars`` characters each. Scoring reads whole texts.
+hash of their ids. Fitting and scoring both read whole texts.
 
 Defined results: NULL and empty texts are scored as a chunk of spaces; labels that are NULL or
 belong to no document are ignored, and of repeated labels any one is taken; without labels of
@@ -121,12 +121,12 @@ def is_held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def fit_on_labels(docs: DataFrame, labels: DataFrame, max_rows: int = 2500, max_chars: int = 10_000) -> ByteNetwork:
+def fit_on_labels(docs: DataFrame, labels: DataFrame, max_rows: int = 2500) -> ByteNetwork:
     """Fit to labelled documents outside the held-out third."""
     chosen = (labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull() & ~is_held_out(F.col("doc_id")))
               .select("doc_id", "quality").dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id")).limit(max_rows))
     # At most max_rows pairs of numbers are broadcast.
-    rows = (docs.select("doc_id", F.substring("text", 1, max_chars).alias("text")).join(F.broadcast(chosen), "doc_id")
+    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
             .orderBy("doc_id", "text").limit(max_rows).toArrow())
     return fit_network([text for chunk in rows.column("text").chunks for text in texts_of(chunk)],
                        rows.column("quality").to_numpy().astype(float))
