@@ -7,8 +7,12 @@ same words as their regular expressions on code points would.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 BLANKS = b" \t\n\x0b\x0c\r"
@@ -36,6 +40,18 @@ def texts_of(column: pa.Array) -> list[bytes]:
     return [value or b"" for value in column.cast(pa.binary()).to_pylist()]
 
 
+def cut_by_size(batches: Iterator[pa.RecordBatch], size: int = 4 << 20, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """Parts of the batches with about ``size`` bytes of text each, or one longer text.
+
+    Words and hashes take many times the room of their text, so a task works on one part at a time.
+    """
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        starts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // size, prepend=-1))
+        for start, end in pairwise([*starts.tolist(), len(sizes)]):
+            yield batch.slice(start, end - start)
+
+
 def word_hashes(words: list[bytes]) -> np.ndarray:
     """A 64-bit hash for each word, the same in every process."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
