@@ -100,3 +100,24 @@ def identity_clusters(patients: pd.DataFrame, phones: pd.DataFrame) -> dict:
     for r in roots.values():
         sizes[r] = sizes.get(r, 0) + 1
     return {i: (r, sizes[r]) for i, r in roots.items()}
+
+
+def replay_requests(stored: dict, requests: list[tuple], known: dict) -> dict:
+    """Apply ``(Seq, AppointmentId, {column: value})`` in turn to ``{AppointmentId: {column: value}}``.
+
+    Returns {Seq: (AppointmentId, whether it was applied, the stored row right after)}.
+    """
+    stored = {key: dict(row) for key, row in stored.items()}
+    result = {}
+    for seq, key, changes in sorted(requests, key=lambda request: request[0]):
+        new = stored.get(key, {}) | changes
+        pair = (new.get("BatchId"), new.get("VialId"))
+        ok = (key in stored and changes.get("Date", 0) is not None
+              and ("Time" not in changes or bool(changes["Time"] and TIME_RE.fullmatch(changes["Time"])))
+              and len(changes.get("AdverseEffectEvent") or "") <= 255
+              and all(changes.get(c) is None or changes[c] in known[c] for c in known)
+              and (None in pair or not any((row["BatchId"], row["VialId"]) == pair for other, row in stored.items() if other != key)))
+        if ok:
+            stored[key] = new
+        result[seq] = (key, ok, stored.get(key))
+    return result

@@ -95,6 +95,10 @@ CASES = {
                        changes.REKEY_PATIENTS_SQL, {"pairs": "(3, 900003)"}),
     "rekey_formulations": (lambda t: changes.rekey_formulations(t, {"adj4": "ADJ4-X"}).changes,
                            changes.REKEY_FORMULATIONS_SQL, {"pairs": "('adj4', 'ADJ4-X')"}),
+    "rekey_shared_formulation": (lambda t: changes.rekey_formulations(t, {"Qiv-Sd": "QIVSD"}).changes,
+                                 changes.REKEY_FORMULATIONS_SQL, {"pairs": "('Qiv-Sd', 'QIVSD')"}),
+    "rekey_vials": (lambda t: changes.rekey_vials(t, {1: 2, 2: 1, 3: 900003, 4: 4, 10 ** 9: 5}).changes,
+                    changes.REKEY_VIALS_SQL, {"pairs": "(1, 2), (2, 1), (3, 900003), (4, 4), (1000000000, 5)"}),
     "refresh_dataset": (lambda t: refresh.refresh_dataset(t, tempfile.mkdtemp(prefix="run-refresh-"), AS_OF),
                         refresh.REFRESH_COUNTS_SQL, {"as_of": AS_OF}),
     "appointment_demand_forecast": (lambda t: forecast.appointment_demand_forecast(t, AS_OF, 28),
@@ -149,3 +153,11 @@ def test_report_export_matches_sql(spark, request, folder, patient, scratch_dir)
     expected = sql_rows(base, sql)
     assert_same(got, expected)
     assert any(r[0] == "upcoming" for r in expected)
+
+
+def test_codes_that_differed_only_in_case_are_renamed_together(spark, small):
+    t = load_tables(spark, small)
+    renamed = changes.rekey_formulations(t, {"qiv-sd": "QIVSD"}).changes.where("table_name = 'formulations'")
+    assert {r.old_value for r in renamed.collect()} == {"QIV-SD", "qiv-sd"}
+    assert changes.rekey_formulations(t, {"qiv-sd": "adj4"}).refused
+    assert changes.rekey_vials(t, {1: 2}).refused and not changes.rekey_vials(t, {1: 2, 2: 1}).refused

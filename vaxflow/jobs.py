@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from vaxflow.functions.current import current_appointments
 from vaxflow.operators import (admission, analytics, approx, changes, clusters, doses, forecast, lookups, merge,
-                               reports, risk, stock, text, validate, views)
+                               reports, requests, risk, staffing, stock, text, validate, views)
 from vaxflow.plans import export, refresh
 from vaxflow.streaming import feed
 from vaxflow.plans.output import fresh_output_dir, write_and_read
@@ -315,6 +315,19 @@ def allocate_vials(spark: SparkSession, base: str, as_of=REPORTING_DATE, out: st
     return given
 
 
+def reassign_appointments(spark: SparkSession, base: str, as_of=REPORTING_DATE, out: str | None = None) -> DataFrame:
+    """Find free staff for upcoming appointments without a provider; publish the dataset with them under ``out``."""
+    t = load_tables(spark, base)
+    out = (out or fresh_output_dir(spark, "reassign_appointments")).rstrip("/")
+    found = write_and_read(staffing.reassign_appointments(t, as_of, out + "/steps"), out + "/assignment")
+    stored = current_appointments(t["appointments"])
+    new = found.where("NewProviderId is not null").select("AppointmentId", "NewProviderId")
+    staffed = (stored.join(new, "AppointmentId", "left").withColumn("ProviderId", F.coalesce("NewProviderId", "ProviderId"))
+               .select(stored.columns))
+    publish_snapshot(spark, out, _complete(t, {"appointments": staffed}))
+    return found
+
+
 def plan_vial_moves(spark: SparkSession, base: str, as_of=REPORTING_DATE, out: str | None = None) -> DataFrame:
     """Write the list of unused vials to move to centers that lack them this season."""
     t = load_tables(spark, base)
@@ -354,11 +367,12 @@ REKEY_PATIENTS = {1: 10_000_001, 2: 10_000_002}
 REKEY_FORMULATIONS = {"MDQ4": "MDQ4-B"}
 REKEY_CENTERS = {17: 100_017}
 REKEY_PROVIDERS = {1: 100_001, 2: 100_002}
+REKEY_VIALS = {1: 2, 2: 1, 3: 100_000_003}
 
 
 def _complete(t: Tables, changed: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """All tables of a dataset: the changed ones, and the others as they are."""
-    return {table: changed[table] if table in changed else t[table] for table in t.names()}
+    return {table: t.stored(table) for table in t.names()} | changed
 
 
 def _publish(t: Tables, cs: changes.ChangeSet, out: str | None, name: str) -> DataFrame:
@@ -465,6 +479,13 @@ def rekey_providers(spark: SparkSession, base: str, mapping=None, out: str | Non
     return _publish(t, cs, out, "rekey_providers")
 
 
+def rekey_vials(spark: SparkSession, base: str, mapping=None, out: str | None = None) -> DataFrame:
+    """Change vial ids in stock, on appointments and in the log of vial moves."""
+    t = load_tables(spark, base)
+    cs = changes.rekey_vials(t, mapping or REKEY_VIALS)
+    return _publish(t, cs, out, "rekey_vials")
+
+
 def rekey_formulations(spark: SparkSession, base: str, mapping=None, out: str | None = None) -> DataFrame:
     """Rename formulation codes in formulations and batches."""
     t = load_tables(spark, base)
@@ -509,6 +530,24 @@ def append_rows(spark: SparkSession, base: str, since=KNOWN_AT, as_of=REPORTING_
             .unionByName(done.rejected.select("Seq", "AppointmentId", F.lit(False).alias("Inserted"))))
 
 
+def update_rows(spark: SparkSession, base: str | Tables, requests_from: str | DataFrame, out: str | None = None) -> DataFrame:
+    """Apply change requests to stored appointments in turn; says of each whether it was applied.
+
+    ``requests_from`` is a table, or the path of one, as ``requests.apply_requests`` describes it. The
+    dataset with the changed appointments is published under ``out``, and refused requests are written to its
+    ``quarantine`` folder with the rule they break.
+    """
+    t = base if isinstance(base, Tables) else load_tables(spark, base)
+    if not t.is_current("appointments"):
+        t = t.with_current(appointments=current_appointments(t["appointments"]))
+    wanted = spark.read.parquet(requests_from) if isinstance(requests_from, str) else requests_from
+    done = requests.apply_requests(t, wanted)
+    out = (out or fresh_output_dir(spark, "update_rows")).rstrip("/")
+    done.refused.write.parquet(out + "/quarantine")
+    publish_snapshot(spark, out, _complete(t, {"appointments": done.table}))
+    return done.results
+
+
 def refresh_dataset(spark: SparkSession, base: str, as_of=REPORTING_DATE, out: str | None = None) -> DataFrame:
     """Rebuild the clean dataset as a new snapshot under ``out``; row counts per table."""
     return refresh.refresh_dataset(load_tables(spark, base), out or fresh_output_dir(spark, "dataset"), as_of)

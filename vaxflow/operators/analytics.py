@@ -7,12 +7,14 @@ their group keys, never over the whole table.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaxflow.functions.columns import (age_band, completed_years, date_lit, is_adverse, season_of,
                                        to_date)
-from vaxflow.functions.current import current_appointments, current_rows
+from vaxflow.functions.current import current_appointments, current_rows, current_rows_where
 from vaxflow.operators.reports import batch_vaccine_types
 from vaxflow.operators.views import batch_vial_usage
 from vaxflow.sources.parquet import Tables
@@ -135,6 +137,8 @@ def season_reminder_list(t: Tables, as_of) -> DataFrame:
     """
     day = to_date(as_of)
     this = day.year if day.month >= 9 else day.year - 1
+    # Nothing older than last season matters, so older appointments aren't reduced to their current rows.
+    t = t.with_current(appointments=current_rows_where(t, "appointments", F.col("Date") >= F.lit(dt.date(this - 1, 9, 1))))
     doses = _doses(t, as_of).withColumn("Season", season_of(F.col("Date")))
     per_patient = (doses.where(F.col("Season").isin(this - 1, this))
                    .groupBy("PatientId")

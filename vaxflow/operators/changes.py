@@ -229,8 +229,12 @@ def _rekey_ids(t: Tables, mapping, key: str, parent: str, parent_rows: DataFrame
     clash = m.select("_new").join(remaining, "_new", "left_semi")
     if repeated_new.limit(1).count() or clash.limit(1).count():
         return _refused(t, LONG_REKEY_SCHEMA, "a new id would repeat a key")
+    return ChangeSet(*_follow({parent: (parent_rows, _key_text(key)), **children}, m, key))
+
+
+def _follow(rows_by_table: dict[str, tuple[DataFrame, Column]], m: DataFrame, key: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The changed values of ``key`` and the new tables, given each table's rows and what to call them."""
     frames, tables = [], {}
-    rows_by_table = {parent: (parent_rows, _key_text(key)), **children}
     for table, (rows, row_key) in rows_by_table.items():
         joined = rows.join(m, rows[key] == m["_old"], "left")
         frames.append(joined.where(F.col("_old").isNotNull()).select(
@@ -238,7 +242,7 @@ def _rekey_ids(t: Tables, mapping, key: str, parent: str, parent_rows: DataFrame
             F.col("_old").alias("old_value"), F.col("_new").alias("new_value")))
         tables[table] = (joined.withColumn(key, F.coalesce(F.col("_new"), F.col(key)))
                          .select(*rows.columns))
-    return ChangeSet(_union(frames), tables)
+    return _union(frames), tables
 
 
 def rekey_batches(t: Tables, mapping: Mapping[int, int] | DataFrame) -> ChangeSet:
@@ -275,9 +279,9 @@ def rekey_providers(t: Tables, mapping: Mapping[int, int] | DataFrame) -> Change
 def rekey_formulations(t: Tables, mapping: Mapping[str, str], max_length: int = 10) -> ChangeSet:
     """Rename formulation codes (matched ignoring case) in formulations and batches.
 
-    Refused, writing nothing, when a new code is too long or when afterwards
-    two formulations rows (distinct before the change) share a code ignoring
-    case, as the table's primary key would then repeat.
+    Refused, writing nothing, when a new code is too long, or when two codes that
+    differed before would be the same afterwards, both ignoring case. Rows that
+    shared a code before keep sharing it, and are renamed together.
     """
     lowered: dict[str, str] = {}
     for old, new in mapping.items():
@@ -287,6 +291,10 @@ def rekey_formulations(t: Tables, mapping: Mapping[str, str], max_length: int =
     if any(len(new) > max_length for new in lowered.values()):
         return _refused(t, TEXT_REKEY_SCHEMA, f"a new code is longer than {max_length} characters")
     m = t.spark.createDataFrame(list(lowered.items()), "_old string, _new string")
+    renamed = t["formulations"].join(F.broadcast(m), F.lower("Formulation") == F.col("_old"), "left").select(
+        F.lower("Formulation").alias("_before"), F.lower(F.coalesce("_new", "Formulation")).alias("_after"))
+    if not renamed.groupBy("_after").agg(F.count_distinct("_before").alias("_n")).where("_n > 1").isEmpty():
+        return _refused(t, TEXT_REKEY_SCHEMA, "two formulations would share a code")
     frames, tables = [], {}
     for table, row_key in (("formulations", F.col("Formulation")), ("batches", _key_text("BatchId"))):
         rows = t[table].distinct()
@@ -297,12 +305,26 @@ def rekey_formulations(t: Tables, mapping: Mapping[str, str], max_length: int =
             F.col("Formulation").alias("old_value"), F.col("_new").alias("new_value")))
         tables[table] = (joined.withColumn("Formulation", F.coalesce(F.col("_new"), F.col("Formulation")))
                          .select(*rows.columns))
-    clash = (tables["formulations"].groupBy(F.lower("Formulation")).count().where(F.col("count") > 1))
-    if clash.limit(1).count():
-        return _refused(t, TEXT_REKEY_SCHEMA, "two formulations would share a code")
     return ChangeSet(_union(frames), tables)
 
 
+def rekey_vials(t: Tables, mapping: Mapping[int, int] | DataFrame) -> ChangeSet:
+    """Change vial ids wherever they stand: in stock, on appointments and in the log of moves.
+
+    All changes happen at once, so vials may swap ids. Refused, writing nothing, when two vials of one
+    batch would then have the same id.
+    """
+    m = _mapping_frame(t, mapping, "long").where("_old != _new")
+    rows_by_table = {"vaccines": (t["vaccines"].distinct(), _key_text("VialId", "BatchId")),
+                     "appointments": (current_rows(t, "appointments"), _key_text("AppointmentId")),
+                     "vial_transfers": (t["vial_transfers"].distinct(), _key_text("TransferId"))}
+    changes, tables = _follow(rows_by_table, m, "VialId")
+    repeated = tables["vaccines"].join(m.select(F.col("_new").alias("VialId")), "VialId", "left_semi").groupBy("VialId", "BatchId").count()
+    if not repeated.where("count > 1").isEmpty():
+        return _refused(t, LONG_REKEY_SCHEMA, "two vials of a batch would share an id")
+    return ChangeSet(changes, tables)
+
+
 # ---------------------------------------------------------- inserts helpers
 
 def apply_defaults(rows: DataFrame, table: str, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -413,9 +435,9 @@ UNION ALL SELECT 'appointments', CAST(AppointmentId AS VARCHAR), 'PatientId', Pa
 
 REKEY_FORMULATIONS_SQL = """
 WITH m(o, n) AS (VALUES {pairs}),
-after AS (SELECT coalesce(m.n, f.Formulation) AS code
-          FROM (SELECT DISTINCT * FROM formulations) f LEFT JOIN m ON lower(f.Formulation) = lower(m.o)),
-refused AS (SELECT 1 FROM after GROUP BY lower(code) HAVING count(*) > 1)
+after AS (SELECT coalesce(m.n, f.Formulation) AS code, lower(f.Formulation) AS before
+          FROM formulations f LEFT JOIN m ON lower(f.Formulation) = lower(m.o)),
+refused AS (SELECT 1 FROM after GROUP BY lower(code) HAVING count(DISTINCT before) > 1)
 SELECT * FROM (
 SELECT 'formulations' AS table_name, Formulation AS row_key, 'Formulation' AS column_name,
        Formulation AS old_value, m.n AS new_value
@@ -425,6 +447,19 @@ FROM (SELECT DISTINCT * FROM batches) b JOIN m ON lower(b.Formulation) = lower(m
 ) WHERE NOT EXISTS (SELECT 1 FROM refused)
 """
 
+REKEY_VIALS_SQL = """
+WITH {ctes}, m(o, n) AS (SELECT * FROM (VALUES {pairs}) AS v(o, n) WHERE o <> n), v AS (SELECT DISTINCT * FROM vaccines),
+refused AS (SELECT 1 FROM v LEFT JOIN m ON v.VialId = m.o GROUP BY coalesce(m.n, v.VialId), v.BatchId
+            HAVING count(*) > 1)
+SELECT * FROM (
+SELECT 'vaccines' AS table_name, CAST(VialId AS VARCHAR) || '|' || CAST(BatchId AS VARCHAR) AS row_key,
+       'VialId' AS column_name, VialId AS old_value, m.n AS new_value FROM v JOIN m ON v.VialId = m.o
+UNION ALL SELECT 'appointments', CAST(AppointmentId AS VARCHAR), 'VialId', VialId, m.n FROM cur_appt a JOIN m ON a.VialId = m.o
+UNION ALL SELECT 'vial_transfers', CAST(TransferId AS VARCHAR), 'VialId', VialId, m.n
+  FROM (SELECT DISTINCT * FROM vial_transfers) x JOIN m ON x.VialId = m.o
+) WHERE NOT EXISTS (SELECT 1 FROM refused)
+"""
+
 DELETE_VIALS_CASCADE_SQL = """
 WITH {ctes}, del(v, b) AS (SELECT DISTINCT * FROM ({vials})),
 vv AS (SELECT DISTINCT * FROM vaccines),

@@ -4,6 +4,7 @@ batch recalls and shared phone lines."""
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,16 +20,13 @@ def find_patients(t: Tables, city: str | None = None, email: str | None = None,
                   name: str | None = None) -> DataFrame:
     """Current patient rows equal (ignoring case) to every given attribute.
 
-    An exact-case equality on each given value is not required, so the
-    filter is a case-folded comparison after the reduction to current rows;
-    with no attribute given, every current patient is returned.
+    The comparison runs at the scan, and only patients with a matching version
+    are reduced to their current row; with no attribute given, every current
+    patient is returned.
     """
     given = {"city": city, "email": email, "zip_code": zip_code, "sex": sex, "name": name}
-    df = current_rows(t, "patients")
-    for arg, value in given.items():
-        if value is not None:
-            df = df.where(F.lower(F.col(SEARCH_COLUMNS[arg])) == F.lower(F.lit(value)))
-    return df
+    matches = [F.lower(F.col(SEARCH_COLUMNS[arg])) == F.lower(F.lit(value)) for arg, value in given.items() if value is not None]
+    return current_rows_where(t, "patients", reduce(lambda a, b: a & b, matches)) if matches else current_rows(t, "patients")
 
 
 def patient_demographics(t: Tables, by: Iterable[str] = ("City", "Sex")) -> DataFrame:
@@ -79,6 +77,11 @@ def batch_recall_contacts(t: Tables, batch_ids=None) -> DataFrame:
     patient is missing or unknown. ``None`` recalls every batch.
     """
     appts = _batch_appointments(t, batch_ids).select("BatchId", "AppointmentId", "Date", "PatientId")
+    if batch_ids is not None:  # only the recalled patients' rows are reduced and joined
+        recalled = appts.select("PatientId").distinct()
+        t = t.replace(patient_phones=t["patient_phones"].join(recalled, "PatientId", "left_semi"))
+        chosen = t["patients"].join(recalled, "PatientId", "left_semi")
+        t = t.with_current(patients=chosen) if t.is_current("patients") else t.replace(patients=chosen)
     patients = current_rows(t, "patients").select(
         "PatientId", F.col("Name").alias("PatientName"), F.col("Email").alias("PatientEmail"),
         F.col("Street").alias("PatientStreet"), F.col("City").alias("PatientCity"),

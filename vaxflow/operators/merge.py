@@ -69,7 +69,7 @@ def static_rule(t: Tables, rows: DataFrame) -> DataFrame:
     return flagged.withColumn("_rule", rule).drop(*[f"_dangling_{c}" for c in FK_COLUMNS])
 
 
-def _pair_blocked(rows: DataFrame, bounds: list) -> DataFrame:
+def pair_blocked(rows: DataFrame, bounds: list) -> DataFrame:
     """One Jacobi step: which contested-pair rows find their pair held by another appointment.
 
     ``rows`` holds every statically valid row of the involved appointments
@@ -131,7 +131,7 @@ def upsert_appointments(t: Tables) -> Merge:
     bounds = range_bounds(involved, "Seq")
     settled = False
     while not settled:
-        blocked = _pair_blocked(involved, bounds)
+        blocked = pair_blocked(involved, bounds)
         nxt = (involved.join(blocked, "Seq", "left")
                .withColumn("_new", ~F.coalesce(F.col("_blocked"), F.lit(False)))
                .drop("_blocked"))

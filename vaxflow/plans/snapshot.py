@@ -1,6 +1,8 @@
 """Versioned table snapshots with atomic publication.
 
-A snapshot is a folder holding one Parquet folder per table. Tables are
+A snapshot is a folder holding one Parquet folder per table. For a table that a
+change left alone it holds a small file instead, ``<table>.link``, with the path of the
+stored table, so a change of a few rows doesn't copy a whole dataset. Tables are
 written under a hidden staging folder; only when every table is complete is
 the folder renamed to its final name and a ``_CURRENT`` pointer written next
 to it, so readers of the pointer never see a half-written snapshot. Old
@@ -88,18 +90,22 @@ def new_snapshot_name() -> str:
     return f"snapshot-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def publish_snapshot(spark: SparkSession, root: str, tables: dict[str, DataFrame],
+def publish_snapshot(spark: SparkSession, root: str, tables: dict[str, DataFrame | str],
                      name: str | None = None) -> str:
     """Write ``tables`` as a new snapshot under ``root`` and make it current.
 
-    Returns the snapshot folder. Each table is written by its own Spark job;
+    A table given as a path stays where it is; the snapshot links to it. Returns the snapshot folder. Each table is written by its own Spark job;
     a failure leaves only an unpublished staging folder behind.
     """
     name = name or new_snapshot_name()
     root = root.rstrip("/")
     staging = f"{root}/_staging-{name}"
     for table, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{staging}/{table}")
+        if isinstance(df, str):
+            fs, place = _fs(spark, df)
+            _write_text(spark, f"{staging}/{table}.link", fs.makeQualified(place).toString())
+        else:
+            df.write.mode("errorifexists").parquet(f"{staging}/{table}")
     fs, src = _fs(spark, staging)
     _, dst = _fs(spark, f"{root}/{name}")
     if not fs.rename(src, dst):

@@ -6,17 +6,19 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaxflow.plans.snapshot import exists
+from vaxflow.plans.snapshot import exists, read_text
 from vaxflow.sources.schema import LOG_SCHEMAS, SCHEMAS
 
 
 def table_path(spark: SparkSession, base: str, table: str) -> str:
-    """``<base>/<table>.parquet`` when that exists, else ``<base>/<table>`` (a folder).
+    """``<base>/<table>.parquet`` when that exists, else what ``<base>/<table>.link`` names, else ``<base>/<table>``.
 
     The store that holds ``base`` is asked, local or remote.
     """
-    single = f"{base.rstrip('/')}/{table}.parquet"
-    return single if exists(spark, single) else f"{base.rstrip('/')}/{table}"
+    place = f"{base.rstrip('/')}/{table}"
+    if exists(spark, f"{place}.parquet"):
+        return f"{place}.parquet"
+    return read_text(spark, f"{place}.link").strip() if exists(spark, f"{place}.link") else place
 
 
 def read_table(spark: SparkSession, base: str, table: str) -> DataFrame:
@@ -38,16 +40,23 @@ class Tables:
         self.spark = spark
         self.base = base
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._read: dict[str, DataFrame] = {}
         # Versioned tables known to hold only current rows (one per key), such
         # as an accepted snapshot; jobs then skip the reduction to current rows.
         self.current = frozenset(current)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._frames:
+        if name in self._frames:
+            return self._frames[name]
+        if name not in self._read:
             if self.base is None:
                 raise KeyError(name)
-            self._frames[name] = read_table(self.spark, self.base, name)
-        return self._frames[name]
+            self._read[name] = read_table(self.spark, self.base, name)
+        return self._read[name]
+
+    def stored(self, name: str) -> DataFrame | str:
+        """The path of a table that is read as stored, else its DataFrame."""
+        return self._frames[name] if name in self._frames else table_path(self.spark, self.base, name)
 
     def __contains__(self, name: str) -> bool:
         return name in self._frames or self.base is not None
