@@ -34,7 +34,7 @@ from vaxflow.plans.output import fresh_output_dir, write_and_read
 
 EDGE = word_hashes([b" "])  # ends each text and stands before the next; no word is a blank
 BLOCK = 4 << 20  # bytes of text in a block
-RANGE = 16 << 20  # bytes of text whose words and pairs one range of hashes has about room for
+RANGE = 8 << 20  # bytes of text whose words and pairs one range of hashes has about room for
 PAIR = np.uint64(1)  # the last bit of a hash tells pairs from words
 
 

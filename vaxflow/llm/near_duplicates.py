@@ -29,6 +29,7 @@ they repeat a ``doc_id``; empty tables give an empty result; other columns are i
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,15 +38,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaxflow.llm.benchmark_overlap import BitFilter
-from vaxflow.llm.words import blank_words, gram_hashes, list_column, texts_of, word_hashes
+from vaxflow.llm.words import blank_words, cut_by_size, gram_hashes, list_column, texts_of, word_hashes
 from vaxflow.operators.components import connected_components
 from vaxflow.plans.output import fresh_output_dir, write_and_read
+from vaxflow.plans.snapshot import remove_own_folder
 
 SHINGLE = 5
 LEVEL_BITS = 22  # the table of common shingles has 2 ** 22 entries
-REPEATS = 2  # a shingle counts as common from so many sets in one batch of rows on
+REMEMBERED = 1 << 17  # sets that a task remembers, to leave out repeats early
+WINDOW = 1 << 22  # shingles in which a task looks for common ones at a time
+REPEATS = 2  # a shingle counts as common from so many sets in one window on
 HOT_LEVEL = 10  # index lists expected to hold over 2 ** 10 sets are spread over all tasks
-LONG_LIST = 8  # longer index lists are resolved through leaders; doubles with each level of differences
+LONG_LIST, LONGEST_LIST = 8, 256  # longer index lists are resolved through leaders; the first doubles each turn up to the second
 LISTS = "list long, set long, weight int, limit int, own int"
 
 
@@ -71,9 +75,11 @@ def _entries(differences: int, size: int, count: int) -> tuple[int, np.ndarray]:
 
 
 def _distinct_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, np.ndarray]]]:
-    """The non-empty sets of a task, each once."""
+    """The non-empty sets of a task, without most repeats."""
     seen: set[int] = set()
-    for batch in batches:
+    for batch in cut_by_size(batches):
+        if len(seen) > REMEMBERED:
+            seen.clear()
         found = []
         for text in texts_of(batch.column("text")):
             shingles = shingle_set(text)
@@ -88,12 +94,16 @@ def common_levels(docs: DataFrame) -> np.ndarray:
     """For each slice of the hash space, the logarithm of how often its shingles repeat."""
 
     def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found in _distinct_sets(batches):
-            shingles, times = np.unique(np.concatenate([s for _, s in found]), return_counts=True)
-            often = times >= REPEATS
-            yield pa.RecordBatch.from_arrays(
-                [pa.array((shingles[often] >> np.uint64(64 - LEVEL_BITS)).astype(np.int32)), pa.array(times[often])],
-                ["slice", "times"])
+        window: list[np.ndarray] = []
+        for found in chain(_distinct_sets(batches), [[]]):
+            window += [shingles for _, shingles in found]
+            if window and (not found or sum(map(len, window)) > WINDOW):
+                shingles, times = np.unique(np.concatenate(window), return_counts=True)
+                often = times >= REPEATS
+                window = []
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array((shingles[often] >> np.uint64(64 - LEVEL_BITS)).astype(np.int32)), pa.array(times[often])],
+                    ["slice", "times"])
 
     rows = (docs.select("text").mapInArrow(repeats, "slice int, times long")
             .groupBy("slice").agg(F.floor(F.log2(F.sum("times"))).cast("int").alias("level")).toArrow())
@@ -227,6 +237,7 @@ def _compared(pairs: DataFrame, sets: DataFrame, levels: np.ndarray) -> DataFram
 
 def set_links(lists: DataFrame, sets: DataFrame, levels: np.ndarray, root: str) -> DataFrame:
     """Links ``a, b`` that connect the same sets as all links of the full join do."""
+    spark = sets.sparkSession
     lists = lists.withColumn("free", F.lit(True))
     links, turn = [], 0
     while True:
@@ -239,7 +250,8 @@ def set_links(lists: DataFrame, sets: DataFrame, levels: np.ndarray, root: str)
             break
         heads = entries.groupBy("list").agg(F.count("*").alias("n"), F.min(F.struct("own", "set")).alias("head"))
         headed = entries.join(heads.where("n > 1"), "list")
-        short, long = headed.where(F.col("n") <= LONG_LIST << turn), headed.where(F.col("n") > LONG_LIST << turn)
+        limit = min(LONG_LIST << turn, LONGEST_LIST)
+        short, long = headed.where(F.col("n") <= limit), headed.where(F.col("n") > limit)
         x, y = short.alias("x"), short.alias("y")
         near = x.join(y, (F.col("x.list") == F.col("y.list")) & (F.col("x.set") < F.col("y.set"))
                       & (F.col("x.free") | F.col("y.free")) & (F.col("x.weight") <= F.col("y.limit"))
@@ -249,6 +261,8 @@ def set_links(lists: DataFrame, sets: DataFrame, levels: np.ndarray, root: str)
             F.col("set").alias("a"), F.col("head.set").alias("b"), F.lit(True).alias("led"))
         pairs = write_and_read(near.unionByName(led).groupBy("a", "b").agg(F.max("led").alias("led")), f"{root}/{turn}-pairs")
         compared = write_and_read(_compared(pairs, sets, levels), f"{root}/{turn}-compared")
+        for done in ("pairs", "entries"):
+            remove_own_folder(spark, f"{root}/{turn}-{done}")
         links.append(compared.where("linked").select("a", "b"))
         lists = (compared.where(F.size("lists") > 0)
                  .select("a", "weight", "linked", F.explode(F.arrays_zip("lists", "limits")).alias("e"))
@@ -265,7 +279,7 @@ def near_duplicates(docs: DataFrame, filter_bits: int = 23) -> DataFrame:
     """``doc_id, n_shingles, component_id``: the smallest id reachable over links."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in cut_by_size(batches):
             found = [shingle_set(text) for text in texts_of(batch.column("text"))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(s) for s in found], pa.int64()),
@@ -280,6 +294,8 @@ def near_duplicates(docs: DataFrame, filter_bits: int = 23) -> DataFrame:
     wanted = BitFilter.build(lists.select("set").distinct(), "set", filter_bits)
     sets = write_and_read(_wanted_sets(docs, wanted, filter_bits), f"{root}/sets")
     links = set_links(lists, sets, levels, root)
+    for done in ("lists", "sets"):
+        remove_own_folder(spark, f"{root}/{done}")
 
     first = described.where("set is not null").groupBy("set").agg(F.min("doc_id").alias("first"))
     named = (links.join(first.toDF("a", "x"), "a").join(first.toDF("b", "y"), "b").select("x", "y"))
