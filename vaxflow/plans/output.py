@@ -15,7 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from vaxflow.session import checkpoint_dir
 
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Settings for the time of one written step. Python workers get rows in batches of a few megabytes, as
+# ten thousand long texts or lists at once would take a large part of an executor's memory.
+STEP_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+                 "spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 
 
 def output_root(spark: SparkSession) -> str:
@@ -34,10 +37,12 @@ def write_and_read(df: DataFrame, path: str) -> DataFrame:
     it ends. Jobs of many steps then need disk for one step at a time.
     """
     conf = df.sparkSession.conf
-    before = conf.get(SHUFFLE_CLEANUP, "false")
-    conf.set(SHUFFLE_CLEANUP, "true")
+    before = {key: conf.get(key) for key in STEP_SETTINGS}
+    for key, value in STEP_SETTINGS.items():
+        conf.set(key, value)
     try:
         df.write.mode("errorifexists").parquet(path)
     finally:
-        conf.set(SHUFFLE_CLEANUP, before)
+        for key, value in before.items():
+            conf.set(key, value)
     return df.sparkSession.read.schema(df.schema).parquet(path)
