@@ -34,6 +34,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,8 +46,9 @@ from vaxflow.plans.snapshot import remove_own_folder
 
 SHINGLE = 5
 LEVEL_BITS = 22  # the table of common shingles has 2 ** 22 entries
+PART = 1 << 20  # bytes of text whose sets are in memory at a time
 REMEMBERED = 1 << 17  # sets that a task remembers, to leave out repeats early
-WINDOW = 1 << 22  # shingles in which a task looks for common ones at a time
+WINDOW = 1 << 21  # shingles in which a task looks for common ones at a time
 REPEATS = 2  # a shingle counts as common from so many sets in one window on
 HOT_LEVEL = 10  # index lists expected to hold over 2 ** 10 sets are spread over all tasks
 LONG_LIST, LONGEST_LIST = 8, 256  # longer index lists are resolved through leaders; the first doubles each turn up to the second
@@ -77,7 +79,7 @@ def _entries(differences: int, size: int, count: int) -> tuple[int, np.ndarray]:
 def _distinct_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, np.ndarray]]]:
     """The non-empty sets of a task, without most repeats."""
     seen: set[int] = set()
-    for batch in cut_by_size(batches):
+    for batch in cut_by_size(batches, PART):
         if len(seen) > REMEMBERED:
             seen.clear()
         found = []
@@ -94,16 +96,14 @@ def common_levels(docs: DataFrame) -> np.ndarray:
     """For each slice of the hash space, the logarithm of how often its shingles repeat."""
 
     def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        window: list[np.ndarray] = []
-        for found in chain(_distinct_sets(batches), [[]]):
-            window += [shingles for _, shingles in found]
-            if window and (not found or sum(map(len, window)) > WINDOW):
-                shingles, times = np.unique(np.concatenate(window), return_counts=True)
-                often = times >= REPEATS
-                window = []
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array((shingles[often] >> np.uint64(64 - LEVEL_BITS)).astype(np.int32)), pa.array(times[often])],
-                    ["slice", "times"])
+        window, filled = np.empty(WINDOW, dtype=np.uint64), 0
+        for shingles in chain((shingles for found in _distinct_sets(batches) for _, shingles in found), [None]):
+            if filled and (shingles is None or filled + len(shingles) > WINDOW):
+                yield _repeats(window[:filled])
+                filled = 0
+            if shingles is not None and len(shingles) <= WINDOW:  # a set alone repeats nothing
+                window[filled:filled + len(shingles)] = shingles
+                filled += len(shingles)
 
     rows = (docs.select("text").mapInArrow(repeats, "slice int, times long")
             .groupBy("slice").agg(F.floor(F.log2(F.sum("times"))).cast("int").alias("level")).toArrow())
@@ -112,9 +112,21 @@ def common_levels(docs: DataFrame) -> np.ndarray:
     return levels
 
 
-def index_lists(docs: DataFrame, levels: np.ndarray) -> DataFrame:
-    """Index entries of all sets, without those that have no possible partner in their list."""
-    shared = docs.sparkSession.sparkContext.broadcast(levels)
+def _repeats(shingles: np.ndarray) -> pa.RecordBatch:
+    """How often shingles repeat, by their slice of the hash space. Sorts them in place."""
+    shingles.sort()
+    ends = np.flatnonzero(np.diff(shingles, append=~shingles[-1:]))
+    times = np.diff(ends, prepend=-1)
+    often = times >= REPEATS
+    return pa.RecordBatch.from_arrays(
+        [pa.array((shingles[ends[often]] >> np.uint64(64 - LEVEL_BITS)).astype(np.int32)), pa.array(times[often])], ["slice", "times"])
+
+
+def index_lists(docs: DataFrame, shared: Broadcast) -> DataFrame:
+    """Index entries of all sets, without those that have no possible partner in their list.
+
+    ``shared`` holds the levels of shingles.
+    """
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found in _distinct_sets(batches):
@@ -190,12 +202,11 @@ def _wanted_sets(docs: DataFrame, wanted: BitFilter, bits: int) -> DataFrame:
     return docs.select("text").mapInArrow(pick, "set long, shingles binary").dropDuplicates(["set"])
 
 
-def _compared(pairs: DataFrame, sets: DataFrame, levels: np.ndarray) -> DataFrame:
+def _compared(pairs: DataFrame, sets: DataFrame, shared: Broadcast) -> DataFrame:
     """Compare pairs ``a, b, led`` of sets by all their shingles.
 
     Where ``b`` led a list, the result also has index entries for what ``a`` doesn't share with it.
     """
-    shared = pairs.sparkSession.sparkContext.broadcast(levels)
 
     def level_of(shingles: np.ndarray) -> np.ndarray:
         return shared.value[(shingles >> np.uint64(64 - LEVEL_BITS)).astype(np.int64)].astype(np.int64)
@@ -235,7 +246,7 @@ def _compared(pairs: DataFrame, sets: DataFrame, levels: np.ndarray) -> DataFram
         compare, "a long, b long, linked boolean, weight int, lists array<long>, limits array<int>")
 
 
-def set_links(lists: DataFrame, sets: DataFrame, levels: np.ndarray, root: str) -> DataFrame:
+def set_links(lists: DataFrame, sets: DataFrame, levels: Broadcast, root: str) -> DataFrame:
     """Links ``a, b`` that connect the same sets as all links of the full join do."""
     spark = sets.sparkSession
     lists = lists.withColumn("free", F.lit(True))
@@ -279,7 +290,7 @@ def near_duplicates(docs: DataFrame, filter_bits: int = 23) -> DataFrame:
     """``doc_id, n_shingles, component_id``: the smallest id reachable over links."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in cut_by_size(batches):
+        for batch in cut_by_size(batches, PART):
             found = [shingle_set(text) for text in texts_of(batch.column("text"))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(s) for s in found], pa.int64()),
@@ -289,11 +300,12 @@ def near_duplicates(docs: DataFrame, filter_bits: int = 23) -> DataFrame:
     root = fresh_output_dir(spark, "near-duplicates")
     described = write_and_read(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         describe, "doc_id long, n_shingles long, set long"), f"{root}/documents")
-    levels = common_levels(docs)
+    levels = spark.sparkContext.broadcast(common_levels(docs))
     lists = write_and_read(index_lists(docs, levels), f"{root}/lists")
     wanted = BitFilter.build(lists.select("set").distinct(), "set", filter_bits)
     sets = write_and_read(_wanted_sets(docs, wanted, filter_bits), f"{root}/sets")
     links = set_links(lists, sets, levels, root)
+    levels.destroy()
     for done in ("lists", "sets"):
         remove_own_folder(spark, f"{root}/{done}")
 

@@ -50,6 +50,7 @@ def cut_by_size(batches: Iterator[pa.RecordBatch], size: int = 4 << 20, column:
         starts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // size, prepend=-1))
         for start, end in pairwise([*starts.tolist(), len(sizes)]):
             yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
