@@ -51,6 +51,7 @@ CASES = {
     "shared_phone_numbers": (lookups.shared_phone_numbers, lookups.SHARED_PHONE_NUMBERS_SQL, {}),
     "adverse_rate_by_vaccine_type": (lambda t: analytics.adverse_rate_by_vaccine_type(t, AS_OF),
                                      analytics.ADVERSE_RATE_BY_VACCINE_TYPE_SQL, {"as_of": AS_OF}),
+    "dose_schedule_gaps": (lambda t: analytics.dose_schedule_gaps(t, AS_OF), analytics.DOSE_SCHEDULE_GAPS_SQL, {"as_of": AS_OF}),
     "adverse_rate_by_age_sex": (lambda t: analytics.adverse_rate_by_age_sex(t, AS_OF),
                                 analytics.ADVERSE_RATE_BY_AGE_SEX_SQL, {"as_of": AS_OF}),
     "coverage_by_city_season": (lambda t: analytics.coverage_by_city_season(t, AS_OF),

@@ -238,6 +238,11 @@ def repeat_doses_within_season(spark: SparkSession, base: str, as_of=REPORTING_D
     return analytics.repeat_doses_within_season(load_tables(spark, base), as_of)
 
 
+def dose_schedule_gaps(spark: SparkSession, base: str, as_of=REPORTING_DATE) -> DataFrame:
+    """Bookings that passed without a vaccine, and the doses that made up for them."""
+    return analytics.dose_schedule_gaps(load_tables(spark, base), as_of)
+
+
 def season_reminder_list(spark: SparkSession, base: str, as_of=REPORTING_DATE, out: str | None = None) -> DataFrame:
     """Reminder contact list for the season of ``as_of``, written to ``out``."""
     df = analytics.season_reminder_list(load_tables(spark, base), as_of)

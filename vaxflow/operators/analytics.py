@@ -130,6 +130,27 @@ def repeat_doses_within_season(t: Tables, as_of) -> DataFrame:
             .where(F.col("Doses") >= 2))
 
 
+def dose_schedule_gaps(t: Tables, as_of) -> DataFrame:
+    """Past bookings without a recorded batch, by the dose that made up for them.
+
+    A missed booking is made up for by its patient's next dose, on the same day or later; those that
+    still wait have a NULL ``DoseDate`` and the patient's next appointment. Appointments are counted per
+    patient and day first, so a patient with very many takes one row for each day.
+    """
+    today = date_lit(as_of)
+    past, dosed = F.col("Date") < today, F.col("BatchId").isNotNull()
+    days = (current_rows(t, "appointments").where(F.col("PatientId").isNotNull() & F.col("Date").isNotNull())
+            .groupBy("PatientId", "Date").agg(F.count_if(past & ~dosed).alias("_missed"), F.max(past & dosed).alias("_dosed")))
+    ahead = Window.partitionBy("PatientId").orderBy("Date").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    followed = days.withColumns({"DoseDate": F.min(F.when(F.col("_dosed"), F.col("Date"))).over(ahead),
+                                 "_next": F.min(F.when(F.col("Date") > today, F.col("Date"))).over(ahead)})
+    return (followed.where("_missed > 0").groupBy("PatientId", "DoseDate")
+            .agg(F.sum("_missed").alias("MissedBookings"), F.min("Date").alias("FirstMissedDate"), F.min("_next").alias("_next"))
+            .select("PatientId", "DoseDate", "MissedBookings", "FirstMissedDate",
+                    F.datediff(F.coalesce("DoseDate", today), "FirstMissedDate").alias("GapDays"),
+                    F.when(F.col("DoseDate").isNull(), F.col("_next")).alias("NextAppointmentDate")))
+
+
 def season_reminder_list(t: Tables, as_of) -> DataFrame:
     """Patients dosed last season with no dose this season and no booking ahead.
 
@@ -402,3 +423,15 @@ WHERE a.ProviderId IS NOT NULL AND a.CenterId IS NOT NULL AND a.Date IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM works_at w WHERE w.CenterId = a.CenterId AND w.ProviderId = a.ProviderId
                   AND (w.StartDate IS NULL OR w.StartDate <= a.Date))
 """
+
+DOSE_SCHEDULE_GAPS_SQL = """
+WITH {ctes},
+a AS (SELECT * FROM cur_appt WHERE PatientId IS NOT NULL AND Date IS NOT NULL),
+missed AS (SELECT PatientId, Date, (SELECT min(d.Date) FROM a d WHERE d.PatientId = m.PatientId AND d.BatchId IS NOT NULL
+                                    AND d.Date >= m.Date AND d.Date < {as_of}) AS DoseDate
+           FROM a m WHERE Date < {as_of} AND BatchId IS NULL)
+SELECT PatientId, DoseDate, count(*) AS MissedBookings, min(Date) AS FirstMissedDate,
+       date_diff('day', min(Date), coalesce(DoseDate, {as_of})) AS GapDays,
+       CASE WHEN DoseDate IS NULL THEN (SELECT min(n.Date) FROM a n WHERE n.PatientId = missed.PatientId AND n.Date > {as_of}) END
+FROM missed GROUP BY PatientId, DoseDate
+"""
