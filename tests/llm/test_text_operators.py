@@ -229,6 +229,36 @@ def test_main_text_of_a_page(spark):
     assert rows[2].text == rows[3].text == ""
 
 
+PROSE = [f"This made-up paragraph number {i} is long enough to be read as the prose of an article by anyone." for i in range(3)]
+SHORT = ["It rained again.", "Nobody came to the town hall.", "The vote was put off."]
+
+
+@pytest.mark.parametrize("before,after,paragraphs", [
+    ("<div class='content has-sidebar'>", "</div>", PROSE), ("<div class='main no-comments'>", "</div>", PROSE),
+    ("<div class='post with-header'>", "</div>", PROSE), ("<div class='page has-sidebar'><article>", "</article></div>", PROSE),
+    ("<form action='/'><article>", "</article></form>", PROSE), ("<nav><a href=x>Home</a><article>", "</article>", PROSE),
+    ("<div>", "</div>", SHORT), ("<article>", "</article><section id=comments><article><p>I think so too</article></section>", SHORT)])
+def test_wrappers_do_not_hide_the_article(before, after, paragraphs):
+    page = f"<body><nav><a href=x>Menu</a></nav>{before}{''.join(f'<p>{p}</p>' for p in paragraphs)}{after}<footer>About us</footer>"
+    assert main_text.main_text(page) == "\n".join(paragraphs)
+
+
+def test_the_cut_is_the_cheapest_labelling():
+    rng = random.Random(11)
+    for _ in range(200):
+        blocks = [main_text.Block("x", 0, rng.randrange(3), False, False) for _ in range(rng.randrange(1, 10))]
+        edges, odds = main_text.block_edges(blocks), [rng.uniform(-1.5, 1.5) for _ in blocks]
+
+        def cost(label):
+            return (sum(-odd for odd, chosen in zip(odds, label) if chosen)
+                    + sum(price for i, costs in enumerate(edges) for j, price in costs.items() if i < j and label[i] != label[j]))
+
+        best = min(cost([bool(number >> i & 1) for i in range(len(blocks))]) for number in range(1 << len(blocks)))
+        assert cost(main_text.minimum_cut(odds, edges)) == pytest.approx(best)
+    blocks = [main_text.Block("some words here", 0, i % 7, False, False) for i in range(50_000)]
+    assert all(main_text.cut_content(blocks))
+
+
 def test_domain_scores_prefer_texts_like_the_target(spark):
     rng = random.Random(9)
     texts = [_prose(rng, 60) if i % 2 else "".join(rng.choice("xyzqw ") for _ in range(400)) for i in range(40)] + [None]

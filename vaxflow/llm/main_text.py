@@ -46,6 +46,8 @@ OUTER_NAMES = frozenset(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
     "footer header masthead menu modal nav navbar navigation newsletter notice overlay popup promo promoted related "
     "replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+# A name with one of these words tells what an element has or lacks, not what it is: has-sidebar, no-comments.
+ABOUT_PARTS = frozenset("has have no not with without hide hidden show".split())
 
 NEIGHBOUR, SIBLING = 0.6, 0.4  # what it costs to label two joined blocks differently
 
@@ -64,8 +66,9 @@ class BlockParser(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        # Open elements: tag, number, marks content, marks boilerplate, silent, link.
-        self.open: list[tuple[str, int, bool, bool, bool, bool]] = [("", 0, False, False, False, False)]
+        # Open elements: tag, number, marks content, marks boilerplate, tag that silences it, link.
+        self.open: list[tuple[str, int, bool, bool, str, bool]] = [("", 0, False, False, "", False)]
+        self.found_main = False
         self.count = 0
         self.pieces: list[str] = []
         self.linked = 0
@@ -89,13 +92,18 @@ class BlockParser(HTMLParser):
         if tag in VOID:
             return
         _, _, inside, outer, silent, link = self.open[-1]
-        names = {word for key, value in attrs if key in ("class", "id", "role") and value
-                 for word in re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", value).lower())}
+        names: set[str] = set()
+        for name in (name for key, value in attrs if key in ("class", "id", "role") and value for name in value.split()):
+            words = set(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", name).lower()))
+            names |= words if not words & ABOUT_PARTS else set()
         body = tag in ("html", "body")
         marks_outer = not body and (tag in OUTER_TAGS or tag == "header" and not inside or bool(names & OUTER_NAMES))
+        if tag in CONTENT_TAGS and not marks_outer and not self.found_main:
+            # The page's first article stands for itself, whatever wraps it: an unclosed menu, a form around the page.
+            self.found_main, outer, silent = True, False, silent if silent != "form" else ""
         self.count += 1
         self.open.append((tag, self.count, inside or tag in CONTENT_TAGS or not body and bool(names & CONTENT_NAMES),
-                          outer or marks_outer, silent or tag in SILENT, link or tag == "a"))
+                          outer or marks_outer, silent or (tag if tag in SILENT else ""), link or tag == "a"))
 
     def _close(self, tags: tuple[str, ...]) -> None:
         """End the innermost open element of these tags, unless a list or table lies between."""
@@ -127,33 +135,72 @@ class BlockParser(HTMLParser):
         return self.blocks
 
 
-def content_odds(block: Block) -> float:
-    """Logarithmic odds that a block is content."""
+def content_odds(block: Block, marked: bool) -> float:
+    """Logarithmic odds that a block is content; on pages that mark none as such, short paragraphs count too."""
     words = block.text.count(" ") + 1
-    odds = min(words, 40) / 20 - 1.2 - 4 * min(1.0, block.linked / len(block.text))
+    odds = min(words, 40) / 20 + (-1.2 if marked else 0.8) - 4 * min(1.0, block.linked / len(block.text))
     return odds + 6 * block.inside - 14 * block.outer
 
 
-def cut_content(blocks: list[Block]) -> list[bool]:
-    """Which blocks lie on the content side of a minimum cut."""
-    n = len(blocks)
-    source, sink = n, n + 1
-    room: list[dict[int, float]] = [{} for _ in range(n + 2)]
-
-    def join(a: int, b: int, there: float, back: float) -> None:
-        room[a][b] = room[a].get(b, 0.0) + there
-        room[b][a] = room[b].get(a, 0.0) + back
-
+def block_edges(blocks: list[Block]) -> list[dict[int, float]]:
+    """For each block, the blocks it is joined to: its neighbours, and the next ones under its parent."""
+    edges: list[dict[int, float]] = [{} for _ in blocks]
     last_under: dict[int, int] = {}
     for i, block in enumerate(blocks):
-        odds = content_odds(block)
-        join(source, i, max(odds, 0.0), 0.0)
-        join(i, sink, max(-odds, 0.0), 0.0)
-        if i:
-            join(i - 1, i, NEIGHBOUR, NEIGHBOUR)
-        if block.parent in last_under:
-            join(last_under[block.parent], i, SIBLING, SIBLING)
+        for other, cost in ((i - 1 if i else None, NEIGHBOUR), (last_under.get(block.parent), SIBLING)):
+            if other is not None:
+                edges[i][other] = edges[other][i] = edges[i].get(other, 0.0) + cost
         last_under[block.parent] = i
+    return edges
+
+
+def cut_content(blocks: list[Block]) -> list[bool]:
+    """Which blocks lie on the content side of a minimum cut."""
+    marked = any(block.inside and not block.outer for block in blocks)
+    return minimum_cut([content_odds(block, marked) for block in blocks], block_edges(blocks))
+
+
+def minimum_cut(odds: list[float], edges: list[dict[int, float]]) -> list[bool]:
+    """The cheapest labelling, given what each node gains by being content and what unlike neighbours cost.
+
+    A node whose odds outweigh all its edges is on its side in every minimum cut, and then pulls its
+    neighbours there. Only the groups of nodes that this leaves open need a maximum flow, so long pages take
+    time in proportion to their length.
+    """
+    odds, tied = list(odds), [sum(costs.values()) for costs in edges]
+    label: list[bool | None] = [None] * len(odds)
+    waiting = deque(range(len(odds)))
+    while waiting:
+        at = waiting.popleft()
+        if label[at] is None and abs(odds[at]) > tied[at] + 1e-9:
+            label[at] = odds[at] > 0
+            for to, cost in edges[at].items():
+                if label[to] is None:
+                    odds[to] += cost if label[at] else -cost
+                    tied[to] -= cost
+                    waiting.append(to)
+    for start in range(len(odds)):
+        if label[start] is None:
+            group, label[start] = [start], False
+            for at in group:
+                for to in edges[at]:
+                    if label[to] is None:
+                        label[to] = False
+                        group.append(to)
+            for at in _content_side(group, odds, edges):
+                label[at] = True
+    return label
+
+
+def _content_side(group: list[int], odds: list[float], edges: list[dict[int, float]]) -> list[int]:
+    """The nodes of an open group that a maximum flow leaves on the side of its source."""
+    source, sink = -1, -2
+    inside = set(group)
+    room: dict[int, dict[int, float]] = {at: {to: cost for to, cost in edges[at].items() if to in inside} for at in group}
+    room[source], room[sink] = {}, {}
+    for at in group:
+        room[source][at], room[at][source] = max(odds[at], 0.0), 0.0
+        room[at][sink], room[sink][at] = max(-odds[at], 0.0), 0.0
     while True:
         came = {source: source}
         waiting = deque([source])
@@ -164,7 +211,7 @@ def cut_content(blocks: list[Block]) -> list[bool]:
                     came[to] = at
                     waiting.append(to)
         if sink not in came:
-            return [i in came for i in range(n)]
+            return [at for at in group if at in came]
         path = [sink]
         while path[-1] != source:
             path.append(came[path[-1]])
