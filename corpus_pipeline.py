@@ -5,7 +5,8 @@ repeat, keep one document of each group of near duplicates, drop documents that
 benchmark passages, and pack the rest into sequences. Each stage takes
 ``(spark, docs, folder)`` and works on all that the stage before it kept. The first stage gives
 each row a ``row_key``, written with its result; later ones keep or drop rows by that key, so rows
-that share a ``doc_id`` or have none are judged one by one.
+that share a ``doc_id`` or have none are judged one by one. Extra columns stay with their rows up to the last stage,
+whatever their names; only one named ``row_key`` is replaced. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -23,15 +24,32 @@ from vaxflow.llm.sequence_packing import pack_documents
 from vaxflow.plans.output import fresh_output_dir, write_and_read
 
 
+OWN_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars", "row_key")
+
+
+def _safe_names(docs: DataFrame) -> dict[str, str]:
+    """Names for extra columns that no operator uses for a column of its own."""
+    return {name: f"extra_column_{i}" for i, name in enumerate(docs.columns) if name not in OWN_COLUMNS}
+
+
+def _given_names(docs: DataFrame, safe: dict[str, str]) -> DataFrame:
+    return docs.withColumnsRenamed({new: old for old, new in safe.items()})
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules, each with a ``row_key`` of its own."""
-    return judge(docs).where("kept").select(*docs.columns, F.monotonically_increasing_id().alias("row_key"))
+    safe = _safe_names(docs)
+    docs = docs.drop("row_key").withColumnsRenamed(safe)
+    return _given_names(judge(docs).where("kept").select(*docs.columns, F.monotonically_increasing_id().alias("row_key")), safe)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without lines that many repeat; those with no words left go."""
-    return (dedup_lines(docs).where((F.col("n_dropped") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    safe = _safe_names(docs)
+    docs = docs.withColumnsRenamed(safe)
+    kept = (dedup_lines(docs).where((F.col("n_dropped") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
             .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns))
+    return _given_names(kept, safe)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -54,7 +72,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of all documents, with their place in the training sequences."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return pack_documents(docs.select("doc_id", "text"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
 STAGES = [
