@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaxflow.functions.current import current_appointments
-from vaxflow.operators import (admission, analytics, approx, changes, clusters, doses, forecast, lookups, merge,
+from vaxflow.operators import (admission, analytics, approx, changes, clusters, doses, forecast, lookups, matching, merge,
                                reports, requests, risk, staffing, stock, text, validate, views)
 from vaxflow.plans import export, refresh
 from vaxflow.streaming import feed
@@ -618,6 +618,11 @@ def stream_vial_reuse_alerts(spark: SparkSession, base: str, out: str | None = N
 
 # ------------------------------------------------------- models and graphs
 
+def match_patient_records(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of registrations that are more likely than not one person, with that probability."""
+    return matching.match_patient_records(load_tables(spark, base)["patients"])
+
+
 def patient_identity_clusters(spark: SparkSession, base: str) -> DataFrame:
     """Patients linked through shared phones or emails, as clusters."""
     return clusters.patient_identity_clusters(load_tables(spark, base))
