@@ -188,6 +188,20 @@ def test_quality_rules_hold_small_and_spoilt_sources_against_the_rest(spark):
     assert {r.doc_id for r in judged if not r.kept} == {300, 301, *range(400, 520, 2)}
 
 
+def test_quality_fences_differ_between_sources_of_different_habits(spark):
+    """Shell notes are full of symbols and fine; the same share in a source of prose is a fault."""
+    rng = random.Random(14)
+    notes = lambda: " ".join(w + ("$" if rng.random() < 0.5 else "") for w in _prose(rng, 80).split())
+    rows = [(i, _prose(rng, 80), "en", "prose", i) for i in range(300)] + [(300 + i, notes(), "en", "notes", i) for i in range(300)]
+    rows += [(700, notes(), "en", "prose", 7)]
+    kinds = "doc_id long, text string, lang string, source string, "
+    judged = quality_rules.judge(spark.createDataFrame(rows, kinds + "n_words long")).collect()
+    assert {r.doc_id for r in judged if not r.kept} == {700}
+    assert {r.doc_id: r.n_words_given for r in judged} == {row[0]: row[4] for row in rows}
+    for name in ("_lang", "symbol_rate_fence", "column_0", "n_lines", "kept"):
+        assert quality_rules.judge(spark.createDataFrame(rows[-9:], kinds + f"{name} long")).count() == 9
+
+
 def test_pipeline_keeps_clean_rows_without_an_id_of_their_own(spark, tmp_path):
     rng = random.Random(13)
     clean, leaked, copied = [_prose(rng, 80) for _ in range(4)], _prose(rng, 80), _prose(rng, 80)
