@@ -250,12 +250,24 @@ def prefix_key_columns(table: str) -> tuple[str, str]:
     return spec.key[0], spec.prefix_key
 
 
+def suspect_prefix_rows(rows: DataFrame, owner: str, text: str) -> DataFrame:
+    """Distinct rows of owners that hold several texts with one prefix, found by digests.
+
+    Texts are long and collisions rare, so only digests of all texts are exchanged.
+    """
+    prefix = F.xxhash64(F.lower(F.substring(F.col(text), 1, 255)))
+    digests = rows.select(F.col(owner).alias("_owner"), prefix.alias("_prefix"), F.md5(F.col(text).cast("binary")).alias("_text"))
+    shared = (digests.groupBy("_owner", "_prefix").agg(F.min("_text").alias("_low"), F.max("_text").alias("_high"))
+              .where("_low <> _high"))
+    return rows.join(shared, F.col(owner).eqNullSafe(F.col("_owner")) & (prefix == F.col("_prefix")), "left_semi").distinct()
+
+
 def check_prefix_key(t: Tables) -> DataFrame:
     """Texts of one owner whose first 255 characters collide (ignoring case)."""
     frames = []
     for table in ("ehr", "provider_schedules"):
         owner, text = prefix_key_columns(table)
-        rows = t[table].distinct()
+        rows = suspect_prefix_rows(t[table].select(owner, text), owner, text)
         prefix = F.substring(F.col(text), 1, 255)
         dups = duplicate_key_rows(rows, [F.col(owner), F.lower(prefix)])
         frames.append(dups.select(
