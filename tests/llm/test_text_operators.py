@@ -313,3 +313,19 @@ def test_empty_tables(spark):
                quality_classifier.score_quality(docs, quality_classifier.fit_on_labels(docs, labels)),
                private_data.replace_private_data(docs, b"test key")]
     assert [result.count() for result in results] == [0] * len(results)
+
+
+def test_texts_that_only_share_a_passage_are_told_apart_by_sketches(spark, monkeypatch):
+    rng = random.Random(8)
+    passage = _prose(rng, 5)
+    texts = [f"{_prose(rng, 150)} {passage} {_prose(rng, 150)}" for _ in range(12)]
+    sets = [near_duplicates.shingle_set(text.encode()) for text in texts]
+    sketches = [np.frombuffer(near_duplicates.sketch(s), dtype=np.uint8) for s in [*sets, sets[0][:50]]]
+    assert near_duplicates.least_apart(sketches[0], sketches[-1]) <= len(sets[0]) - 50
+    assert all(len(sets[0]) < near_duplicates.least_apart(sketches[0], s) <= 2 * len(sets[0]) for s in sketches[1:-1])
+    compared, compare = [], near_duplicates._compared
+    monkeypatch.setattr(near_duplicates, "_compared", lambda pairs, *rest: compared.append(pairs.count()) or compare(pairs, *rest))
+    copy = texts[3].replace(passage, f"{passage} again")
+    rows = near_duplicates.near_duplicates(_docs(spark, [*texts, copy])).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {**{i: i for i in range(12)}, 12: 3}
+    assert sum(compared) <= 2

@@ -16,6 +16,11 @@ between sets:
   differences are few, and two of them link only if they share enough of those. The
   differences form the next, much sparser index, and the same steps run on it. What few sets
   of the list have or lack comes first there; what sets the leader itself apart comes last.
+* *Sketches.* A few bits for each set, the parities of its shingles by slices of the hash space,
+  differ in at most as many places as the sets do. Most pairs that only share a passage are told
+  apart by them, and whole sets are made and exchanged only for the rest. Sets with half of
+  their shingles or more unlike the leader's can't link with a set linked with it. They form a
+  list of their own, without the leader, instead of an index of all their differences.
 
 Groups of thousands of near copies thus need about one comparison for each copy, not one for
 each pair. Every link between different texts is either compared or implied, so the
@@ -65,6 +70,25 @@ def set_hash(shingles: np.ndarray) -> int:
     return int(np.uint64(xxhash.xxh3_64_intdigest(shingles.tobytes())).view(np.int64))
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """For each slice of the hash space whether a set has an odd number of shingles there, one bit each.
+
+    A sketch has two to four bits for each shingle, 64 at least.
+    """
+    slices = 1 << max(6, (2 * len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles & np.uint64(slices - 1)).astype(np.int64), minlength=slices) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def least_apart(x: np.ndarray, y: np.ndarray) -> int:
+    """A number of shingles that two sets differ in at least, by the bytes of their sketches."""
+    if len(x) < len(y):
+        x, y = y, x
+    while len(x) > len(y):  # slices of the smaller sketch are unions of those of the larger one
+        x = x[:len(x) // 2] ^ x[len(x) // 2:]
+    return int(np.bitwise_count(x ^ y).sum())
+
+
 def _entries(differences: int, size: int, count: int) -> tuple[int, np.ndarray]:
     """What an index entry says about its set: its weight, and the heaviest partner by place.
 
@@ -187,7 +211,7 @@ def _skip_lonely(entries: pa.Table) -> pa.RecordBatch:
 
 
 def _wanted_sets(docs: DataFrame, wanted: BitFilter, bits: int) -> DataFrame:
-    """``set, shingles`` for the sets that stand in index lists."""
+    """``set, shingles`` for the sets that are to be compared."""
     shared = docs.sparkSession.sparkContext.broadcast(wanted.words)
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,8 +226,31 @@ def _wanted_sets(docs: DataFrame, wanted: BitFilter, bits: int) -> DataFrame:
     return docs.select("text").mapInArrow(pick, "set long, shingles binary").dropDuplicates(["set"])
 
 
+def _undecided(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Pairs that sketches don't settle, and all pairs with a leader, with the ``size`` of set ``a``.
+
+    ``far`` tells that no set linked with ``b`` can link with ``a``.
+    """
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch.column("size").to_numpy(), batch.column("other").to_numpy()
+            both = sizes[0] + sizes[1]
+            apart = np.array([least_apart(*(np.frombuffer(side.as_buffer(), dtype=np.uint8) for side in sides))
+                              for sides in zip(batch.column("left"), batch.column("right"), strict=True)], dtype=np.int64)
+            apart = np.maximum(apart, np.abs(sizes[0] - sizes[1]))
+            led = batch.column("led").to_numpy(zero_copy_only=False)
+            kept = batch.drop_columns(["other", "left", "right"]).append_column("far", pa.array(3 * apart > both))
+            yield kept.filter(pa.array(led | (7 * apart <= both)))
+
+    left = sketches.select(F.col("set").alias("a"), F.col("n_shingles").alias("size"), F.col("sketch").alias("left"))
+    right = sketches.select(F.col("set").alias("b"), F.col("n_shingles").alias("other"), F.col("sketch").alias("right"))
+    return (pairs.join(left, "a").join(right, "b").select("a", "b", "led", "short", "long", "size", "other", "left", "right")
+            .mapInArrow(look, "a long, b long, led boolean, short boolean, long boolean, size long, far boolean"))
+
+
 def _compared(pairs: DataFrame, sets: DataFrame, shared: Broadcast) -> DataFrame:
-    """Compare pairs ``a, b, led`` of sets by all their shingles.
+    """Compare pairs of sets by all their shingles.
 
     Where ``b`` led a list, the result also has index entries for what ``a`` doesn't share with it.
     """
@@ -215,14 +262,18 @@ def _compared(pairs: DataFrame, sets: DataFrame, shared: Broadcast) -> DataFrame
         for batch in batches:
             linked, weights, counts, keys, limits = [], [], [], [], []
             rows = zip(batch.column("left"), batch.column("right"), batch.column("b").to_pylist(),
-                       batch.column("led").to_pylist(), strict=True)
-            for left, right, leader, led in rows:
+                       batch.column("led").to_pylist(), batch.column("long").to_pylist(), strict=True)
+            for left, right, leader, led, long in rows:
                 x, y = (np.frombuffer(side.as_buffer(), dtype=np.uint64) for side in (left, right))
                 apart = np.setxor1d(x, y, assume_unique=True)
                 linked.append(7 * len(apart) <= len(x) + len(y))
                 weight, limit = _entries(len(apart), len(x), len(apart))
-                # A set linked with the leader only needs partners that are not; those weigh more.
-                limit = limit[limit > (len(y) if linked[-1] else -len(y) - 7)] if led else limit[:0]
+                if led and (long or 3 * len(apart) <= len(x) + len(y)):
+                    # A set linked with the leader only needs partners that are not; those weigh more.
+                    # No partner of the others is lighter by more than twice its size, at most 4/3 of this one's.
+                    limit = limit[(limit > (len(y) if linked[-1] else -len(y) - 7)) & (3 * limit >= 3 * weight - 8 * len(x))]
+                else:
+                    limit = limit[:0]
                 rare = apart[:0]
                 if len(limit):
                     level, top = level_of(apart), level_of(y).max()
@@ -242,21 +293,23 @@ def _compared(pairs: DataFrame, sets: DataFrame, shared: Broadcast) -> DataFrame
 
     left = sets.select(F.col("set").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("set").alias("b"), F.col("shingles").alias("right"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "led", "left", "right").mapInArrow(
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "led", "long", "left", "right").mapInArrow(
         compare, "a long, b long, linked boolean, weight int, lists array<long>, limits array<int>")
 
 
-def set_links(lists: DataFrame, sets: DataFrame, levels: Broadcast, root: str) -> DataFrame:
+def set_links(lists: DataFrame, sketches: DataFrame, docs: DataFrame, levels: Broadcast, filter_bits: int, root: str) -> DataFrame:
     """Links ``a, b`` that connect the same sets as all links of the full join do."""
-    spark = sets.sparkSession
+    spark = docs.sparkSession
     lists = lists.withColumn("free", F.lit(True))
-    links, turn = [], 0
+    links, sets, turn = [], None, 0
     while True:
         bounds = lists.groupBy("list").agg(F.count("*").alias("n"), F.min("weight").alias("lightest"),
                                            F.max("limit").alias("highest"), F.max("free").alias("open"))
         entries = write_and_read(
             lists.join(bounds, "list").where("n > 1 and open and limit >= lightest and weight <= highest")
             .drop("n", "lightest", "highest", "open"), f"{root}/{turn}-entries")
+        if turn:
+            remove_own_folder(spark, f"{root}/{turn - 1}-pairs")
         if entries.isEmpty():
             break
         heads = entries.groupBy("list").agg(F.count("*").alias("n"), F.min(F.struct("own", "set")).alias("head"))
@@ -267,19 +320,33 @@ def set_links(lists: DataFrame, sets: DataFrame, levels: Broadcast, root: str) -
         near = x.join(y, (F.col("x.list") == F.col("y.list")) & (F.col("x.set") < F.col("y.set"))
                       & (F.col("x.free") | F.col("y.free")) & (F.col("x.weight") <= F.col("y.limit"))
                       & (F.col("y.weight") <= F.col("x.limit"))).select(
-            F.col("x.set").alias("a"), F.col("y.set").alias("b"), F.lit(False).alias("led"))
+            F.col("x.set").alias("a"), F.col("y.set").alias("b"), F.lit(False).alias("led"),
+            F.lit(False).alias("short"), F.lit(False).alias("long"))
         led = long.where(F.col("set") != F.col("head.set")).select(
-            F.col("set").alias("a"), F.col("head.set").alias("b"), F.lit(True).alias("led"))
-        pairs = write_and_read(near.unionByName(led).groupBy("a", "b").agg(F.max("led").alias("led")), f"{root}/{turn}-pairs")
-        compared = write_and_read(_compared(pairs, sets, levels), f"{root}/{turn}-compared")
-        for done in ("pairs", "entries"):
-            remove_own_folder(spark, f"{root}/{turn}-{done}")
+            F.col("set").alias("a"), F.col("head.set").alias("b"), F.lit(True).alias("led"),
+            (F.col("n") <= LONGEST_LIST).alias("short"), (F.col("n") > LONGEST_LIST).alias("long"))
+        pairs = near.unionByName(led).groupBy("a", "b").agg(*(F.max(name).alias(name) for name in ("led", "short", "long")))
+        pairs = write_and_read(_undecided(pairs, sketches), f"{root}/{turn}-pairs")
+        close = pairs.where("long or not (led and far)")
+        if sets is None:  # later turns only look at sets that had a leader in this one
+            used = close.select(F.explode(F.array("a", "b")).alias("set")).unionByName(pairs.where("led").select(F.col("a").alias("set")))
+            sets = write_and_read(_wanted_sets(docs, BitFilter.build(used.distinct(), "set", filter_bits), filter_bits), f"{root}/sets")
+        compared = write_and_read(_compared(close, sets, levels), f"{root}/{turn}-compared")
+        remove_own_folder(spark, f"{root}/{turn}-entries")
         links.append(compared.where("linked").select("a", "b"))
-        lists = (compared.where(F.size("lists") > 0)
-                 .select("a", "weight", "linked", F.explode(F.arrays_zip("lists", "limits")).alias("e"))
-                 .select(F.col("e.lists").alias("list"), F.col("a").alias("set"), "weight",
-                         F.col("e.limits").alias("limit"), F.col("weight").alias("own"), (~F.col("linked")).alias("free")))
+        differences = (compared.where(F.size("lists") > 0)
+                       .select("a", "weight", "linked", F.explode(F.arrays_zip("lists", "limits")).alias("e"))
+                       .select(F.col("e.lists").alias("list"), F.col("a").alias("set"), "weight",
+                               F.col("e.limits").alias("limit"), F.col("weight").alias("own"), (~F.col("linked")).alias("free")))
+        # Sets not linked with their leader meet each other next. By size alone, 6 * x <= 8 * y if x and y link.
+        weight = (6 * F.col("size")).cast("int")
+        others = (pairs.where("short").join(links[-1], ["a", "b"], "left_anti")
+                  .select(F.xxhash64("b").alias("list"), F.col("a").alias("set"), weight.alias("weight"),
+                          (8 * F.col("size")).cast("int").alias("limit"), weight.alias("own"), F.lit(True).alias("free")))
+        lists = differences.unionByName(others)
         turn += 1
+    if sets is not None:
+        remove_own_folder(spark, f"{root}/sets")
     found = entries.select(F.col("set").alias("a"), F.col("set").alias("b"))
     for link in links:
         found = found.unionByName(link)
@@ -294,19 +361,20 @@ def near_duplicates(docs: DataFrame, filter_bits: int = 23) -> DataFrame:
             found = [shingle_set(text) for text in texts_of(batch.column("text"))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(s) for s in found], pa.int64()),
-                 pa.array([set_hash(s) if len(s) else None for s in found], pa.int64())], ["doc_id", "n_shingles", "set"])
+                 pa.array([set_hash(s) if len(s) else None for s in found], pa.int64()),
+                 pa.array([sketch(s) if len(s) else None for s in found], pa.binary())], ["doc_id", "n_shingles", "set", "sketch"])
 
     spark = docs.sparkSession
     root = fresh_output_dir(spark, "near-duplicates")
     described = write_and_read(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        describe, "doc_id long, n_shingles long, set long"), f"{root}/documents")
+        describe, "doc_id long, n_shingles long, set long, sketch binary"), f"{root}/documents")
     levels = spark.sparkContext.broadcast(common_levels(docs))
     lists = write_and_read(index_lists(docs, levels), f"{root}/lists")
-    wanted = BitFilter.build(lists.select("set").distinct(), "set", filter_bits)
-    sets = write_and_read(_wanted_sets(docs, wanted, filter_bits), f"{root}/sets")
-    links = set_links(lists, sets, levels, root)
+    sketches = write_and_read(described.select("set", "n_shingles", "sketch").join(lists.select("set").distinct(), "set", "left_semi")
+                              .dropDuplicates(["set"]), f"{root}/sketches")
+    links = set_links(lists, sketches, docs, levels, filter_bits, root)
     levels.destroy()
-    for done in ("lists", "sets"):
+    for done in ("lists", "sketches"):
         remove_own_folder(spark, f"{root}/{done}")
 
     first = described.where("set is not null").groupBy("set").agg(F.min("doc_id").alias("first"))
