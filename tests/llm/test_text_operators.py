@@ -9,6 +9,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -303,6 +304,28 @@ def test_domain_scores_follow_words_and_their_order(spark, monkeypatch):
             assert rows[doc][name] == pytest.approx(-np.log2(odds).mean())
 
 
+def test_counts_of_words_take_less_room_than_their_hashes(spark):
+    blocks = domain_scores.in_blocks(_docs(spark, [" ".join(f"w{i}" for i in range(60_000))]))
+    rows = domain_scores.gram_counts(blocks.selectExpr("*", "array(false) AS targets"), 20).collect()
+    grams = sum(len(row.grams) for row in rows) / 8
+    room = sum(len(pa.compress(bytes(row[name]), "lz4", asbytes=True)) for row in rows for name in ("grams", "target", "background"))
+    assert grams == 120_002 and room < 7 * grams
+
+
+def test_targets_are_marked_in_the_order_of_their_texts(spark):
+    blocks = spark.createDataFrame([(1, [5, None, 7, 5]), (2, [9]), (3, [7, 8])], "block long, doc_ids array<long>")
+    targets = spark.createDataFrame([(5,), (8,), (8,), (None,)], "doc_id long")
+    assert {r.block: r.targets for r in domain_scores.target_marks(blocks, targets).collect()} == {
+        1: [True, False, False, True], 2: [False], 3: [False, True]}
+
+
+def test_packed_numbers_come_back():
+    numbers, lengths = np.array([0, 1, 255, 256, 2 ** 40, 2 ** 62, 7]), np.array([0, 3, 0, 4, 0])
+    rows = pa.chunked_array([domain_scores.packed(numbers, lengths)[:2], domain_scores.packed(numbers, lengths)[2:]])
+    found, sizes = domain_scores.unpacked(rows, np.int64)
+    assert found.tolist() == numbers.tolist() and sizes.tolist() == lengths.tolist()
+
+
 def test_empty_tables(spark):
     docs = _docs(spark, [])
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")

@@ -10,7 +10,9 @@ for the model that it belongs to.
 The counts grow with the corpus, so no task and not the driver ever holds all of them.
 Documents are put into blocks of a few megabytes, which count their own words and pairs. The
 counts are added up by ranges of hashes, and each block gets back the totals of just the words
-and pairs it holds.
+and pairs it holds. Numbers are exchanged as bytes, with those of one place next to each other:
+hashes as steps from one to the next and small counts are then mostly runs of zeros, which
+compression takes out.
 
 Defined results: texts without words have no tokens and score 0; with no other target
 documents, or none besides them, that model falls back to equal odds for all words; repeated
@@ -29,7 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaxflow.llm.words import alnum_words, gram_hashes, list_column, texts_of, word_hashes
+from vaxflow.llm.words import alnum_words, gram_hashes, texts_of, word_hashes
 from vaxflow.plans.output import fresh_output_dir, write_and_read
 
 EDGE = word_hashes([b" "])  # ends each text and stands before the next; no word is a blank
@@ -39,7 +41,7 @@ PAIR = np.uint64(1)  # the last bit of a hash tells pairs from words
 
 
 def in_blocks(docs: DataFrame) -> DataFrame:
-    """Rows ``block, size, doc_ids, texts, targets``, each with the documents of one block."""
+    """Rows ``block, size, doc_ids, texts``, each with the documents of one block."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
@@ -51,11 +53,22 @@ def in_blocks(docs: DataFrame) -> DataFrame:
                          for column in batch.columns]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([block]), pa.array([int(sizes[start:end].sum())], pa.int64()), *lists],
-                    ["block", "size", "doc_ids", "texts", "targets"])
+                    ["block", "size", "doc_ids", "texts"])
                 block += 1
 
-    return docs.select(F.col("doc_id").cast("long"), "text", "is_target").mapInArrow(
-        gather, "block long, size long, doc_ids array<long>, texts array<string>, targets array<boolean>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        gather, "block long, size long, doc_ids array<long>, texts array<string>")
+
+
+def target_marks(blocks: DataFrame, target_ids: DataFrame) -> DataFrame:
+    """``block, targets``: for each document of a block, in their order, whether it is a target.
+
+    Only ids are exchanged. The marks take a bit for each document, so Spark can usually send them to the texts.
+    """
+    wanted = target_ids.select(F.col("doc_id").cast("long").alias("id"), F.lit(True).alias("wanted")).where("id is not null").distinct()
+    marked = F.struct("place", F.col("wanted").isNotNull().alias("is_target"))
+    return (blocks.select("block", F.posexplode("doc_ids").alias("place", "id")).join(wanted, "id", "left")
+            .groupBy("block").agg(F.array_sort(F.collect_list(marked))["is_target"].alias("targets")))
 
 
 def tokens_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -69,8 +82,43 @@ def tokens_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return lengths, words[1:] & ~PAIR, gram_hashes(words, 2) | PAIR
 
 
+def packed(numbers: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """A binary column whose row ``i`` holds the next ``lengths[i]`` numbers: first all their lowest bytes, then all second ones."""
+    width, ends = numbers.itemsize, np.cumsum(lengths)
+    place = np.arange(len(numbers)) + np.repeat((width - 1) * (ends - lengths), lengths)
+    step, data = np.repeat(lengths, lengths), np.empty(width * len(numbers), dtype=np.uint8)
+    for column in numbers.view(np.uint8).reshape(-1, width).T:
+        data[place] = column
+        place += step
+    offsets = np.append(0, width * ends).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def unpacked(rows: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in all rows of a ``packed`` column, and how many each row has."""
+    width = np.dtype(kind).itemsize
+    lengths = pc.binary_length(rows).to_numpy().astype(np.int64) // width
+    data = np.concatenate([np.empty(0, np.uint8), *(_bytes_of(chunk) for chunk in rows.chunks)])
+    place = np.arange(lengths.sum()) + np.repeat((width - 1) * (np.cumsum(lengths) - lengths), lengths)
+    step, numbers = np.repeat(lengths, lengths), np.empty((len(place), width), dtype=np.uint8)
+    for i in range(width):
+        numbers[:, i] = data[place]
+        place += step
+    return numbers.reshape(-1).view(kind), lengths
+
+
+def _bytes_of(rows: pa.BinaryArray) -> np.ndarray:
+    if not len(rows):
+        return np.empty(0, np.uint8)
+    offsets = np.frombuffer(rows.buffers()[1], dtype=np.int32)[rows.offset:rows.offset + len(rows) + 1]
+    return np.frombuffer(rows.buffers()[2] or b"", dtype=np.uint8)[offsets[0]:offsets[-1]]
+
+
 def gram_counts(blocks: DataFrame, ranges: int) -> DataFrame:
-    """Counts of the words and pairs of each block: ``range, block, grams, target, background``."""
+    """Counts of the words and pairs of each block: ``range, block, grams, target, background``.
+
+    The last three are ``packed``; ``grams`` has the first hash of a row and the steps to the next ones.
+    """
     bounds = np.array([(i << 64) // ranges for i in range(1, ranges)], dtype=np.uint64)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,39 +129,40 @@ def gram_counts(blocks: DataFrame, ranges: int) -> DataFrame:
                 target = np.tile(np.repeat(np.array(batch.column("targets")[row].as_py(), dtype=bool), lengths), 2)
                 sides = [np.bincount(which[side], minlength=len(grams)) for side in (target, ~target)]
                 sizes = np.diff([0, *np.searchsorted(grams, bounds), len(grams)])
+                steps, starts = np.diff(grams, prepend=np.uint64(0)), (np.cumsum(sizes) - sizes)[sizes > 0]
+                steps[starts] = grams[starts]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.arange(ranges, dtype=np.int32)), pa.array([batch.column("block")[row].as_py()] * ranges),
-                     list_column(grams.view(np.int64), sizes, pa.int64()),
-                     *(list_column(side.astype(np.int32), sizes, pa.int32()) for side in sides)],
+                     packed(steps, sizes), *(packed(side.astype(np.int32), sizes) for side in sides)],
                     ["range", "block", "grams", "target", "background"])
 
     return blocks.select("block", "texts", "targets").mapInArrow(
-        count, "range int, block long, grams array<long>, target array<int>, background array<int>").where("size(grams) > 0")
+        count, "range int, block long, grams binary, target binary, background binary").where("length(grams) > 0")
 
 
 def gram_totals(counts: DataFrame) -> DataFrame:
-    """For each row of ``counts`` the totals over all blocks, in the order of its grams.
+    """For each row of ``counts`` the ``packed`` totals over all blocks, in the order of its grams.
 
     One row of each range also tells how many different words the range has (``vocabulary``),
     and how often they occur in either model.
     """
 
     def add_up(group: pa.Table) -> pa.Table:
-        group = group.combine_chunks()
-        lists = {name: group.column(name).combine_chunks() for name in ("grams", "target", "background")}
-        sizes = pc.list_value_length(lists["grams"]).to_numpy(zero_copy_only=False)
-        grams, which = np.unique(lists["grams"].flatten().to_numpy(), return_inverse=True)
-        totals = [np.bincount(which, lists[name].flatten().to_numpy(), len(grams)).astype(np.int64)
+        steps, sizes = unpacked(group.column("grams"), np.uint64)
+        sums = np.cumsum(steps)  # wraps around, as the differences below do
+        starts = np.cumsum(sizes) - sizes
+        grams, which = np.unique(sums - np.repeat(sums[starts] - steps[starts], sizes), return_inverse=True)
+        totals = [np.bincount(which, unpacked(group.column(name), np.int32)[0], len(grams)).astype(np.int64)
                   for name in ("target", "background")]
         words = grams & 1 == 0
         once = np.zeros((3, len(sizes)), dtype=np.int64)
         once[:, 0] = words.sum(), totals[0][words].sum(), totals[1][words].sum()
         return pa.table([group.column("range"), group.column("block"),
-                         *(list_column(total[which], sizes, pa.int64()) for total in totals), *map(pa.array, once)],
+                         *(packed(total[which], sizes) for total in totals), *map(pa.array, once)],
                         ["range", "block", "target", "background", "vocabulary", "target_words", "background_words"])
 
     return counts.groupBy("range").applyInArrow(
-        add_up, "range int, block long, target array<long>, background array<long>, "
+        add_up, "range int, block long, target binary, background binary, "
                 "vocabulary long, target_words long, background_words long")
 
 
@@ -124,10 +173,8 @@ def score_domains(docs: DataFrame, target_ids: DataFrame, prior: float = 20.0) -
     smoothed towards single words with ``prior`` virtual counts.
     """
     root = fresh_output_dir(docs.sparkSession, "domain-scores")
-    wanted = target_ids.select(F.col("doc_id").alias("_target")).where("_target is not null").distinct()
-    marked = docs.join(wanted, docs["doc_id"] == wanted["_target"], "left").select(
-        "doc_id", "text", F.col("_target").isNotNull().alias("is_target"))
-    blocks = write_and_read(in_blocks(marked), f"{root}/blocks")
+    blocks = write_and_read(in_blocks(docs), f"{root}/blocks")
+    blocks = blocks.join(write_and_read(target_marks(blocks, target_ids), f"{root}/marks"), "block")
     ranges = 1 + (blocks.agg(F.sum("size")).first()[0] or 0) // RANGE
     totals = write_and_read(gram_totals(gram_counts(blocks, ranges)), f"{root}/totals")
     vocabulary, *occurrences = (n or 0 for n in totals.agg(
@@ -146,7 +193,7 @@ def score_domains(docs: DataFrame, target_ids: DataFrame, prior: float = 20.0) -
             found = found.sort_by("range")
             is_target = targets.to_numpy(zero_copy_only=False).astype(bool)
             for side, name in enumerate(("target", "background")):
-                word, pair = np.split(found.column(name).combine_chunks().flatten().to_numpy()[which], 2)
+                word, pair = np.split(unpacked(found.column(name), np.int64)[0][which], 2)
                 inside = is_target[doc] == (side == 0)
                 word, pair = word - own_word * inside, pair - own_pair * inside
                 before = np.roll(word, 1)
