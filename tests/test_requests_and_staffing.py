@@ -54,6 +54,23 @@ def test_requests_equal_a_replay(spark, scratch_dir, seed):
     assert {r.AppointmentId: {c: r[c] for c in SETTABLE} for r in done.table.collect()} == stored | last
 
 
+def test_stored_rows_are_worked_out_once(spark, scratch_dir):
+    """Stored rows may be the result of costly steps, which must not run again for each step of an update."""
+    worked_out = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            worked_out.add(batch.num_rows)
+            yield batch
+
+    t = seed_tables(spark)
+    rows = [(i, 1, "10:00", dt.date(2024, 6, 1), None, 1, 1, 1, "None", i, None) for i in range(1, 6)]
+    stored = spark.createDataFrame(rows, SCHEMAS["appointments"])
+    done = apply_requests(t.with_current(appointments=stored.mapInArrow(count, stored.schema)), _requests(spark, [(1, 2, {"VialId": 2})]))
+    assert done.table.count() == 5 and done.results.count() == 1 and done.refused.count() == 0
+    assert worked_out.value == 5
+
+
 def test_updates_are_published_and_other_tables_linked(spark, small, scratch_dir):
     t = load_tables(spark, small)
     row = t["appointments"].orderBy("Seq").first()

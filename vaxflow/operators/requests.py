@@ -67,6 +67,8 @@ def apply_requests(t: Tables, requests: DataFrame) -> Decisions:
     """
     root = fresh_output_dir(t.spark, "change-requests")
     stored = t["appointments"]
+    if isinstance(t.stored("appointments"), DataFrame):  # worked out once, not for each of the steps that read it
+        stored = write_and_read(stored, f"{root}/stored")
     clean = requests.select("Seq", "AppointmentId", "sets", *[F.when(_sets(c), F.col(c)).alias(c) for c in SETTABLE])
     known = stored.select("AppointmentId").withColumn("_known", F.lit(True))
     judged = write_and_read(_own_rule(t, clean).join(known, "AppointmentId", "left").withColumn(
