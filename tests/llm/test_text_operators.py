@@ -352,3 +352,19 @@ def test_texts_that_only_share_a_passage_are_told_apart_by_sketches(spark, monke
     rows = near_duplicates.near_duplicates(_docs(spark, [*texts, copy])).collect()
     assert {r.doc_id: r.component_id for r in rows} == {**{i: i for i in range(12)}, 12: 3}
     assert sum(compared) <= 2
+
+
+def test_a_large_group_needs_few_comparisons_for_each_copy(spark, monkeypatch, large_group):
+    compared, compare = [], near_duplicates._compared
+    monkeypatch.setattr(near_duplicates, "_compared", lambda pairs, *rest: compared.append(pairs.count()) or compare(pairs, *rest))
+    monkeypatch.setattr(near_duplicates, "BLOCK", 32, raising=False)  # lists of this group take several blocks
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(_docs(spark, large_group)).collect()}
+    sets = [near_duplicates.shingle_set(text.encode()) for text in large_group]
+    home = list(range(len(sets)))
+    for i, x in enumerate(sets):
+        for j, y in enumerate(sets[:i]):
+            if home[i] != home[j] and 7 * len(np.setxor1d(x, y, assume_unique=True)) <= len(x) + len(y):
+                old, new = max(home[i], home[j]), min(home[i], home[j])
+                home = [new if h == old else h for h in home]
+    assert got == dict(enumerate(home))
+    assert len(compared) <= 3 and sum(compared) <= 8 * len(sets), compared

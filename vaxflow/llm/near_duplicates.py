@@ -10,19 +10,16 @@ between sets:
 * *Skipping by position.* A shingle's place in a set bounds how much the set can share with
   another from there on. Each index list is held against the least and greatest of its
   bounds, and entries that no partner in it allows are skipped as a block.
-* *Answers from a similar set.* In a long list, all sets are compared with one of them, the
-  leader. Those linked with it are connected, and need no comparison among each other. For
-  the rest, only what differs from the leader matters: sets of one list are similar, so their
-  differences are few, and two of them link only if they share enough of those. The
-  differences form the next, much sparser index, and the same steps run on it. What few sets
-  of the list have or lack comes first there; what sets the leader itself apart comes last.
 * *Sketches.* A few bits for each set, the parities of its shingles by slices of the hash space,
   differ in at most as many places as the sets do. Most pairs that only share a passage are told
-  apart by them, and whole sets are made and exchanged only for the rest. Sets with half of
-  their shingles or more unlike the leader's can't link with a set linked with it. They form a
-  list of their own, without the leader, instead of an index of all their differences.
-
-Groups of thousands of near copies thus need about one comparison for each copy, not one for
+  apart by them, and whole sets are made and exchanged only for the rest.
+* *Nearest first.* The first turns compare each set of an index list only with the one its sketch
+  is nearest to. That connects most groups. The last turn compares all pairs of a list that are
+  not connected yet, so lists within one group need no more work.
+* *Blocks.* A long list is dealt out in blocks. In the last turn, the sets of its main group stay in
+  their block and only the others meet all blocks.
+
+Groups of thousands of near copies thus need a few comparisons for each copy, not one for
 each pair. Every link between different texts is either compared or implied, so the
 components are those of the full join. Both the link rule and all bounds are in whole numbers.
 
@@ -44,7 +41,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaxflow.llm.benchmark_overlap import BitFilter
-from vaxflow.llm.words import blank_words, cut_by_size, gram_hashes, list_column, texts_of, word_hashes
+from vaxflow.llm.words import blank_words, cut_by_size, gram_hashes, texts_of, word_hashes
 from vaxflow.operators.components import connected_components
 from vaxflow.plans.output import fresh_output_dir, write_and_read
 from vaxflow.plans.snapshot import remove_own_folder
@@ -56,8 +53,10 @@ REMEMBERED = 1 << 17  # sets that a task remembers, to leave out repeats early
 WINDOW = 1 << 21  # shingles in which a task looks for common ones at a time
 REPEATS = 2  # a shingle counts as common from so many sets in one window on
 HOT_LEVEL = 10  # index lists expected to hold over 2 ** 10 sets are spread over all tasks
-LONG_LIST, LONGEST_LIST = 8, 256  # longer index lists are resolved through leaders; the first doubles each turn up to the second
-LISTS = "list long, set long, weight int, limit int, own int"
+OUTLINE = 1 << 9  # bits of the short sketches that go with index entries
+BLOCK = 1 << 10  # sets of an index list that meet in one task
+NEAREST_FIRST = (True, True, False)  # for each turn, whether sets only meet the nearest one of a list
+LISTS = "list long, set long, weight int, limit int"
 
 
 def shingle_set(text: bytes) -> np.ndarray:
@@ -70,12 +69,12 @@ def set_hash(shingles: np.ndarray) -> int:
     return int(np.uint64(xxhash.xxh3_64_intdigest(shingles.tobytes())).view(np.int64))
 
 
-def sketch(shingles: np.ndarray) -> bytes:
+def sketch(shingles: np.ndarray, slices: int | None = None) -> bytes:
     """For each slice of the hash space whether a set has an odd number of shingles there, one bit each.
 
-    A sketch has two to four bits for each shingle, 64 at least.
+    Without ``slices``, a sketch has two to four bits for each shingle, 64 at least.
     """
-    slices = 1 << max(6, (2 * len(shingles) - 1).bit_length())
+    slices = slices or 1 << max(6, (2 * len(shingles) - 1).bit_length())
     odd = np.bincount((shingles & np.uint64(slices - 1)).astype(np.int64), minlength=slices) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
@@ -89,15 +88,14 @@ def least_apart(x: np.ndarray, y: np.ndarray) -> int:
     return int(np.bitwise_count(x ^ y).sum())
 
 
-def _entries(differences: int, size: int, count: int) -> tuple[int, np.ndarray]:
+def _entries(size: int, count: int) -> tuple[int, np.ndarray]:
     """What an index entry says about its set: its weight, and the heaviest partner by place.
 
-    Two sets link when 7 times their symmetric difference is at most the sum of their sizes.
-    With ``weight = 7 * differences - size``, two sets that share nothing before their places
-    in a list can link only if neither weight is above the other entry's limit.
+    Two sets link when 7 times their symmetric difference is at most the sum of their sizes. Two
+    sets that share nothing before their places in a list can thus link only if neither weight is
+    above the other entry's limit.
     """
-    weight = 7 * differences - size
-    return weight, 14 * (differences - np.arange(count)) - weight
+    return 6 * size, 8 * size - 14 * np.arange(count)
 
 
 def _distinct_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, np.ndarray]]]:
@@ -162,31 +160,17 @@ def index_lists(docs: DataFrame, shared: Broadcast) -> DataFrame:
                     shingles, level = shingles[order], level[order]
                 n = len(shingles)
                 first = n - -(-n * 3 // 4) + 1
-                weight, limits = _entries(n, n, first)
+                weight, limits = _entries(n, first)
                 parts.append((shingles[:first], np.full(first, key), np.full(first, weight), limits,
-                              np.full(first, np.count_nonzero(level[:first] == 0)), level[:first] >= HOT_LEVEL))
+                              level[:first] >= HOT_LEVEL))
             column = [np.concatenate(x) for x in zip(*parts, strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(column[0].view(np.int64)), pa.array(column[1], pa.int64()),
-                 *(pa.array(column[i].astype(np.int32)) for i in (2, 3, 4)), pa.array(column[5])],
-                ["list", "set", "weight", "limit", "own", "hot"])
+                 *(pa.array(column[i].astype(np.int32)) for i in (2, 3)), pa.array(column[4])],
+                ["list", "set", "weight", "limit", "hot"])
 
     def with_partner(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[pa.RecordBatch] = []  # the last list, which the next batch may continue
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            shingle = batch.column("list").to_numpy()
-            start = int(np.searchsorted(shingle, shingle[-1]))
-            if start:
-                yield _skip_lonely(pa.Table.from_batches([*waiting, batch.slice(0, start)]))
-                waiting = []
-            elif waiting and waiting[-1].column("list")[0].as_py() != shingle[0]:
-                yield _skip_lonely(pa.Table.from_batches(waiting))
-                waiting = []
-            waiting.append(batch.slice(start))
-        if waiting:
-            yield _skip_lonely(pa.Table.from_batches(waiting))
+        yield from map(_skip_lonely, _whole_lists(batches))
 
     entries = docs.select("text").mapInArrow(prefixes, f"{LISTS}, hot boolean")
     # A list that is expected to be long stays spread out: it has partners in any case.
@@ -194,6 +178,25 @@ def index_lists(docs: DataFrame, shared: Broadcast) -> DataFrame:
             .sortWithinPartitions("list", "set").mapInArrow(with_partner, LISTS))
 
 
+def _whole_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows that come sorted by list, cut only between lists."""
+    waiting: list[pa.RecordBatch] = []  # the last list, which the next batch may continue
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        lists = batch.column("list").to_numpy()
+        start = int(np.searchsorted(lists, lists[-1]))
+        if start:
+            yield pa.Table.from_batches([*waiting, batch.slice(0, start)])
+            waiting = []
+        elif waiting and waiting[-1].column("list")[0].as_py() != lists[0]:
+            yield pa.Table.from_batches(waiting)
+            waiting = []
+        waiting.append(batch.slice(start))
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def _skip_lonely(entries: pa.Table) -> pa.RecordBatch:
     """Leave out repeats, and entries that no other weight and limit of their list allow.
 
@@ -226,131 +229,119 @@ def _wanted_sets(docs: DataFrame, wanted: BitFilter, bits: int) -> DataFrame:
     return docs.select("text").mapInArrow(pick, "set long, shingles binary").dropDuplicates(["set"])
 
 
-def _undecided(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Pairs that sketches don't settle, and all pairs with a leader, with the ``size`` of set ``a``.
+def _met(entries: pa.Table, nearest: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Places of entries that share a list, aren't connected yet and may link by all that is known of them.
 
-    ``far`` tells that no set linked with ``b`` can link with ``a``.
+    With ``nearest``, each entry meets only the one before it and the one after it that are nearest.
     """
+    of, group, weight, limit = (entries.column(name).to_numpy() for name in ("list", "group", "weight", "limit"))
+    home = entries.column("home").to_numpy()
+    outline = np.frombuffer(b"".join(entries.column("outline").to_pylist()), dtype=np.uint64).reshape(len(of), -1)
+    size = weight // 6
+    least, partner = np.full((2, len(of)), np.inf), np.full((2, len(of)), -1)
+    found, x, shift = [], np.arange(len(of)), 0
+    while len(x):
+        shift += 1
+        x = x[x < len(of) - shift]
+        x = x[of[x] == of[x + shift]]
+        y = x + shift
+        may = (group[x] != group[y]) & (weight[x] <= limit[y]) & (weight[y] <= limit[x]) & (home[x] | home[y])
+        a, b = x[may], y[may]
+        apart = np.maximum(np.bitwise_count(outline[a] ^ outline[b]).sum(axis=1, dtype=np.int64), np.abs(size[a] - size[b]))
+        both = size[a] + size[b]
+        may = 7 * apart <= both
+        a, b = a[may], b[may]
+        if nearest:
+            part = apart[may] / both[may]
+            for side, (one, other) in enumerate(((a, b), (b, a))):
+                better = part < least[side, one]
+                least[side, one[better]], partner[side, one[better]] = part[better], other[better]
+        else:
+            found.append((a, b))
+    if nearest:
+        found = [(np.minimum(one, other), np.maximum(one, other)) for other in partner
+                 for one, other in [(np.flatnonzero(other >= 0), other[other >= 0])]]
+    a, b = (np.concatenate([np.empty(0, np.int64), *side]) for side in zip(*found, strict=True)) if found else (x, x)
+    return a, b
+
+
+def _candidates(lists: DataFrame, groups: DataFrame | None, sketches: DataFrame, turn: int, nearest: bool) -> DataFrame:
+    """Pairs ``a, b`` of sets that share an index list and aren't in one group yet."""
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for entries in _whole_lists(batches):
+            sets = entries.column("set").to_numpy()
+            pairs = np.unique(np.stack([sets[places] for places in _met(entries, nearest)]), axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(side) for side in pairs], ["a", "b"])
+
+    if groups is None:
+        entries = lists.withColumn("group", F.col("set"))
+    else:
+        entries = lists.join(groups.toDF("set", "group"), "set", "left").withColumn("group", F.coalesce("group", "set"))
+    mixed = entries.groupBy("list").agg(
+        F.ceil(F.count("*") / BLOCK).alias("blocks"), F.min("group").alias("first"), F.max("group").alias("last"),
+        (F.lit(None) if nearest else F.mode("group")).alias("main")).where("first < last")
+    entries = entries.join(mixed, "list").withColumn("own", F.pmod(F.xxhash64("set", F.lit(turn)), "blocks"))
+    if nearest:
+        entries = entries.withColumn("block", F.col("own"))
+    else:
+        everywhere = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+        entries = entries.withColumn("block", F.explode(F.when(F.col("group") == F.col("main"), F.array("own")).otherwise(everywhere)))
+    return (entries.select(F.xxhash64("list", "block").alias("list"), "set", "group", "weight", "limit",
+                           (F.col("block") == F.col("own")).alias("home"))
+            .join(sketches.select("set", "outline"), "set")
+            .repartition("list").sortWithinPartitions("list", "set").mapInArrow(meet, "a long, b long").distinct())
+
+
+def _undecided(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Pairs that sketches don't tell apart."""
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = batch.column("size").to_numpy(), batch.column("other").to_numpy()
-            both = sizes[0] + sizes[1]
             apart = np.array([least_apart(*(np.frombuffer(side.as_buffer(), dtype=np.uint8) for side in sides))
                               for sides in zip(batch.column("left"), batch.column("right"), strict=True)], dtype=np.int64)
-            apart = np.maximum(apart, np.abs(sizes[0] - sizes[1]))
-            led = batch.column("led").to_numpy(zero_copy_only=False)
-            kept = batch.drop_columns(["other", "left", "right"]).append_column("far", pa.array(3 * apart > both))
-            yield kept.filter(pa.array(led | (7 * apart <= both)))
+            yield batch.select(["a", "b"]).filter(pa.array(7 * apart <= batch.column("both").to_numpy()))
 
     left = sketches.select(F.col("set").alias("a"), F.col("n_shingles").alias("size"), F.col("sketch").alias("left"))
     right = sketches.select(F.col("set").alias("b"), F.col("n_shingles").alias("other"), F.col("sketch").alias("right"))
-    return (pairs.join(left, "a").join(right, "b").select("a", "b", "led", "short", "long", "size", "other", "left", "right")
-            .mapInArrow(look, "a long, b long, led boolean, short boolean, long boolean, size long, far boolean"))
-
+    return (pairs.join(left, "a").join(right, "b").select("a", "b", (F.col("size") + F.col("other")).alias("both"), "left", "right")
+            .mapInArrow(look, "a long, b long"))
 
-def _compared(pairs: DataFrame, sets: DataFrame, shared: Broadcast) -> DataFrame:
-    """Compare pairs of sets by all their shingles.
-
-    Where ``b`` led a list, the result also has index entries for what ``a`` doesn't share with it.
-    """
 
-    def level_of(shingles: np.ndarray) -> np.ndarray:
-        return shared.value[(shingles >> np.uint64(64 - LEVEL_BITS)).astype(np.int64)].astype(np.int64)
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs that link, by all their shingles."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked, weights, counts, keys, limits = [], [], [], [], []
-            rows = zip(batch.column("left"), batch.column("right"), batch.column("b").to_pylist(),
-                       batch.column("led").to_pylist(), batch.column("long").to_pylist(), strict=True)
-            for left, right, leader, led, long in rows:
-                x, y = (np.frombuffer(side.as_buffer(), dtype=np.uint64) for side in (left, right))
-                apart = np.setxor1d(x, y, assume_unique=True)
-                linked.append(7 * len(apart) <= len(x) + len(y))
-                weight, limit = _entries(len(apart), len(x), len(apart))
-                if led and (long or 3 * len(apart) <= len(x) + len(y)):
-                    # A set linked with the leader only needs partners that are not; those weigh more.
-                    # No partner of the others is lighter by more than twice its size, at most 4/3 of this one's.
-                    limit = limit[(limit > (len(y) if linked[-1] else -len(y) - 7)) & (3 * limit >= 3 * weight - 8 * len(x))]
-                else:
-                    limit = limit[:0]
-                rare = apart[:0]
-                if len(limit):
-                    level, top = level_of(apart), level_of(y).max()
-                    # Few sets of the list lack what many texts have, and most lack what only the leader has.
-                    often = np.where(np.isin(apart, y, assume_unique=True), top - level, level)
-                    rare = apart[np.argsort(often, kind="stable")][:len(limit)]
-                keys.append(gram_hashes(rare, 1) ^ np.int64(leader).view(np.uint64))
-                weights.append(weight)
-                limits.append(limit)
-                counts.append(len(limit))
-            join = lambda parts, kind: np.concatenate([np.empty(0, kind), *parts])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("a"), batch.column("b"), pa.array(linked, pa.bool_()), pa.array(weights, pa.int32()),
-                 list_column(join(keys, np.uint64).view(np.int64), counts, pa.int64()),
-                 list_column(join(limits, np.int64).astype(np.int32), counts, pa.int32())],
-                ["a", "b", "linked", "weight", "lists", "limits"])
+            linked = []
+            for sides in zip(batch.column("left"), batch.column("right"), strict=True):
+                x, y = (np.frombuffer(side.as_buffer(), dtype=np.uint64) for side in sides)
+                linked.append(7 * len(np.setxor1d(x, y, assume_unique=True)) <= len(x) + len(y))
+            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     left = sets.select(F.col("set").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("set").alias("b"), F.col("shingles").alias("right"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "led", "long", "left", "right").mapInArrow(
-        compare, "a long, b long, linked boolean, weight int, lists array<long>, limits array<int>")
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
 
 
-def set_links(lists: DataFrame, sketches: DataFrame, docs: DataFrame, levels: Broadcast, filter_bits: int, root: str) -> DataFrame:
+def set_links(lists: DataFrame, sketches: DataFrame, docs: DataFrame, filter_bits: int, root: str) -> DataFrame:
     """Links ``a, b`` that connect the same sets as all links of the full join do."""
     spark = docs.sparkSession
-    lists = lists.withColumn("free", F.lit(True))
-    links, sets, turn = [], None, 0
-    while True:
-        bounds = lists.groupBy("list").agg(F.count("*").alias("n"), F.min("weight").alias("lightest"),
-                                           F.max("limit").alias("highest"), F.max("free").alias("open"))
-        entries = write_and_read(
-            lists.join(bounds, "list").where("n > 1 and open and limit >= lightest and weight <= highest")
-            .drop("n", "lightest", "highest", "open"), f"{root}/{turn}-entries")
-        if turn:
-            remove_own_folder(spark, f"{root}/{turn - 1}-pairs")
-        if entries.isEmpty():
-            break
-        heads = entries.groupBy("list").agg(F.count("*").alias("n"), F.min(F.struct("own", "set")).alias("head"))
-        headed = entries.join(heads.where("n > 1"), "list")
-        limit = min(LONG_LIST << turn, LONGEST_LIST)
-        short, long = headed.where(F.col("n") <= limit), headed.where(F.col("n") > limit)
-        x, y = short.alias("x"), short.alias("y")
-        near = x.join(y, (F.col("x.list") == F.col("y.list")) & (F.col("x.set") < F.col("y.set"))
-                      & (F.col("x.free") | F.col("y.free")) & (F.col("x.weight") <= F.col("y.limit"))
-                      & (F.col("y.weight") <= F.col("x.limit"))).select(
-            F.col("x.set").alias("a"), F.col("y.set").alias("b"), F.lit(False).alias("led"),
-            F.lit(False).alias("short"), F.lit(False).alias("long"))
-        led = long.where(F.col("set") != F.col("head.set")).select(
-            F.col("set").alias("a"), F.col("head.set").alias("b"), F.lit(True).alias("led"),
-            (F.col("n") <= LONGEST_LIST).alias("short"), (F.col("n") > LONGEST_LIST).alias("long"))
-        pairs = near.unionByName(led).groupBy("a", "b").agg(*(F.max(name).alias(name) for name in ("led", "short", "long")))
-        pairs = write_and_read(_undecided(pairs, sketches), f"{root}/{turn}-pairs")
-        close = pairs.where("long or not (led and far)")
-        if sets is None:  # later turns only look at sets that had a leader in this one
-            used = close.select(F.explode(F.array("a", "b")).alias("set")).unionByName(pairs.where("led").select(F.col("a").alias("set")))
-            sets = write_and_read(_wanted_sets(docs, BitFilter.build(used.distinct(), "set", filter_bits), filter_bits), f"{root}/sets")
-        compared = write_and_read(_compared(close, sets, levels), f"{root}/{turn}-compared")
-        remove_own_folder(spark, f"{root}/{turn}-entries")
-        links.append(compared.where("linked").select("a", "b"))
-        differences = (compared.where(F.size("lists") > 0)
-                       .select("a", "weight", "linked", F.explode(F.arrays_zip("lists", "limits")).alias("e"))
-                       .select(F.col("e.lists").alias("list"), F.col("a").alias("set"), "weight",
-                               F.col("e.limits").alias("limit"), F.col("weight").alias("own"), (~F.col("linked")).alias("free")))
-        # Sets not linked with their leader meet each other next. By size alone, 6 * x <= 8 * y if x and y link.
-        weight = (6 * F.col("size")).cast("int")
-        others = (pairs.where("short").join(links[-1], ["a", "b"], "left_anti")
-                  .select(F.xxhash64("b").alias("list"), F.col("a").alias("set"), weight.alias("weight"),
-                          (8 * F.col("size")).cast("int").alias("limit"), weight.alias("own"), F.lit(True).alias("free")))
-        lists = differences.unionByName(others)
-        turn += 1
-    if sets is not None:
-        remove_own_folder(spark, f"{root}/sets")
-    found = entries.select(F.col("set").alias("a"), F.col("set").alias("b"))
-    for link in links:
-        found = found.unionByName(link)
-    return found
+    links = groups = sets = found = None
+    for turn, nearest in enumerate(NEAREST_FIRST):
+        if found is not None and not found.isEmpty():
+            groups = connected_components(links)
+        pairs = write_and_read(_candidates(lists, groups, sketches, turn, nearest), f"{root}/{turn}-candidates")
+        if sets is None:  # without a candidate in the first turn, only sets of lists with several blocks can get one later
+            long = lists.groupBy("list").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK)
+            used = (pairs.select(F.explode(F.array("a", "b")).alias("set"))
+                    .unionByName(lists.join(long, "list", "left_semi").select("set")).distinct())
+            sets = write_and_read(_wanted_sets(docs, BitFilter.build(used, "set", filter_bits), filter_bits), f"{root}/sets")
+        close = write_and_read(_undecided(pairs, sketches), f"{root}/{turn}-close")
+        found = write_and_read(_compared(close, sets), f"{root}/{turn}-links")
+        links = found if links is None else links.unionByName(found)
+    remove_own_folder(spark, f"{root}/sets")
+    return links
 
 
 def near_duplicates(docs: DataFrame, filter_bits: int = 23) -> DataFrame:
@@ -362,18 +353,19 @@ def near_duplicates(docs: DataFrame, filter_bits: int = 23) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(s) for s in found], pa.int64()),
                  pa.array([set_hash(s) if len(s) else None for s in found], pa.int64()),
-                 pa.array([sketch(s) if len(s) else None for s in found], pa.binary())], ["doc_id", "n_shingles", "set", "sketch"])
+                 *(pa.array([sketch(s, slices) if len(s) else None for s in found], pa.binary()) for slices in (None, OUTLINE))],
+                ["doc_id", "n_shingles", "set", "sketch", "outline"])
 
     spark = docs.sparkSession
     root = fresh_output_dir(spark, "near-duplicates")
     described = write_and_read(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        describe, "doc_id long, n_shingles long, set long, sketch binary"), f"{root}/documents")
+        describe, "doc_id long, n_shingles long, set long, sketch binary, outline binary"), f"{root}/documents")
     levels = spark.sparkContext.broadcast(common_levels(docs))
     lists = write_and_read(index_lists(docs, levels), f"{root}/lists")
-    sketches = write_and_read(described.select("set", "n_shingles", "sketch").join(lists.select("set").distinct(), "set", "left_semi")
-                              .dropDuplicates(["set"]), f"{root}/sketches")
-    links = set_links(lists, sketches, docs, levels, filter_bits, root)
     levels.destroy()
+    sketches = write_and_read(described.select("set", "n_shingles", "sketch", "outline").join(lists.select("set").distinct(), "set", "left_semi")
+                              .dropDuplicates(["set"]), f"{root}/sketches")
+    links = set_links(lists, sketches, docs, filter_bits, root)
     for done in ("lists", "sketches"):
         remove_own_folder(spark, f"{root}/{done}")
 
