@@ -11,7 +11,7 @@ import pytest
 from seed import seed_frames, seed_tables
 
 from vaxflow.operators import validate
-from vaxflow.sources.schema import SCHEMAS
+from vaxflow.sources.schema import SCHEMAS, SPECS
 
 AS_OF = dt.date(2024, 5, 1)
 STAMP = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -112,6 +112,25 @@ def test_keys_and_prefix_keys(spark):
     assert validate.check_primary_key(seed_tables(spark, formulations=forms)).count() == 2
 
 
+def test_a_key_is_shared_by_different_rows_only(spark):
+    # Copies of a row share no key with another row; rows that hold one value in different columns do.
+    centers = spark.createDataFrame([(1, None, "Lakeside", None, None), (1, None, None, "Lakeside", None),
+                                     (2, "North", None, None, None), (2, "North", None, None, None)],
+                                    SCHEMAS["centers"])
+    works = spark.createDataFrame([(1, 2, None), (1, 2, dt.date(2020, 1, 1)), (1, None, None), (1, None, dt.date(2020, 1, 1))],
+                                  SCHEMAS["works_at"])
+    found = validate.check_primary_key(seed_tables(spark, centers=centers, works_at=works)).collect()
+    assert sorted((r.table_name, r.row_key) for r in found) == [("centers", "1")] * 2 + [("works_at", "1|2")] * 2
+
+
+def test_the_key_check_holds_rows_once(spark):
+    # One aggregation counts keys and one drops copies; current rows are dealt by key already and join nothing.
+    plan = validate.check_primary_key(seed_tables(spark))._jdf.queryExecution().optimizedPlan().toString()
+    unversioned = [t for t in validate.PRIMARY_KEY_TABLES if SPECS[t].version_col is None]
+    assert plan.count("Join LeftSemi") == len(unversioned)
+    assert plan.count("Aggregate [") == 2 * len(unversioned)
+
+
 def test_foreign_keys(spark):
     frames = seed_frames(spark)
     extra = spark.createDataFrame([(99, "3195550000")], SCHEMAS["patient_phones"])

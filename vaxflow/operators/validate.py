@@ -15,7 +15,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaxflow.functions.columns import (EMAIL_PATTERN, EMAIL_PATTERN_STRICT, NAME_PATTERN,
@@ -201,15 +201,6 @@ def validate_row_rules(t: Tables, as_of, strict_email: bool = False) -> DataFram
 
 # ---------------------------------------------------------------- set rules
 
-def key_rows(t: Tables, table: str) -> DataFrame:
-    """The rows a key check looks at: current rows of versioned tables, else distinct rows."""
-    if table == "patients":
-        return current_rows(t, "patients")
-    if table == "appointments":
-        return current_rows(t, "appointments")
-    return t[table].distinct()
-
-
 def _norm(df: DataFrame, c: str) -> Column:
     """Key part as compared: text ignoring case, other types as they are."""
     return F.lower(F.col(c)) if dict(df.dtypes)[c] == "string" else F.col(c)
@@ -231,13 +222,41 @@ PRIMARY_KEY_TABLES = ["formulations", "batches", "vaccines", "patients", "patien
                       "center_phones", "providers", "works_at", "appointments"]
 
 
+def shared_key_rows(rows: DataFrame, key_exprs: list[Column]) -> DataFrame:
+    """Distinct rows of ``rows`` whose normalised key a different row has too.
+
+    A key is shared when the digests of its rows differ, so one aggregation with two
+    numbers per key tells copies from different rows, and a task holds each key once.
+    """
+    names = [f"_k{i}" for i in range(len(key_exprs))]
+    cols = [F.col(c) for c in rows.columns]
+    # Hashes pass over NULLs, so where they stand is hashed too.
+    digest = F.xxhash64(*cols, *[c.isNull() for c in cols])
+    keyed = rows.select("*", *[e.alias(n) for e, n in zip(key_exprs, names)])
+    shared = (keyed.groupBy(*names).agg(F.min(digest).alias("_low"), F.max(digest).alias("_high"))
+              .where("_low <> _high").select(*names))
+    return keyed.join(shared, names, "left_semi").drop(*names).distinct()
+
+
+def shared_current_rows(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Current rows whose key another current row has too.
+
+    The reduction to current rows has dealt and sorted them by key, so counting in a window
+    needs no further exchange or sort.
+    """
+    held = F.count(F.lit(1)).over(Window.partitionBy(*key))
+    return rows.dropna(subset=key).withColumn("_n", held).where(F.col("_n") > 1).drop("_n")
+
+
 def check_primary_key(t: Tables) -> DataFrame:
     """Distinct rows whose key (text parts ignoring case) equals another row's key."""
     frames = []
     for table in PRIMARY_KEY_TABLES:
         key = list(SPECS[table].key)
-        rows = key_rows(t, table)
-        dups = duplicate_key_rows(rows, [_norm(rows, c) for c in key])
+        if SPECS[table].version_col:
+            dups = shared_current_rows(current_rows(t, table), key)
+        else:
+            dups = shared_key_rows(t[table], [_norm(t[table], c) for c in key])
         frames.append(dups.select(
             F.lit(table).alias("table_name"), F.concat_ws("|", *[_text(c) for c in key]).alias("row_key"),
             F.lit("primary_key").alias("rule"), F.lit(",".join(key)).alias("column_name"),
