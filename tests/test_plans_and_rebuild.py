@@ -72,6 +72,14 @@ def test_rebuild_laws(spark, medium, scratch_dir):
     assert q.where(F.col("rule").isNull()).count() == 0
 
 
+def test_decided_rows_are_not_exchanged_again(spark, small, scratch_dir):
+    # References, keys and vials are marked by sending the few rows concerned, not by moving the tables.
+    t = load_tables(spark, small)
+    for table in ("ehr", "vaccines", "appointments"):
+        plan = _plan(refresh.decide_table(t, table, {}, AS_OF, False, f"{scratch_dir}/{table}"))
+        assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
 def test_snapshot_keeps_high_water_marks(spark, small, scratch_dir):
     t = load_tables(spark, small)
     rb = refresh.rebuild(t, scratch_dir + "/hw", AS_OF)

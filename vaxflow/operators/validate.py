@@ -22,6 +22,7 @@ from vaxflow.functions.columns import (EMAIL_PATTERN, EMAIL_PATTERN_STRICT, NAME
                                        PHONE_PATTERN, SEX_VALUES, TIME_PATTERN, ZIP_CODE_PATTERN,
                                        date_lit)
 from vaxflow.functions.current import current_rows
+from vaxflow.plans.output import store
 from vaxflow.session import checkpoint_dir
 from vaxflow.sources.parquet import Tables
 from vaxflow.sources.schema import FOREIGN_KEYS, SCHEMAS, SPECS, first_column
@@ -303,7 +304,7 @@ def _fk_children(t: Tables, table: str) -> DataFrame:
 
 
 def dangling_references(t: Tables, table: str, rows: DataFrame | None = None,
-                        parents: dict[str, DataFrame] | None = None) -> DataFrame:
+                        parents: dict[str, DataFrame] | None = None, scratch: str | None = None) -> DataFrame:
     """``rows`` of ``table`` with one boolean ``_dangling_<column>`` per reference.
 
     Each reference is one left join to the parent's distinct keys (a broadcast
@@ -311,6 +312,10 @@ def dangling_references(t: Tables, table: str, rows: DataFrame | None = None,
     references it has. ``parents`` may replace parent tables, e.g. by their
     accepted rows. Rows without a reference join on a hash of their own, so they
     spread over all tasks; should a key equal it, they still count as not dangling.
+
+    With ``scratch``, a new folder for this run, whole rows aren't exchanged for each
+    reference: the values of ``table`` that name no parent are found first and stored there.
+    They are few as a rule, and are then sent to the rows. ``rows`` must come from ``table``.
     """
     rows = rows if rows is not None else _fk_children(t, table)
     own = F.xxhash64(*[c for c in rows.columns if c in SCHEMAS[table].fieldNames()])
@@ -318,6 +323,16 @@ def dangling_references(t: Tables, table: str, rows: DataFrame | None = None,
         parent = (parents or {}).get(fk.parent)
         parent = parent if parent is not None else t[fk.parent]
         hit = f"_hit_{fk.column}"
+        if scratch:
+            norm = F.lower if fk.ignore_case else F.col
+            known = parent.select(norm(fk.parent_column).alias("_pk"))
+            missing = store(t[table].select(norm(fk.column).alias("_pk")).dropna().distinct().join(known, "_pk", "left_anti"),
+                            f"{scratch}/{fk.column}").withColumn(hit, F.lit(True))
+            probe = F.coalesce(norm(fk.column), own.cast("string") if fk.ignore_case else own)
+            rows = (rows.join(missing, probe == missing["_pk"], "left").drop("_pk")
+                    .withColumn(f"_dangling_{fk.column}", F.col(fk.column).isNotNull() & F.col(hit).isNotNull())
+                    .drop(hit))
+            continue
         if fk.ignore_case:
             keys = parent.select(F.lower(fk.parent_column).alias("_pk")).distinct()
             probe = F.coalesce(F.lower(F.col(fk.column)), own.cast("string"))

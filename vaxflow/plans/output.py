@@ -30,6 +30,15 @@ def fresh_output_dir(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def store(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder and return what was written.
+
+    Spark knows the size of a stored table, so joins send a small one to the other side's rows.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_and_read(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet to a new folder and return what was written.
 
@@ -41,8 +50,7 @@ def write_and_read(df: DataFrame, path: str) -> DataFrame:
     for key, value in STEP_SETTINGS.items():
         conf.set(key, value)
     try:
-        df.write.mode("errorifexists").parquet(path)
+        return store(df, path)
     finally:
         for key, value in before.items():
             conf.set(key, value)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

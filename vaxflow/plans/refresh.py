@@ -28,11 +28,11 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from vaxflow.functions.current import current_rows
 from vaxflow.operators import views
 from vaxflow.operators.validate import dangling_references, row_rules, vial_reuse_rows
+from vaxflow.plans.output import store
 from vaxflow.plans.snapshot import new_snapshot_name, remove_own_folder
 from vaxflow.sources.parquet import Tables
 from vaxflow.sources.schema import FOREIGN_KEYS, SCHEMAS, SPECS, TABLE_ORDER
@@ -68,8 +68,13 @@ def _key_exprs(table: str) -> list[Column]:
 
 
 def decide_table(t: Tables, table: str, accepted_parents: dict[str, DataFrame], as_of,
-                 strict_email: bool = False) -> DataFrame:
-    """Rows of ``table`` with ``_rule``: NULL when accepted, else the rule that rejects it."""
+                 strict_email: bool, scratch: str) -> DataFrame:
+    """Rows of ``table`` with ``_rule``: NULL when accepted, else the rule that rejects it.
+
+    What a row breaks on its own or by a reference is decided once and stored under ``scratch``, a
+    new folder. Keys and vials are then compared over the stored rows, and the few rows they concern
+    are stored too, so Spark marks them without exchanging whole rows again.
+    """
     rows = source_rows(t, table)
     cols = rows.columns
     rules = row_rules(table, as_of, strict_email)
@@ -77,11 +82,12 @@ def decide_table(t: Tables, table: str, accepted_parents: dict[str, DataFrame],
     df = rows.withColumn("_rule", first_broken.cast("string"))
     fk_cols = [fk.column for fk in FOREIGN_KEYS if fk.table == table]
     if fk_cols:
-        df = dangling_references(t, table, df, accepted_parents)
+        df = dangling_references(t, table, df, accepted_parents, f"{scratch}/missing")
         dangling = reduce(lambda a, b: a | b, [F.col(f"_dangling_{c}") for c in fk_cols])
         df = (df.withColumn("_rule", F.when(F.col("_rule").isNull() & dangling, F.lit("foreign_key"))
                             .otherwise(F.col("_rule")))
               .drop(*[f"_dangling_{c}" for c in fk_cols]))
+    df = store(df, f"{scratch}/rows")
     if SPECS[table].version_col is None:
         # One row per key among the rows still accepted: the smallest row, as
         # a struct of all columns, wins. The winner is a partial aggregation,
@@ -93,16 +99,17 @@ def decide_table(t: Tables, table: str, accepted_parents: dict[str, DataFrame],
         knames = [f"_k{i}" for i in range(len(keys))]
         row = F.struct(*[F.col(c) for c in cols])
         df = df.select("*", *keys)
-        winners = (df.where(F.col("_rule").isNull()).groupBy(*knames)
-                   .agg(F.count(F.lit(1)).alias("_n"), F.min(row).alias("_win"))
-                   .where(F.col("_n") > 1).drop("_n"))
+        winners = store(df.where(F.col("_rule").isNull()).groupBy(*knames)
+                        .agg(F.count(F.lit(1)).alias("_n"), F.min(row).alias("_win"))
+                        .where(F.col("_n") > 1).drop("_n"), f"{scratch}/winners")
         df = (df.join(winners, knames, "left")
               .withColumn("_rule", F.when(F.col("_rule").isNull() & F.col("_win").isNotNull()
                                           & ~row.eqNullSafe(F.col("_win")), F.lit(key_rule))
                           .otherwise(F.col("_rule")))
               .drop("_win", *knames))
     if table == "appointments":
-        reused = vial_reuse_rows(df.where(F.col("_rule").isNull())).select("Seq").withColumn("_reused", F.lit(True))
+        reused = store(vial_reuse_rows(df.where(F.col("_rule").isNull())).select("Seq"),
+                       f"{scratch}/reused").withColumn("_reused", F.lit(True))
         df = (df.join(reused, "Seq", "left")
               .withColumn("_rule", F.when(F.col("_rule").isNull() & F.col("_reused").isNotNull(),
                                           F.lit("vial_reuse")).otherwise(F.col("_rule")))
@@ -122,13 +129,10 @@ def rebuild(t: Tables, root: str, as_of, strict_email: bool = False, name: str |
     accepted: dict[str, DataFrame] = {}
 
     def decide_and_write(table: str) -> None:
-        # The decision is written once; the accepted table and the quarantine
-        # are then split from those files, so nothing is computed twice and
-        # no cached plan pins the shuffle's partition count.
+        # The accepted table and the quarantine are split from stored rows, so no
+        # decision is made twice and no cached plan pins the shuffle's partition count.
         decided_dir = f"{staging}/_decided/{table}"
-        decide_table(t, table, accepted, as_of, strict_email).write.parquet(decided_dir)
-        with_rule = T.StructType(list(SCHEMAS[table].fields) + [T.StructField("_rule", T.StringType())])
-        decided = spark.read.schema(with_rule).parquet(decided_dir)
+        decided = decide_table(t, table, accepted, as_of, strict_email, decided_dir)
         accepted_rows = decided.where(F.col("_rule").isNull()).drop("_rule")
         if table == "appointments":
             # Batch recalls read the snapshot by BatchId: sorted files let
