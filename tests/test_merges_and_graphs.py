@@ -88,3 +88,8 @@ def test_ids_are_consecutive_and_split_independent(spark, medium):
     assert sorted(a.values()) == list(range(5, 5 + len(a)))
     order = sorted(a, key=lambda k: (k[1], k[0]))
     assert [a[k] for k in order] == list(range(5, 5 + len(a)))
+
+
+def test_refused_rows_are_marked_without_moving_the_feed(spark, small):
+    plan = merge.upsert_appointments(load_tables(spark, small)).quarantine._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan

@@ -18,7 +18,7 @@ from vaxflow.functions.columns import TIME_PATTERN, normalize_time
 from vaxflow.functions.current import latest_per_key
 from vaxflow.functions.prefix import range_bounds, running_sum_before
 from vaxflow.operators.validate import dangling_references, row_rules
-from vaxflow.plans.output import fresh_output_dir, write_and_read
+from vaxflow.plans.output import fresh_output_dir, store, write_and_read
 from vaxflow.session import checkpoint_dir
 from vaxflow.sources.parquet import Tables
 
@@ -59,7 +59,7 @@ def static_rule(t: Tables, rows: DataFrame) -> DataFrame:
     and every non-NULL reference naming an existing row.
     """
     time_ok = F.coalesce(F.col("Time").rlike(TIME_PATTERN), F.lit(False))
-    flagged = dangling_references(t, "appointments", rows)
+    flagged = dangling_references(t, "appointments", rows, scratch=fresh_output_dir(t.spark, "missing-references"))
     dangling = F.lit(False)
     for c in FK_COLUMNS:
         dangling = dangling | F.col(f"_dangling_{c}")
@@ -138,7 +138,9 @@ def upsert_appointments(t: Tables) -> Merge:
         nxt = nxt.checkpoint()
         settled = nxt.where(F.col("_new") != F.col("_ok")).isEmpty()
         involved = nxt.drop("_ok").withColumnRenamed("_new", "_ok")
-    refused = involved.where(~F.col("_ok")).select("Seq", F.lit("vial_reuse").alias("_vial"))
+    # Stored, as Spark then knows that refused rows are few and needn't exchange the whole feed to mark them.
+    refused = store(involved.where(~F.col("_ok")).select("Seq", F.lit("vial_reuse").alias("_vial")),
+                    fresh_output_dir(spark, "refused-appointments"))
     decided = (rows.join(refused, "Seq", "left")
                .withColumn("_rule", F.coalesce(F.col("_rule"), F.col("_vial"))).drop("_vial"))
     applied = decided.where(F.col("_rule").isNull())
