@@ -71,6 +71,24 @@ def test_stored_rows_are_worked_out_once(spark, scratch_dir):
     assert worked_out.value == 5
 
 
+def test_changed_table_is_not_put_together_again(spark, scratch_dir):
+    """The step that decides requests also gives the table, without another exchange of all appointments."""
+    done = apply_requests(seed_tables(spark), _requests(spark, [(1, 2, {"VialId": 3}), (2, 2, {"ProviderId": 2})]))
+    assert "Exchange" not in done.table._jdf.queryExecution().executedPlan().toString()
+    changed = done.table.where("AppointmentId = 2").first()
+    assert (changed.VialId, changed.ProviderId, changed.Seq) == (2, 2, 2) and done.table.count() == 11
+
+
+def test_odd_stored_rows(spark, scratch_dir):
+    """Rows that share an id are changed together and keep their places; rows without an id are left out."""
+    rows = [(key, 1, "10:00", dt.date(2024, 6, 1), None, 1, vial, 1, None, seq, None)
+            for key, vial, seq in [(1, 1, 1), (1, 2, 2), (None, 3, 3), (2, 4, 4), (3, None, 5)]]
+    t = seed_tables(spark).with_current(appointments=spark.createDataFrame(rows, SCHEMAS["appointments"]))
+    done = apply_requests(t, _requests(spark, [(1, 1, {"CenterId": 2}), (2, 3, {"VialId": 4}), (3, None, {"CenterId": 2}), (4, 3, {"VialId": 3})]))
+    assert sorted((r.AppointmentId, r.Seq, r.CenterId) for r in done.table.collect()) == [(1, 1, 2), (1, 2, 2), (2, 4, 1), (3, 5, 1)]
+    assert {r.Seq: r.Applied for r in done.results.collect()} == {1: True, 2: False, 3: False, 4: True}
+
+
 def test_updates_are_published_and_other_tables_linked(spark, small, scratch_dir):
     t = load_tables(spark, small)
     row = t["appointments"].orderBy("Seq").first()

@@ -75,27 +75,34 @@ def apply_requests(t: Tables, requests: DataFrame) -> Decisions:
         "rule", F.when(F.col("_known").isNull(), "missing_key").otherwise(F.col("rule"))).drop("_known"), f"{root}/judged")
     # Stored rows come before all requests: their places are below zero.
     base = stored.select((-1 - F.col("Seq")).alias("Seq"), "AppointmentId", F.array(*map(F.lit, SETTABLE)).alias("sets"),
-                         *SETTABLE, F.lit(None).cast("string").alias("rule"))
-    rows = base.unionByName(judged)
+                         *SETTABLE, F.lit(None).cast("string").alias("rule"), "RecordedAt", F.lit(True).alias("_stored"))
+    rows = base.unionByName(judged.withColumns({"RecordedAt": F.lit(None), "_stored": F.lit(False)}))
     refused = _vial_conflicts(rows.where("rule is null").select("Seq", "AppointmentId", "sets", "BatchId", "VialId"), root)
     applied = F.col("rule").isNull()
-    until = Window.partitionBy("AppointmentId").orderBy("Seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy("AppointmentId")
+    until = whole.orderBy("Seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     after = (rows.join(refused, "Seq", "left").withColumn("rule", F.coalesce("rule", "vial_rule"))
-             .select("Seq", "AppointmentId", applied.alias("Applied"), *[_latest(c, applied, until).alias(c) for c in SETTABLE]))
-    decided = write_and_read(after, f"{root}/decided")
-    last = decided.groupBy("AppointmentId").agg(F.max_by(F.struct(*SETTABLE), "Seq").alias("_now"))
-    table = (stored.select("AppointmentId", "Seq", "RecordedAt").join(last, "AppointmentId")
-             .select("AppointmentId", "_now.*", "Seq", "RecordedAt").select(stored.columns))
+             .select("Seq", "AppointmentId", applied.alias("Applied"), *[_latest(c, applied, until).alias(c) for c in SETTABLE],
+                     "RecordedAt", "_stored"))
+    # A request keeps the appointment as it is right after it, a stored row as all requests leave it.
+    last = F.max_by(F.struct(*SETTABLE), "Seq").over(whole)
+    decided = write_and_read(after.withColumn("_last", last).withColumns(
+        {c: F.when(F.col("_stored"), F.col("_last")[c]).otherwise(F.col(c)) for c in SETTABLE}).drop("_last"), f"{root}/decided")
+    table = (decided.where("_stored and AppointmentId is not null").withColumn("Seq", -1 - F.col("Seq"))
+             .select(stored.columns))
     rejects = (judged.join(refused, "Seq", "left").withColumn("rule", F.coalesce("rule", "vial_rule"))
                .where("rule is not null").select("Seq", "AppointmentId", "sets", *SETTABLE, "rule"))
-    return Decisions(decided.where("Seq >= 0"), table, rejects)
+    results = decided.where("Seq >= 0").select("Seq", "AppointmentId", "Applied", *SETTABLE)
+    return Decisions(results, table, rejects)
 
 
 def _vial_conflicts(rows: DataFrame, root: str) -> DataFrame:
     """``Seq, vial_rule`` of the requests whose pair another appointment holds at their turn."""
-    vials = rows.where("VialId is not null").select("VialId", "AppointmentId").distinct()
-    shared = vials.groupBy("VialId").agg(F.count("*").alias("n")).where("n > 1").select("VialId")
-    involved = vials.join(shared, "VialId", "left_semi").select("AppointmentId").distinct()
+    # Shared vials and their appointments are few as a rule. They are stored, so Spark sends them to the rows, which stay in place.
+    holders = rows.where("VialId is not null").groupBy("VialId").agg(
+        F.min("AppointmentId").alias("_lowest"), F.max("AppointmentId").alias("_highest"))
+    shared = write_and_read(holders.where("_lowest != _highest").select("VialId"), f"{root}/shared")
+    involved = write_and_read(rows.join(shared, "VialId", "left_semi").select("AppointmentId").distinct(), f"{root}/involved")
     rows = write_and_read(rows.join(involved, "AppointmentId", "left_semi").withColumn("_ok", F.lit(True)), f"{root}/turn-0")
     bounds, turn, settled = range_bounds(rows, "Seq"), 0, False
     until = Window.partitionBy("AppointmentId").orderBy("Seq").rowsBetween(Window.unboundedPreceding, -1)
@@ -109,4 +116,4 @@ def _vial_conflicts(rows: DataFrame, root: str) -> DataFrame:
             "_now", (F.col("Seq") < 0) | ~F.coalesce("_blocked", F.lit(False))).drop("_blocked"), f"{root}/turn-{turn}")
         settled = decided.where("_now != _ok").isEmpty()
         rows = decided.drop("_ok").withColumnRenamed("_now", "_ok")
-    return rows.where(~F.col("_ok")).select("Seq", F.lit("vial_reuse").alias("vial_rule"))
+    return write_and_read(rows.where(~F.col("_ok")).select("Seq", F.lit("vial_reuse").alias("vial_rule")), f"{root}/refused")
