@@ -124,6 +124,32 @@ def test_delete_formulation_qiv(spark):
     assert _changed(cs, "formulations") == ["QIV"]
 
 
+def test_a_withdrawal_reads_appointments_once(spark, scratch_dir):
+    """The change list and the new table come from one reading. The test makes up rows without ids and repeated vials."""
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    t = seed_tables(spark)
+    day = dt.date(2024, 1, 2)
+    rows = [(i, 1, "10:00", day, 1, 1, vial, batch, None, i, None)
+            for i, (vial, batch) in enumerate([(1, 1), (None, 1), (2, None), (9, 3), (None, None), (3, 1)])]
+    vials = [(1, 1), (1, 1), (2, 1), (3, 1), (3, 3), (9, 3), (None, 1), (4, None)]
+    appointments = spark.createDataFrame(rows, t["appointments"].schema)
+    t = t.replace(vaccines=spark.createDataFrame(vials, t["vaccines"].schema)).with_current(
+        appointments=appointments.mapInArrow(count, appointments.schema))
+    cs = changes.delete_formulations_cascade(t, ["qiv"])
+    after = {r.AppointmentId: (r.VialId, r.BatchId) for r in cs.tables["appointments"].collect()}
+    assert after == {0: (None, None), 1: (None, None), 2: (None, None), 3: (9, 3), 4: (None, None), 5: (3, None)}
+    cleared = {(r.row_key, r.column_name) for r in cs.changes.where("action = 'cleared'").collect()}
+    assert cleared == {("0", "BatchId"), ("1", "BatchId"), ("5", "BatchId"), ("0", "VialId"), ("2", "VialId")}
+    assert {(r.VialId, r.BatchId) for r in cs.tables["vaccines"].collect()} == {(3, 3), (9, 3), (4, None)}
+    assert read.value == len(rows)
+
+
 def test_rekey_batch_1(spark):
     cs = changes.rekey_batches(seed_tables(spark), {1: 100})
     vials = cs.tables["vaccines"].where("BatchId = 100").collect()

delete_formulations_cascade: mark vials and appointments once

Symptom: delete_formulations_cascade moved 538 MB between tasks for 70 MB of tables.
Evidence: The new tables and the change list each worked out the current appointments and the marked vials again, and each moved all appointments to match them with vials that are gone.
Fix: Marked vials, vials that are gone and marked appointments are stored once; the new tables and the change list read them from there.
Effect: at 1 GB of input CPU 949 -> 805 s, shuffle 5.59 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 2.19 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 574 -> 327 MB; at 6 GB of input CPU 4098 -> 2801 s, shuffle 33.85 -> 15.49 GB, spill 0.00 -> 0.00 GB, read 9.31 -> 13.60 GB, longest task 12 -> 22 s, peak JVM execution memory of a task 730 -> 872 MB; with hot keys, at 1 GB of input CPU 874 -> 785 s, shuffle 5.54 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 2.18 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 574 -> 327 MB.

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from vaxflow.functions.columns import date_lit, to_date
 from vaxflow.functions.current import current_rows
+from vaxflow.plans.output import fresh_output_dir, write_and_read
 from vaxflow.sources.parquet import Tables
 from vaxflow.sources.schema import SCHEMAS
 
@@ -133,17 +134,23 @@ def delete_centers_cascade(t: Tables, center_ids) -> ChangeSet:
 
 def _batch_cascade(t: Tables, batch_ids: DataFrame, frames: list[DataFrame],
                    tables: dict[str, DataFrame]) -> ChangeSet:
+    """Delete batches and their vials; clear both on appointments.
+
+    The change list and the new tables both need the marked vials and appointments, and both are
+    costly to work out, so they are stored once.
+    """
+    scratch = fresh_output_dir(t.spark, "batch-cascade")
     b = _flag(t["batches"].distinct(), batch_ids, "BatchId", "_hit")
     frames.append(_deleted(b.where("_hit"), "batches", _key_text("BatchId")))
     tables["batches"] = b.where(~F.col("_hit")).drop("_hit")
-    v = _flag(t["vaccines"].distinct(), batch_ids, "BatchId", "_hit")
+    v = write_and_read(_flag(t["vaccines"].distinct(), batch_ids, "BatchId", "_hit"), f"{scratch}/vaccines")
     frames.append(_deleted(v.where("_hit"), "vaccines", _key_text("VialId", "BatchId")))
     tables["vaccines"] = v.where(~F.col("_hit")).drop("_hit")
     # Vials that only deleted vial rows had; computed from the old vaccines table.
-    gone = (v.where("_hit").select("VialId").distinct()
-            .join(v.where(~F.col("_hit")).select("VialId"), "VialId", "left_anti"))
+    gone = write_and_read(v.where("_hit").select("VialId").distinct()
+                          .join(v.where(~F.col("_hit")).select("VialId"), "VialId", "left_anti"), f"{scratch}/gone")
     a = _flag(current_rows(t, "appointments"), batch_ids, "BatchId", "_bhit")
-    a = _flag(a, gone, "VialId", "_vhit")
+    a = write_and_read(_flag(a, gone, "VialId", "_vhit"), f"{scratch}/appointments")
     frames.append(_cleared(a.where("_bhit"), "BatchId"))
     frames.append(_cleared(a.where("_vhit"), "VialId"))
     tables["appointments"] = (
